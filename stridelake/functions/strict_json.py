@@ -42,7 +42,7 @@ def is_object(value: Column) -> Column:
 
 def has_value(value: Column, path: str) -> Column:
     """Whether ``path`` is present and not JSON null."""
-    return F.coalesce(~F.is_variant_null(member(value, path)), F.lit(False))
+    return F.try_variant_get(value, path, "string").isNotNull()
 
 
 def _scalar_type(value: Column, path: str) -> Column:
