@@ -1,10 +1,13 @@
 """The Spark session, and the shared folder in which jobs keep what must outlive an executor."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -23,7 +26,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """The running session as it is, or else a new one with the recommended settings and ``settings``."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("stridelake").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -46,7 +51,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder a job writes to: the caller's choice, or else a new one inside the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/stridelake-{uuid.uuid4().hex}"
+    if chosen:
+        return chosen.rstrip("/")
+    folder = f"{shared_folder(spark)}/stridelake-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
