@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from stridelake.functions import strict_json, values
 from stridelake.schema import LOAD_TIME
 
+# How the API spells the athlete. A text like this is read without starting a JSON parser.
+_USUAL_ATHLETE = rf'\A\{{"id":({values.INTEGER}),"resource_state":[0-9]\}}\z'
 
-def _inside(path: str, read: Callable[[Column, str], Column]) -> Callable[[Column], Column]:
-    return lambda text: values.bind(strict_json.parse(text), lambda value: read(value, path))
+
+def _athlete_id(text: Column) -> Column:
+    usual = F.regexp_extract(text, _USUAL_ATHLETE, 1).try_cast("bigint")
+    return F.coalesce(usual, strict_json.read_key(text, "id", strict_json.as_whole_number))
 
 
 _NUMBERS = "distance total_elevation_gain average_speed max_speed calories utc_offset".split()
@@ -19,9 +23,9 @@ _WHOLE_NUMBERS = "moving_time elapsed_time kudos_count".split()
 # Each typed field, with the bronze column that it comes from and the way to read that.
 _FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "activity_id": ("id", values.whole_number),
-    "athlete_id": ("athlete", _inside("$.id", strict_json.whole_number_at)),
-    "gear_name": ("gear", _inside("$.name", strict_json.text_at)),
-    "polyline": ("map", _inside("$.polyline", strict_json.text_at)),
+    "athlete_id": ("athlete", _athlete_id),
+    "gear_name": ("gear", lambda text: strict_json.read_key(text, "name", strict_json.as_text)),
+    "polyline": ("map", lambda text: strict_json.read_key(text, "polyline", strict_json.as_text)),
     "start_date": ("start_date", values.utc_time),
     "start_date_local": ("start_date_local", values.wall_clock_time),
     "local_date": ("start_date_local", lambda text: values.wall_clock_time(text).cast("date")),

@@ -4,7 +4,10 @@ An array that is cut off or otherwise not valid JSON gives no rows at all. ``pos
 0. The windows here span one activity, whose elements all come from a single row, and need no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.curation.activities import current_activities
@@ -12,25 +15,33 @@ from stridelake.functions import geo, polyline, strict_json, values
 from stridelake.schema import LOAD_TIME
 
 _READERS = {
-    **dict.fromkeys(["id", "elapsed_time", "moving_time", "pr_rank"], strict_json.whole_number_at),
-    **dict.fromkeys(["distance", "elevation_difference", "average_grade"], strict_json.number_at),
-    **dict.fromkeys(["name", "activity_type", "city"], strict_json.text_at),
-    "start_date": strict_json.time_at,
+    **dict.fromkeys(["id", "elapsed_time", "moving_time", "pr_rank"], strict_json.as_whole_number),
+    **dict.fromkeys(["distance", "elevation_difference", "average_grade"], strict_json.as_number),
+    **dict.fromkeys(["name", "activity_type", "city"], strict_json.as_text),
+    "start_date": strict_json.as_time,
 }
 
 
-def element_field(path: str) -> Column:
-    """The typed value at a dotted path inside ``element``, named after its last step."""
-    name = path.rpartition(".")[2]
-    return _READERS[name](F.col("element"), f"$.{path}").alias(name)
+def _shape(paths: Iterable[str]) -> str:
+    """The struct type that has a variant at each dotted path."""
+    inner = defaultdict(list)
+    for key, _, rest in (path.partition(".") for path in paths):
+        inner[key].append(rest)
+    fields = (f"{key}:{_shape(rest) if all(rest) else 'variant'}" for key, rest in inner.items())
+    return f"struct<{','.join(fields)}>"
+
 
+def objects_in(rows: DataFrame, array: str, *paths: str) -> DataFrame:
+    """One row per object in the JSON text ``array``, which gives way to ``pos`` and one typed column per path.
 
-def objects_in(rows: DataFrame, array: str, *fields: str | Column) -> DataFrame:
-    """One row per object in the JSON text ``array``, which gives way to ``pos`` and the ``fields``."""
+    The column for a path such as ``segment.id`` is named ``segment_id``.
+    """
     others = [name for name in rows.columns if name != array]
-    elements = rows.select(*others, F.posexplode(strict_json.elements(F.col(array))).alias("pos", "element"))
-    columns = (element_field(field) if isinstance(field, str) else field for field in fields)
-    return elements.where(strict_json.is_object(F.col("element"))).select(*others, "pos", *columns)
+    elements = F.posexplode(strict_json.parse(F.col(array), f"array<{_shape(paths)}>")).alias("pos", "element")
+    fields = [
+        _READERS[path.rpartition(".")[2]](F.col(f"element.{path}")).alias(path.replace(".", "_")) for path in paths
+    ]
+    return rows.select(*others, elements).where("element IS NOT NULL").select(*others, "pos", *fields)
 
 
 def splits(bronze: DataFrame) -> DataFrame:
@@ -51,7 +62,7 @@ def splits(bronze: DataFrame) -> DataFrame:
 def laps(bronze: DataFrame) -> DataFrame:
     """The laps with their speed. Each activity's fastest is marked, the first of them on a tie."""
     fields = ["name", "start_date", "distance", "moving_time", "elapsed_time"]
-    rows = objects_in(current_activities(bronze, "athlete_id", "laps"), "laps", element_field("id"), *fields)
+    rows = objects_in(current_activities(bronze, "athlete_id", "laps"), "laps", "id", *fields)
     by_speed = Window.partitionBy("activity_id").orderBy(F.desc_nulls_last("speed"), "pos")
     speed = values.positive(F.col("distance")) / values.positive(F.col("moving_time"))
     return rows.select(
@@ -59,19 +70,19 @@ def laps(bronze: DataFrame) -> DataFrame:
     ).withColumn("is_fastest", F.col("speed").isNotNull() & (F.row_number().over(by_speed) == 1))
 
 
-def efforts(activities: DataFrame, *fields: str | Column) -> DataFrame:
-    """The timed passes in ``segment_efforts``: ``effort_id``, ``segment_id`` and the given fields.
+def efforts(activities: DataFrame, *paths: str) -> DataFrame:
+    """The timed passes in ``segment_efforts``: ``effort_id``, ``segment_id`` and the values at ``paths``.
 
     An effort needs both ids. Of the elements of one array that share an id, only the first is one.
     """
-    ids = element_field("id").alias("effort_id"), element_field("segment.id").alias("segment_id")
+    has_ids = F.expr("effort_id IS NOT NULL AND segment_id IS NOT NULL")
     copies = Window.partitionBy("activity_id", "effort_id").orderBy("pos")
     return (
-        objects_in(activities, "segment_efforts", *ids, *fields)
-        .withColumn("has_ids", F.expr("effort_id IS NOT NULL AND segment_id IS NOT NULL"))
-        .withColumn("first_pos", F.min(F.when(F.col("has_ids"), F.col("pos"))).over(copies))
+        objects_in(activities, "segment_efforts", "id", "segment.id", *paths)
+        .withColumnRenamed("id", "effort_id")
+        .withColumn("first_pos", F.min(F.when(has_ids, F.col("pos"))).over(copies))
         .where("pos = first_pos")
-        .drop("has_ids", "first_pos")
+        .drop("first_pos")
     )
 
 
@@ -87,12 +98,13 @@ def effort_table(bronze: DataFrame) -> DataFrame:
 def segments(bronze: DataFrame) -> DataFrame:
     """The segments, each described by its most recently loaded copy, with how much it is used."""
     fields = ["name", "activity_type", "distance", "average_grade", "city"]
-    copy = F.struct(*(element_field(f"segment.{name}") for name in fields)).alias("copy")
+    copy = F.struct(*(F.col(f"segment_{name}").alias(name) for name in fields))
+    activities = current_activities(bronze, "athlete_id", "segment_efforts")
     return (
-        efforts(current_activities(bronze, "athlete_id", "segment_efforts"), "start_date", copy)
+        efforts(activities, "start_date", *(f"segment.{name}" for name in fields))
         .groupBy("segment_id")
         .agg(
-            F.max_by("copy", F.struct(LOAD_TIME, "activity_id", "effort_id")).alias("copy"),
+            F.max_by(copy, F.struct(LOAD_TIME, "activity_id", "effort_id")).alias("copy"),
             F.count("*").alias("efforts"),
             F.count_distinct("athlete_id").alias("athletes"),
             F.min("start_date").alias("first_effort"),

@@ -5,69 +5,64 @@ quotes, repeated keys, trailing text), and casts from a variant convert between
 both become 3), so neither can be used as it is to tell good input from bad.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stridelake.functions import values
 
+# Shapes that fit any object and any array, and take nothing out of it.
+ANY_OBJECT = "struct<nothing:boolean>"
+ANY_ARRAY = "array<boolean>"
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parse(text: Column) -> Column:
-    """The variant that ``text`` holds, or null if it is not valid JSON.
+def parse(text: Column, shape: str) -> Column:
+    """Valid JSON as the Spark type ``shape``; null for other text. Each part that does not fit is null.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as
-    ``[text,seal]``: the seal, a hash that the text cannot contain, is the second element only if the text
-    is one value and nothing more.
+    Name only what is needed, since whatever is taken out is copied. A leaf declared as ``variant`` keeps its
+    JSON type for the ``as_`` functions below.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return values.bind(
-        sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "$[0]"))
-    )
-
+    return _if_valid(text, lambda sealed: F.try_variant_get(sealed, "$[0]", shape))
 
-def elements(text: Column) -> Column:
-    """The elements of a valid JSON array as variants; null for any other text."""
-    return parse(text).try_cast("array<variant>")
 
+def is_valid(text: Column) -> Column:
+    return _if_valid(text, lambda _: F.lit(True)).isNotNull()
 
-def member(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
 
-
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<any_key:variant>").isNotNull()
-
-
-def has_value(value: Column, path: str) -> Column:
-    """Whether ``path`` is present and not JSON null."""
-    return F.try_variant_get(value, path, "string").isNotNull()
+def _if_valid(text: Column, read: Callable[[Column], Column]) -> Column:
+    # Spark's parser stops after the first value and ignores the rest, so the text is parsed as [text,seal].
+    # The seal, a hash that the text cannot contain, comes second only if the text is one value and no more.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return values.bind(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, read(pair)))
 
 
-def _scalar_type(value: Column, path: str) -> Column:
-    return F.schema_of_variant(member(value, path))
+def as_whole_number(value: Column) -> Column:
+    """A JSON integer that fits 64 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def whole_number_at(value: Column, path: str) -> Column:
-    """The JSON integer at ``path``, if it fits 64 bits."""
-    return F.when(_scalar_type(value, path) == "BIGINT", F.try_variant_get(value, path, "bigint"))
+def as_number(value: Column) -> Column:
+    """A JSON number that is a finite double."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), values.finite(value.try_cast("double")))
 
 
-def number_at(value: Column, path: str) -> Column:
-    """The finite JSON number at ``path``."""
-    is_number = ~_scalar_type(value, path).isin("STRING", "BOOLEAN")
-    return F.when(is_number, values.finite(F.try_variant_get(value, path, "double")))
+def as_text(value: Column) -> Column:
+    """A JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def text_at(value: Column, path: str) -> Column:
-    """The JSON string at ``path``."""
-    return F.when(_scalar_type(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+def as_time(value: Column) -> Column:
+    """A JSON string that holds an instant. No other JSON value can have that form."""
+    return values.utc_time(value.try_cast("string"))
 
 
-def time_at(value: Column, path: str) -> Column:
-    """The instant at ``path``. No JSON value but a string can have the form of one."""
-    return values.bind(F.try_variant_get(value, path, "string"), values.utc_time)
+def read_key(text: Column, key: str, read: Callable[[Column], Column]) -> Column:
+    """One key of a valid JSON object, typed by one of the ``as_`` functions."""
+    return values.bind(parse(text, f"struct<{key}:variant>")[key], read)
 
 
 def compact(text: Column) -> Column:

@@ -51,7 +51,7 @@ def forest_probabilities(rows: DataFrame, label: Column, depth: int) -> DataFram
     ``label`` is null for unlabelled rows, and some training row must have a label above 0.
     """
     labelled = rows.where("NOT held_out").select("activity_id", "inputs", label.cast("double").alias("label")).dropna()
-    forest = RandomForestClassifier(numTrees=24, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.5", seed=SEED)
+    forest = RandomForestClassifier(numTrees=16, maxDepth=depth, maxBins=32, featureSubsetStrategy="0.5", seed=SEED)
     features = array_to_vector("inputs")
     model = forest.fit(in_fixed_order(labelled, "activity_id").withColumn("features", features))
     scored = model.setRawPredictionCol("").setPredictionCol("").transform(rows.withColumn("features", features))

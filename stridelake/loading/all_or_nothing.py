@@ -1,9 +1,8 @@
 """The load under all-or-nothing rules: no status is checked, and one bad body costs a run all of its rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions import strict_json
 from stridelake.loading import bronze, listing, verdicts
 from stridelake.loading.pipeline import REQUEST_KEY, detail_answers
 from stridelake.operators.keyed import last_per_key
@@ -24,7 +23,7 @@ def load_whole_runs(traffic: Traffic, target: Target, count: int = listing.DEFAU
     target.append(bronze.to_bronze(fetched.where(loaded), "started_at"))
     return fetched.groupBy("run_id", "account_id", "outcome").agg(
         F.count_if(loaded).alias("rows_written"),
-        F.count_if(loaded & ~F.col("has_id")).alias("rows_without_id"),
+        F.count_if(loaded & F.col("fault").isNotNull()).alias("rows_without_id"),
     )
 
 
@@ -46,16 +45,8 @@ def _fetch(traffic: Traffic, count: int) -> DataFrame:
 
 
 def _with_run_outcome(fetched: DataFrame) -> DataFrame:
-    parsed = fetched.withColumn("value", strict_json.parse(F.col("body")))
-    checked = parsed.select(
-        "run_id",
-        "account_id",
-        "started_at",
-        "failure",
-        "body",
-        F.col("value").isNotNull().alias("is_json"),
-        strict_json.has_value(F.col("value"), "$.id").alias("has_id"),
-    )
+    checked = fetched.withColumn("fault", verdicts.document_fault())
+    is_json = F.col("fault").isNull() | F.col("fault").isin("not_object", "missing_id")
     # A run has at most as many rows here as it loads.
-    fetch_outcome = F.expr("if(bool_and(is_json) OVER (PARTITION BY run_id), 'loaded', 'fetch_failed')")
-    return checked.withColumn("outcome", F.coalesce("failure", fetch_outcome))
+    all_json = F.bool_and(is_json).over(Window.partitionBy("run_id"))
+    return checked.withColumn("outcome", F.coalesce("failure", F.when(all_json, "loaded").otherwise("fetch_failed")))

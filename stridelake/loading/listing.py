@@ -15,7 +15,7 @@ DETAIL_PATH = "/activities/%d"
 
 def element_ids(body: Column) -> Column:
     """The id of each element of a valid JSON array, null where it has no 64-bit integer ``id``."""
-    return F.transform(strict_json.elements(body), lambda element: strict_json.whole_number_at(element, "$.id"))
+    return F.transform(strict_json.parse(body, "array<struct<id:variant>>")["id"], strict_json.as_whole_number)
 
 
 def page_ids() -> Column:

@@ -1,7 +1,5 @@
 """Tell sound responses from the others, and say what is wrong with those."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +19,10 @@ def succeeded(status: str = "status") -> Column:
     return F.coalesce(F.col(status).between(200, 299), F.lit(False))
 
 
-def _json_fault(body: Column, fault_of_value: Callable[[Column], Column]) -> Column:
-    judged = values.bind(
-        strict_json.parse(body),
-        lambda value: F.when(value.isNull(), "invalid_json").otherwise(fault_of_value(value)),
-    )
-    return F.when(body.isNull() | values.matches(body, values.SPACE), "empty_body").otherwise(judged)
+def _shape_fault(body: Column, wrong_kind: str) -> Column:
+    """Why a body did not fit the expected shape. Only such bodies, which are few, are parsed a second time."""
+    blank = body.isNull() | values.matches(body, values.SPACE)
+    return F.when(blank, "empty_body").when(strict_json.is_valid(body), wrong_kind).otherwise("invalid_json")
 
 
 def _http_fault(status: str, body_fault: Column) -> Column:
@@ -35,12 +31,12 @@ def _http_fault(status: str, body_fault: Column) -> Column:
 
 def document_fault() -> Column:
     """Why ``body`` is no activity document: a JSON object with an ``id``. Null if it is one."""
+    body = F.col("body")
 
-    def fault(value: Column) -> Column:
-        why = F.when(strict_json.is_object(value), "missing_id").otherwise("not_object")
-        return F.when(~strict_json.has_value(value, "$.id"), why)
+    def fault(document: Column) -> Column:
+        return F.when(document.isNull(), _shape_fault(body, "not_object")).when(document["id"].isNull(), "missing_id")
 
-    return _json_fault(F.col("body"), fault)
+    return values.bind(strict_json.parse(body, "struct<id:string>"), fault)
 
 
 def detail_fault() -> Column:
@@ -49,16 +45,15 @@ def detail_fault() -> Column:
 
 
 def list_fault() -> Column:
-    """Why a list response is not sound; null if it is."""
-    not_array = _json_fault(F.col("body"), lambda page: F.when(page.try_cast("array<variant>").isNull(), "not_array"))
-    return _http_fault("status", not_array)
+    """Why a list response that is not sound is not."""
+    return _http_fault("status", _shape_fault(F.col("body"), "not_array"))
 
 
 def token_fault() -> Column:
     """Why ``token_body`` is not an object with a string ``access_token``; null if it is."""
-    return _json_fault(
-        F.col("token_body"), lambda grant: F.when(strict_json.text_at(grant, "$.access_token").isNull(), "no_token")
-    )
+    body = F.col("token_body")
+    token = strict_json.read_key(body, "access_token", strict_json.as_text)
+    return F.when(token.isNull(), _shape_fault(body, "no_token"))
 
 
 def sign_in_fault() -> Column:

@@ -18,7 +18,7 @@ _DIGEST_BYTES = 64
 
 def key_types(details: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the sound documents, and its ``fate`` under the bronze schema."""
-    members = strict_json.parse(F.col("body")).try_cast("map<string,variant>")
+    members = strict_json.parse(F.col("body"), "map<string,variant>")
     shapes = details.where(verdicts.succeeded()).select(
         "response_id", "fetched_at", F.map_entries(F.transform_values(members, _json_type)).alias("shape")
     )
@@ -54,8 +54,8 @@ def _json_type(key: Column, value: Column) -> Column:
         )
 
     return (
-        F.when(strict_json.is_object(value), "object")
-        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        F.when(value.try_cast(strict_json.ANY_OBJECT).isNotNull(), "object")
+        .when(value.try_cast(strict_json.ANY_ARRAY).isNotNull(), "array")
         .otherwise(values.bind(F.schema_of_variant(value), scalar))
     )
 
@@ -122,13 +122,14 @@ def oversize_values(details: DataFrame, stored: DataFrame, limit: int = TEXT_LIM
 
 def rule_violations(stored: DataFrame) -> DataFrame:
     """One row for each plausibility rule that a current activity breaks."""
-    not_an_array = [F.col(name).isNotNull() & strict_json.elements(F.col(name)).isNull() for name in ARRAY_COLUMNS]
+    arrays = F.array_compact(F.array(*ARRAY_COLUMNS))
+    has_broken_array = F.exists(arrays, lambda text: strict_json.parse(text, strict_json.ANY_ARRAY).isNull())
     activities = current_activities(
         stored,
         *"athlete_id start_date start_date_local utc_offset distance moving_time elapsed_time start".split(),
         (F.col("start_latlng") != "[]").alias("claims_position"),
         # Judged before the shuffle, which would otherwise carry the largest columns of the table.
-        F.greatest(*not_an_array).alias("has_broken_array"),
+        has_broken_array.alias("has_broken_array"),
     )
     offset = times.wall_clock_seconds("start_date_local") - F.unix_seconds("start_date")
     rules = {

@@ -125,10 +125,11 @@ def _page_spans(lists: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each sound ``page`` with its athlete, its ``ids``, and the ``first`` and ``last`` second it covers."""
 
     def summary(element: Column) -> Column:
-        second = F.unix_seconds(strict_json.time_at(element, "$.start_date"))
-        return F.struct(strict_json.whole_number_at(element, "$.id").alias("id"), second.alias("second"))
+        second = F.unix_seconds(strict_json.as_time(element["start_date"]))
+        return F.struct(strict_json.as_whole_number(element["id"]).alias("id"), second.alias("second"))
 
-    summaries = F.filter(F.transform(strict_json.elements(F.col("body")), summary), lambda s: s["id"].isNotNull())
+    elements = strict_json.parse(F.col("body"), "array<struct<id:variant,start_date:variant>>")
+    summaries = F.filter(F.transform(elements, summary), lambda shown: shown["id"].isNotNull())
     pages = verdicts.distinct_responses(
         lists.where(verdicts.succeeded()).select("response_id", "account_id", "fetched_at", summaries.alias("shown"))
     )

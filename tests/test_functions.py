@@ -45,13 +45,9 @@ def test_only_well_formed_text_is_readable(spark, expression, brute_force):
     assert evaluate(spark, expression, ODD_TEXTS) == [brute_force(text) for text in ODD_TEXTS]
 
 
-def is_valid(text):
-    return strict_json.parse(text).isNotNull()
-
-
 def test_strict_json_takes_exactly_one_value(spark):
     texts = [*BAD_BODIES, "1 2", "1,2", "1]", '"a"', " {} ", '{"a":"\t"}', '{"a":01}', "[1,]", '{"a":1,"\\u0061":2}', "﻿{}"]
-    assert evaluate(spark, is_valid, texts) == [reading.strict(text) is not reading.INVALID for text in texts]
+    assert evaluate(spark, strict_json.is_valid, texts) == [reading.strict(text) is not reading.INVALID for text in texts]
 
 
 @few_large_examples
@@ -59,23 +55,22 @@ def test_strict_json_takes_exactly_one_value(spark):
 def test_strict_json_agrees_on_spliced_text(spark, cases):
     # Deliberately corrupted text: a stray piece is put somewhere into valid JSON.
     texts = [json.dumps(value)[:at] + stray + json.dumps(value)[at:] for value, at, stray in cases]
-    assert evaluate(spark, is_valid, texts) == [reading.strict(text) is not reading.INVALID for text in texts]
+    assert evaluate(spark, strict_json.is_valid, texts) == [reading.strict(text) is not reading.INVALID for text in texts]
 
 
 @pytest.mark.parametrize(
     ("read", "brute_force"),
     [
-        (strict_json.whole_number_at, reading.as_whole),
-        (strict_json.number_at, reading.as_number),
-        (strict_json.text_at, reading.as_text),
-        (strict_json.time_at, reading.as_time),
-        (strict_json.has_value, lambda value: value is not None),
+        (strict_json.as_whole_number, reading.as_whole),
+        (strict_json.as_number, reading.as_number),
+        (strict_json.as_text, reading.as_text),
+        (strict_json.as_time, reading.as_time),
     ],
 )
 def test_members_keep_to_their_json_type(spark, read, brute_force):
     members = ['3', '3.0', '3e0', '"3"', "true", "null", "[3]", "{}", "1e999", "9223372036854775807", "9223372036854775808", '"2024-03-01T06:30:00Z"']
     texts = [f'{{"key":{member}}}' for member in members] + ["{}", "[1]", "null"]
-    got = evaluate(spark, lambda text: read(strict_json.parse(text), "$.key"), texts)
+    got = evaluate(spark, lambda text: strict_json.read_key(text, "key", read), texts)
     assert got == [brute_force(reading.get(json.loads(text), "key")) for text in texts]
 
 
