@@ -49,7 +49,9 @@ def weekly_volume(bronze: DataFrame) -> DataFrame:
     )
     by_week = Window.partitionBy("athlete_id", "sport_type").orderBy("week_start")
     follows_directly = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
-    return weeks.withColumn("previous_distance", F.when(follows_directly, F.lag("distance").over(by_week)).otherwise(0.0))
+    return weeks.withColumn(
+        "previous_distance", F.when(follows_directly, F.lag("distance").over(by_week)).otherwise(0.0)
+    )
 
 
 def streaks(bronze: DataFrame, shortest: int = 2) -> DataFrame:
@@ -120,7 +122,9 @@ def gear_use(bronze: DataFrame) -> DataFrame:
             F.max(naming).alias("naming"),
         )
     )
-    running = with_earlier(starts, key, ["start_date"], times.hour_number("start_date"), {"before": total(F.col("step"))})
+    running = with_earlier(
+        starts, key, ["start_date"], times.hour_number("start_date"), {"before": total(F.col("step"))}
+    )
     passed = F.col("before") + F.col("step") >= GEAR_MILESTONE_METRES
     return running.groupBy(key).agg(
         F.max("naming")["gear_name"].alias("gear_name"),

@@ -25,7 +25,9 @@ def _starts(bronze: DataFrame) -> DataFrame:
     return (
         current_activities(bronze, "athlete_id", "type", "start_date", "start")
         .dropna()
-        .selectExpr("activity_id AS id", "athlete_id AS owner", "type AS kind", "unix_seconds(start_date) AS second", "start.*")
+        .selectExpr(
+            "activity_id AS id", "athlete_id AS owner", "type AS kind", "unix_seconds(start_date) AS second", "start.*"
+        )
     )
 
 
@@ -45,7 +47,9 @@ def circles(bronze: DataFrame) -> DataFrame:
     """The athletes who have started together with someone, grouped through chains of such partners."""
     # An athlete's copies of one start all have the same partners.
     starts = _starts(bronze).groupBy("owner", "kind", "second", "lat", "lng").agg(F.min("id").alias("id"))
-    partners = materialize(nearby_pairs(starts, TOGETHER_METRES, TOGETHER_SECONDS).select("owner_a", "owner_b").distinct())
+    partners = materialize(
+        nearby_pairs(starts, TOGETHER_METRES, TOGETHER_SECONDS).select("owner_a", "owner_b").distinct()
+    )
     athletes = (
         partners.select(F.explode(F.array("owner_a", "owner_b")).alias("athlete_id"))
         .groupBy("athlete_id")

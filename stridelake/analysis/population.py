@@ -1,5 +1,7 @@
 """Figures over all athletes."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,36 +22,37 @@ def month_sport_cube(bronze: DataFrame) -> DataFrame:
     ``rolled_up`` says which dimensions a row sums over: 4 for the month, 2 for the sport, 1 for the country.
     """
     dimensions = ["month_start", "sport_type", "location_country"]
-    key = ["rolled_up", *dimensions]
     activities = materialize(
         current_activities(bronze, "local_date", *dimensions[1:], "athlete_id", "distance", "moving_time")
         .where("local_date IS NOT NULL")
-        .select(times.month_start("local_date").alias("month_start"), *dimensions[1:], "athlete_id", "distance", "moving_time")
-    )
-
-    def in_every_subtotal(rows: DataFrame) -> DataFrame:
-        copies = rows.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        return copies.withColumns(
-            {name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in zip(dimensions, (4, 2, 1))}
-        )
-
-    # Both branches are reduced first and only then copied into the eight subtotals.
-    per_athlete = activities.groupBy(*dimensions, "athlete_id").agg(
-        F.count("*").alias("activities"), sum_of("distance").alias("distance"), sum_of("moving_time").alias("moving_time")
+        .withColumn("month_start", times.month_start("local_date"))
     )
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    # Both branches are reduced first, and only then copied into the eight subtotals.
     totals = (
-        in_every_subtotal(per_athlete)
-        .groupBy(key)
+        activities.groupBy(*dimensions, "athlete_id")
+        .agg(F.count("*").alias("activities"), *(sum_of(name).alias(name) for name in ("distance", "moving_time")))
+        .cube(*dimensions)
         .agg(
+            rolled_up,
             F.sum("activities").alias("activities"),
             F.count_distinct("athlete_id").alias("athletes"),
             F.sum("distance").alias("distance"),
-            F.when(F.count("moving_time") == F.count("*"), F.try_sum("moving_time")).alias("moving_time"),
+            F.when(F.every(F.col("moving_time").isNotNull()), F.try_sum("moving_time")).alias("moving_time"),
         )
     )
-    durations = in_every_subtotal(activities.groupBy(*dimensions, "moving_time").count())
+    subtotals = [["moving_time", *kept] for size in range(4) for kept in combinations(dimensions, size)]
+    durations = (
+        activities.groupBy("moving_time", *dimensions)
+        .count()
+        .groupingSets(subtotals, "moving_time", *dimensions)
+        .agg(rolled_up, F.sum("count").alias("count"))
+    )
+    key = ["rolled_up", *dimensions]
     medians = exact_median(durations, key, "moving_time", weight=F.col("count"))
-    return lookup(totals, medians.withColumnRenamed("median", "median_moving_time"), key, "left")
+    return lookup(totals, medians.withColumnRenamed("median", "median_moving_time"), key, "left").select(
+        *key, "activities", "athletes", "distance", "moving_time", "median_moving_time"
+    )
 
 
 def week_hours(bronze: DataFrame) -> DataFrame:
@@ -87,10 +90,9 @@ def cohort_retention(bronze: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("athletes"))
         .groupBy("cohort_month")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "athletes"))).alias("active"), F.max("month").alias("last"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "athletes"))).alias("active"))
     )
-    # One row per cohort is left, so the window over all of them is as small as the calendar.
-    horizon = F.months_between(F.max("last").over(Window.partitionBy()), "cohort_month").cast("int")
+    horizon = F.months_between(months.agg(F.max("month")).scalar(), "cohort_month").cast("int")
     return (
         cohorts.withColumn("horizon", horizon)
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), "horizon")))

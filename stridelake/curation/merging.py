@@ -30,7 +30,11 @@ def activity_events(details: DataFrame, fields: Sequence[str]) -> DataFrame:
     document = F.from_json(F.when(~gone, F.col("body")), bronze.only("id", *map(source_column, fields)))
     # Unlike a plain projection, inline keeps the filter on the id from parsing the body a second time.
     parsed = details.where(gone | verdicts.detail_fault().isNull()).select(
-        gone.alias("deleted"), F.col("activity_id").alias("asked"), "fetched_at", "response_id", F.inline(F.array(document))
+        gone.alias("deleted"),
+        F.col("activity_id").alias("asked"),
+        "fetched_at",
+        "response_id",
+        F.inline(F.array(document)),
     )
     return parsed.select(
         F.when(F.col("deleted"), F.col("asked")).otherwise(typed("activity_id")).alias("activity_id"),

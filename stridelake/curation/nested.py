@@ -91,7 +91,13 @@ def effort_table(bronze: DataFrame) -> DataFrame:
     fields = ["start_date", "elapsed_time", "moving_time", "distance", "pr_rank"]
     passes = Window.partitionBy("activity_id", "segment_id").orderBy("pos")
     return efforts(current_activities(bronze, "athlete_id", "segment_efforts"), *fields).select(
-        "activity_id", "effort_id", "pos", "athlete_id", "segment_id", F.row_number().over(passes).alias("pass_no"), *fields
+        "activity_id",
+        "effort_id",
+        "pos",
+        "athlete_id",
+        "segment_id",
+        F.row_number().over(passes).alias("pass_no"),
+        *fields,
     )
 
 

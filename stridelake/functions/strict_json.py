@@ -14,7 +14,7 @@ from stridelake.functions import values
 
 # Shapes that fit any object and any array, and take nothing out of it.
 ANY_OBJECT = "struct<nothing:boolean>"
-ANY_ARRAY = "array<boolean>"
+ANY_ARRAY = "array<array<boolean>>"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 

@@ -29,7 +29,9 @@ def suggest_sports(bronze: DataFrame) -> Learned:
         "moving_share": _ratio("moving_time", "elapsed_time"),
         "outdoors": F.col("start").isNotNull(),
     }
-    rows = with_features(with_held_out(activities.where("moving_time > 0")), features, "activity_id", "held_out", "sport_type")
+    rows = with_features(
+        with_held_out(activities.where("moving_time > 0")), features, "activity_id", "held_out", "sport_type"
+    )
     by_frequency = rows.where("NOT held_out AND sport_type IS NOT NULL").groupBy("sport_type").count()
     sports = [row.sport_type for row in by_frequency.orderBy(F.desc("count"), "sport_type").take(MOST_SPORTS)]
     commonest = F.lit(sports[0] if sports else None).cast("string")
@@ -84,7 +86,11 @@ def score_suspects(bronze: DataFrame) -> Learned:
     )
     speeds = ("log_speed", "log_top_speed")
     # Shortened to six decimals, so that the order in which tasks add up does not reach the model.
-    usual = activities.where("NOT held_out").groupBy("sport").agg(*(F.round(F.avg(s), 6).alias(f"usual_{s}") for s in speeds))
+    usual = (
+        activities.where("NOT held_out")
+        .groupBy("sport")
+        .agg(*(F.round(F.avg(s), 6).alias(f"usual_{s}") for s in speeds))
+    )
     features = {name: F.col(name) for name in ("log_speed", "manual", "trainer")} | {
         **{f"excess_{speed}": F.col(speed) - F.col(f"usual_{speed}") for speed in speeds},
         "moving_share": _ratio("moving_time", "elapsed_time"),

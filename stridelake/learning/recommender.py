@@ -74,9 +74,8 @@ def _nominations(history: DataFrame, count: int) -> DataFrame:
         folds={"rank": total(F.lit(1))},
     ).select("peers", "rank", "segment_id", F.expr("decimal(1e9 * count / members)").alias("support"))
     shown = memberships.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("done") + count - 1)))
-    return (
-        lookup(shown, favourites, ["peers", "rank"]).join(history, _PAIR, "left_anti").select(*_PAIR, "peers", "support")
-    )
+    untried = lookup(shown, favourites, ["peers", "rank"]).join(history, _PAIR, "left_anti")
+    return untried.select(*_PAIR, "peers", "support")
 
 
 def _best(nominated: DataFrame, count: int) -> DataFrame:

@@ -70,6 +70,7 @@ def score_flag(rows: DataFrame, flag: str, depth: int) -> Learned:
     positives, negatives = tested.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested) if positives and negatives else None
     report = rows.sparkSession.sql(
-        "SELECT bigint(?) AS positives, bigint(?) AS negatives, double(?) AS area_under_roc", [positives, negatives, area]
+        "SELECT bigint(?) AS positives, bigint(?) AS negatives, double(?) AS area_under_roc",
+        [positives, negatives, area],
     )
     return Learned(result, report)

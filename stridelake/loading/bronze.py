@@ -7,7 +7,7 @@ JSON string as it is, and any other value as compact JSON text in the document's
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -71,7 +71,9 @@ def fold_minor_columns(rows: DataFrame) -> DataFrame:
 
 
 def print_preview(rows: DataFrame) -> None:
-    rows.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
+    """Print the first rows. The token that lets others embed an activity is kept out of the log."""
+    hidden = F.when(F.col("embed_token").isNotNull(), "***")
+    rows.withColumn("embed_token", hidden).show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
 
 
 def latest_loads_preview(bronze: DataFrame, lines: int = PREVIEW_ROWS, width: int = PREVIEW_WIDTH) -> DataFrame:
@@ -79,17 +81,18 @@ def latest_loads_preview(bronze: DataFrame, lines: int = PREVIEW_ROWS, width: in
     # Finding the oldest load time to show takes one column, and lets the wide scan skip all older data.
     newest = bronze.select(LOAD_TIME).orderBy(F.desc(LOAD_TIME)).limit(lines)
     recent = bronze.where(F.col(LOAD_TIME) >= newest.agg(F.min(LOAD_TIME)).scalar())
-    order = F.desc(LOAD_TIME), F.asc_nulls_last("id")
+    order = F.struct((-F.unix_micros(LOAD_TIME)).alias("age"), F.col("id").isNull().alias("lacks_id"), "id")
     texts = F.expr(f"array({', '.join(f'CAST(`{name}` AS STRING)' for name in DOCUMENT_KEYS)})")
 
     def shortened(cell: Column) -> Column:
-        return F.when(F.length(cell) > width, F.concat(F.left(cell, F.lit(width - 3)), F.lit("..."))).otherwise(cell)
+        cut = F.concat(F.left(cell, F.lit(width - 3)), F.lit("..."))
+        return F.when(F.length(cell) > width, cut).otherwise(cell)
 
+    cells = F.transform(F.array_append(texts, times.utc_text(LOAD_TIME)), shortened)
     return (
-        recent.orderBy(*order)
+        recent.orderBy(order)
         .limit(lines)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).alias("line_no"),
-            F.transform(F.array_append(texts, times.utc_text(LOAD_TIME)), shortened).alias("cells"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), cells.alias("cells")))).alias("lines"))
+        .select(F.posexplode("lines.cells").alias("pos", "cells"))
+        .select((F.col("pos") + 1).alias("line_no"), "cells")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +130,7 @@ def split_responses(details: DataFrame, output_dir: str, *, strict: bool = False
     )
 
 
-def load_lines(lines: DataFrame, target: Target, quarantine_path: str, loaded_at=None) -> None:
+def load_lines(lines: DataFrame, target: Target, quarantine_path: str, loaded_at: datetime | None = None) -> None:
     """Append the lines that are activity documents to ``target`` and quarantine all others."""
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
     judged = materialize(verdicts.with_verdict(lines, verdicts.document_fault()).withColumn("loaded_at", stamp))

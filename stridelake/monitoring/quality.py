@@ -35,7 +35,9 @@ def key_types(details: DataFrame) -> DataFrame:
     fate = F.when(~key.isin(DOCUMENT_KEYS), "dropped").when((kind != "null") & (kind != needed), "nulled")
     return (
         seen.groupBy("json_key", "json_type")
-        .agg(F.sum("documents").alias("documents"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .agg(
+            F.sum("documents").alias("documents"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+        )
         .withColumn("fate", fate.otherwise("kept"))
     )
 
@@ -116,7 +118,11 @@ def oversize_values(details: DataFrame, stored: DataFrame, limit: int = TEXT_LIM
         .distinct()
     )
     return lookup(oversize, cut, ["activity_id", "column_name"], "left").selectExpr(
-        "response_id", "column_name", "activity_id", "bigint(byte_count) AS byte_count", "stored_cut <=> true AS stored_cut"
+        "response_id",
+        "column_name",
+        "activity_id",
+        "bigint(byte_count) AS byte_count",
+        "stored_cut <=> true AS stored_cut",
     )
 
 

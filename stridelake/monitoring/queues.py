@@ -61,7 +61,9 @@ def changed_activities(lists: DataFrame, stored: DataFrame) -> DataFrame:
     elements = F.arrays_zip(listing.page_ids().alias("id"), F.from_json("body", "array<string>").alias("text"))
     summaries = (
         lists.select("account_id", "fetched_at", "response_id", F.posexplode(elements).alias("pos", "element"))
-        .selectExpr("element.id AS activity_id", "account_id", "fetched_at", "response_id", "pos", "element.text AS body")
+        .selectExpr(
+            "element.id AS activity_id", "account_id", "fetched_at", "response_id", "pos", "element.text AS body"
+        )
         .where("activity_id IS NOT NULL")
     )
     last = last_per_key(summaries, ["activity_id"], ["fetched_at", "response_id", "pos"])

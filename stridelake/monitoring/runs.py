@@ -95,7 +95,9 @@ def freshness(
         accounts.join(failures, "account_id", "left")
         .join(documents, "account_id", "left")
         .fillna({"failed_sign_ins": 0})
-        .select("account_id", "last_run_at", "last_sign_in_at", "failed_sign_ins", "last_document_at", state.alias("state"))
+        .select(
+            "account_id", "last_run_at", "last_sign_in_at", "failed_sign_ins", "last_document_at", state.alias("state")
+        )
     )
 
 

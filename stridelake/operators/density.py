@@ -6,6 +6,7 @@ cells count their neighbours, and clusters grow by linking cells, not points.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 from operator import add
@@ -139,7 +140,7 @@ def _grid_key(place: str, scale: float) -> Column:
 
 
 def _bounds() -> Column:
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[str], Column]) -> Column:
         return F.struct(*(extreme(f"place.{axis}").alias(axis) for axis in geo.AXES))
 
     return F.struct(corner(F.min).alias("low"), corner(F.max).alias("high")).alias("bounds")

@@ -1,10 +1,10 @@
 """Reductions and joins by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -21,7 +21,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.min_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     payload = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     picked = rows.groupBy(*keys).agg(pick(F.expr(f"struct({payload})"), F.struct(*order)).alias("picked"))
     return picked.select(*keys, "picked.*")

@@ -1,6 +1,6 @@
 """Find the events of different owners that happened close together in time and space."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions import geo
@@ -25,7 +25,7 @@ def nearby_pairs(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     cell = ["kind", *(f"cell_{axis}" for axis in reach)]
     placed = materialize(events.withColumns(geo.cartesian(F.col("lat"), F.col("lng"))))
 
-    def cell_number(axis: str, shift: float):
+    def cell_number(axis: str, shift: float) -> Column:
         return F.floor((F.col(axis) + shift) / (_CELL_WIDTHS * reach[axis]))
 
     residents = placed.withColumns({f"cell_{axis}": cell_number(axis, 0) for axis in reach})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.curation.activities import snapshots
+from stridelake.loading.listing import DEFAULT_COUNT
 from stridelake.monitoring import runs
 from stridelake.plans import load
 from stridelake.session import output_folder
@@ -38,7 +39,7 @@ def sync_activities(
     *,
     api: ApiSettings | None = None,
     target: Target | None = None,
-    count: int = 10,
+    count: int = DEFAULT_COUNT,
 ) -> DataFrame:
     """From the API to the database in one go: land each account's ``count`` newest activities and load them."""
     output_dir = output_folder(spark, output_dir)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridelake.functions import strict_json, times
 from stridelake.loading import bronze, listing, pipeline, verdicts
@@ -156,7 +157,7 @@ def load_document_files(
 
 
 def replay_with_new_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schema=CORRECTED_SCHEMA
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schema: StructType = CORRECTED_SCHEMA
 ) -> DataFrame:
     """Parse all sound landed documents again into a new table, by default with the corrected schema."""
     rows = pipeline.landed_rows(Tables(spark, data_dir).details, schema, keep=["response_id"])

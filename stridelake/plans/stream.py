@@ -34,7 +34,8 @@ def stream_current_activities(spark: SparkSession, data_dir: str, output_dir: st
 def stream_new_activity_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Announce, once, each listed activity that the bronze table lacks."""
     tables = Tables(spark, data_dir)
-    return NewActivityFeed(spark, output_folder(spark, output_dir), tables.bronze).catch_up(tables.stream("list_responses"))
+    feed = NewActivityFeed(spark, output_folder(spark, output_dir), tables.bronze)
+    return feed.catch_up(tables.stream("list_responses"))
 
 
 def stream_api_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -69,7 +69,9 @@ def send_over_http(request: Request) -> Reply:
             response = refusal
         with response:
             wait = response.headers.get("Retry-After", "")
-            return Reply(response.status, response.read().decode(errors="replace"), float(wait) if wait.isdigit() else 0.0)
+            return Reply(
+                response.status, response.read().decode(errors="replace"), float(wait) if wait.isdigit() else 0.0
+            )
     except (OSError, http.client.HTTPException):
         return Reply(None, None)
 
@@ -162,7 +164,9 @@ class AccountSession:
         self._token = None
         if (secrets := self._settings.credentials.read(self._account_id)) is None:
             return None
-        *_, last = self._attempts(lambda: Request(self._settings.token_url, form={"grant_type": "refresh_token"} | secrets))
+        *_, last = self._attempts(
+            lambda: Request(self._settings.token_url, form={"grant_type": "refresh_token"} | secrets)
+        )
         grant = last.reply.json()
         if isinstance(grant, dict) and isinstance(grant.get("access_token"), str):
             self._token = grant["access_token"]

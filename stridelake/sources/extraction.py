@@ -39,7 +39,9 @@ def extract(accounts: DataFrame, settings: ApiSettings, landing: Tables, stored_
     Documents of the ``activity_id`` values in ``stored_ids`` are not fetched. A run's id is its account's,
     and response ids are unique within the folder.
     """
-    standing = write_table(accounts, landing.path("accounts")).where("revoked_at IS NULL").select("account_id", "client_id")
+    standing = (
+        write_table(accounts, landing.path("accounts")).where("revoked_at IS NULL").select("account_id", "client_id")
+    )
     listed = materialize(_call(standing, settings, _list_pages, "account_id"))
     runs = listed.where(F.col("item") == _SIGN_IN).selectExpr(
         "account_id AS run_id",
@@ -50,7 +52,9 @@ def extract(accounts: DataFrame, settings: ApiSettings, landing: Tables, stored_
         "body AS token_body",
     )
     write_table(runs, landing.path("sync_runs"))
-    write_table(_responses(listed.where(F.col("item") != _SIGN_IN), "int(item) AS page"), landing.path("list_responses"))
+    write_table(
+        _responses(listed.where(F.col("item") != _SIGN_IN), "int(item) AS page"), landing.path("list_responses")
+    )
 
     wanted = (
         listing.listed_ids(listing.all_pages(landing.runs, landing.lists))
@@ -90,7 +94,12 @@ def _call(requests: DataFrame, settings: ApiSettings, work: Work, *spread_by: st
 
 def _list_pages(settings: ApiSettings, session: AccountSession, _: Iterable[dict]) -> Iterator[dict]:
     started_at, status = datetime.now(UTC), session.sign_in()
-    yield {"item": _SIGN_IN, "fetched_at": started_at, "status": status, "body": REDACTED_GRANT if session.signed_in else None}
+    yield {
+        "item": _SIGN_IN,
+        "fetched_at": started_at,
+        "status": status,
+        "body": REDACTED_GRANT if session.signed_in else None,
+    }
     for page in range(1, settings.max_pages + 1):
         if not session.signed_in:
             return

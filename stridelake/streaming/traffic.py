@@ -67,7 +67,9 @@ class ApiHealth(KeyedLiveTable):
                 F.count_if(status.isNull()).alias("timeouts"),
             )
             .withColumn("window_start", F.col("window.start"))
-            .withColumn("alert", (F.col("calls") >= ALERT_FEWEST_CALLS) & (failures >= ALERT_FAILURE_SHARE * F.col("calls")))
+            .withColumn(
+                "alert", (F.col("calls") >= ALERT_FEWEST_CALLS) & (failures >= ALERT_FAILURE_SHARE * F.col("calls"))
+            )
         )
 
 
@@ -93,14 +95,20 @@ class UnansweredListings(KeyedLiveTable):
         documents = (
             details.where(verdicts.detail_fault().isNull())
             .select(*REQUEST_KEY, slot, "fetched_at")
-            .selectExpr(*REQUEST_KEY, "stack(2, slot, fetched_at, NULL, slot - 1, NULL, fetched_at) AS (slot, own, next)")
+            .selectExpr(
+                *REQUEST_KEY, "stack(2, slot, fetched_at, NULL, slot - 1, NULL, fetched_at) AS (slot, own, next)"
+            )
         )
         deadline = times.seconds_after("listed_at", PATIENCE_SECONDS)
         served = (F.col("last_own") >= F.col("listed_at")) | (F.col("first_next") <= deadline)
         return (
             listings.unionByName(documents, allowMissingColumns=True)
             .groupBy(*REQUEST_KEY, "slot")
-            .agg(F.collect_set("listing").alias("listings"), F.max("own").alias("last_own"), F.min("next").alias("first_next"))
+            .agg(
+                F.collect_set("listing").alias("listings"),
+                F.max("own").alias("last_own"),
+                F.min("next").alias("first_next"),
+            )
             .select(*REQUEST_KEY, "last_own", "first_next", F.inline("listings"))
             .withColumn(DELETED, served.eqNullSafe(True))
         )

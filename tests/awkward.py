@@ -17,14 +17,46 @@ LONG_TEXT = "é" * 33_000
 WRONG_VALUES = [None, "", "n/a", "NaN", "12", " 7", 7, -3, 0, 2.5, 3.0, True, [], [1, "x"], {"id": "1"}, 10**30]
 WRONG_TEXTS = {
     "id": ["007", "1.0", "", "9223372036854775808", "12\n", "+5"],
-    "athlete": ['{"id":"1"}', '{"id":1.0}', '{"id":1} x', '{"id":1,"id":2}', "{'id':1}", '[{"id":1}]', ' { "id" : 2 } '],
+    "athlete": [
+        '{"id":"1"}',
+        '{"id":1.0}',
+        '{"id":1} x',
+        '{"id":1,"id":2}',
+        "{'id':1}",
+        '[{"id":1}]',
+        ' { "id" : 2 } ',
+    ],
     "distance": ["1e3", "1e999", "1.", ".5", "1,5", "5d", "Infinity", "-12.5", "0"],
     "start_date": ["2024-02-30T06:00:00Z", "2024-03-01 06:00:00", "2024-03-01T24:00:00Z", "2024-03-01T06:00:60Z"],
     "start_date_local": ["2024-13-01T06:00:00Z", "2024-03-01T06:00:00", "0000-01-01T00:00:00Z", "2024-04-07T02:30:00Z"],
-    "start_latlng": ["[0,0]", "[0.0,-0.0]", "[91,1]", "[1,181]", "[1]", "[1,2,3]", '["1","2"]', "[ ]", " [ 3.541e1 , 139.41 ] "],
+    "start_latlng": [
+        "[0,0]",
+        "[0.0,-0.0]",
+        "[91,1]",
+        "[1,181]",
+        "[1]",
+        "[1,2,3]",
+        '["1","2"]',
+        "[ ]",
+        " [ 3.541e1 , 139.41 ] ",
+    ],
     "elapsed_time": ["0", "604800", "604801", "-5", "60.0"],
-    "map": ['{"polyline":"_p~iF~ps|U_"}', '{"polyline":"_p~iF"}', '{"polyline":"?? ??"}', '{"polyline":77}', '{"polyline":"~~~~~~~~~~~~~~??"}'],
-    "laps": ['[{"id":1},{"id":2', '{"id":1}', "[]", "null", '[{"id":1}]]', '[{"id":1,"id":2}]', '["{\\"id\\":1}",7,[{}],{}]'],
+    "map": [
+        '{"polyline":"_p~iF~ps|U_"}',
+        '{"polyline":"_p~iF"}',
+        '{"polyline":"?? ??"}',
+        '{"polyline":77}',
+        '{"polyline":"~~~~~~~~~~~~~~??"}',
+    ],
+    "laps": [
+        '[{"id":1},{"id":2',
+        '{"id":1}',
+        "[]",
+        "null",
+        '[{"id":1}]]',
+        '[{"id":1,"id":2}]',
+        '["{\\"id\\":1}",7,[{}],{}]',
+    ],
     "segment_efforts": ['[{"id":1,"segment":{"id":1}},{"id":2,"seg', '{"id":1,"segment":{"id":1}}', ""],
 }
 BAD_BODIES = [
@@ -32,7 +64,13 @@ BAD_BODIES = [
     '{"id":1},{"id":2}', '{"id":1,"id":2}', '{"id":1,"map":{"a":1,"a":2}}', '{"id":NaN}', '[{"id":1}]', "null", "7",
     '{"ID":1}', '{"id":null}', '{"message":"😀 limit","errors":[]}', "😀" * 120,
 ]
-BAD_SIGN_INS = [(None, None), (400, '{"message":"no"}'), (200, '{"access_token":5}'), (200, '{"access_tok'), (500, '{"access_token":"made-up-secret"}')]
+BAD_SIGN_INS = [
+    (None, None),
+    (400, '{"message":"no"}'),
+    (200, '{"access_token":5}'),
+    (200, '{"access_tok'),
+    (500, '{"access_token":"made-up-secret"}'),
+]
 
 
 def encode_route(points):
@@ -82,7 +120,9 @@ class Builder:
         lat, lng = (round(degrees * 1e5) for degrees in town)
         first = self.pick([0, 0, 0, 1, 2, 9])
         steps = range(first, first + self.pick([0, 1, 4, 10, 10, 11, 14]))
-        return encode_route([(lat - 150 * step, (lng + 210 * step + 18_000_000) % 36_000_000 - 18_000_000) for step in steps])
+        return encode_route(
+            [(lat - 150 * step, (lng + 210 * step + 18_000_000) % 36_000_000 - 18_000_000) for step in steps]
+        )
 
     def effort(self, start):
         segment = {"id": self.pick([1, 1, 1, 2, 3, self.random.randint(4, 30)]), "name": self.pick(["Hill", "Bridge"])}
@@ -99,21 +139,37 @@ class Builder:
 
     def document(self, number):
         day = self.pick([0, 0, 0, 0, 1, 2, 3, 6, 9, 10, 11, 40, 41, 47, 103, 110])
-        start = FIRST_DAY + timedelta(days=day, hours=self.pick([6, 6, 6, 7, 23]), seconds=self.pick([0, 0, 60, 61, 121, 300, 301, 1800]))
+        start = FIRST_DAY + timedelta(
+            days=day, hours=self.pick([6, 6, 6, 7, 23]), seconds=self.pick([0, 0, 60, 61, 121, 300, 301, 1800])
+        )
         town, kind, offset = self.pick(TOWNS), self.pick(TYPES), self.pick([0, 3600, -28800, 45900])
         moving = self.pick([600, 1199, 1800, 1801, 4000, 90_000])
 
         def split(_):
-            return {"distance": self.pick([1000.5] * 12 + [990, 989.9]), "elapsed_time": self.random.randint(298, 301), "moving_time": 290, "elevation_difference": -1.5}
+            return {
+                "distance": self.pick([1000.5] * 12 + [990, 989.9]),
+                "elapsed_time": self.random.randint(298, 301),
+                "moving_time": 290,
+                "elevation_difference": -1.5,
+            }
 
         def lap(index):
-            return {"id": index // 2, "name": f"Lap {index}", "start_date": stamp(start), "distance": self.pick([400, 800.0]), "moving_time": self.pick([100, 200]), "elapsed_time": 210}
+            return {
+                "id": index // 2,
+                "name": f"Lap {index}",
+                "start_date": stamp(start),
+                "distance": self.pick([400, 800.0]),
+                "moving_time": self.pick([100, 200]),
+                "elapsed_time": 210,
+            }
 
         return {
             "resource_state": 3,
             "id": self.pick([0, 0, 900, 2**53]) + 1000 * (number % 2) * number + number,
             "athlete": {"id": self.pick(ATHLETES), "resource_state": 1},
-            "name": self.pick(["Run", "Run ", "", "A long name with 😀 beyond twenty characters", 'Line\nbreak "quoted" \\']),
+            "name": self.pick(
+                ["Run", "Run ", "", "A long name with 😀 beyond twenty characters", 'Line\nbreak "quoted" \\']
+            ),
             "distance": self.pick([950, 949.9, 1000.0, 1000.0, 1050.5, 1105, 1160, 166_666.7, 250_000]),
             "moving_time": moving,
             "elapsed_time": moving + self.pick([0, 0, 30, -1]),
@@ -164,7 +220,9 @@ class Builder:
             start = datetime.fromisoformat(document["start_date"])
             hours = [1, 1.25, 24, 24.001, 168, 700, 720, 900]
             for age in self.random.sample(hours, self.pick([1, 1, 2, 3, 8])):
-                edits = self.pick([{}, {}, {"name": "Edited"}, {"kudos_count": self.random.randint(0, 9)}, {"type": "Swim"}])
+                edits = self.pick(
+                    [{}, {}, {"name": "Edited"}, {"kudos_count": self.random.randint(0, 9)}, {"type": "Swim"}]
+                )
                 row = bronze_form(self.damaged(document | edits, 0.012), start + timedelta(hours=age))
                 row |= {name: self.pick(texts) for name, texts in WRONG_TEXTS.items() if self.rarely(0.04)}
                 if row["description"] == LONG_TEXT:
@@ -187,7 +245,9 @@ class Builder:
 
     def run(self, run_id):
         account_id, per_page = self.pick([0, 0, 0, 0, 1, 2, 3, 4, 6, 8, 77]), self.pick([10, 10, 20])
-        started_at = FIRST_DAY + timedelta(days=self.pick([1, 12, 12, 45, 120, 134]), hours=self.pick([0, 11.99, 12, 23.9]))
+        started_at = FIRST_DAY + timedelta(
+            days=self.pick([1, 12, 12, 45, 120, 134]), hours=self.pick([0, 11.99, 12, 23.9])
+        )
         status, body = self.pick(BAD_SIGN_INS) if self.rarely(0.15) else (200, '{"access_token":"made-up-secret"}')
         if not self.rarely():
             run = {"run_id": run_id, "account_id": account_id, "started_at": started_at, "per_page": per_page}
@@ -196,11 +256,15 @@ class Builder:
         for page in self.pick([[1]] * 6 + [[1, 2, 3], [1, 2, 4], [2], [0, 1, 2], []]):
             shown = self.random.choices(self.documents, k=self.pick([0, 3, 10, 10, 10, 10, 12, 22]))
             keys = "id name distance moving_time sport_type start_date kudos_count private".split()
-            summaries = [None if self.rarely(0.01) else self.damaged({key: d[key] for key in keys}, 0.015) for d in shown]
+            summaries = [
+                None if self.rarely(0.01) else self.damaged({key: d[key] for key in keys}, 0.015) for d in shown
+            ]
             self.respond("list_responses", caller | {"page": page}, started_at, self.text_of(summaries), BAD_BODIES)
             for document in [*shown, self.pick(self.documents)]:
                 served = self.pick(self.documents) if self.rarely(0.02) else document
-                served = self.damaged(served, 0.01) | self.pick([{}] * 9 + [{"upload_ts": "2020-01-01T00:00:00Z", "a.b": 1e20}])
+                served = self.damaged(served, 0.01) | self.pick(
+                    [{}] * 9 + [{"upload_ts": "2020-01-01T00:00:00Z", "a.b": 1e20}]
+                )
                 if not self.rarely(0.02):
                     request = caller | {"activity_id": document["id"]}
                     self.respond("detail_responses", request, started_at, self.text_of(served), BAD_BODIES)

@@ -4,6 +4,7 @@ import math
 from datetime import UTC, datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,8 +43,22 @@ def _plain(value):
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 
 
+def _collected(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result):
-    return [tuple(map(_plain, row.values())) for row in result.toArrow().to_pylist()]
+    return [tuple(map(_plain, row.values())) for row in _collected(result).to_pylist()]
+
+
+def run_sql(statement, folder):
+    """The column names and rows that DuckDB gives for a statement over a data folder."""
+    with duckdb.connect() as connection:
+        for name in TABLE_SCHEMAS:
+            path = Path(folder, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        relation = connection.sql(statement)
+        return relation.columns, relation.fetchall()
 
 
 def _sort_key(row):
@@ -58,11 +73,12 @@ def _equal(got, wanted):
 
 def assert_rows(result, expected):
     """The result has exactly the expected rows in any order, with floats equal to nine digits."""
-    got = sorted(rows_of(result), key=_sort_key)
+    result = _collected(result)
+    got, names = sorted(rows_of(result), key=_sort_key), result.column_names
     wanted = sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)
     for row, other in zip(got, wanted):
-        differing = {name: (a, b) for name, a, b in zip(result.columns, row, other, strict=True) if not _equal(a, b)}
-        assert not differing, f"{len(got)} rows for {len(wanted)}; at {row[:4]!r:.300}, got and expected: {differing!r:.900}"
+        differing = {name: (a, b) for name, a, b in zip(names, row, other, strict=True) if not _equal(a, b)}
+        assert not differing, f"{len(got)} rows for {len(wanted)}; at {row[:4]!r:.300}: {differing!r:.900}"
     assert len(got) == len(wanted)
 
 

@@ -7,7 +7,19 @@ from decimal import Decimal
 from itertools import combinations, product
 from statistics import geometric_mean, median
 
-from tests.plain.reading import array, as_number, as_text, as_whole, efforts, get, grouped, metres, present, route, strict
+from tests.plain.reading import (
+    array,
+    as_number,
+    as_text,
+    as_whole,
+    efforts,
+    get,
+    grouped,
+    metres,
+    present,
+    route,
+    strict,
+)
 
 DAY = timedelta(days=1)
 
@@ -60,7 +72,9 @@ def top_n_activities(world):
 
 
 def weekly_training_volume(world):
-    weeks = grouped(having(world, "athlete_id", "local_date"), lambda a: (a.athlete_id, a.sport_type, monday(a.local_date)))
+    weeks = grouped(
+        having(world, "athlete_id", "local_date"), lambda a: (a.athlete_id, a.sport_type, monday(a.local_date))
+    )
     for (*key, week), own in weeks.items():
         sums = float(total(own, "distance")), total(own, "moving_time"), float(total(own, "total_elevation_gain"))
         before = float(total(weeks.get((*key, week - 7 * DAY), []), "distance"))
@@ -76,11 +90,20 @@ def sport_month_rollup(world):
 
         for dimensions, own in grouped(having(world, "local_date"), key).items():
             sums = float(total(own, "distance")), total(own, "moving_time")
-            yield rolled_up, *dimensions, len(own), athlete_count(own), *sums, middle(present(a.moving_time for a in own))
+            yield (
+                rolled_up,
+                *dimensions,
+                len(own),
+                athlete_count(own),
+                *sums,
+                middle(present(a.moving_time for a in own)),
+            )
 
 
 def _calendars(world):
-    for athlete_id, own in by_athlete(a for a in having(world, "athlete_id", "local_date", "moving_time") if a.moving_time > 0):
+    for athlete_id, own in by_athlete(
+        a for a in having(world, "athlete_id", "local_date", "moving_time") if a.moving_time > 0
+    ):
         days = grouped(own, lambda a: a.local_date)
         dates = [min(days) + offset * DAY for offset in range((max(days) - min(days)).days + 1)]
         yield athlete_id, dates, [total(days.get(day, []), "moving_time") for day in dates]
@@ -110,16 +133,30 @@ def activity_streaks(world):
             streaks[-1].append(day)
         for streak in streaks:
             if len(streak) > 1:
-                yield athlete_id, streak[0], streak[-1], len(streak), sum(map(days.get, streak)), streak is max(streaks, key=len)
+                yield (
+                    athlete_id,
+                    streak[0],
+                    streak[-1],
+                    len(streak),
+                    sum(map(days.get, streak)),
+                    streak is max(streaks, key=len),
+                )
 
 
 def five_km_records(world):
-    for athlete_id, own in by_athlete(a for a in having(world, "athlete_id", "start_date") if a.type == "Run" and not a.flagged):
+    for athlete_id, own in by_athlete(
+        a for a in having(world, "athlete_id", "start_date") if a.type == "Run" and not a.flagged
+    ):
         earlier = []
         for a in by_start(own):
-            splits = [(as_number(get(s, "distance")) or 0, as_whole(get(s, "elapsed_time")) or 0) for s in array(a.splits_metric)]
+            splits = [
+                (as_number(get(s, "distance")) or 0, as_whole(get(s, "elapsed_time")) or 0)
+                for s in array(a.splits_metric)
+            ]
             stretches = [(splits[pos : pos + 5], pos) for pos in range(len(splits) - 4)]
-            times = [(sum(t for _, t in five), pos) for five, pos in stretches if all(d >= 990 and t > 0 for d, t in five)]
+            times = [
+                (sum(t for _, t in five), pos) for five, pos in stretches if all(d >= 990 and t > 0 for d, t in five)
+            ]
             if times:
                 (best, pos), previous = min(times), min(earlier, default=None)
                 yield a.id, athlete_id, a.start_date, best, pos, previous, previous is None or best < previous
@@ -134,14 +171,24 @@ def gear_mileage(world):
             distance += Decimal(repr(max(a.distance or 0, 0)))
             passed = passed or (a.start_date if distance >= 500_000 else None)
         names = present(as_text(get(strict(a.gear), "name")) for a in own)
-        yield *key, names[-1] if names else None, len(own), float(distance), own[0].start_date, own[-1].start_date, passed
+        yield (
+            *key,
+            names[-1] if names else None,
+            len(own),
+            float(distance),
+            own[0].start_date,
+            own[-1].start_date,
+            passed,
+        )
 
 
 def multisport_sessions(world):
     def end(session):
         return max(a.start_date + timedelta(seconds=a.elapsed_time) for a in session)
 
-    timed = [a for a in having(world, "athlete_id", "start_date", "type", "elapsed_time") if 1 <= a.elapsed_time <= 604_800]
+    timed = [
+        a for a in having(world, "athlete_id", "start_date", "type", "elapsed_time") if 1 <= a.elapsed_time <= 604_800
+    ]
     for athlete_id, own in by_athlete(by_start(timed)):
         sessions = []
         for a in own:
@@ -150,7 +197,14 @@ def multisport_sessions(world):
             sessions[-1].append(a)
         for session in sessions:
             if len(types := sorted({a.type for a in session})) > 1:
-                yield athlete_id, session[0].start_date, end(session), len(session), types, float(total(session, "distance"))
+                yield (
+                    athlete_id,
+                    session[0].start_date,
+                    end(session),
+                    len(session),
+                    types,
+                    float(total(session, "distance")),
+                )
 
 
 def weekday_hour_profile(world):
@@ -170,7 +224,9 @@ def athlete_cohort_retention(world):
     def month(day):
         return day.year * 12 + day.month
 
-    athletes = [{a.local_date.replace(day=1) for a in own} for _, own in by_athlete(having(world, "athlete_id", "local_date"))]
+    athletes = [
+        {a.local_date.replace(day=1) for a in own} for _, own in by_athlete(having(world, "athlete_id", "local_date"))
+    ]
     for first, cohort in grouped(athletes, min).items():
         for since in range(month(max(map(max, athletes))) - month(first) + 1):
             active = sum(month(first) + since in map(month, months) for months in cohort)
@@ -185,7 +241,13 @@ def kudos_growth(world):
 
 
 def _timed_efforts(activities):
-    return [e for a in activities if a.athlete_id is not None and not a.flagged for e in efforts(a) if (e.elapsed_time or 0) > 0]
+    return [
+        e
+        for a in activities
+        if a.athlete_id is not None and not a.flagged
+        for e in efforts(a)
+        if (e.elapsed_time or 0) > 0
+    ]
 
 
 def _public_segments(world):
@@ -199,13 +261,24 @@ def segment_leaderboard(world):
         times = sorted(e.elapsed_time for e in bests)
         for e in bests:
             if (place := times.index(e.elapsed_time) + 1) <= 10:
-                yield segment_id, e.activity.athlete_id, place, e.activity.id, e.id, e.elapsed_time, e.elapsed_time - times[0], len(times)
+                yield (
+                    segment_id,
+                    e.activity.athlete_id,
+                    place,
+                    e.activity.id,
+                    e.id,
+                    e.elapsed_time,
+                    e.elapsed_time - times[0],
+                    len(times),
+                )
 
 
 def segment_record_history(world):
     for segment_id, own in _public_segments(world):
         records = []
-        for e in sorted((e for e in own if e.start_date), key=lambda e: (e.start_date, e.elapsed_time, e.id, e.activity.id)):
+        for e in sorted(
+            (e for e in own if e.start_date), key=lambda e: (e.start_date, e.elapsed_time, e.id, e.activity.id)
+        ):
             if not records or e.elapsed_time < records[-1].elapsed_time:
                 records.append(e)
         for number, (before, e, after) in enumerate(zip([None, *records], records, [*records[1:], None]), 1):
@@ -218,7 +291,10 @@ def athlete_segment_ratings(world):
     segments, athletes = grouped(timed, lambda e: e.segment_id), grouped(timed, lambda e: e.activity.athlete_id)
     factor = dict.fromkeys(athletes, 1.0)
     for _ in range(10):
-        par = {s: geometric_mean(e.elapsed_time / factor[e.activity.athlete_id] for e in own) for s, own in segments.items()}
+        par = {
+            s: geometric_mean(e.elapsed_time / factor[e.activity.athlete_id] for e in own)
+            for s, own in segments.items()
+        }
         factor = {a: geometric_mean(e.elapsed_time / par[e.segment_id] for e in own) for a, own in athletes.items()}
     return [(a, factor[a], len(own), len({e.segment_id for e in own})) for a, own in athletes.items()]
 
@@ -232,7 +308,11 @@ def route_heatmap(world):
 
 def commute_flows(world):
     def cells(a):
-        return tuple(math.floor(value * 100) for text in (a.start_latlng, a.end_latlng) for value in strict(text, parse_float=Decimal))
+        return tuple(
+            math.floor(value * 100)
+            for text in (a.start_latlng, a.end_latlng)
+            for value in strict(text, parse_float=Decimal)
+        )
 
     flows = grouped((a for a in having(world, "start", "finish") if a.commute), cells)
     for key, own in flows.items():
@@ -252,7 +332,9 @@ def training_circles(world):
     partners = {tuple(sorted(pair[2:4])) for pair in group_activity_pairs(world)}
     circle = components(partners)
     sizes = Counter(circle.values())
-    return [(athlete, first, sizes[first], sum(athlete in pair for pair in partners)) for athlete, first in circle.items()]
+    return [
+        (athlete, first, sizes[first], sum(athlete in pair for pair in partners)) for athlete, first in circle.items()
+    ]
 
 
 def duplicate_upload_groups(world):

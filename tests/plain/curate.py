@@ -53,7 +53,18 @@ def merge_current_activities(world):
         elif known:
             del table[activity_id]
     for a, origin in table.values():
-        yield a.id, a.athlete_id, a.name, a.sport_type, a.start_date, a.distance, a.kudos_count, a.private, a.upload_ts, origin
+        yield (
+            a.id,
+            a.athlete_id,
+            a.name,
+            a.sport_type,
+            a.start_date,
+            a.distance,
+            a.kudos_count,
+            a.private,
+            a.upload_ts,
+            origin,
+        )
 
 
 def activity_change_history(world):
@@ -75,11 +86,20 @@ def prune_repeated_snapshots(world):
 
 def erase_revoked_athletes(world):
     stored = Counter(typed(row).athlete_id for row in world.bronze)
-    traffic = [Counter(row["account_id"] for row in world.table(name)) for name in ("sync_runs", "list_responses", "detail_responses")]
+    traffic = [
+        Counter(row["account_id"] for row in world.table(name))
+        for name in ("sync_runs", "list_responses", "detail_responses")
+    ]
     for athlete_id, accounts in grouped(world.accounts.values(), lambda account: account.athlete_id).items():
         if all(account.revoked_at for account in accounts):
             removed = [sum(rows[account.account_id] for account in accounts) for rows in traffic]
-            yield athlete_id, len(accounts), max(account.revoked_at for account in accounts), stored[athlete_id], *removed
+            yield (
+                athlete_id,
+                len(accounts),
+                max(account.revoked_at for account in accounts),
+                stored[athlete_id],
+                *removed,
+            )
 
 
 def _objects(text):
@@ -96,7 +116,17 @@ def flatten_splits(world):
             for pos, split, distance, moving, elapsed in _objects(text):
                 so_far += distance or 0
                 pace = 1000 * moving / distance if (moving or 0) > 0 and (distance or 0) > 0 else None
-                yield a.id, unit, pos, distance, moving, elapsed, as_number(split.get("elevation_difference")), pace, so_far
+                yield (
+                    a.id,
+                    unit,
+                    pos,
+                    distance,
+                    moving,
+                    elapsed,
+                    as_number(split.get("elevation_difference")),
+                    pace,
+                    so_far,
+                )
 
 
 def flatten_laps(world):
@@ -105,7 +135,15 @@ def flatten_laps(world):
         speeds = {pos: d / moving for pos, _, d, moving, _ in laps if (moving or 0) > 0 and (d or 0) > 0}
         for pos, lap, *measures in laps:
             described = as_whole(lap.get("id")), as_text(lap.get("name")), as_time(lap.get("start_date"))
-            yield a.id, pos, a.athlete_id, *described, *measures, speeds.get(pos), pos == max(speeds, key=speeds.get, default=None)
+            yield (
+                a.id,
+                pos,
+                a.athlete_id,
+                *described,
+                *measures,
+                speeds.get(pos),
+                pos == max(speeds, key=speeds.get, default=None),
+            )
 
 
 def flatten_segment_efforts(world):
@@ -113,8 +151,22 @@ def flatten_segment_efforts(world):
         passes = Counter()
         for e in efforts(a):
             passes[e.segment_id] += 1
-            rest = as_whole(e.element.get("moving_time")), as_number(e.element.get("distance")), as_whole(e.element.get("pr_rank"))
-            yield a.id, e.id, e.pos, a.athlete_id, e.segment_id, passes[e.segment_id], e.start_date, e.elapsed_time, *rest
+            rest = (
+                as_whole(e.element.get("moving_time")),
+                as_number(e.element.get("distance")),
+                as_whole(e.element.get("pr_rank")),
+            )
+            yield (
+                a.id,
+                e.id,
+                e.pos,
+                a.athlete_id,
+                e.segment_id,
+                passes[e.segment_id],
+                e.start_date,
+                e.elapsed_time,
+                *rest,
+            )
 
 
 def segment_catalog(world):
@@ -122,9 +174,18 @@ def segment_catalog(world):
         copy = max(own, key=lambda e: (e.activity.upload_ts, e.activity.id, e.id)).element["segment"]
         starts = present(e.start_date for e in own)
         yield (
-            *(segment_id, as_text(copy.get("name")), as_text(copy.get("activity_type")), as_number(copy.get("distance"))),
+            *(
+                segment_id,
+                as_text(copy.get("name")),
+                as_text(copy.get("activity_type")),
+                as_number(copy.get("distance")),
+            ),
             *(as_number(copy.get("average_grade")), as_text(copy.get("city")), len(own)),
-            *(len(set(present(e.activity.athlete_id for e in own))), min(starts, default=None), max(starts, default=None)),
+            *(
+                len(set(present(e.activity.athlete_id for e in own))),
+                min(starts, default=None),
+                max(starts, default=None),
+            ),
         )
 
 

@@ -92,13 +92,25 @@ def backfill_activity_history(world):
 
 def replay_with_new_schema(world):
     for response, row in landed(world):
-        sensors = {key: as_number(response.document.get(key)) for key in ("average_heartrate", "max_heartrate", "average_watts")}
-        yield response.response_id, *folded(row | {"pr_count": as_whole(response.document.get("pr_count"), 32)} | sensors)
+        sensors = {
+            key: as_number(response.document.get(key))
+            for key in ("average_heartrate", "max_heartrate", "average_watts")
+        }
+        yield (
+            response.response_id,
+            *folded(row | {"pr_count": as_whole(response.document.get("pr_count"), 32)} | sensors),
+        )
 
 
 def validate_documents(world):
     for r in world.details:
-        yield r.response_id, r.account_id, r.activity_id, r.fault, r.body[:100] if r.fault and r.body is not None else None
+        yield (
+            r.response_id,
+            r.account_id,
+            r.activity_id,
+            r.fault,
+            r.body[:100] if r.fault and r.body is not None else None,
+        )
 
 
 def compact_json(world):
@@ -125,7 +137,13 @@ def scan_activity_list(world):
 def build_request_urls(world):
     base = "https://api.example.invalid/api/v3"
     for run in world.runs:
-        yield run.run_id, 0, run.account_id, "list", f"{base}/athlete/activities?page=1&per_page={run.per_page}&order_by=start_date"
+        yield (
+            run.run_id,
+            0,
+            run.account_id,
+            "list",
+            f"{base}/athlete/activities?page=1&per_page={run.per_page}&order_by=start_date",
+        )
         page = world.page_answers.get((run.run_id, 1))
         for seq, activity_id in enumerate(page.ids if page else [], 1):
             if activity_id is not None and seq <= run.per_page:
@@ -151,7 +169,9 @@ def preview_bronze(world):
 
 def extract_activity_ids(world):
     pages = [page for page in world.page_answers.values() if page.page == 1]
-    return [(page.run_id, pos, listed) for page in pages for pos, listed in enumerate(page.ids[:10]) if listed is not None]
+    return [
+        (page.run_id, pos, listed) for page in pages for pos, listed in enumerate(page.ids[:10]) if listed is not None
+    ]
 
 
 def nested_as_json_text(world):

@@ -7,7 +7,15 @@ from stridelake.schema import BOOLEAN_KEYS, BRONZE_COLUMNS, DOCUMENT_KEYS, TEXT_
 from tests.plain.load import landed
 from tests.plain.reading import as_time, bronze_form, grouped, number, present, strict, typed
 
-JSON_TYPES = {type(None): "null", bool: "boolean", int: "integer", float: "float", str: "string", list: "array", dict: "object"}
+JSON_TYPES = {
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    float: "float",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
 
 
 def in_time_order(responses):
@@ -62,7 +70,14 @@ def api_quota_usage(world):
         for start, own in grouped(today, lambda call: quarter_hour(call[1])).items():
             accounts, _, statuses, kinds = zip(*own)
             so_far = sum(call[1] < start + timedelta(minutes=15) for call in today)
-            yield client, start, *map(kinds.count, ("sign_in", "list", "detail")), statuses.count(429), len(set(accounts)), so_far
+            yield (
+                client,
+                start,
+                *map(kinds.count, ("sign_in", "list", "detail")),
+                statuses.count(429),
+                len(set(accounts)),
+                so_far,
+            )
 
 
 def refetch_queue(world):
@@ -70,11 +85,22 @@ def refetch_queue(world):
         failures = list(takewhile(lambda r: not r.sound and r.status != 404, reversed(responses)))
         if failures and not (key[0] in world.accounts and world.accounts[key[0]].revoked_at):
             last = failures[0]
-            yield *key, len(failures), failures[-1].fetched_at, last.fetched_at, last.status, any(r.sound for r in responses)
+            yield (
+                *key,
+                len(failures),
+                failures[-1].fetched_at,
+                last.fetched_at,
+                last.status,
+                any(r.sound for r in responses),
+            )
 
 
 def changed_activity_queue(world):
-    last = {listed: (page, element) for page in in_time_order(world.lists) for listed, element in zip(page.ids, page.elements)}
+    last = {
+        listed: (page, element)
+        for page in in_time_order(world.lists)
+        for listed, element in zip(page.ids, page.elements)
+    }
     for a in world.activities:
         page, element = last.get(a.id, (None, None))
         if page and a.upload_ts < page.fetched_at:
@@ -87,7 +113,9 @@ def changed_activity_queue(world):
 def detect_removed_activities(world):
     spans = []
     for page in in_time_order(world.lists):
-        starts = present(as_time(e.get("start_date")) for listed, e in zip(page.ids, page.elements) if listed is not None)
+        starts = present(
+            as_time(e.get("start_date")) for listed, e in zip(page.ids, page.elements) if listed is not None
+        )
         if starts and page.account_id in world.accounts:
             spans.append((world.accounts[page.account_id].athlete_id, min(starts), max(starts), page))
     by_athlete = grouped(spans, lambda span: span[0])
@@ -95,11 +123,19 @@ def detect_removed_activities(world):
         own = by_athlete.get(a.athlete_id, []) if a.start_date else []
         covering = [page for _, low, high, page in own if low < a.start_date < high and a.upload_ts < page.fetched_at]
         if covering and a.id not in covering[-1].ids:
-            yield a.id, a.athlete_id, covering[-1].fetched_at, len(covering), sum(a.id not in page.ids for page in covering)
+            yield (
+                a.id,
+                a.athlete_id,
+                covering[-1].fetched_at,
+                len(covering),
+                sum(a.id not in page.ids for page in covering),
+            )
 
 
 def schema_drift(world):
-    seen = [(key, JSON_TYPES[type(value)], r.fetched_at) for r in world.sound_details for key, value in r.document.items()]
+    seen = [
+        (key, JSON_TYPES[type(value)], r.fetched_at) for r in world.sound_details for key, value in r.document.items()
+    ]
     for (key, kind), own in grouped(seen, lambda entry: entry[:2]).items():
         fits = kind in ("null", "boolean" if key in BOOLEAN_KEYS else "integer" if key == "resource_state" else kind)
         fate = "dropped" if key not in DOCUMENT_KEYS else "kept" if fits else "nulled"

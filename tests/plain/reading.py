@@ -195,7 +195,10 @@ class World:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
     def _once(self, name):
-        return sorted({row["response_id"]: SimpleNamespace(**row) for row in self.table(name)}.values(), key=lambda r: r.response_id)
+        return sorted(
+            {row["response_id"]: SimpleNamespace(**row) for row in self.table(name)}.values(),
+            key=lambda r: r.response_id,
+        )
 
     @cached_property
     def accounts(self):
@@ -203,7 +206,9 @@ class World:
 
     @cached_property
     def runs(self):
-        runs = sorted((SimpleNamespace(**row) for row in self.table("sync_runs")), key=lambda r: (r.started_at, r.run_id))
+        runs = sorted(
+            (SimpleNamespace(**row) for row in self.table("sync_runs")), key=lambda r: (r.started_at, r.run_id)
+        )
         for run in runs:
             run.has_token = isinstance(get(strict(run.token_body), "access_token"), str)
             run.signed_in = run.has_token and succeeded(run.token_status)

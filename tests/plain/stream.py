@@ -32,7 +32,11 @@ def stream_new_activity_feed(world):
 
 def stream_api_health(world):
     for endpoint, responses in (("list", world.lists), ("detail", world.details)):
-        calls = [(quarter_hour(r.fetched_at) - timedelta(minutes=back), r.status) for r in responses for back in (0, 15, 30, 45)]
+        calls = [
+            (quarter_hour(r.fetched_at) - timedelta(minutes=back), r.status)
+            for r in responses
+            for back in (0, 15, 30, 45)
+        ]
         for start, own in grouped(calls, lambda call: call[0]).items():
             statuses = [status for _, status in own]
             failures = sum(not succeeded(status) and status != 404 for status in statuses)
@@ -43,7 +47,9 @@ def stream_api_health(world):
 def stream_unanswered_ids(world):
     documents = grouped(world.sound_details, lambda response: (response.run_id, response.activity_id))
     for page, activity_id in _listings(world):
-        waits = [(r.fetched_at - page.fetched_at).total_seconds() for r in documents.get((page.run_id, activity_id), [])]
+        waits = [
+            (r.fetched_at - page.fetched_at).total_seconds() for r in documents.get((page.run_id, activity_id), [])
+        ]
         if not any(0 <= wait <= 600 for wait in waits):
             yield page.response_id, activity_id, page.run_id, page.account_id, page.fetched_at
 

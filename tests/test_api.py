@@ -26,10 +26,16 @@ THEN = datetime(2024, 7, 1, tzinfo=UTC)
 def settings(tmp_path):
     Path(tmp_path, "credentials").mkdir()
     for account_id in (1, 2, 3, 4):
-        secrets = {"client_id": "app", "client_secret": "made-up-secret", "refresh_token": f"made-up-refresh-{account_id}"}
+        secrets = {
+            "client_id": "app",
+            "client_secret": "made-up-secret",
+            "refresh_token": f"made-up-refresh-{account_id}",
+        }
         Path(tmp_path, "credentials", f"{account_id}.jsonl").write_text(json.dumps(secrets))
     folder = CredentialFolder(f"{tmp_path}/credentials")
-    return ApiSettings("https://api.example.invalid", "https://api.example.invalid/token", folder, requests_per_second=1e6)
+    return ApiSettings(
+        "https://api.example.invalid", "https://api.example.invalid/token", folder, requests_per_second=1e6
+    )
 
 
 @pytest.fixture
@@ -67,7 +73,12 @@ def test_retries_end_and_a_missing_activity_is_not_retried(settings, clock):
 
 
 def test_an_expired_token_is_refreshed_once_with_the_rotated_refresh_token(settings, clock):
-    replies = [grant("made-up-old", "made-up-rotated"), Reply(401, ""), grant("made-up-new", "made-up-rotated"), Reply(401, "")]
+    replies = [
+        grant("made-up-old", "made-up-rotated"),
+        Reply(401, ""),
+        grant("made-up-new", "made-up-rotated"),
+        Reply(401, ""),
+    ]
     session, sent = scripted(settings, clock, replies)
     assert len(session.get("/x")) == 2
     used = [request.token or request.form["refresh_token"] for _, request in sent]
@@ -76,7 +87,9 @@ def test_an_expired_token_is_refreshed_once_with_the_rotated_refresh_token(setti
 
 
 def test_each_connection_takes_its_share_of_the_rate(settings, clock):
-    session, sent = scripted(replace(settings, requests_per_second=2, connections=8), clock, [grant("a"), *[Reply(200, "")] * 2])
+    session, sent = scripted(
+        replace(settings, requests_per_second=2, connections=8), clock, [grant("a"), *[Reply(200, "")] * 2]
+    )
     session.get("/x")
     session.get("/y")
     assert [at for at, _ in sent] == [0, 4, 8]
@@ -113,7 +126,11 @@ def small_api(log_file):
             log.write(request.url + "\n")
         if request.form:
             account = request.form["refresh_token"][-1]
-            return Reply(400, "made-up-secret is wrong") if account == "3" else Reply(200, f'{{"access_token":"made-up-{account}"}}')
+            return (
+                Reply(400, "made-up-secret is wrong")
+                if account == "3"
+                else Reply(200, f'{{"access_token":"made-up-{account}"}}')
+            )
         ids = list(range(100, 125)) if request.token == "made-up-1" else [200]
         if listing := re.search(r"page=(\d+)&per_page=(\d+)", request.url):
             page, size = map(int, listing.groups())
@@ -129,7 +146,9 @@ def small_api(log_file):
 @pytest.fixture
 def accounts(spark, tmp_path):
     rows = [(account_id, account_id, "app", THEN, THEN if account_id == 4 else None) for account_id in (1, 2, 3, 4, 5)]
-    return write_tables(tmp_path / "data", {"accounts": rows, "activity_detail_bronze": [bronze_form({"id": 124}, THEN)]})
+    return write_tables(
+        tmp_path / "data", {"accounts": rows, "activity_detail_bronze": [bronze_form({"id": 124}, THEN)]}
+    )
 
 
 def test_extraction_pages_retries_asks_once_and_lands_no_secret(spark, settings, accounts, tmp_path):

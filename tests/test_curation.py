@@ -30,4 +30,6 @@ def test_erasure_keeps_exactly_the_rows_of_everyone_else(spark, awkward, tmp_pat
     written = Tables(spark, str(tmp_path))
     assert_rows(written.bronze, [tuple(row.values()) for row in awkward.bronze if typed(row).athlete_id not in erased])
     for name in ("sync_runs", "list_responses", "detail_responses"):
-        assert_rows(written.read(name), [tuple(row.values()) for row in awkward.table(name) if row["account_id"] not in closed])
+        assert_rows(
+            written.read(name), [tuple(row.values()) for row in awkward.table(name) if row["account_id"] not in closed]
+        )

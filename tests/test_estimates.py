@@ -21,10 +21,16 @@ def test_active_athletes(spark, world):
 
 
 def test_speed_percentiles(spark, world):
-    kept = [a for a in plain.having(world, "distance", "moving_time") if a.distance > 0 and a.moving_time > 0 and not a.flagged]
+    kept = [
+        a
+        for a in plain.having(world, "distance", "moving_time")
+        if a.distance > 0 and a.moving_time > 0 and not a.flagged
+    ]
     sports = grouped(kept, lambda a: a.sport_type)
     result = rows_of(analyse.approx_speed_percentiles(spark, world.folder))
-    assert Counter(row[:3] for row in result) == Counter((s, p, len(own)) for s, own in sports.items() for p in (10, 25, 50, 75, 90))
+    assert Counter(row[:3] for row in result) == Counter(
+        (s, p, len(own)) for s, own in sports.items() for p in (10, 25, 50, 75, 90)
+    )
     for sport, percentile, size, speed in result:
         speeds = sorted(a.distance / a.moving_time for a in sports[sport])
         low, high = math.floor((percentile - 1) * size / 100), math.ceil((percentile + 1) * size / 100) + 1

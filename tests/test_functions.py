@@ -27,7 +27,20 @@ def evaluate(spark, expression, inputs, kind="string"):
     return [result for _, result in sorted(rows_of(numbered.select("number", expression(F.col("value")))))]
 
 
-ODD_TEXTS = [None, "", "0", "-0", "12", "-9223372036854775808", "1E2", "1e-2", "NaN", "0x1F", "١٢", "2024-02-29T23:59:59Z"]
+ODD_TEXTS = [
+    None,
+    "",
+    "0",
+    "-0",
+    "12",
+    "-9223372036854775808",
+    "1E2",
+    "1e-2",
+    "NaN",
+    "0x1F",
+    "١٢",
+    "2024-02-29T23:59:59Z",
+]
 ODD_TEXTS += ["[1,2]", "[-90,180]", "[0,1e-3]", *(text for texts in WRONG_TEXTS.values() for text in texts)]
 
 
@@ -46,16 +59,37 @@ def test_only_well_formed_text_is_readable(spark, expression, brute_force):
 
 
 def test_strict_json_takes_exactly_one_value(spark):
-    texts = [*BAD_BODIES, "1 2", "1,2", "1]", '"a"', " {} ", '{"a":"\t"}', '{"a":01}', "[1,]", '{"a":1,"\\u0061":2}', "﻿{}"]
-    assert evaluate(spark, strict_json.is_valid, texts) == [reading.strict(text) is not reading.INVALID for text in texts]
+    texts = [
+        *BAD_BODIES,
+        "1 2",
+        "1,2",
+        "1]",
+        '"a"',
+        " {} ",
+        '{"a":"\t"}',
+        '{"a":01}',
+        "[1,]",
+        '{"a":1,"\\u0061":2}',
+        "﻿{}",
+    ]
+    assert evaluate(spark, strict_json.is_valid, texts) == [
+        reading.strict(text) is not reading.INVALID for text in texts
+    ]
 
 
 @few_large_examples
-@given(st.lists(st.tuples(JSON_VALUES, st.integers(0, 40), st.sampled_from(["", " ", "]", "}", ",", '"', "x", ",1]"])), min_size=30))
+@given(
+    st.lists(
+        st.tuples(JSON_VALUES, st.integers(0, 40), st.sampled_from(["", " ", "]", "}", ",", '"', "x", ",1]"])),
+        min_size=30,
+    )
+)
 def test_strict_json_agrees_on_spliced_text(spark, cases):
     # Deliberately corrupted text: a stray piece is put somewhere into valid JSON.
     texts = [json.dumps(value)[:at] + stray + json.dumps(value)[at:] for value, at, stray in cases]
-    assert evaluate(spark, strict_json.is_valid, texts) == [reading.strict(text) is not reading.INVALID for text in texts]
+    assert evaluate(spark, strict_json.is_valid, texts) == [
+        reading.strict(text) is not reading.INVALID for text in texts
+    ]
 
 
 @pytest.mark.parametrize(
@@ -68,7 +102,20 @@ def test_strict_json_agrees_on_spliced_text(spark, cases):
     ],
 )
 def test_members_keep_to_their_json_type(spark, read, brute_force):
-    members = ['3', '3.0', '3e0', '"3"', "true", "null", "[3]", "{}", "1e999", "9223372036854775807", "9223372036854775808", '"2024-03-01T06:30:00Z"']
+    members = [
+        '3',
+        '3.0',
+        '3e0',
+        '"3"',
+        "true",
+        "null",
+        "[3]",
+        "{}",
+        "1e999",
+        "9223372036854775807",
+        "9223372036854775808",
+        '"2024-03-01T06:30:00Z"',
+    ]
     texts = [f'{{"key":{member}}}' for member in members] + ["{}", "[1]", "null"]
     got = evaluate(spark, lambda text: strict_json.read_key(text, "key", read), texts)
     assert got == [brute_force(reading.get(json.loads(text), "key")) for text in texts]
@@ -88,7 +135,9 @@ def test_compacting_takes_very_long_documents(spark):
 
 
 def decoded(spark, texts):
-    return [[(point["lat"], point["lng"]) for point in route] for route in evaluate(spark, polyline.route_points, texts)]
+    return [
+        [(point["lat"], point["lng"]) for point in route] for route in evaluate(spark, polyline.route_points, texts)
+    ]
 
 
 @few_large_examples
@@ -100,7 +149,18 @@ def test_routes_survive_encoding(spark, routes):
 def test_an_unreadable_route_gives_no_points_and_spares_its_neighbours(spark):
     good = [(3_850_000, -12_020_000), (4_070_000, -12_095_000)]
     off_earth = encode_route([(0, 0), (9_000_001, 0), (0, 0)])
-    texts = [None, "", "_p~iF", "_p~iF~ps|U_", "é?", "?? ??", off_earth, "~" * 30 + "??", encode_route(good), "_" * 30 + "??"]
+    texts = [
+        None,
+        "",
+        "_p~iF",
+        "_p~iF~ps|U_",
+        "é?",
+        "?? ??",
+        off_earth,
+        "~" * 30 + "??",
+        encode_route(good),
+        "_" * 30 + "??",
+    ]
     assert decoded(spark, texts) == [[]] * 8 + [good, [(0, 0)]]
     assert decoded(spark, ["", None]) == [[], []]
 

@@ -1,28 +1,47 @@
-"""Every batch job with one exact result, against its brute-force version."""
+"""Every batch job with one exact result, against its brute-force version and, where it has one, its SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stridelake.plans import analyse, curate, load, monitor, stages
-from tests.helpers import assert_rows
-from tests.plain import analyse as plain_analyse
-from tests.plain import curate as plain_curate
-from tests.plain import load as plain_load
-from tests.plain import monitor as plain_monitor
+from stridelake import duckdb_sql
+from stridelake.cli import JOBS
+from tests.helpers import assert_rows, run_sql
+from tests.plain import analyse, curate, load, monitor
+
+BRUTE_FORCE = {
+    name: getattr(plain, name) for plain in (load, curate, monitor, analyse) for name in JOBS if hasattr(plain, name)
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. On tables this small one job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.function is test_job]
+    folders = {case["world"]: request.getfixturevalue(case["world"]).folder for case in cases}
+    pool = ThreadPoolExecutor(5)
+
+    def start(name, folder):
+        return pool.submit(lambda: JOBS[name](spark, folder).toArrow())
+
+    yield {(case["name"], folders[case["world"]]): start(case["name"], folders[case["world"]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
-COUNTERPARTS = {load: plain_load, stages: plain_load, curate: plain_curate, monitor: plain_monitor, analyse: plain_analyse}
-JOBS = [
-    pytest.param(job, getattr(plain, name), id=name)
-    for module, plain in COUNTERPARTS.items()
-    for name, job in vars(module).items()
-    if getattr(job, "__module__", None) == module.__name__ and hasattr(plain, name)
-]
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_job(results, world, name):
+    result = results.pop((name, world.folder)).result()
+    assert_rows(result, BRUTE_FORCE[name](world))
+    if name in duckdb_sql.JOBS_WITH_SQL:
+        columns, rows = run_sql(duckdb_sql.statement(name), world.folder)
+        assert result.column_names == columns
+        assert_rows(result, rows)
 
 
-@pytest.mark.parametrize(("job", "brute_force"), JOBS)
-def test_job(spark, world, job, brute_force):
-    assert_rows(job(spark, world.folder), brute_force(world))
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_awkward_tables_give_the_job_work(awkward, name):
+    assert list(BRUTE_FORCE[name](awkward))
 
 
-@pytest.mark.parametrize(("job", "brute_force"), JOBS)
-def test_awkward_tables_give_the_job_work(awkward, job, brute_force):
-    assert list(brute_force(awkward))
+def test_all_sql_is_compared():
+    assert set(duckdb_sql.JOBS_WITH_SQL) <= set(BRUTE_FORCE)

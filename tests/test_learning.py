@@ -47,7 +47,10 @@ def test_calories_are_estimated_better_than_by_the_median(spark, sample, tmp_pat
     assert all(row.filled == (row.calories or row.estimate) for row in rows)
 
 
-@pytest.mark.parametrize(("job", "flag", "least"), [(learn.detect_commutes, "commute", 0.85), (learn.score_suspect_activities, "flagged", 0.8)])
+@pytest.mark.parametrize(
+    ("job", "flag", "least"),
+    [(learn.detect_commutes, "commute", 0.85), (learn.score_suspect_activities, "flagged", 0.8)],
+)
 def test_flags_are_ranked_first(spark, large_sample, tmp_path, job, flag, least):
     rows, [report] = run_with_report(job, spark, large_sample, tmp_path)
     scores = {label: [row.score for row in rows if row.held_out and row[flag] is label] for label in (True, False)}
@@ -73,28 +76,48 @@ def test_a_model_without_training_rows_keeps_every_row(spark, awkward, label):
     learned = model(Tables(spark, awkward.folder).bronze.where("try_cast(id AS BIGINT) % 5 = 0"))
     answers = [row[3] for row in rows_of(learned.result)]
     expected = None if label in ("sport_type", "calories") else 0.0
-    assert answers == [expected for a in awkward.activities if is_kept(a) and a.id % 5 == 0] and learned.report.count() == 1
+    assert (
+        answers == [expected for a in awkward.activities if is_kept(a) and a.id % 5 == 0]
+        and learned.report.count() == 1
+    )
 
 
 def test_athletes_are_clustered_by_their_shares(spark, world, tmp_path):
     rows, centres = run_with_report(learn.cluster_athletes, spark, world, tmp_path)
     families = {"Run": 0, "Ride": 1, "VirtualRide": 1, "Walk": 2, "Hike": 2}
-    counted = {athlete: Counter(families.get(a.type, 3) for a in own) for athlete, own in by_athlete(having(world, "athlete_id"))}
-    expected = [(athlete, n.total(), *(n[family] / n.total() for family in range(4))) for athlete, n in counted.items() if n.total() >= 5]
+    counted = {
+        athlete: Counter(families.get(a.type, 3) for a in own)
+        for athlete, own in by_athlete(having(world, "athlete_id"))
+    }
+    expected = [
+        (athlete, n.total(), *(n[family] / n.total() for family in range(4)))
+        for athlete, n in counted.items()
+        if n.total() >= 5
+    ]
     assert sorted(row[:6] for row in rows) == sorted(expected)
 
     means = {centre.cluster_no: [centre[share] for share in athlete_kinds.SHARES] for centre in centres}
     assert set(means) <= set(range(5)) and sum(centre.athletes for centre in centres) == len(rows)
     if len(rows) >= 30:
         overall = [fmean(column) for column in zip(*(row[2:6] for row in rows))]
-        assert sum(math.dist(row[2:6], means[row.cluster_no]) ** 2 for row in rows) <= 0.4 * sum(math.dist(row[2:6], overall) ** 2 for row in rows)
-        assert fmean(row.cluster_no == min(means, key=lambda number: math.dist(row[2:6], means[number])) for row in rows) >= 0.9
+        assert sum(
+            math.dist(row[2:6], means[row.cluster_no]) ** 2 for row in rows
+        ) <= 0.4 * sum(math.dist(row[2:6], overall) ** 2 for row in rows)
+        assert fmean(
+            row.cluster_no == min(means, key=lambda number: math.dist(row[2:6], means[number])) for row in rows
+        ) >= 0.9
 
 
 def segment_sets(world):
     """Each athlete's segments before June 2024, and from then on."""
-    done = [(a.start_date < datetime(2024, 6, 1, tzinfo=UTC), a.athlete_id, e.segment_id) for a in having(world, "athlete_id", "start_date") for e in efforts(a)]
-    by_side = [grouped((entry for entry in done if entry[0] is early), lambda entry: entry[1]) for early in (True, False)]
+    done = [
+        (a.start_date < datetime(2024, 6, 1, tzinfo=UTC), a.athlete_id, e.segment_id)
+        for a in having(world, "athlete_id", "start_date")
+        for e in efforts(a)
+    ]
+    by_side = [
+        grouped((entry for entry in done if entry[0] is early), lambda entry: entry[1]) for early in (True, False)
+    ]
     return [{athlete: {entry[2] for entry in own} for athlete, own in side.items()} for side in by_side]
 
 
@@ -113,10 +136,14 @@ def test_recommendations_beat_popularity_without_seeing_the_future(spark, large_
     rows, [report] = run_with_report(learn.recommend_segments, spark, large_sample, tmp_path)
     history, later = segment_sets(large_sample)
     fans = Counter(segment for tried in history.values() for segment in tried)
-    tests = {athlete: new for athlete, tried in history.items() if (new := (later.get(athlete, set()) & fans.keys()) - tried)}
+    tests = {
+        athlete: new for athlete, tried in history.items() if (new := (later.get(athlete, set()) & fans.keys()) - tried)
+    }
     hits = len({row.athlete_id for row in rows if row.segment_id in tests.get(row.athlete_id, ())})
     popular = sorted(fans, key=lambda segment: (-fans[segment], segment))
-    popular_hits = sum(not new.isdisjoint([s for s in popular if s not in history[athlete]][:5]) for athlete, new in tests.items())
+    popular_hits = sum(
+        not new.isdisjoint([s for s in popular if s not in history[athlete]][:5]) for athlete, new in tests.items()
+    )
     assert hits >= 1.25 * popular_hits
     assert report == pytest.approx((len(tests), hits / len(tests), popular_hits / len(tests)))
 

@@ -49,7 +49,10 @@ def test_parsing_needs_one_parse_no_shuffle_and_no_python(spark, awkward):
 def test_parsed_and_flat_documents_agree(spark, awkward):
     flat = stages.flatten_activity(spark, awkward.folder).drop("upload_ts")
     assert_rows(flat, [(response.response_id, *list(row.values())[:-1]) for response, row in plain.landed(awkward)])
-    assert_rows(stages.parse_activity(spark, awkward.folder).select("response_id", "document.*").drop("upload_ts"), rows_of(flat))
+    assert_rows(
+        stages.parse_activity(spark, awkward.folder).select("response_id", "document.*").drop("upload_ts"),
+        rows_of(flat),
+    )
 
 
 def test_a_union_of_batches_keeps_repeats_and_fills_missing_columns(spark):
@@ -66,12 +69,16 @@ def test_the_main_job_previews_explains_its_rejects_and_leaks_no_token(spark, aw
 
     printed, rejects = capsys.readouterr().out, spark.read.parquet(f"{tmp_path}/rejects").collect()
     assert "only showing top 20 rows" in printed and "made-up-secret" not in printed + repr(rejects)
-    assert {row.run_id for row in rejects if row.stage == "sign_in"} == {run.run_id for run in awkward.runs if not run.signed_in}
+    assert {
+        row.run_id for row in rejects if row.stage == "sign_in"
+    } == {run.run_id for run in awkward.runs if not run.signed_in}
     assert {row.stage for row in rejects} == {"sign_in", "list", "detail"}
     for row in rejects:
         if row.stage == "detail":
             answer = awkward.detail_answers.get((row.run_id, row.activity_id))
-            assert (row.reject_reason, row.excerpt) == ((answer.fault, answer.body and answer.body[:100]) if answer else ("unanswered", None))
+            assert (row.reject_reason, row.excerpt) == (
+                (answer.fault, answer.body and answer.body[:100]) if answer else ("unanswered", None)
+            )
 
 
 @pytest.mark.parametrize("job", [load.ingest_activities, load.validate_documents])
@@ -120,7 +127,9 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
     for part in range(3):
         Path(tmp_path, "in", f"{part}.jsonl").write_text("".join(f"{line}\n" for line in lines[part::3]), "utf-8")
     result = load.load_document_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", loaded_at=LOADED_AT)
-    assert_rows(result, [plain.folded(bronze_form(json.loads(line), LOADED_AT)) for line in lines if not document_fault(line)])
+    assert_rows(
+        result, [plain.folded(bronze_form(json.loads(line), LOADED_AT)) for line in lines if not document_fault(line)]
+    )
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("reject_reason", "excerpt")
     assert_rows(quarantine, [(document_fault(line), line[:100]) for line in lines if document_fault(line)])
 
@@ -137,7 +146,12 @@ def test_the_archive_holds_each_compact_document_as_one_line(spark, awkward, tmp
 
 
 def test_paging_stops_before_the_first_missing_unsound_or_empty_page(spark, tmp_path):
-    pages = {1: ["[1]", "[2]", None, "[4]"], 2: ["[1]", "[]", "[3]"], 3: ["[1]", "[null]", "[3]", "{", "[5]"], 4: [None, "[2]"]}
+    pages = {
+        1: ["[1]", "[2]", None, "[4]"],
+        2: ["[1]", "[]", "[3]"],
+        3: ["[1]", "[null]", "[3]", "{", "[5]"],
+        4: [None, "[2]"],
+    }
     runs = [(run_id, 1, LOADED_AT, 10, 200, '{"access_token":"made-up"}') for run_id in pages]
     lists = [
         (10 * run_id + page, run_id, 1, page, LOADED_AT, 200, body.replace(str(page), f'{{"id":{page}}}'))

@@ -28,11 +28,17 @@ def rng():
 
 @pytest.fixture
 def keyed_rows(rng):
-    return [(rng.choice(["hot", "hot", "a", None]), turn, rng.choice([None, -5, 0, 7, 70_000, 2**40])) for turn in range(-150, 150)]
+    return [
+        (rng.choice(["hot", "hot", "a", None]), turn, rng.choice([None, -5, 0, 7, 70_000, 2**40]))
+        for turn in range(-150, 150)
+    ]
 
 
 def test_first_and_last_per_key_keep_nulls(spark, keyed_rows):
-    rows, groups = frame(spark, keyed_rows, "key string, turn int, value bigint"), grouped(keyed_rows, lambda row: row[0])
+    rows, groups = (
+        frame(spark, keyed_rows, "key string, turn int, value bigint"),
+        grouped(keyed_rows, lambda row: row[0]),
+    )
     assert_rows(first_per_key(rows, ["key"], ["turn"]), [own[0] for own in groups.values()])
     assert_rows(last_per_key(rows, ["key"], ["turn"]), [own[-1] for own in groups.values()])
 
@@ -94,7 +100,9 @@ def test_components_of_long_chains_and_hot_stars(spark, configure, rng):
 
 def test_a_number_shares_one_block_with_each_span_that_holds_it(spark, rng):
     bounds = [(rng.randint(-600, 600), rng.choice([-1, 0, 1, 7, 8, 63, 64, 511, 512, 700])) for _ in range(80)]
-    stretches = [(number, first, first + length) for number, (first, length) in enumerate([*bounds, (0, 511), (-64, 63)])]
+    stretches = [
+        (number, first, first + length) for number, (first, length) in enumerate([*bounds, (0, 511), (-64, 63)])
+    ]
     blocks = spans.span_blocks(frame(spark, stretches, "span int, first bigint, last bigint"), "first", "last")
     points = spans.point_blocks(spark.range(-610, 1310), "id", spans.top_level(F.lit(701)))
     expected = [(span, value) for span, first, last in stretches for value in range(first, last + 1)]
@@ -140,7 +148,9 @@ def test_density_clusters(spark, rng, spread):
 def test_two_crowds_are_linked_by_their_closest_points_alone(spark, gap_metres, clusters):
     # Two patches of 50,000 points, 50 metres square, lie north and south of a gap at the equator.
     north = f"if(id % 2 = 0, 1, -1) * ({gap_metres / 2} + (id DIV 2 % 250) * 0.2)"
-    crowds = spark.range(100_000).selectExpr("id", f"degrees({north} / 6371000D) AS lat", "degrees(id DIV 500 / 4 / 6371000D) AS lng")
+    crowds = spark.range(100_000).selectExpr(
+        "id", f"degrees({north} / 6371000D) AS lat", "degrees(id DIV 500 / 4 / 6371000D) AS lng"
+    )
     assert density_clusters(crowds, 100, 4).select("cluster_id").distinct().count() == clusters
 
 
@@ -148,7 +158,8 @@ def test_similar_sets_finds_equal_sets_and_nearly_all_others(spark, rng):
     bases = [rng.sample(range(-5000, 5000), 30) for _ in range(25)]
     sets = [sorted(rng.choice(bases)[rng.choice([0, 0, 2, 5, 9]) : rng.choice([30, 30, 28, 24])]) for _ in range(250)]
     true_pairs = {
-        (a, b, len(set(x) & set(y)), len(set(x) & set(y)) / len({*x, *y})) for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        (a, b, len(set(x) & set(y)), len(set(x) & set(y)) / len({*x, *y}))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
     }
     true_pairs = {pair for pair in true_pairs if pair[3] >= 0.7}
     found = rows_of(similar_sets(frame(spark, list(enumerate(sets)), "id bigint, items array<bigint>"), 0.7))

@@ -90,8 +90,13 @@ def test_a_cluster_without_a_database_gets_a_folder(spark, tmp_path, monkeypatch
 def test_large_days_are_cut_into_the_fewest_files(spark, tmp_path):
     sizes = {0: 1, 1: 100, 2: 101, 3: 950}
     rows = [bronze_form({}, NOON + timedelta(days=day)) for day, size in sizes.items() for _ in range(size)]
-    DailyParquetTable(spark, str(tmp_path), max_rows_per_file=100).append(frame(spark, rows, BRONZE_SCHEMA).repartition(7))
-    days = [sorted(pq.read_metadata(file).num_rows for file in day.glob("*.parquet")) for day in sorted(tmp_path.glob("dt=*"))]
+    DailyParquetTable(spark, str(tmp_path), max_rows_per_file=100).append(
+        frame(spark, rows, BRONZE_SCHEMA).repartition(7)
+    )
+    days = [
+        sorted(pq.read_metadata(file).num_rows for file in day.glob("*.parquet"))
+        for day in sorted(tmp_path.glob("dt=*"))
+    ]
     assert days == [[1], [100], [1, 100], [50] + [100] * 9]
 
 
