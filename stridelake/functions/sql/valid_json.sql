@@ -11,7 +11,6 @@ WITH texts(origin, text) AS (
     SELECT DISTINCT origin, text, if(json_valid(text), text, NULL) AS json_text FROM texts
 )
 SELECT origin, text, json_type(json_text) AS kind
-FROM lenient, json_tree(json_text) AS node
-WHERE NOT regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]')
-GROUP BY origin, text, json_text
-HAVING count(*) = count(DISTINCT (node.parent, node.key))
+FROM lenient
+WHERE list_bool_and([len(names) = list_unique(names) FOR names IN json_keys('[' || json_text || ']', '$.**')])
+  AND NOT regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[]}]')

@@ -23,6 +23,7 @@ TEST_FROM = datetime(2024, 6, 1, tzinfo=UTC)
 
 _PAIR = ["athlete_id", "segment_id"]
 _EVERYONE = 0
+_RANKS_PER_STRETCH = 256
 
 
 def untried_segments(bronze: DataFrame, test_from: datetime = TEST_FROM, count: int = RECOMMENDATIONS) -> Learned:
@@ -73,7 +74,13 @@ def _nominations(history: DataFrame, count: int) -> DataFrame:
         slice_by=F.struct("unpopularity", F.floor(F.col("segment_id") / VALUES_PER_SLICE).alias("ids")),
         folds={"rank": total(F.lit(1))},
     ).select("peers", "rank", "segment_id", F.expr("decimal(1e9 * count / members)").alias("support"))
-    shown = memberships.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("done") + count - 1)))
+    # The ranks are counted out in stretches, so that a very long history is spread over many tasks.
+    first, last = F.col("first_rank"), F.col("done") + count - 1
+    shown = (
+        memberships.withColumn("first_rank", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_STRETCH))))
+        .repartition("athlete_id", "peers", "first_rank")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_STRETCH - 1, last))))
+    )
     untried = lookup(shown, favourites, ["peers", "rank"]).join(history, _PAIR, "left_anti")
     return untried.select(*_PAIR, "peers", "support")
 

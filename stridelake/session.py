@@ -10,7 +10,15 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has set them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,18 +27,28 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # JSON bodies shrink more than tenfold in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+}
+
+# The streams keep a state entry per key for good, which on a cluster is more than fits on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session as it is, or else a new one with the recommended settings and ``settings``."""
+    """The running session as it is, or else a new one with the settings above and ``settings``."""
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName("stridelake").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("stridelake").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in (DEFAULT_SETTINGS | ({} if runs_in_one_process(spark) else CLUSTER_SETTINGS)).items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

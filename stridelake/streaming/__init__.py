@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps up to date as responses and snapshots land.
 
 Rows may arrive in any order, twice, or weeks late, and none is dropped for it. There are therefore no
-watermarks, and the state grows with the number of keys; on a cluster, keep it in RocksDB.
+watermarks, and the state grows with the number of keys; on a cluster, ``build_session`` keeps it in RocksDB.
 """

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stridelake.sinks.batches import UpsertTable
+from stridelake.sinks.folders import empty_table
 
 
 class LiveTable(ABC):
@@ -49,7 +50,9 @@ class LiveTable(ABC):
         changes.persist()
         try:
             changes.count()
-            self.apply(changes, batch)
+            # A batch comes in a session without adaptive execution, which the writes need to balance their
+            # tasks. A union takes the session of its first part.
+            self.apply(empty_table(self.spark, changes.schema).union(changes), batch)
         finally:
             changes.unpersist()
 

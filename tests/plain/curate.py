@@ -10,7 +10,6 @@ from tests.plain.reading import (
     as_text,
     as_time,
     as_whole,
-    bronze_form,
     efforts,
     grouped,
     metres,
@@ -26,7 +25,7 @@ def last_events(world):
     for response in sorted(world.details, key=lambda r: (r.fetched_at, r.response_id)):
         if response.status == 404:
             events[response.activity_id] = response, None
-        elif response.sound and (row := typed(bronze_form(response.document, response.fetched_at))).id is not None:
+        elif response.sound and (row := typed(response.row)).id is not None:
             events[row.id] = response, row
     return events
 

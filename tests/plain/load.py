@@ -5,7 +5,7 @@ from itertools import count
 
 from stridelake.loading.bronze import FOLDED_COLUMNS
 from stridelake.plans.stages import NESTED_COLUMNS
-from tests.plain.reading import INVALID, array, as_number, as_whole, bronze_form, get, grouped, present, whole
+from tests.plain.reading import INVALID, array, as_number, as_whole, get, grouped, present, whole
 
 
 def cell_text(value):
@@ -27,7 +27,7 @@ def loaded(world, limit):
         page = world.page_answers.get((run.run_id, 1))
         for pos, activity_id in enumerate(page.ids[:limit] if run.signed_in and page else []):
             if answer := sound_answer(world, run, activity_id):
-                yield run, pos, activity_id, bronze_form(answer.document, run.started_at)
+                yield run, pos, activity_id, answer.row | {"upload_ts": run.started_at}
 
 
 def paged(world):
@@ -40,7 +40,7 @@ def paged(world):
 
 
 def landed(world):
-    return [(response, bronze_form(response.document, response.fetched_at)) for response in world.sound_details]
+    return [(response, response.row) for response in world.sound_details]
 
 
 def ingest_activities(world):
@@ -86,7 +86,7 @@ def backfill_activity_history(world):
     newest = {}
     for run, _, _, activity_id in paged(world):
         if answer := sound_answer(world, run, activity_id):
-            newest[run.account_id, activity_id] = run.run_id, *folded(bronze_form(answer.document, run.started_at))
+            newest[run.account_id, activity_id] = run.run_id, *folded(answer.row | {"upload_ts": run.started_at})
     return [key + rest for key, rest in newest.items()]
 
 

@@ -230,6 +230,7 @@ class World:
             response.fault = document_fault(response.body) if succeeded(response.status) else "http_error"
             response.sound = response.fault is None
             response.document = strict(response.body)
+            response.row = bronze_form(response.document, response.fetched_at)
         return responses
 
     @cached_property

@@ -1,6 +1,7 @@
 """The streaming jobs reach the brute-force result, whatever the batches, and survive a stop at the worst time."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,6 +55,8 @@ def test_shuffled_batches_with_a_crash_after_a_write(spark, awkward, tmp_path, m
     assert_rows(result, getattr(plain, name)(awkward))
 
     if name == "stream_ingest_documents":
+        days = Path(output).glob("activity_detail_bronze/batch=*/attempt=*/dt=*")
+        assert {len(list(day.glob("*.parquet"))) for day in days} == {1}
         rejects = spark.read.parquet(f"{output}/rejects").select("response_id", "reject_reason")
         assert_rows(rejects, [(response.response_id, response.fault) for response in awkward.details if response.fault])
 
