@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from stridelake.curation.activities import typed
 from stridelake.operators.keyed import broadcast_if_small, lookup
-from stridelake.schema import BRONZE_TABLE
+from stridelake.schema import BRONZE_TABLE, TRAFFIC_TABLES
 from stridelake.session import materialize
 from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Tables
 
-# The tables that are kept per account, and the report's column for each.
-_TRAFFIC_TABLES = {"sync_runs": "run_rows", "list_responses": "list_rows", "detail_responses": "detail_rows"}
+# The report's column for each table that is kept per account.
+_REMOVED_ROWS = dict(zip(TRAFFIC_TABLES, ("run_rows", "list_rows", "detail_rows")))
 
 
 def erased_athletes(accounts: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def erase(source: Tables, destination: Tables) -> DataFrame:
     kept = lookup(stored, athlete_ids, ["athlete_id"], "left_anti").drop("athlete_id")
     write_table(kept, destination.path(BRONZE_TABLE))
     removed = stored.select("athlete_id", F.lit("bronze_rows").alias("counted_in"))
-    for name, figure in _TRAFFIC_TABLES.items():
+    for name, figure in _REMOVED_ROWS.items():
         table = source.read(name)
         write_table(lookup(table, owners, ["account_id"], "left_anti"), destination.path(name))
         removed = removed.union(lookup(table, owners, ["account_id"]).select("athlete_id", F.lit(figure)))
 
-    figures = ["bronze_rows", *_TRAFFIC_TABLES.values()]
+    figures = ["bronze_rows", *_REMOVED_ROWS.values()]
     counts = removed.groupBy("athlete_id").agg(*(F.count_if(F.col("counted_in") == f).alias(f) for f in figures))
     return athletes.join(counts, "athlete_id", "left").fillna(0, figures)

@@ -45,7 +45,7 @@ def detail_fault() -> Column:
 
 
 def list_fault() -> Column:
-    """Why a list response that is not sound is not."""
+    """What is wrong with a list response that is known not to be sound."""
     return _http_fault("status", _shape_fault(F.col("body"), "not_array"))
 
 

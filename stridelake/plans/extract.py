@@ -1,13 +1,16 @@
-"""Jobs that call the live API."""
+"""Jobs that bring data in from outside: from the live API, and from the database."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.curation.activities import snapshots
+from stridelake.loading import bronze, pipeline
 from stridelake.loading.listing import DEFAULT_COUNT
 from stridelake.monitoring import runs
-from stridelake.plans import load
+from stridelake.schema import BRONZE_TABLE
 from stridelake.session import output_folder
 from stridelake.sinks import Target
+from stridelake.sinks.database import configured_database
+from stridelake.sinks.folders import write_table
 from stridelake.sources import extraction
 from stridelake.sources.api import ApiSettings
 from stridelake.sources.tables import Tables
@@ -21,15 +24,16 @@ def extract_from_live_api(
     api: ApiSettings | None = None,
     skip_stored: bool = False,
 ) -> DataFrame:
-    """Land the list pages and documents of every standing account, and account for each run.
+    """Land the list pages and documents of every standing account, and account for each new run.
 
-    ``output_dir`` becomes a data folder for the load jobs. With ``skip_stored``, no document is fetched for
-    an activity that the bronze table of ``data_dir`` already has.
+    The traffic is appended to the data folder ``output_dir``, which may be ``data_dir`` itself. With
+    ``skip_stored``, no document is fetched for an activity that the bronze table of ``data_dir`` has.
     """
     tables, landing = Tables(spark, data_dir), Tables(spark, output_folder(spark, output_dir))
     stored_ids = snapshots(tables.bronze) if skip_stored else None
-    extraction.extract(tables.accounts, api or ApiSettings.from_environment(), landing, stored_ids)
-    return runs.reconcile(landing.traffic)
+    return runs.reconcile(
+        extraction.extract(tables.accounts, api or ApiSettings.from_environment(), landing, stored_ids)
+    )
 
 
 def sync_activities(
@@ -41,8 +45,23 @@ def sync_activities(
     target: Target | None = None,
     count: int = DEFAULT_COUNT,
 ) -> DataFrame:
-    """From the API to the database in one go: land each account's ``count`` newest activities and load them."""
-    output_dir = output_folder(spark, output_dir)
-    landing = Tables(spark, f"{output_dir}/landed")
-    extraction.extract(Tables(spark, data_dir).accounts, api or ApiSettings.from_environment(per_page=count), landing)
-    return load.ingest_activities(spark, landing.folder, output_dir, target=target, count=count)
+    """From the API to the database in one go: land each account's newest activities and load them.
+
+    Returns the rows that this run appended.
+    """
+    api, output_dir = api or ApiSettings.from_environment(per_page=count), output_folder(spark, output_dir)
+    traffic = extraction.extract(Tables(spark, data_dir).accounts, api, Tables(spark, output_dir))
+    load = pipeline.newest_activities(traffic, count)
+    pipeline.deliver(load, target or configured_database(spark, output_dir), f"{output_dir}/rejects", preview=True)
+    return bronze.fold_minor_columns(load.rows())
+
+
+def export_bronze_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: Target | None = None
+) -> DataFrame:
+    """Copy the database's bronze table into a new data folder, where the other jobs can read it.
+
+    If no database is configured, ``data_dir`` is the output folder of the load that made the embedded one.
+    """
+    stored = (source or configured_database(spark, data_dir)).read()
+    return write_table(stored, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))

@@ -10,11 +10,11 @@ from stridelake.functions import strict_json, times
 from stridelake.loading import bronze, listing, pipeline, verdicts
 from stridelake.loading.all_or_nothing import load_whole_runs
 from stridelake.loading.resumable import ResumableLoad
-from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, CORRECTED_SCHEMA, LOAD_TIME
+from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, CORRECTED_SCHEMA, LOAD_DATE, LOAD_TIME
 from stridelake.session import materialize, output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.database import configured_database
-from stridelake.sinks.folders import LOAD_DATE, DailyParquetTable, ParquetTable, write_lines, write_table
+from stridelake.sinks.folders import DailyParquetTable, ParquetTable, write_lines, write_table
 from stridelake.sources.json_lines import read_lines
 from stridelake.sources.tables import Tables
 
@@ -52,7 +52,7 @@ def ingest_activities_to_folder(
     loads a day would. Each append adds one file per day and leaves the earlier files in place.
     """
     output_dir = output_folder(spark, output_dir)
-    target = DailyParquetTable(spark, f"{output_dir}/{BRONZE_TABLE}")
+    target = DailyParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))
     load = pipeline.newest_activities(Tables(spark, data_dir).traffic, count)
     load.rejects.write.mode("append").parquet(f"{output_dir}/rejects")
     before_noon = F.pmod(times.hour_number(LOAD_TIME), F.lit(24)) < 12
@@ -70,7 +70,7 @@ def ingest_all_or_nothing(
     count: int = listing.DEFAULT_COUNT,
 ) -> DataFrame:
     """Load each run wholly or not at all, with statuses unchecked, and report how each run ended."""
-    target = target or ParquetTable(spark, f"{output_folder(spark, output_dir)}/{BRONZE_TABLE}")
+    target = target or ParquetTable(spark, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))
     return load_whole_runs(Tables(spark, data_dir).traffic, target, count)
 
 
@@ -109,7 +109,7 @@ def ingest_new_activities(
     A target without rows first takes over the stored bronze table. A second run adds nothing.
     """
     tables, output_dir = Tables(spark, data_dir), output_folder(spark, output_dir)
-    target = target or ParquetTable(spark, f"{output_dir}/{BRONZE_TABLE}")
+    target = target or ParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))
     _take_over(target, tables.bronze)
     load = pipeline.new_activities(tables.traffic, target.read(), count)
     pipeline.deliver(load, target, f"{output_dir}/rejects")
@@ -151,7 +151,7 @@ def load_document_files(
 ) -> DataFrame:
     """Load the JSON Lines files in ``data_dir``, and quarantine the lines that are no activity document."""
     output_dir = output_folder(spark, output_dir)
-    target = ParquetTable(spark, f"{output_dir}/{BRONZE_TABLE}")
+    target = ParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))
     pipeline.load_lines(read_lines(spark, data_dir), target, f"{output_dir}/quarantine", loaded_at)
     return bronze.fold_minor_columns(target.read())
 
@@ -183,7 +183,7 @@ def compact_json(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def compact_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the bronze table by load date with the fewest files possible, and describe each day."""
-    table = DailyParquetTable(spark, f"{output_folder(spark, output_dir)}/{BRONZE_TABLE}")
+    table = DailyParquetTable(spark, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))
     table.write_new(Tables(spark, data_dir).bronze)
     return (
         table.read()

@@ -66,6 +66,6 @@ def sink_jdbc_append(
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed documents to a folder partitioned by the date of their fetch, and return that."""
-    target = DailyParquetTable(spark, f"{output_folder(spark, output_dir)}/{BRONZE_TABLE}")
+    target = DailyParquetTable(spark, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))
     target.append(materialize(pipeline.landed_rows(Tables(spark, data_dir).details, BRONZE_SCHEMA)))
     return target.read()

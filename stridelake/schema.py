@@ -1,5 +1,7 @@
 """The bronze table, and the tables that record the accounts and their traffic with the API."""
 
+from functools import reduce
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -13,6 +15,8 @@ from pyspark.sql.types import (
 
 BRONZE_TABLE = "activity_detail_bronze"
 LOAD_TIME = "upload_ts"
+# The column by which a bronze folder may be partitioned: the UTC date of the load time.
+LOAD_DATE = "dt"
 
 # The top-level keys of an activity document, in the column order of the bronze table.
 DOCUMENT_KEYS = """
@@ -59,21 +63,24 @@ CORRECTED_SCHEMA = revise(
     average_watts=DoubleType(),
 )
 
-TABLE_SCHEMAS: dict[str, StructType | str] = {
-    "accounts": (
-        "account_id bigint, athlete_id bigint, client_id string, connected_at timestamp, revoked_at timestamp"
-    ),
-    "sync_runs": (
-        "run_id bigint, account_id bigint, started_at timestamp, per_page int, token_status int, "
-        "token_body string"
-    ),
-    "list_responses": (
-        "response_id bigint, run_id bigint, account_id bigint, page int, fetched_at timestamp, status int, "
-        "body string"
+
+def _table(**types: str) -> StructType:
+    return reduce(lambda schema, column: schema.add(*column), types.items(), StructType())
+
+
+TRAFFIC_TABLES = ("sync_runs", "list_responses", "detail_responses")
+
+_CALLER = {"run_id": "long", "account_id": "long"}
+_REPLY = {"fetched_at": "timestamp", "status": "integer", "body": "string"}
+
+TABLE_SCHEMAS = {
+    "accounts": _table(
+        account_id="long", athlete_id="long", client_id="string", connected_at="timestamp", revoked_at="timestamp"
     ),
-    "detail_responses": (
-        "response_id bigint, run_id bigint, account_id bigint, activity_id bigint, fetched_at timestamp, "
-        "status int, body string"
+    "sync_runs": _table(
+        **_CALLER, started_at="timestamp", per_page="integer", token_status="integer", token_body="string"
     ),
+    "list_responses": _table(response_id="long", **_CALLER, page="integer", **_REPLY),
+    "detail_responses": _table(response_id="long", **_CALLER, activity_id="long", **_REPLY),
     BRONZE_TABLE: BRONZE_SCHEMA,
 }

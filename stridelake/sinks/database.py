@@ -15,6 +15,7 @@ from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_TIME
 from stridelake.session import runs_in_one_process
 from stridelake.sinks import Target
 from stridelake.sinks.folders import ParquetTable, empty_table, reject_unknown_columns
+from stridelake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -154,4 +155,4 @@ def configured_database(spark: SparkSession, output_dir: str) -> Target:
     if runs_in_one_process(spark) and location.scheme in ("", "file"):
         return embedded_database(spark, location.path)
     log.warning("%s is not set; the bronze table is kept as Parquet in %s.", URL_VARIABLE, output_dir)
-    return ParquetTable(spark, f"{output_dir}/{BRONZE_TABLE}")
+    return ParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))

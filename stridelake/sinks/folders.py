@@ -8,9 +8,8 @@ from pyspark.sql.types import DateType, StructType
 
 from stridelake.functions import times
 from stridelake.operators.ordered import total, with_earlier
-from stridelake.schema import BRONZE_SCHEMA, LOAD_TIME, revise
+from stridelake.schema import BRONZE_SCHEMA, LOAD_DATE, LOAD_TIME, revise
 
-LOAD_DATE = "dt"
 MAX_ROWS_PER_FILE = 1_000_000
 
 

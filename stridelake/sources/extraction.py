@@ -1,4 +1,4 @@
-"""Land the API's responses for many accounts as a data folder that all other jobs can read.
+"""Land the API's responses for many accounts in a data folder that all other jobs can read.
 
 Executors do the requests in two stages, lists and then documents. Each stage is written before anything
 reads it, since a lazy plan would repeat its requests for every action. A lost task repeats only its own.
@@ -6,10 +6,11 @@ reads it, since a lazy plan would repeat its requests for every action. A lost t
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,106 +18,115 @@ from pyspark.sql.types import StructType
 
 from stridelake.loading import listing
 from stridelake.operators.keyed import lookup
+from stridelake.schema import TABLE_SCHEMAS, TRAFFIC_TABLES
 from stridelake.session import materialize
-from stridelake.sinks.folders import write_table
-from stridelake.sources.api import AccountSession, ApiSettings, Attempt, Pacer
-from stridelake.sources.tables import Tables
+from stridelake.sinks.folders import ParquetTable
+from stridelake.sources.api import AccountSession, ApiSettings, Attempt, Pacer, Reply
+from stridelake.sources.tables import Tables, Traffic
 
 # What is landed in place of a successful sign-in's body.
 REDACTED_GRANT = '{"access_token":"redacted"}'
 
-_CALLS = "account_id bigint, item bigint, fetched_at timestamp, status int, body string"
+# One attempt at a request. Its item is the page number or the activity id that was asked for.
+_CALLS = (
+    "response_id bigint, run_id bigint, account_id bigint, item bigint, fetched_at timestamp, status int, body string"
+)
 _SIGN_IN = 0
+_IDS_PER_TASK = 1 << 32
 _PAGES_PER_TASK = 50
 _ROWS_PER_BATCH = 200
 
-Work = Callable[[ApiSettings, AccountSession, Iterable[dict]], Iterator[dict]]
+Work = Callable[[ApiSettings, AccountSession, Iterable[dict]], Iterator[tuple[int, Attempt]]]
 
 
-def extract(accounts: DataFrame, settings: ApiSettings, landing: Tables, stored_ids: DataFrame | None = None) -> None:
-    """Run every standing account once, and write its runs and responses to the new folder ``landing``.
+def extract(
+    accounts: DataFrame, settings: ApiSettings, landing: Tables, stored_ids: DataFrame | None = None
+) -> Traffic:
+    """Run every standing account once, append the traffic to ``landing``, and return what was appended.
 
-    Documents of the ``activity_id`` values in ``stored_ids`` are not fetched. A run's id is its account's,
-    and response ids are unique within the folder.
+    Documents of the ``activity_id`` values in ``stored_ids`` are not fetched. New ids continue after those in
+    the folder, so only one extraction may write to it at a time.
     """
-    standing = (
-        write_table(accounts, landing.path("accounts")).where("revoked_at IS NULL").select("account_id", "client_id")
-    )
-    listed = materialize(_call(standing, settings, _list_pages, "account_id"))
+    tables = [ParquetTable(landing.spark, landing.path(name), TABLE_SCHEMAS[name]) for name in TRAFFIC_TABLES]
+    run_table, list_table, detail_table = tables
+    for table in tables:
+        table.create_if_absent()
+    first_id = _first_unused_id(landing.traffic)
+
+    standing = accounts.where("revoked_at IS NULL").select("account_id", "client_id")
+    listed = materialize(_call(standing.repartition(settings.connections, "account_id"), settings, _list, first_id))
     runs = listed.where(F.col("item") == _SIGN_IN).selectExpr(
-        "account_id AS run_id",
+        "run_id",
         "account_id",
         "fetched_at AS started_at",
         f"{settings.per_page} AS per_page",
         "status AS token_status",
         "body AS token_body",
     )
-    write_table(runs, landing.path("sync_runs"))
-    write_table(
-        _responses(listed.where(F.col("item") != _SIGN_IN), "int(item) AS page"), landing.path("list_responses")
-    )
+    lists = listed.where(F.col("item") != _SIGN_IN).withColumn("page", F.col("item").cast("int")).drop("item")
 
+    # A long history is spread over several tasks; any other account signs in just once more.
     wanted = (
-        listing.listed_ids(listing.all_pages(landing.runs, landing.lists))
-        .groupBy("account_id", "activity_id")
+        listing.listed_ids(listing.all_pages(runs, lists))
+        .groupBy("run_id", "account_id", "activity_id")
         .agg(F.floor(F.min("page") / _PAGES_PER_TASK).alias("stretch"))
     )
     if stored_ids is not None:
         wanted = lookup(wanted, stored_ids.select("activity_id").distinct(), ["activity_id"], "left_anti")
-    # A long history is spread over several tasks; any other account signs in just once more.
-    fetched = _call(lookup(wanted, standing, ["account_id"]), settings, _fetch_documents, "account_id", "stretch")
-    write_table(_responses(fetched, "item AS activity_id"), landing.path("detail_responses"))
+    requests = lookup(wanted, standing, ["account_id"]).repartition(settings.connections, "account_id", "stretch")
 
+    # The runs come last, so that a load never finds a run whose responses are still missing.
+    detail_table.append(_call(requests, settings, _fetch, first_id).withColumnRenamed("item", "activity_id"))
+    list_table.append(lists)
+    run_table.append(runs)
+    return Traffic(*(table.where(F.col("run_id") >= first_id) for table in landing.traffic))
 
-def _responses(calls: DataFrame, item: str) -> DataFrame:
-    return calls.selectExpr("response_id", "account_id AS run_id", "account_id", item, "fetched_at", "status", "body")
 
+def _first_unused_id(traffic: Traffic) -> int:
+    ids = traffic.runs.select("run_id")
+    for responses in (traffic.lists, traffic.details):
+        ids = ids.union(responses.select(F.greatest("run_id", "response_id")))
+    return (ids.agg(F.max("run_id")).first()[0] or 0) + 1
 
-def _call(requests: DataFrame, settings: ApiSettings, work: Work, *spread_by: str) -> DataFrame:
-    """Do ``work`` for each account in as many tasks as there are connections, and number the attempts."""
+
+def _call(requests: DataFrame, settings: ApiSettings, work: Work, first_id: int) -> DataFrame:
+    """Do ``work`` for each account of each partition. A run that has no id yet takes that of its sign-in."""
     schema = StructType.fromDDL(_CALLS)
     arrow_schema = to_arrow_schema(schema)
 
+    def calls(rows: Iterator[dict]) -> Iterator[tuple]:
+        pacer, ids = Pacer(settings), count(first_id + TaskContext.get().partitionId() * _IDS_PER_TASK)
+        for (account_id, client_id, run_id), own in groupby(rows, itemgetter("account_id", "client_id", "run_id")):
+            for item, (fetched_at, reply) in work(
+                settings, AccountSession(settings, pacer, account_id, client_id), own
+            ):
+                response_id = next(ids)
+                run_id = run_id or response_id
+                yield response_id, run_id, account_id, item, fetched_at, reply.status, reply.body
+
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacer = Pacer(settings)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        calls = (
-            call | {"account_id": account_id}
-            for (account_id, client_id), own in groupby(rows, itemgetter("account_id", "client_id"))
-            for call in work(settings, AccountSession(settings, pacer, account_id, client_id), own)
-        )
-        for chunk in batched(calls, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(chunk), arrow_schema)
+        rows = ({"run_id": None} | row for batch in batches for row in batch.to_pylist())
+        for chunk in batched(calls(rows), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    tasks = requests.repartition(settings.connections, *spread_by).sortWithinPartitions("account_id")
-    return tasks.mapInArrow(in_task, schema).withColumn("response_id", F.monotonically_increasing_id())
+    return requests.sortWithinPartitions("account_id").mapInArrow(in_task, schema)
 
 
-def _list_pages(settings: ApiSettings, session: AccountSession, _: Iterable[dict]) -> Iterator[dict]:
+def _list(settings: ApiSettings, session: AccountSession, _: Iterable[dict]) -> Iterator[tuple[int, Attempt]]:
     started_at, status = datetime.now(UTC), session.sign_in()
-    yield {
-        "item": _SIGN_IN,
-        "fetched_at": started_at,
-        "status": status,
-        "body": REDACTED_GRANT if session.signed_in else None,
-    }
+    yield _SIGN_IN, Attempt(started_at, Reply(status, REDACTED_GRANT if session.signed_in else None))
     for page in range(1, settings.max_pages + 1):
         if not session.signed_in:
             return
         attempts = session.get(listing.LIST_PATH % (page, settings.per_page))
-        yield from _calls(page, attempts)
+        yield from ((page, attempt) for attempt in attempts)
         summaries = attempts[-1].reply.json()
         if not (isinstance(summaries, list) and summaries):
             return
 
 
-def _fetch_documents(_: ApiSettings, session: AccountSession, requests: Iterable[dict]) -> Iterator[dict]:
+def _fetch(_: ApiSettings, session: AccountSession, requests: Iterable[dict]) -> Iterator[tuple[int, Attempt]]:
     session.sign_in()
     for activity_id in map(itemgetter("activity_id"), requests):
         if session.signed_in:
-            yield from _calls(activity_id, session.get(listing.DETAIL_PATH % activity_id))
-
-
-def _calls(item: int, attempts: list[Attempt]) -> Iterator[dict]:
-    for fetched_at, reply in attempts:
-        yield {"item": item, "fetched_at": fetched_at, "status": reply.status, "body": reply.body}
+            yield from ((activity_id, attempt) for attempt in session.get(listing.DETAIL_PATH % activity_id))

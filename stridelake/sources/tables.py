@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.schema import BRONZE_TABLE, TABLE_SCHEMAS
+from stridelake.schema import BRONZE_TABLE, LOAD_DATE, TABLE_SCHEMAS
 
 
 class Traffic(NamedTuple):
@@ -18,7 +18,10 @@ class Traffic(NamedTuple):
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables of a data folder with their declared schemas. Each is one file or a folder of files."""
+    """Reads the tables of a data folder with their declared schemas.
+
+    Each table is one file or a folder of files, which may be partitioned by load date.
+    """
 
     spark: SparkSession
     folder: str
@@ -27,7 +30,7 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name)).drop(LOAD_DATE)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as new files land in it."""

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from stridelake.curation.merging import EVENT_ORDER, activity_events
 from stridelake.loading import bronze, verdicts
-from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE
+from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_DATE
 from stridelake.sinks.batches import BatchFolder
-from stridelake.sinks.folders import LOAD_DATE, with_load_date
+from stridelake.sinks.folders import with_load_date
 from stridelake.streaming.live_table import KeyedLiveTable, LiveTable
 
 _REJECTS = (

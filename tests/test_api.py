@@ -12,7 +12,6 @@ from pathlib import Path
 import pytest
 
 from stridelake.plans import extract
-from stridelake.sinks.folders import ParquetTable
 from stridelake.sources import api
 from stridelake.sources.api import AccountSession, ApiSettings, CredentialFolder, Pacer, Reply, Request
 from stridelake.sources.tables import Tables
@@ -163,7 +162,11 @@ def test_extraction_pages_retries_asks_once_and_lands_no_secret(spark, settings,
     assert "made-up" not in requested + repr([rows_of(table) for table in Tables(spark, f"{tmp_path}/landed").traffic])
 
 
-def test_from_the_api_to_the_table(spark, settings, accounts, tmp_path):
+def test_repeated_syncs_pile_up_traffic_and_load_only_their_own(spark, settings, accounts, tmp_path):
     first_page = replace(settings, send=small_api(f"{tmp_path}/log"), first_backoff_seconds=0.001)
-    rows = extract.sync_activities(spark, accounts, api=first_page, target=ParquetTable(spark, f"{tmp_path}/table"))
-    assert_rows(rows.select("id"), [(str(activity_id),) for activity_id in [*range(100, 110), 200]])
+    newest = [(str(activity_id),) for activity_id in [*range(100, 110), 200]]
+    for _ in range(2):
+        assert_rows(extract.sync_activities(spark, accounts, accounts, api=first_page).select("id"), newest)
+    assert_rows(extract.export_bronze_table(spark, accounts, f"{tmp_path}/export").select("id"), newest * 2)
+    for table, size in zip(Tables(spark, accounts).traffic, (8, 4, 24)):
+        assert table.count() == table.select(table.columns[0]).distinct().count() == size

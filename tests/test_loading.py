@@ -91,8 +91,9 @@ def test_strict_mode_fails_before_any_write(spark, awkward, tmp_path, job):
 def test_each_append_adds_one_file_per_day(spark, awkward, tmp_path):
     load.ingest_activities_to_folder(spark, awkward.folder, str(tmp_path))
     half_days = {(row["upload_ts"].date(), row["upload_ts"].hour < 12) for *_, row in plain.loaded(awkward, 20)}
-    files = Counter(path.parent.name for path in tmp_path.glob("activity_detail_bronze/*/*.parquet"))
+    files = Counter(path.parent.name for path in tmp_path.glob("activity_detail_bronze.parquet/*/*.parquet"))
     assert files == Counter(f"dt={day}" for day, _ in half_days) and max(files.values()) == 2
+    assert Tables(spark, str(tmp_path)).bronze.columns == BRONZE_COLUMNS
 
 
 def test_only_loaded_runs_are_written_under_all_or_nothing_rules(spark, sample, tmp_path):
@@ -105,7 +106,7 @@ def test_only_loaded_runs_are_written_under_all_or_nothing_rules(spark, sample,
 def test_a_second_incremental_load_adds_nothing(spark, awkward, tmp_path):
     added = load.ingest_new_activities(spark, awkward.folder, str(tmp_path)).count()
     assert load.ingest_new_activities(spark, awkward.folder, str(tmp_path)).isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/activity_detail_bronze").count() == len(awkward.bronze) + added
+    assert Tables(spark, str(tmp_path)).bronze.count() == len(awkward.bronze) + added
 
 
 def test_a_restart_takes_in_late_runs_and_a_third_start_changes_nothing(spark, awkward, tmp_path):
@@ -137,7 +138,7 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
 def test_an_empty_folder_gives_an_empty_table_with_all_columns(spark, tmp_path):
     Path(tmp_path, "in").mkdir()
     assert load.load_document_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/out/activity_detail_bronze").columns == BRONZE_COLUMNS
+    assert spark.read.parquet(f"{tmp_path}/out/activity_detail_bronze.parquet").columns == BRONZE_COLUMNS
 
 
 def test_the_archive_holds_each_compact_document_as_one_line(spark, awkward, tmp_path):
