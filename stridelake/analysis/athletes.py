@@ -7,6 +7,7 @@ from stridelake.curation import nested
 from stridelake.curation.activities import current_activities
 from stridelake.functions import times
 from stridelake.operators.ordered import lowest, total, with_earlier
+from stridelake.session import materialize
 
 RECORD_SPLITS = 5
 SHORTEST_FULL_SPLIT_METRES = 990
@@ -86,7 +87,7 @@ def five_km_bests(bronze: DataFrame) -> DataFrame:
     runs = current_activities(bronze, "athlete_id", "start_date", run_splits).dropna()
     is_full = (F.col("distance") >= SHORTEST_FULL_SPLIT_METRES) & (F.col("elapsed_time") > 0)
     stretch = Window.partitionBy("activity_id").orderBy("pos").rangeBetween(0, RECORD_SPLITS - 1)
-    bests = (
+    bests = materialize(
         nested.objects_in(runs, "splits", "distance", "elapsed_time")
         .withColumn("full_time", F.when(is_full, F.col("elapsed_time")))
         .withColumns({"time": F.try_sum("full_time").over(stretch), "full": F.count("full_time").over(stretch)})
@@ -98,7 +99,6 @@ def five_km_bests(bronze: DataFrame) -> DataFrame:
         bests,
         keys=["athlete_id"],
         order=["start_date", "activity_id"],
-        slice_by=times.hour_number("start_date"),
         folds={"previous_best": lowest(F.col("best_time"))},
     )
     return compared.withColumn("is_record", F.expr("previous_best IS NULL OR best_time < previous_best"))
@@ -122,9 +122,7 @@ def gear_use(bronze: DataFrame) -> DataFrame:
             F.max(naming).alias("naming"),
         )
     )
-    running = with_earlier(
-        starts, key, ["start_date"], times.hour_number("start_date"), {"before": total(F.col("step"))}
-    )
+    running = with_earlier(starts, key, ["start_date"], {"before": total(F.col("step"))})
     passed = F.col("before") + F.col("step") >= GEAR_MILESTONE_METRES
     return running.groupBy(key).agg(
         F.max("naming")["gear_name"].alias("gear_name"),

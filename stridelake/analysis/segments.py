@@ -30,19 +30,17 @@ def leaderboard(bronze: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFram
             _timed_efforts(bronze, _PUBLIC), ["segment_id", "athlete_id"], ["elapsed_time", "effort_id", "activity_id"]
         )
     )
-    fields = bests.groupBy("segment_id").agg(F.min("elapsed_time").alias("record"), F.count("*").alias("field_size"))
-    # Spark applies the limit in every task before the shuffle, so a busy segment sends few rows through it.
-    place = F.rank().over(Window.partitionBy("segment_id").orderBy("elapsed_time"))
-    leaders = bests.withColumn("place", place).where(F.col("place") <= places)
-    return leaders.join(fields, "segment_id").selectExpr(
-        "segment_id",
-        "athlete_id",
-        "place",
-        "activity_id",
-        "effort_id",
-        "elapsed_time",
-        "elapsed_time - record AS behind",
-        "field_size",
+    # Places are found on one row per time in seconds, so neither a busy segment nor a mass tie is sorted.
+    field = Window.partitionBy("segment_id")
+    standing = {
+        "place": (F.sum("count").over(field.orderBy("elapsed_time")) - F.col("count") + 1).cast("int"),
+        "behind": F.col("elapsed_time") - F.min("elapsed_time").over(field),
+        "field_size": F.sum("count").over(field),
+    }
+    key = ["segment_id", "elapsed_time"]
+    placed_times = bests.groupBy(key).count().withColumns(standing).where(F.col("place") <= places)
+    return lookup(bests, placed_times, key).select(
+        "segment_id", "athlete_id", "place", "activity_id", "effort_id", "elapsed_time", "behind", "field_size"
     )
 
 

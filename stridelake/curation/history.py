@@ -19,7 +19,7 @@ _SNAPSHOT_KEY = ["activity_id", LOAD_TIME]
 
 def _mark_changes(rows: DataFrame) -> DataFrame:
     """Each snapshot once, with ``is_change`` if it is the first or its ``state`` differs from the one before."""
-    compared = with_previous(rows.distinct(), ["activity_id"], [LOAD_TIME], times.hour_number(LOAD_TIME), ["state"])
+    compared = with_previous(rows.distinct(), ["activity_id"], [LOAD_TIME], ["state"])
     return compared.withColumn("is_change", F.expr("NOT (state <=> previous.state)")).drop("previous")
 
 
@@ -29,7 +29,6 @@ def versions(bronze: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> Dat
         _mark_changes(snapshots(bronze, F.struct(*tracked).alias("state"))),
         keys=["activity_id"],
         order=[LOAD_TIME],
-        slice_by=times.hour_number(LOAD_TIME),
         folds={"ended": total(F.col("is_change").cast("int"))},
     )
     # A snapshot belongs to one version. If it starts that version, it also ends the one before.

@@ -18,10 +18,6 @@ def period_start(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(period_number(instant, seconds) * seconds)
 
 
-def hour_number(instant: Column | str) -> Column:
-    return period_number(instant, HOUR)
-
-
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.curation.activities import current_activities, typed
-from stridelake.functions import strict_json, times
+from stridelake.functions import strict_json
 from stridelake.loading import bronze, listing, verdicts
 from stridelake.operators import spans
 from stridelake.operators.keyed import last_per_key, lookup
@@ -170,13 +170,8 @@ def _covering_pages(activities: DataFrame, pages: DataFrame) -> DataFrame:
         .groupBy(*block, "age")
         .agg(F.count("page").alias("pages"), F.max("page").alias("page"))
     )
-    later = with_earlier(
-        moments,
-        keys=block,
-        order=["age"],
-        slice_by=F.floor(F.col("age") / (times.HOUR * 1_000_000)),
-        folds={"later_pages": total(F.col("pages")), "last_page": highest(F.col("page"))},
-    )
+    folds = {"later_pages": total(F.col("pages")), "last_page": highest(F.col("page"))}
+    later = with_earlier(moments, block, ["age"], folds)
     return (
         lookup(probes, later.where("later_pages > 0"), [*block, "age"])
         .groupBy("activity_id", "athlete_id")

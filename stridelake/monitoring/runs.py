@@ -52,9 +52,7 @@ def gaps(runs: DataFrame, lists: DataFrame) -> DataFrame:
         (F.size("ids") >= F.col("per_page")).alias("is_full"),
         listing.distinct_ids("ids").alias("ids"),
     )
-    compared = with_previous(
-        pages.where("size(ids) > 0"), ["account_id"], ["started_at", "run_id"], times.hour_number("started_at"), ["ids"]
-    )
+    compared = with_previous(pages.where("size(ids) > 0"), ["account_id"], ["started_at", "run_id"], ["ids"])
     return compared.where("is_full AND NOT arrays_overlap(ids, previous.ids)").selectExpr(
         "run_id",
         "account_id",

@@ -50,6 +50,6 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by:
     return lookup(lookup(left, salts, keys), salted, [*keys, "_salt"]).drop("_salt")
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of ids and mark it for broadcast if it is small; else the join shuffles as usual."""
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of a few numbers per row and mark it for broadcast if it is small; else a join shuffles."""
+    return F.broadcast(table) if table.count() <= max_rows else table

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from stridelake.operators.keyed import lookup
 from stridelake.session import materialize
 
-VALUES_PER_SLICE = 1 << 16
-
 
 class Fold(NamedTuple):
     """An aggregate whose results over two stretches of rows can be merged."""
@@ -33,47 +31,39 @@ def highest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def with_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    folds: Mapping[str, Fold],
-) -> DataFrame:
+def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """Add to each row the ``folds`` over the rows of its key that come before it in ``order``.
 
-    A window by key would sort all rows of a hot key in one task. Here each key is cut into slices, such as
-    hours: ``slice_by`` must never decrease along ``order``. A window runs inside each slice, and a second
-    one, over one summary row per slice, supplies what the earlier slices add. ``rows`` is computed once.
+    A window by key would sort all rows of a hot key in one task. Here the rows are first cut into ranges of
+    equal size, so a hot key spans many. A window runs inside each range, and a second one, over one summary
+    row per range, supplies what the key's earlier ranges add. Finding the ranges computes the last stage of
+    ``rows`` twice.
     """
-    sliced = materialize(rows.withColumn("_slice", slice_by))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     before = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*before)
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(*before)
 
+    carries = {f"_carried_{name}": fold for name, fold in folds.items()}
     carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(fold.aggregate(fold.value).alias(f"_carried_{name}") for name, fold in folds.items()))
-        .withColumns(
-            {
-                f"_carried_{name}": fold.aggregate(f"_carried_{name}").over(earlier_slices)
-                for name, fold in folds.items()
-            }
-        )
+        ranged.groupBy(*keys, "_range")
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in carries.items()))
+        .withColumns({name: fold.aggregate(name).over(earlier_ranges) for name, fold in carries.items()})
+        .withColumn("_continues", F.count("*").over(earlier_ranges) > 0)
+        .where("_continues")
+        .drop("_continues")
     )
     running = {
-        name: fold.merge(F.col(f"_carried_{name}"), fold.aggregate(fold.value).over(earlier_rows))
-        for name, fold in folds.items()
+        name: fold.merge(F.col(carry), fold.aggregate(fold.value).over(earlier_rows))
+        for (name, fold), carry in zip(folds.items(), carries)
     }
-    scanned = lookup(sliced, carried, [*keys, "_slice"]).withColumns(running)
-    return scanned.drop("_slice", *(f"_carried_{name}" for name in folds))
+    # Only the first key of a range can continue from an earlier one: at most one row per partition.
+    return lookup(ranged, F.broadcast(carried), [*keys, "_range"], "left").withColumns(running).drop("_range", *carries)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: the ``order`` and ``columns`` of the row before, null for the first of a key."""
-    return with_earlier(rows, keys, order, slice_by, {"previous": highest(F.struct(*order, *columns))})
+    return with_earlier(rows, keys, order, {"previous": highest(F.struct(*order, *columns))})
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
@@ -84,9 +74,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Colum
     frequency, below = F.col("frequency"), F.col("below")
     counted = F.count("*") if weight is None else F.sum(weight)
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(counted.alias("frequency"))
-    ranked = with_earlier(
-        histogram, keys, [value], F.floor(F.col(value) / VALUES_PER_SLICE), {"below": total(frequency)}
-    )
+    ranked = with_earlier(histogram, keys, [value], {"below": total(frequency)})
     sizes = ranked.groupBy(*keys).agg(F.sum(frequency).alias("size"))
     # A value is one of the middle two if neither the lower nor the higher ones are more than half.
     middle = lookup(ranked, sizes, keys).where(F.col("size").between(2 * below, 2 * (below + frequency)))

@@ -55,7 +55,7 @@ def ingest_activities_to_folder(
     target = DailyParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))
     load = pipeline.newest_activities(Tables(spark, data_dir).traffic, count)
     load.rejects.write.mode("append").parquet(f"{output_dir}/rejects")
-    before_noon = F.pmod(times.hour_number(LOAD_TIME), F.lit(24)) < 12
+    before_noon = F.pmod(F.unix_seconds(LOAD_TIME), F.lit(times.DAY)) < 12 * times.HOUR
     for half_day in (before_noon, ~before_noon):
         target.append(load.rows().where(half_day))
     return bronze.fold_minor_columns(target.read())

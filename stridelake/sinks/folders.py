@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from stridelake.functions import times
-from stridelake.operators.ordered import total, with_earlier
+from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.schema import BRONZE_SCHEMA, LOAD_DATE, LOAD_TIME, revise
+from stridelake.session import materialize
 
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -47,14 +48,22 @@ def arrange_in_fewest_files(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE)
     """
     if rows.groupBy(LOAD_DATE).count().where(F.col("count") > max_rows).isEmpty():
         return rows.repartition(LOAD_DATE)
-    numbered = with_earlier(
-        rows.withColumn("_row", F.monotonically_increasing_id()),
-        keys=[LOAD_DATE],
-        order=["_row"],
-        slice_by=F.expr(f"_row DIV {max_rows}"),
-        folds={"_place": total(F.lit(1))},
+    # Within a partition, a day's rows get consecutive numbers. Shifting those by what the earlier
+    # partitions hold of that day numbers the whole day without a shuffle.
+    piece = [LOAD_DATE, "_partition"]
+    numbered = materialize(
+        rows.sortWithinPartitions(LOAD_DATE).withColumns(
+            {"_partition": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        )
     )
-    return numbered.repartition(LOAD_DATE, F.expr(f"_place DIV {max_rows}")).drop("_row", "_place")
+    so_far = F.sum("size").over(Window.partitionBy(LOAD_DATE).orderBy("_partition"))
+    shifts = (
+        numbered.groupBy(piece)
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
+        .select(*piece, (so_far - F.col("size") - F.col("first_row")).alias("_shift"))
+    )
+    placed = lookup(numbered, broadcast_if_small(materialize(shifts)), piece)
+    return placed.repartition(LOAD_DATE, F.expr(f"(_row + _shift) DIV {max_rows}")).select(rows.columns)
 
 
 @dataclass(frozen=True)

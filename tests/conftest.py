@@ -12,7 +12,9 @@ from tests.plain.reading import World
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        # Small tables would otherwise shrink to one partition, which hides mistakes at the boundaries.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

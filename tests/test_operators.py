@@ -18,7 +18,7 @@ from tests.plain import analyse as plain
 from tests.plain.reading import grouped, metres, present
 
 NO_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
-MANY_TASKS = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = NO_BROADCAST | {"spark.sql.shuffle.partitions": "8"}
 
 
 @pytest.fixture
@@ -43,8 +43,8 @@ def test_first_and_last_per_key_keep_nulls(spark, keyed_rows):
     assert_rows(last_per_key(rows, ["key"], ["turn"]), [own[-1] for own in groups.values()])
 
 
-@pytest.mark.parametrize("slice_width", [1, 16, 1000])
-def test_running_folds_do_not_depend_on_the_slices(spark, keyed_rows, slice_width):
+@pytest.mark.parametrize("partitions", ["1", "3", "50"])
+def test_running_folds_do_not_depend_on_the_ranges(spark, configure, keyed_rows, partitions):
     value = F.col("value")
     folds = {"total": ordered.total(value), "lowest": ordered.lowest(value), "highest": ordered.highest(value)}
     rows = frame(spark, keyed_rows, "key string, turn int, value bigint")
@@ -53,13 +53,24 @@ def test_running_folds_do_not_depend_on_the_slices(spark, keyed_rows, slice_widt
         for index, row in enumerate(own):
             earlier = present(value for *_, value in own[:index])
             expected.append((*row, sum(earlier), min(earlier, default=None), max(earlier, default=None)))
-    assert_rows(ordered.with_earlier(rows, ["key"], ["turn"], F.floor(F.col("turn") / slice_width), folds), expected)
+    with configure(MANY_TASKS | {"spark.sql.shuffle.partitions": partitions}):
+        assert_rows(ordered.with_earlier(rows, ["key"], ["turn"], folds), expected)
 
 
-def test_exact_median(spark, keyed_rows):
+def test_a_running_total_of_one_key_is_spread_over_tasks(spark, configure):
+    rows = spark.range(80_000).withColumn("key", F.lit(1))
+    with configure(MANY_TASKS | {"spark.sql.shuffle.partitions": "32"}):
+        counted = ordered.with_earlier(rows, ["key"], ["id"], {"before": ordered.total(F.lit(1))})
+        by_task = counted.withColumn("task", F.spark_partition_id()).groupBy("task")
+        tasks = by_task.agg(F.count("*"), F.every(F.col("before") == F.col("id")))
+        assert all(size < 20_000 and is_right for _, size, is_right in tasks.collect())
+
+
+def test_exact_median(spark, configure, keyed_rows):
     rows = [*keyed_rows, ("one", 0, 4), ("two", 0, 1), ("two", 1, 2**20), ("none", 0, None)]
     values = {key: present(row[2] for row in own) for key, own in grouped(rows, lambda row: row[0]).items()}
-    result = ordered.exact_median(frame(spark, rows, "key string, turn int, value bigint"), ["key"], "value")
+    with configure(MANY_TASKS):
+        result = ordered.exact_median(frame(spark, rows, "key string, turn int, value bigint"), ["key"], "value")
     assert_rows(result, [(key, float(median(own))) for key, own in values.items() if own])
 
 
