@@ -11,13 +11,23 @@ from pyspark.sql.types import StructType
 from stridelake.functions import values
 from stridelake.loading import bronze, listing, verdicts
 from stridelake.operators.keyed import first_per_key, last_per_key, lookup
+from stridelake.schema import table_schema
 from stridelake.session import materialize
 from stridelake.sinks import Target
 from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Traffic
 
 REQUEST_KEY = ["run_id", "activity_id"]
-REJECT_COLUMNS = ["run_id", "account_id", "stage", "page", "activity_id", "reject_reason", "excerpt"]
+REJECTS_SCHEMA = table_schema(
+    run_id="long",
+    account_id="long",
+    started_at="timestamp",
+    stage="string",
+    page="integer",
+    activity_id="long",
+    reject_reason="string",
+    excerpt="string",
+)
 
 
 @dataclass(frozen=True)
@@ -75,7 +85,7 @@ def fetch(requests: DataFrame, details: DataFrame) -> Load:
         .withColumn("excerpt", F.coalesce("excerpt", verdicts.excerpt_if(rejected)))
     )
     documents = judged.where(~rejected).select(*REQUEST_KEY, "account_id", "started_at", "pos", "body")
-    return Load(documents, judged.where(rejected).select(REJECT_COLUMNS))
+    return Load(documents, judged.where(rejected).select(REJECTS_SCHEMA.names))
 
 
 def newest_activities(traffic: Traffic, count: int = listing.DEFAULT_COUNT) -> Load:

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.loading import listing, pipeline
-from stridelake.schema import BRONZE_SCHEMA
+from stridelake.schema import BRONZE_SCHEMA, table_schema
 from stridelake.sinks.batches import BatchFolder
 from stridelake.sources.tables import Traffic
 
-_ROW_KEY = StructType().add("run_id", "long").add("pos", "integer")
-_PLAN = "run_id bigint, batch_no bigint"
-_FINISHED = "finished_at timestamp"
-_REJECTS = (
-    "run_id bigint, account_id bigint, stage string, page int, activity_id bigint, reject_reason string, "
-    "excerpt string"
-)
+_ROW_KEY = table_schema(run_id="long", pos="integer")
 
 
 class Batch(NamedTuple):
@@ -37,10 +31,10 @@ class ResumableLoad:
     def __init__(self, traffic: Traffic, folder: str, count: int = listing.DEFAULT_COUNT, batches: int = 2):
         spark = traffic.runs.sparkSession
         self._traffic, self._count, self._batches = traffic, count, batches
-        self._plan = BatchFolder(spark, f"{folder}/plan", StructType.fromDDL(_PLAN))
+        self._plan = BatchFolder(spark, f"{folder}/plan", table_schema(run_id="long", batch_no="long"))
         self._rows = BatchFolder(spark, f"{folder}/rows", StructType([*_ROW_KEY, *BRONZE_SCHEMA]))
-        self._rejects = BatchFolder(spark, f"{folder}/rejects", StructType.fromDDL(_REJECTS))
-        self._finished = BatchFolder(spark, f"{folder}/finished", StructType.fromDDL(_FINISHED))
+        self._rejects = BatchFolder(spark, f"{folder}/rejects", pipeline.REJECTS_SCHEMA)
+        self._finished = BatchFolder(spark, f"{folder}/finished", table_schema(finished_at="timestamp"))
 
     def run(self) -> None:
         for batch in self.pending():

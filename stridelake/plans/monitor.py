@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.monitoring import quality, queues, runs
+from stridelake.loading import pipeline
+from stridelake.monitoring import delivery, quality, queues, runs
 from stridelake.session import output_folder
 from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Tables
@@ -31,6 +32,16 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.quota_usage(tables.accounts, tables.traffic)
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the main load: what it would reject, per day, stage and reason."""
+    return delivery.reject_counts(pipeline.newest_activities(Tables(spark, data_dir).traffic).rejects)
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long activities take to reach the bronze table, month by month."""
+    return delivery.first_load_delays(Tables(spark, data_dir).bronze)
+
+
 def refetch_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the queue of activities whose last fetch failed and is worth repeating."""
     tables = Tables(spark, data_dir)

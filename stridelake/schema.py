@@ -64,7 +64,8 @@ CORRECTED_SCHEMA = revise(
 )
 
 
-def _table(**types: str) -> StructType:
+def table_schema(**types: str) -> StructType:
+    """A schema from column names and type names. Unlike DDL text, it needs no running session."""
     return reduce(lambda schema, column: schema.add(*column), types.items(), StructType())
 
 
@@ -74,13 +75,13 @@ _CALLER = {"run_id": "long", "account_id": "long"}
 _REPLY = {"fetched_at": "timestamp", "status": "integer", "body": "string"}
 
 TABLE_SCHEMAS = {
-    "accounts": _table(
+    "accounts": table_schema(
         account_id="long", athlete_id="long", client_id="string", connected_at="timestamp", revoked_at="timestamp"
     ),
-    "sync_runs": _table(
+    "sync_runs": table_schema(
         **_CALLER, started_at="timestamp", per_page="integer", token_status="integer", token_body="string"
     ),
-    "list_responses": _table(response_id="long", **_CALLER, page="integer", **_REPLY),
-    "detail_responses": _table(response_id="long", **_CALLER, activity_id="long", **_REPLY),
+    "list_responses": table_schema(response_id="long", **_CALLER, page="integer", **_REPLY),
+    "detail_responses": table_schema(response_id="long", **_CALLER, activity_id="long", **_REPLY),
     BRONZE_TABLE: BRONZE_SCHEMA,
 }

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.curation.merging import EVENT_ORDER, activity_events
 from stridelake.loading import bronze, verdicts
-from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_DATE
+from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_DATE, table_schema
 from stridelake.sinks.batches import BatchFolder
 from stridelake.sinks.folders import with_load_date
 from stridelake.streaming.live_table import KeyedLiveTable, LiveTable
@@ -22,7 +22,7 @@ class LiveBronze(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = StructType([*StructType().add("response_id", "long"), *BRONZE_SCHEMA]).add(LOAD_DATE, "date")
+        columns = StructType([*table_schema(response_id="long"), *BRONZE_SCHEMA]).add(LOAD_DATE, "date")
         self.rows = BatchFolder(spark, f"{folder}/{BRONZE_TABLE}", columns, partition_by=[LOAD_DATE])
         self.rejects = BatchFolder(spark, f"{folder}/rejects", StructType.fromDDL(_REJECTS))
 

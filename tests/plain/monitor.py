@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 from itertools import pairwise, takewhile
+from statistics import median
 
 from stridelake.schema import BOOLEAN_KEYS, BRONZE_COLUMNS, DOCUMENT_KEYS, TEXT_COLUMNS
 from tests.plain.load import landed
-from tests.plain.reading import as_time, bronze_form, grouped, number, present, strict, typed
+from tests.plain.reading import as_time, bronze_form, document_fault, grouped, number, present, strict, succeeded, typed
 
 JSON_TYPES = {
     type(None): "null",
@@ -80,6 +81,40 @@ def api_quota_usage(world):
             )
 
 
+def _fault(status, body, wrong_kind):
+    if not succeeded(status):
+        return "http_error"
+    return fault if (fault := document_fault(body)) in ("empty_body", "invalid_json") else wrong_kind
+
+
+def _rejects_of(world, run):
+    page = world.page_answers.get((run.run_id, 1))
+    if not run.signed_in:
+        yield "sign_in", _fault(run.token_status, run.token_body, "no_token")
+    elif not (page and page.sound):
+        yield "list", _fault(page.status, page.body, "not_array") if page else "unanswered"
+    else:
+        for activity_id in page.ids[:10]:
+            answer = world.detail_answers.get((run.run_id, activity_id))
+            if activity_id is None:
+                yield "list", "unreadable_id"
+            elif not (answer and answer.sound):
+                yield "detail", answer.fault if answer else "unanswered"
+
+
+def reject_summary(world):
+    rejects = [(run, kind) for run in world.runs for kind in _rejects_of(world, run)]
+    for key, own in grouped(rejects, lambda reject: (reject[0].started_at.date(), *reject[1])).items():
+        yield *key, len(own), len({run.account_id for run, _ in own})
+
+
+def load_latency(world):
+    dated = [rows for rows in world.snapshots.values() if rows[-1].start_date]
+    for month, own in grouped(dated, lambda rows: rows[0].upload_ts.date().replace(day=1)).items():
+        waits = [max((rows[0].upload_ts - rows[-1].start_date) // timedelta(seconds=1), 0) for rows in own]
+        yield month, len(waits), sum(wait <= 86_400 for wait in waits), max(waits), float(median(waits))
+
+
 def refetch_queue(world):
     for key, responses in grouped(in_time_order(world.details), lambda r: (r.account_id, r.activity_id)).items():
         failures = list(takewhile(lambda r: not r.sound and r.status != 404, reversed(responses)))
