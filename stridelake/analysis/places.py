@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.curation.activities import current_activities
-from stridelake.functions import polyline, values
+from stridelake.functions import values
 from stridelake.operators.density import density_clusters
 from stridelake.operators.ordered import exact_median
 from stridelake.operators.similarity import similar_sets
@@ -25,9 +25,9 @@ def heatmap(bronze: DataFrame, cell_sizes: Sequence[int] = HEATMAP_CELL_SIZES) -
     """The recorded points, activities and athletes per map cell at several zoom levels, private ones left out."""
     cell = ["cell_size", "cell_lat", "cell_lng"]
     visits = (
-        current_activities(bronze, "athlete_id", "private", "polyline")
+        current_activities(bronze, "athlete_id", "private", "route")
         .where("private IS NOT TRUE")
-        .select("activity_id", "athlete_id", F.inline(polyline.route_points(F.col("polyline"))))
+        .select("activity_id", "athlete_id", F.inline("route"))
         .withColumn("cell_size", F.explode(F.lit(list(cell_sizes))))
         .withColumns({f"cell_{axis}": F.expr(f"int(floor({axis} / cell_size))") for axis in ("lat", "lng")})
         .groupBy("activity_id", "athlete_id", *cell)
@@ -79,10 +79,10 @@ def repeated_routes(bronze: DataFrame, similarity: float = SAME_ROUTE_SIMILARITY
         lat, lng = (F.floor(point[axis] / FOOTPRINT_CELL_SIZE) for axis in ("lat", "lng"))
         return F.shiftleft(lat, 32) + lng
 
-    cells = F.array_distinct(F.transform(polyline.route_points(F.col("polyline")), cell_number))
-    # Exploding the one footprint keeps the filter on its size from decoding the route a second time.
+    cells = F.array_distinct(F.transform("route", cell_number))
+    # Exploding the one footprint keeps the filter on its size from computing it a second time.
     footprints = (
-        current_activities(bronze, "polyline")
+        current_activities(bronze, "route")
         .select(F.col("activity_id").alias("id"), F.explode(F.array(F.sort_array(cells))).alias("items"))
         .where(F.size("items") >= SMALLEST_FOOTPRINT)
     )

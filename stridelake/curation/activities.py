@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions import strict_json, values
+from stridelake.functions import polyline, strict_json, values
 from stridelake.schema import LOAD_TIME
 
 # How the API spells the athlete. A text like this is read without starting a JSON parser.
@@ -25,7 +25,7 @@ _FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "activity_id": ("id", values.whole_number),
     "athlete_id": ("athlete", _athlete_id),
     "gear_name": ("gear", lambda text: strict_json.read_key(text, "name", strict_json.as_text)),
-    "polyline": ("map", lambda text: strict_json.read_key(text, "polyline", strict_json.as_text)),
+    "route": ("map", lambda text: polyline.route_points(strict_json.read_key(text, "polyline", strict_json.as_text))),
     "start_date": ("start_date", values.utc_time),
     "start_date_local": ("start_date_local", values.wall_clock_time),
     "local_date": ("start_date_local", lambda text: values.wall_clock_time(text).cast("date")),

@@ -122,9 +122,7 @@ def segments(bronze: DataFrame) -> DataFrame:
 
 def route_points(bronze: DataFrame) -> DataFrame:
     """Every point of every readable route, in degrees, with the distance covered up to it."""
-    points = current_activities(bronze, "polyline").select(
-        "activity_id", F.posexplode(polyline.route_points(F.col("polyline"))).alias("seq", "point")
-    )
+    points = current_activities(bronze, "route").select("activity_id", F.posexplode("route").alias("seq", "point"))
     degrees = [(F.col("point")[axis] / polyline.UNITS_PER_DEGREE).alias(axis) for axis in ("lat", "lng")]
     along = Window.partitionBy("activity_id").orderBy("seq")
     before = {f"last_{axis}": F.lag(axis).over(along) for axis in ("lat", "lng")}

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     # Broadcast by measured size only: estimates are far too low for data unpacked from JSON text.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # The default type for timestamps has no statistics, so no filter on a time could skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON bodies shrink more than tenfold in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }

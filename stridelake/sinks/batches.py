@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,22 @@ class BatchFolder:
     partition_by: Sequence[str] = ()
 
     def complete(self, batch: int | str = "*") -> dict[int, str]:
-        """The folder of each complete batch."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}={batch}/attempt=*/_SUCCESS")
-        marks = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        folders = sorted(mark.getPath().getParent().toString() for mark in marks)
-        return {int(re.search(rf"/{BATCH}=(\d+)/attempt=\w+$", folder)[1]): folder for folder in folders}
+        """The folder of the given batch if it is complete, or by default of all complete batches."""
+        marks = self._find(f"{BATCH}={batch}/attempt=*/_SUCCESS", rf"/({BATCH}=(\d+)/attempt=\w+)/_SUCCESS")
+        return {int(number): f"{self.path}/{part}" for part, number in sorted(marks)}
+
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """The complete batches with their folders. Only those that the caller gets to are looked into."""
+        for batch in sorted(map(int, self._find(f"{BATCH}=*", rf"/{BATCH}=(\d+)(?=[,}}])")), reverse=True):
+            yield from self.complete(batch).items()
+
+    def _find(self, glob: str, pattern: str) -> list:
+        """The matches of ``pattern`` in the paths that fit ``glob``, fetched from the JVM in one piece."""
+        apache = self.spark._jvm.org.apache
+        wanted = apache.hadoop.fs.Path(f"{self.path}/{glob}")
+        found = wanted.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(wanted)
+        paths_in_braces = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return re.findall(pattern, paths_in_braces)
 
     def write_once(self, rows: DataFrame, batch: int) -> None:
         if self.complete(batch):
@@ -72,7 +84,7 @@ class UpsertTable:
         self._compact_after = compact_after
 
     def last_batch(self) -> int | None:
-        return max(self._changes.complete(), default=None)
+        return next((batch for batch, _ in self._changes.newest_first()), None)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply at most one row per key; where ``_deleted`` is true it removes the key. Batches ascend."""
@@ -98,7 +110,6 @@ class UpsertTable:
 
     def _parts(self) -> tuple[list[str], list[str]]:
         """The folders of the newest snapshot, if any, and of the changes after it."""
-        snapshots = self._snapshots.complete()
-        newest = max(snapshots, default=-1)
-        later = [folder for batch, folder in self._changes.complete().items() if batch > newest]
-        return [snapshots[newest]] if snapshots else [], later
+        newest, snapshot = next(self._snapshots.newest_first(), (-1, None))
+        later = takewhile(lambda change: change[0] > newest, self._changes.newest_first())
+        return [snapshot] if snapshot else [], [folder for _, folder in later]

@@ -85,4 +85,4 @@ def assert_rows(result, expected):
 def final_plan(result):
     """The physical plan as it was executed."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

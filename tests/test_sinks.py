@@ -116,6 +116,10 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
         folder.write_once(rows, batch)
     assert_rows(folder.read(), [(0,), (1,), (2,)])
 
+    folder.write_once(spark.range(0), 10)
+    Path(tmp_path, "batch=11", "attempt=a0").mkdir(parents=True)
+    assert [batch for batch, _ in folder.newest_first()] == [10, 1, 0]
+
 
 @pytest.mark.parametrize("compact_after", [2, 20])
 def test_upserts_insert_update_and_delete(spark, tmp_path, compact_after):
