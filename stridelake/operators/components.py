@@ -1,6 +1,7 @@
 """Connected components of a graph with bigint nodes."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +11,23 @@ from pyspark.sql import functions as F
 from stridelake.operators.keyed import lookup
 from stridelake.session import materialize
 
-_EDGES = "node bigint, parent bigint"
+EDGE_SCHEMA = "node bigint, parent bigint"
+EDGES_AT_ONCE = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """``node`` and ``component``, the lowest node it is connected to, from a two-column table of edges.
 
     The lowest nodes themselves get no row; see :func:`with_component`. The method is the star contraction
     of Kiveris et al. (2014), which needs few passes even for long chains. Its small-star step is widened
-    to contract everything that a partition can see.
+    to contract everything in a chunk of ``edges_at_once`` edges, which is all that a task holds in memory.
     """
     pointers = edges.toDF("node", "parent")
     while True:
-        # The first contraction leaves a node one edge per task, so no node is hot in the shuffle.
-        pointers = materialize(_contract(_contract(pointers).repartition("node")))
+        # The first contraction leaves a node one edge per chunk, so no node is hot in the shuffle.
+        spread = pointers.mapInArrow(partial(_contract_chunks, edges_at_once, False), EDGE_SCHEMA)
+        by_node = spread.repartition("node").sortWithinPartitions("node")
+        pointers = materialize(by_node.mapInArrow(partial(_contract_chunks, edges_at_once, True), EDGE_SCHEMA))
         if _only_stars(pointers):
             return pointers.withColumnRenamed("parent", "component")
         pointers = _skip_to_grandparent(pointers)
@@ -35,10 +39,28 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     return lookup(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
+def as_stars(edges: np.ndarray) -> np.ndarray:
+    """Replace edges, given as two rows of nodes, by one from each node to the lowest that they connect it to."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher_up := root[root], root):
+            root = higher_up
+        ends = root[ends]
+    is_child = root != np.arange(len(nodes))
+    return np.stack([nodes[is_child], nodes[root[is_child]]])
+
+
+def edge_batch(edges: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": edges[0], "parent": edges[1]})
+
+
 def _only_stars(pointers: DataFrame) -> bool:
     ends = pointers.selectExpr("stack(2, node, 1, parent, 0) AS (node, as_child)")
     roles = ends.groupBy("node").agg(F.max("as_child").alias("is_child"), F.count("*").alias("degree"))
-    return roles.where("is_child = 1 AND degree > 1").isEmpty()
+    return not roles.where("is_child = 1 AND degree > 1").count()
 
 
 def _skip_to_grandparent(pointers: DataFrame) -> DataFrame:
@@ -48,22 +70,15 @@ def _skip_to_grandparent(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _contract(pointers: DataFrame) -> DataFrame:
-    return pointers.mapInArrow(_contract_partition, _EDGES)
-
-
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the lowest node that they connect it to."""
-    edges = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.hstack(edges), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(higher_up := root[root], root):
-            root = higher_up
-        ends = root[ends]
-    is_child = root != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
+def _contract_chunks(size: int, by_node: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract a partition chunk by chunk. If it is sorted ``by_node``, no cut parts the edges of a node."""
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
+        while held.shape[1] > size:
+            cut = np.searchsorted(held[0], held[0, size - 1], side="right") if by_node else size
+            if cut == held.shape[1]:
+                break
+            yield edge_batch(as_stars(held[:, :cut]))
+            held = held[:, cut:]
+    yield edge_batch(as_stars(held))

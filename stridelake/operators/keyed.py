@@ -50,6 +50,11 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by:
     return lookup(lookup(left, salts, keys), salted, [*keys, "_salt"]).drop("_salt")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of a few numbers per row and mark it for broadcast if it is small; else a join shuffles."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, made_from: DataFrame | None = None
+) -> DataFrame:
+    """Count a table of a few numbers per row and mark it for broadcast if it is small; else a join shuffles.
+
+    If ``table`` holds lists, pass the rows that they were ``made_from``, which are then counted instead.
+    """
+    return F.broadcast(table) if (table if made_from is None else made_from).count() <= max_rows else table
