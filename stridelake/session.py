@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These can only be set before the session starts.
 STARTUP_SETTINGS = {
@@ -78,10 +79,22 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where a lost executor cannot take them."""
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, where a lost executor cannot take them.
+
+    Shuffle files normally stay until the driver happens to collect its garbage. With ``release_shuffles``,
+    Spark frees those of this computation as soon as it ends.
+    """
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+    if release_shuffles:
+        # A DataFrame reads the setting when it is made.
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
     return rows.checkpoint()
