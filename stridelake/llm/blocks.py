@@ -100,6 +100,20 @@ def word_bounds(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(in_word & ~joined[1:]) + 1, np.searchsorted(starts, block.offsets)
 
 
+def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's length and of its first and last eight bytes."""
+    loads, length = eight_bytes(data), (ends - starts).astype(np.uint64)
+    beyond = (np.uint64(8) - np.minimum(length, np.uint64(8))) * np.uint64(8)
+    head, tail = loads[starts] << beyond, loads[np.maximum(ends - 8, starts)] << beyond
+    return mix(mix(head + length) ^ tail)
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as a little-endian number, with zeros past the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, by the last step of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,14 +1,16 @@
 """The rules by which all operators read documents, and the ways in which they hand them on."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.keyed import broadcast_if_small
 from stridelake.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SALTS = 256
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -51,3 +53,20 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document for held-out tests. It depends on the id alone, so it never changes."""
     return F.crc32(doc_id.cast("string")) % folds
+
+
+def with_later(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], salt_by: Sequence[str], forget: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``later``: whether a row with the same ``keys`` comes strictly before this one in ``order``.
+
+    A common key is first split over salts, within which all rows but the first are settled. Only those firsts
+    then meet in one task. The columns ``forget`` become null in later rows, as soon as that is known.
+    """
+    later = F.col("later")
+    ranked = later | (F.rank().over(Window.partitionBy(*keys, "salt").orderBy(*order)) > 1)
+    rows = rows.withColumns({"salt": F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS)), "later": F.lit(False)})
+    for _ in range(2):
+        forgotten = {name: F.when(~later, F.col(name)) for name in forget}
+        rows = rows.withColumn("later", ranked).withColumns({"salt": F.when(later, F.col("salt")), **forgotten})
+    return rows.drop("salt")

@@ -4,19 +4,48 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 text), each as ``NAME.parquet``. Jobs that rewrite texts report digests; the operators return the texts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import decontamination, exact_dedup, line_dedup, packing, simhash_dedup, token_counts
+from stridelake.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    simhash_dedup,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+)
+from stridelake.llm.corpus import fold_of
 
 CONTEXT_TOKENS = 4096
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
+MIN_QUALITY = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def dedup_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the runs of 20 or more words that occurred before."""
+    kept = substring_dedup.remove_repeated_windows(read_table(spark, data_dir), window_words=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from those labelled good. A fifth is held out to measure the model."""
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    styles = quality.style_table(read_table(spark, data_dir))
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    scores = quality.score_quality(styles, quality.train_quality_model(styles.where(~held_out), trusted))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir), window_lines=3)
@@ -43,6 +72,17 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the labelled ones. A quarter is held out to measure the model."""
+    docs = read_table(spark, data_dir)
+    predicted = language.identify_languages(docs, language_model(docs))
+    return predicted.select("doc_id", _held_out_from_languages().alias("held_out"), "lang_pred", "score")
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    return language.train_language_model(docs.where(~_held_out_from_languages()))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near duplicates and theirs."""
     groups = simhash_dedup.near_duplicate_groups(read_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -52,3 +92,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays: the one with the largest id, whatever the case of A to Z."""
     return exact_dedup.mark_copies(read_table(spark, data_dir), keep="largest", fold_case=True)
+
+
+def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the strings of 50 or more bytes that an earlier one holds."""
+    kept = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir), min_length=50)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out_from_languages() -> Column:
+    return fold_of(F.col("doc_id"), 4) == 2

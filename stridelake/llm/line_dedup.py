@@ -1,11 +1,9 @@
 """Remove repeated passages of lines, found as overlapping windows of consecutive lines. Spark SQL only."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.corpus import texts_of
-
-_SALTS = 256
+from stridelake.llm.corpus import texts_of, with_later
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
@@ -20,7 +18,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     tables.
     """
     texts = texts_of(docs)
-    later = _later_occurrences(_windows(texts, window_lines))
+    place = ["doc_id", "start"]
+    later = with_later(_windows(texts, window_lines), ["high", "low"], place, salt_by=place).where("later")
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("windows"))
     spans = covered.select("doc_id", _merged(F.col("windows")).alias("removed"))
 
@@ -70,19 +69,6 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _later_occurrences(windows: DataFrame) -> DataFrame:
-    """All but the first occurrence of each window.
-
-    A common window is first split over salts, within which all but the first are settled. Only those firsts
-    then meet in one task.
-    """
-    order = ("doc_id", "start")
-    salted = windows.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(_SALTS)))
-    is_later = F.row_number().over(Window.partitionBy("high", "low", "salt").orderBy(*order)) > 1
-    settled = salted.withColumn("later", is_later).withColumn("salt", F.when(F.col("later"), F.col("salt")))
-    return settled.withColumn("later", F.col("later") | is_later).where("later")
-
-
 def _merged(windows: Column) -> Column:
     """Merge sorted windows that overlap or touch. A later start always comes with a later end."""
     opening = F.filter(windows, lambda window, i: (i == 0) | (window["start"] > F.get(windows, i - 1)["end"]))
