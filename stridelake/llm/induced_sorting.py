@@ -4,7 +4,7 @@ A suffix is *falling* if it is greater than the next one, else *rising*; a *vall
 falling one. Given the valleys in order, one scan upwards sorts all falling suffixes: each suffix that leaves the
 queue pushes the one before it, keyed by that one's first symbol and its own rank. A mirrored scan downwards
 sorts the rising ones. The same two scans, started from unsorted valleys, name the stretches between valleys,
-and the string of those names, at most half as long, is sorted by recursion.
+and the string of those names, at most half as long, is sorted by recursion until it fits in memory.
 
 The tuples also carry the length of the prefix that a suffix shares with its neighbour, induced along with the
 order. All tuples pass through :class:`~.disk_queue.DiskQueue`. The text and the strings of names are looked up
@@ -20,7 +20,7 @@ from stridelake.llm.blocks import run_starts
 from stridelake.llm.disk_queue import DiskQueue, Scratch
 
 MAX_LENGTH = 2**30
-SORTED_DIRECTLY = 20_000
+_BYTES_PER_SYMBOL_IN_MEMORY = 48
 _CHUNK = 1 << 16
 
 # A key is a symbol, one bit that puts seeds behind induced suffixes, and a rank. A value is a position and an LCP.
@@ -96,7 +96,7 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, valleys: np.ndarray, scratc
         part[:] = names - name_at[positions // 2]
     del name_at
 
-    if len(reduced) <= SORTED_DIRECTLY:
+    if len(reduced) * _BYTES_PER_SYMBOL_IN_MEMORY <= scratch.memory_bytes:
         order = [_sort_by_doubling(reduced)[::-1]]
     elif names == len(reduced):
         by_name = scratch.array((names,), np.int32)
@@ -111,13 +111,20 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, valleys: np.ndarray, scratc
 
 
 def _sort_by_doubling(text: np.ndarray) -> np.ndarray:
-    rank, width = text.astype(np.int64) + 1, 1
-    while True:
-        following = np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))
-        rank = np.unique(rank << 32 | following, return_inverse=True)[1] + 1
-        if rank.max() == len(rank):
-            return np.argsort(rank)
+    """Sort in memory by ever longer prefixes. Each round takes only the suffixes that are still tied."""
+    order, rank = np.empty(len(text), np.int32), np.zeros(len(text) + 1, np.int32)
+    slots = tied = np.arange(len(text), dtype=np.int32)
+    keys, width = text, 1
+    while len(slots):
+        by_key = np.argsort(keys)
+        tied, opens = tied[by_key], run_starts(keys[by_key])
+        order[slots] = tied
+        rank[tied] = np.maximum.accumulate(np.where(opens, slots, 0)) + 1
+        still = ~(opens & np.append(opens[1:], True))
+        slots, tied = slots[still], tied[still]
+        keys = rank[tied].astype(np.int64) << 32 | rank[np.minimum(tied + width, len(text))]
         width *= 2
+    return order
 
 
 def _induce(

@@ -26,7 +26,7 @@ _RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, removed array<struct
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 50, shard_bytes: int = 4 << 20, memory_bytes: int = 80 << 20
+    docs: DataFrame, min_length: int = 50, shard_bytes: int = 3 << 20, memory_bytes: int = 80 << 20
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, the ``removed`` ranges and the ``kept`` bytes.
 

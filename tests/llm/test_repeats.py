@@ -86,7 +86,8 @@ def test_a_window_has_the_same_anchor_in_any_surroundings(vocabulary, width):
     methods = [substring_dedup.Recompression(width, 0, 0), suffix_dedup.SuffixArrays(2 * width, 0, 0, Scratch(0))]
 
     def some_words(count):
-        return "".join(f"{chr(0x4E00 + chance.randrange(vocabulary))} " * chance.choice([1, 1, 3]) for _ in range(count))
+        drawn = (chr(0x4E00 + chance.randrange(vocabulary)) for _ in range(count))
+        return "".join(f"{word} " * chance.choice([1, 1, 3]) for word in drawn)
 
     passage = some_words(40)
     texts = [(some_words(chance.randrange(9)) + passage + some_words(chance.randrange(9))).encode() for _ in range(30)]
@@ -106,13 +107,12 @@ def test_recompression_builds_long_symbols():
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] < 5000 / 3
 
 
-@settings(deadline=None, max_examples=80)
+@pytest.mark.parametrize("memory_bytes", [64, 1000, 10**6])
+@settings(deadline=None, max_examples=60)
 @given(st.lists(st.sampled_from([b"a", b"b", b"ab", b"abaab", b"\x00", b"\xff"]) | st.binary(max_size=3), max_size=90))
-def test_suffixes_and_common_prefixes(parts):
+def test_suffixes_and_common_prefixes(memory_bytes, parts):
     text = b"".join(parts) * 2
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(induced_sorting, "SORTED_DIRECTLY", 2)
-        batches = list(induced_sorting.sorted_suffixes(np.frombuffer(text, np.uint8), Scratch(64), 20))
+    batches = list(induced_sorting.sorted_suffixes(np.frombuffer(text, np.uint8), Scratch(memory_bytes), 20))
     order = sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
     shared = [len(os.path.commonprefix([text[a : a + 20], text[b : b + 20]])) for a, b in zip(order, order[1:])]
     assert [pair for batch in batches for pair in zip(*batch)] == list(zip(order, [0, *shared]))
