@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.curation import nested
 from stridelake.curation.activities import current_activities
-from stridelake.operators.keyed import first_per_key, lookup
+from stridelake.operators.keyed import MAX_BROADCAST_ROWS, first_per_key, lookup
 from stridelake.session import materialize
 
 LEADERBOARD_PLACES = 10
@@ -82,9 +82,14 @@ def runner_ratings(bronze: DataFrame, iterations: int = RATING_ITERATIONS) -> Da
     )
     effect = F.expr("sum(log_time - efforts * effect) / sum(efforts) AS effect")
     factors = pairs.select("athlete_id", F.lit(0.0).alias("effect")).distinct()
+    sizes = pairs.agg(*(F.count_distinct(key).alias(key) for key in ("athlete_id", "segment_id"))).first()
+
+    def with_effects(effects: DataFrame, key: str) -> DataFrame:
+        return lookup(pairs, F.broadcast(effects) if sizes[key] <= MAX_BROADCAST_ROWS else effects, [key])
+
     for iteration in range(1, iterations + 1):
-        pars = lookup(pairs, factors, ["athlete_id"]).groupBy("segment_id").agg(effect)
-        factors = lookup(pairs, pars, ["segment_id"]).groupBy("athlete_id").agg(effect)
+        pars = with_effects(factors, "athlete_id").groupBy("segment_id").agg(effect)
+        factors = with_effects(pars, "segment_id").groupBy("athlete_id").agg(effect)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             factors = materialize(factors)
     use = pairs.groupBy("athlete_id").agg(F.sum("efforts").alias("efforts"), F.count("*").alias("segments"))

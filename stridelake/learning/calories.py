@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.curation.activities import current_activities
 from stridelake.functions import values
 from stridelake.learning.training import Learned, with_held_out
-from stridelake.operators.keyed import lookup
+from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.session import materialize
 
 # A group's factor is estimated as if it had this many more rows that are exactly average.
@@ -31,6 +31,7 @@ def fill_calories(bronze: DataFrame) -> Learned:
     rows = rows.withColumn("log_estimate", F.col("log_estimate") + F.lit(rate).cast("double"))
     for group in (["type"], ["type", "sport_type"], ["athlete_id"]):
         factors = rows.groupBy(group).agg((F.sum(unexplained) / (F.count(unexplained) + _PRIOR_ROWS)).alias("factor"))
+        factors = broadcast_if_small(materialize(factors))
         explained = F.col("log_estimate") + F.coalesce("factor", F.lit(0.0))
         rows = materialize(lookup(rows, factors, group).withColumn("log_estimate", explained).drop("factor"))
 

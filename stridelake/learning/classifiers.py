@@ -1,16 +1,16 @@
 """Tell an activity's sport, whether it is a commute, and whether its recording looks impossible."""
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.curation.activities import current_activities
 from stridelake.functions import geo, times
 from stridelake.learning.training import Learned, forest_probabilities, score_flag, with_features, with_held_out
-from stridelake.operators.keyed import lookup
+from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.session import materialize
 
-# The most classes that a forest takes. Rarer labels, which are misspellings in practice, are never suggested.
-MOST_SPORTS = 100
+DEEPEST_TREE = 30
 
 _MEASURES = ("distance", "moving_time", "elapsed_time", "total_elevation_gain", "max_speed")
 
@@ -32,15 +32,18 @@ def suggest_sports(bronze: DataFrame) -> Learned:
     rows = with_features(
         with_held_out(activities.where("moving_time > 0")), features, "activity_id", "held_out", "sport_type"
     )
-    by_frequency = rows.where("NOT held_out AND sport_type IS NOT NULL").groupBy("sport_type").count()
-    sports = [row.sport_type for row in by_frequency.orderBy(F.desc("count"), "sport_type").take(MOST_SPORTS)]
+    indexer = StringIndexer(inputCol="sport_type", outputCol="sport_no", handleInvalid="keep")
+    numbering = indexer.fit(rows.where("NOT held_out AND sport_type IS NOT NULL"))
+    sports = numbering.labels
     commonest = F.lit(sports[0] if sports else None).cast("string")
 
     predicted = commonest
     if len(sports) > 1:
-        names = F.lit(sports)
-        rows = forest_probabilities(rows, F.nullifzero(F.array_position(names, F.col("sport_type"))) - 1, depth=8)
-        predicted = names[F.array_position("probabilities", F.array_max("probabilities")) - 1]
+        label = F.when(F.col("sport_type").isNotNull(), F.col("sport_no"))
+        # Trees need more levels to tell more classes apart.
+        depth = min(max(8, 2 * (len(sports) - 1).bit_length()), DEEPEST_TREE)
+        rows = forest_probabilities(numbering.transform(rows), label, depth, classes=len(sports))
+        predicted = F.lit(sports)[F.array_position("probabilities", F.array_max("probabilities")) - 1]
     result = materialize(rows.select("activity_id", "held_out", "sport_type", predicted.alias("predicted")))
     report = result.where("held_out AND sport_type IS NOT NULL").agg(
         F.count("*").alias("held_out"),
@@ -96,5 +99,6 @@ def score_suspects(bronze: DataFrame) -> Learned:
         "moving_share": _ratio("moving_time", "elapsed_time"),
         "climb_speed": _ratio("total_elevation_gain", "moving_time"),
     }
-    rows = with_features(lookup(activities, usual, ["sport"], "left"), features, "activity_id", "held_out", "flagged")
+    compared = lookup(activities, broadcast_if_small(materialize(usual)), ["sport"], "left")
+    rows = with_features(compared, features, "activity_id", "held_out", "flagged")
     return score_flag(rows, "flagged", depth=4)

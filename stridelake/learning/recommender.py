@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stridelake.curation import nested
 from stridelake.curation.activities import current_activities
 from stridelake.learning.training import Learned
-from stridelake.operators.keyed import lookup
+from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.operators.ordered import total, with_earlier
 from stridelake.session import materialize
 
@@ -65,7 +65,7 @@ def _nominations(history: DataFrame, count: int) -> DataFrame:
         .agg(F.count("*").alias("done"), F.array(F.lit(_EVERYONE), *hashes).alias("groups"))
         .select("athlete_id", "done", F.explode("groups").alias("peers"))
     )
-    sizes = memberships.groupBy("peers").agg(F.count("*").alias("members"))
+    sizes = broadcast_if_small(memberships.groupBy("peers").agg(F.count("*").alias("members")))
     fans = lookup(history, memberships, ["athlete_id"]).groupBy("peers", "segment_id").count()
     favourites = with_earlier(
         lookup(fans, sizes, ["peers"]).withColumn("unpopularity", -F.col("count")),
@@ -80,6 +80,7 @@ def _nominations(history: DataFrame, count: int) -> DataFrame:
         .repartition("athlete_id", "peers", "first_rank")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_STRETCH - 1, last))))
     )
+    favourites = broadcast_if_small(materialize(favourites))
     untried = lookup(shown, favourites, ["peers", "rank"]).join(history, _PAIR, "left_anti")
     return untried.select(*_PAIR, "peers", "support")
 

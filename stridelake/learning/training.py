@@ -45,15 +45,18 @@ def with_features(rows: DataFrame, features: Mapping[str, Column], *keep: str) -
     return materialize(rows.select(*keep, inputs.alias("inputs")))
 
 
-def forest_probabilities(rows: DataFrame, label: Column, depth: int) -> DataFrame:
+def forest_probabilities(rows: DataFrame, label: Column, depth: int, classes: int = 2) -> DataFrame:
     """Add the array ``probabilities`` of the classes 0, 1, ..., learned from rows that are not held out.
 
-    ``label`` is null for unlabelled rows, and some training row must have a label above 0.
+    ``label`` is null for unlabelled rows.
     """
     labelled = rows.where("NOT held_out").select("activity_id", "inputs", label.cast("double").alias("label")).dropna()
     forest = RandomForestClassifier(numTrees=16, maxDepth=depth, maxBins=32, featureSubsetStrategy="0.5", seed=SEED)
     features = array_to_vector("inputs")
-    model = forest.fit(in_fixed_order(labelled, "activity_id").withColumn("features", features))
+    # Unless it is told their number, a forest refuses more than a hundred classes.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    training = in_fixed_order(labelled, "activity_id").withMetadata("label", nominal)
+    model = forest.fit(training.withColumn("features", features))
     scored = model.setRawPredictionCol("").setPredictionCol("").transform(rows.withColumn("features", features))
     return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stridelake.learning import athlete_kinds, calories, classifiers, recommender
 from stridelake.plans import learn
 from stridelake.sources.tables import Tables
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, write_tables
 from tests.plain.analyse import by_athlete, having
-from tests.plain.reading import efforts, grouped, present
+from tests.plain.reading import bronze_form, efforts, grouped, present
 
 LABELLED = {
     "sport_type": (classifiers.suggest_sports, lambda a: (a.moving_time or 0) > 0),
@@ -150,3 +150,15 @@ def test_recommendations_beat_popularity_without_seeing_the_future(spark, large_
     stored = Tables(spark, large_sample.folder).bronze
     past_only = stored.withColumn("segment_efforts", F.when(F.col("start_date") < "2024-06", F.col("segment_efforts")))
     assert_rows(recommender.untried_segments(past_only).result, rows)
+
+
+def test_every_sport_is_learned_however_many_and_however_rare(spark, tmp_path):
+    sports = [sport for sport in range(150) for _ in range(10 if sport == 149 else 25)]
+    documents = [
+        {"id": number, "sport_type": f"Sport{sport}", "distance": 1 + sport // 10, "max_speed": sport % 10}
+        for number, sport in enumerate(sports)
+    ]
+    rows = [bronze_form(document | {"moving_time": 60}, datetime(2024, 1, 1, tzinfo=UTC)) for document in documents]
+    result = learn.predict_sport_type(spark, write_tables(tmp_path, {"activity_detail_bronze": rows})).collect()
+    right = {row.sport_type for row in result if row.held_out and row.predicted == row.sport_type}
+    assert "Sport149" in right and len(right) > 140
