@@ -70,6 +70,8 @@ def table_schema(**types: str) -> StructType:
 
 
 TRAFFIC_TABLES = ("sync_runs", "list_responses", "detail_responses")
+# The attempts to sign in besides the one that a run's own row records. A data folder may lack this table.
+EXTRA_SIGN_INS = "extra_sign_ins"
 
 _CALLER = {"run_id": "long", "account_id": "long"}
 _REPLY = {"fetched_at": "timestamp", "status": "integer", "body": "string"}
@@ -83,5 +85,7 @@ TABLE_SCHEMAS = {
     ),
     "list_responses": table_schema(response_id="long", **_CALLER, page="integer", **_REPLY),
     "detail_responses": table_schema(response_id="long", **_CALLER, activity_id="long", **_REPLY),
+    EXTRA_SIGN_INS: table_schema(response_id="long", **_CALLER, fetched_at="timestamp", status="integer"),
+    "client_quotas": table_schema(grant_id="long", client_id="string", per_quarter_hour="integer", per_day="integer"),
     BRONZE_TABLE: BRONZE_SCHEMA,
 }

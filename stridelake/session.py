@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+_SKEW_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
+
 # The streams keep a state entry per key for good, which on a cluster is more than fits on the heap.
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,18 +49,28 @@ CLUSTER_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session as it is, or else a new one with the settings above and ``settings``."""
-    if running := SparkSession.getActiveSession():
-        return running
-    builder = SparkSession.builder.appName("stridelake").config(map=STARTUP_SETTINGS | (settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    given = spark.sparkContext.getConf()
+    """The running session, or else a new one with ``settings``; either way after :func:`apply_defaults`."""
+    if not (spark := SparkSession.getActiveSession()):
+        builder = SparkSession.builder.appName("stridelake").config(map=STARTUP_SETTINGS | (settings or {}))
+        spark = (builder.master(master) if master else builder).getOrCreate()
+    return apply_defaults(spark)
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of the settings above that neither the cluster nor the caller has set."""
     for key, value in (DEFAULT_SETTINGS | ({} if runs_in_one_process(spark) else CLUSTER_SETTINGS)).items():
-        if not given.contains(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def warn_unless_skew_is_split(spark: SparkSession) -> None:
+    """The jobs leave a caller's session as it is, but say when it would put a hot join key into one task."""
+    if off := [key for key in _SKEW_SETTINGS if spark.conf.get(key).lower() != "true"]:
+        message = f"Hot join keys may not be split without {', '.join(off)}; see stridelake.session.apply_defaults."
+        warnings.warn(message, stacklevel=1)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

@@ -16,7 +16,6 @@ from datetime import UTC, datetime
 from typing import NamedTuple, Protocol
 
 TIMEOUT_SECONDS = 30
-LONGEST_WAIT_SECONDS = 900
 UNAUTHORIZED = 401
 
 # The environment variable behind each of the settings that have no default.
@@ -144,7 +143,7 @@ class Pacer:
         self._free_at[client_id] = time.monotonic() + self._interval
 
     def hold_back(self, client_id: str, seconds: float) -> None:
-        self._free_at[client_id] = max(self._free_at[client_id], time.monotonic() + min(seconds, LONGEST_WAIT_SECONDS))
+        self._free_at[client_id] = max(self._free_at[client_id], time.monotonic() + seconds)
 
 
 class AccountSession:
@@ -154,6 +153,7 @@ class AccountSession:
         self._settings, self._pacer = settings, pacer
         self._account_id, self._client_id = account_id, client_id
         self._token: str | None = None
+        self._sign_ins: list[Attempt] = []
 
     @property
     def signed_in(self) -> bool:
@@ -164,9 +164,10 @@ class AccountSession:
         self._token = None
         if (secrets := self._settings.credentials.read(self._account_id)) is None:
             return None
-        *_, last = self._attempts(
-            lambda: Request(self._settings.token_url, form={"grant_type": "refresh_token"} | secrets)
-        )
+        form = {"grant_type": "refresh_token"} | secrets
+        attempts = list(self._attempts(lambda: Request(self._settings.token_url, form=form)))
+        self._sign_ins += [Attempt(fetched_at, Reply(reply.status, None)) for fetched_at, reply in attempts]
+        last = attempts[-1]
         grant = last.reply.json()
         if isinstance(grant, dict) and isinstance(grant.get("access_token"), str):
             self._token = grant["access_token"]
@@ -174,6 +175,11 @@ class AccountSession:
                 self._settings.credentials.rotate(self._account_id, grant["refresh_token"])
         return last.reply.status
 
+    def take_sign_ins(self) -> list[Attempt]:
+        """The attempts to sign in since the last call, without their bodies."""
+        taken, self._sign_ins = self._sign_ins, []
+        return taken
+
     def get(self, path: str) -> list[Attempt]:
         """Every attempt at ``path``; the last one is the answer. An expired token is refreshed once."""
 

@@ -2,6 +2,9 @@
 
 Executors do the requests in two stages, lists and then documents. Each stage is written before anything
 reads it, since a lazy plan would repeat its requests for every action. A lost task repeats only its own.
+
+In either stage an account belongs to one task, since two that signed in at once could each rotate its refresh
+token and lose the other's. The API's rate limit, not that task, bounds how fast a long history arrives.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,25 +21,26 @@ from pyspark.sql.types import StructType
 
 from stridelake.loading import listing
 from stridelake.operators.keyed import lookup
-from stridelake.schema import TABLE_SCHEMAS, TRAFFIC_TABLES
+from stridelake.schema import EXTRA_SIGN_INS, TABLE_SCHEMAS, TRAFFIC_TABLES
 from stridelake.session import materialize
 from stridelake.sinks.folders import ParquetTable
-from stridelake.sources.api import AccountSession, ApiSettings, Attempt, Pacer, Reply
+from stridelake.sources.api import UNAUTHORIZED, AccountSession, ApiSettings, Attempt, Pacer, Reply
 from stridelake.sources.tables import Tables, Traffic
 
 # What is landed in place of a successful sign-in's body.
 REDACTED_GRANT = '{"access_token":"redacted"}'
 
-# One attempt at a request. Its item is the page number or the activity id that was asked for.
+# One attempt at a request. Its item is the page number or the activity id that was asked for, or else null for
+# a sign-in other than the one that starts a run.
 _CALLS = (
     "response_id bigint, run_id bigint, account_id bigint, item bigint, fetched_at timestamp, status int, body string"
 )
 _SIGN_IN = 0
 _IDS_PER_TASK = 1 << 32
-_PAGES_PER_TASK = 50
 _ROWS_PER_BATCH = 200
 
-Work = Callable[[ApiSettings, AccountSession, Iterable[dict]], Iterator[tuple[int, Attempt]]]
+Calls = Iterator[tuple[int | None, Attempt]]
+Work = Callable[[ApiSettings, AccountSession, Iterable[dict]], Calls]
 
 
 def extract(
@@ -47,11 +51,12 @@ def extract(
     Documents of the ``activity_id`` values in ``stored_ids`` are not fetched. New ids continue after those in
     the folder, so only one extraction may write to it at a time.
     """
-    tables = [ParquetTable(landing.spark, landing.path(name), TABLE_SCHEMAS[name]) for name in TRAFFIC_TABLES]
-    run_table, list_table, detail_table = tables
+    names = (*TRAFFIC_TABLES, EXTRA_SIGN_INS)
+    tables = [ParquetTable(landing.spark, landing.path(name), TABLE_SCHEMAS[name]) for name in names]
+    run_table, list_table, detail_table, sign_in_table = tables
     for table in tables:
         table.create_if_absent()
-    first_id = _first_unused_id(landing.traffic)
+    first_id = _first_unused_id(landing)
 
     standing = accounts.where("revoked_at IS NULL").select("account_id", "client_id")
     listed = materialize(_call(standing.repartition(settings.connections, "account_id"), settings, _list, first_id))
@@ -65,26 +70,23 @@ def extract(
     )
     lists = listed.where(F.col("item") != _SIGN_IN).withColumn("page", F.col("item").cast("int")).drop("item")
 
-    # A long history is spread over several tasks; any other account signs in just once more.
-    wanted = (
-        listing.listed_ids(listing.all_pages(runs, lists))
-        .groupBy("run_id", "account_id", "activity_id")
-        .agg(F.floor(F.min("page") / _PAGES_PER_TASK).alias("stretch"))
-    )
+    wanted = listing.listed_ids(listing.all_pages(runs, lists)).select("run_id", "account_id", "activity_id").distinct()
     if stored_ids is not None:
         wanted = lookup(wanted, stored_ids.select("activity_id").distinct(), ["activity_id"], "left_anti")
-    requests = lookup(wanted, standing, ["account_id"]).repartition(settings.connections, "account_id", "stretch")
+    requests = lookup(wanted, standing, ["account_id"]).repartition(settings.connections, "account_id")
+    fetched = materialize(_call(requests, settings, _fetch, first_id + settings.connections * _IDS_PER_TASK))
 
     # The runs come last, so that a load never finds a run whose responses are still missing.
-    detail_table.append(_call(requests, settings, _fetch, first_id).withColumnRenamed("item", "activity_id"))
+    sign_in_table.append(listed.union(fetched).where("item IS NULL").drop("item", "body"))
+    detail_table.append(fetched.where("item IS NOT NULL").withColumnRenamed("item", "activity_id"))
     list_table.append(lists)
     run_table.append(runs)
     return Traffic(*(table.where(F.col("run_id") >= first_id) for table in landing.traffic))
 
 
-def _first_unused_id(traffic: Traffic) -> int:
-    ids = traffic.runs.select("run_id")
-    for responses in (traffic.lists, traffic.details):
+def _first_unused_id(landing: Tables) -> int:
+    ids = landing.runs.select("run_id")
+    for responses in (landing.lists, landing.details, landing.read(EXTRA_SIGN_INS)):
         ids = ids.union(responses.select(F.greatest("run_id", "response_id")))
     return (ids.agg(F.max("run_id")).first()[0] or 0) + 1
 
@@ -97,12 +99,12 @@ def _call(requests: DataFrame, settings: ApiSettings, work: Work, first_id: int)
     def calls(rows: Iterator[dict]) -> Iterator[tuple]:
         pacer, ids = Pacer(settings), count(first_id + TaskContext.get().partitionId() * _IDS_PER_TASK)
         for (account_id, client_id, run_id), own in groupby(rows, itemgetter("account_id", "client_id", "run_id")):
-            for item, (fetched_at, reply) in work(
-                settings, AccountSession(settings, pacer, account_id, client_id), own
-            ):
-                response_id = next(ids)
-                run_id = run_id or response_id
-                yield response_id, run_id, account_id, item, fetched_at, reply.status, reply.body
+            session = AccountSession(settings, pacer, account_id, client_id)
+            for call in work(settings, session, own):
+                for item, (fetched_at, reply) in (call, *((None, attempt) for attempt in session.take_sign_ins())):
+                    response_id = next(ids)
+                    run_id = run_id or response_id
+                    yield response_id, run_id, account_id, item, fetched_at, reply.status, reply.body
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ({"run_id": None} | row for batch in batches for row in batch.to_pylist())
@@ -112,9 +114,11 @@ def _call(requests: DataFrame, settings: ApiSettings, work: Work, first_id: int)
     return requests.sortWithinPartitions("account_id").mapInArrow(in_task, schema)
 
 
-def _list(settings: ApiSettings, session: AccountSession, _: Iterable[dict]) -> Iterator[tuple[int, Attempt]]:
+def _list(settings: ApiSettings, session: AccountSession, _: Iterable[dict]) -> Calls:
     started_at, status = datetime.now(UTC), session.sign_in()
+    retried = session.take_sign_ins()[:-1]
     yield _SIGN_IN, Attempt(started_at, Reply(status, REDACTED_GRANT if session.signed_in else None))
+    yield from ((None, attempt) for attempt in retried)
     for page in range(1, settings.max_pages + 1):
         if not session.signed_in:
             return
@@ -125,8 +129,11 @@ def _list(settings: ApiSettings, session: AccountSession, _: Iterable[dict]) ->
             return
 
 
-def _fetch(_: ApiSettings, session: AccountSession, requests: Iterable[dict]) -> Iterator[tuple[int, Attempt]]:
+def _fetch(_: ApiSettings, session: AccountSession, requests: Iterable[dict]) -> Calls:
+    """An id that cannot be asked for without a token is landed as unauthorized, so that it is fetched again."""
     session.sign_in()
     for activity_id in map(itemgetter("activity_id"), requests):
         if session.signed_in:
             yield from ((activity_id, attempt) for attempt in session.get(listing.DETAIL_PATH % activity_id))
+        else:
+            yield activity_id, Attempt(datetime.now(UTC), Reply(UNAUTHORIZED, None))

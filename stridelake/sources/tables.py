@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.schema import BRONZE_TABLE, LOAD_DATE, TABLE_SCHEMAS
+from stridelake.session import warn_unless_skew_is_split
 
 
 class Traffic(NamedTuple):
@@ -26,9 +27,16 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        warn_unless_skew_is_split(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name)).drop(LOAD_DATE)
 

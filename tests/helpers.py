@@ -55,8 +55,8 @@ def run_sql(statement, folder):
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if (path := Path(folder, f"{name}.parquet")).exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         relation = connection.sql(statement)
         return relation.columns, relation.fetchall()
 

@@ -11,11 +11,11 @@ from pathlib import Path
 
 import pytest
 
-from stridelake.plans import extract
-from stridelake.sources import api
+from stridelake.plans import extract, monitor
+from stridelake.sources import api, extraction
 from stridelake.sources.api import AccountSession, ApiSettings, CredentialFolder, Pacer, Reply, Request
 from stridelake.sources.tables import Tables
-from tests.helpers import assert_rows, rows_of, write_tables
+from tests.helpers import assert_rows, land, rows_of, write_tables
 from tests.plain.reading import bronze_form
 
 THEN = datetime(2024, 7, 1, tzinfo=UTC)
@@ -170,3 +170,40 @@ def test_repeated_syncs_pile_up_traffic_and_load_only_their_own(spark, settings,
     assert_rows(extract.export_bronze_table(spark, accounts, f"{tmp_path}/export").select("id"), newest * 2)
     for table, size in zip(Tables(spark, accounts).traffic, (8, 4, 24)):
         assert table.count() == table.select(table.columns[0]).distinct().count() == size
+
+
+def test_a_long_wait_that_the_server_asks_for_is_kept(settings, clock):
+    session, sent = scripted(settings, clock, [grant("a"), Reply(429, "", retry_after_seconds=3600), Reply(200, "{}")])
+    session.get("/x")
+    assert round(sent[-1][0]) == 3600
+
+
+def test_a_failed_second_sign_in_lands_every_id_and_every_sign_in(spark, settings, accounts, tmp_path):
+    usual, log = small_api(f"{tmp_path}/log"), tmp_path / "log"
+
+    def refuse_after_the_list(request):
+        listed = log.exists() and "?page=" in log.read_text()
+        return Reply(503, "busy") if request.form and listed else usual(request)
+
+    flaky = replace(settings, send=refuse_after_the_list, max_attempts=2, first_backoff_seconds=0.001)
+    landing = Tables(spark, f"{tmp_path}/landed")
+    traffic = extraction.extract(Tables(spark, accounts).accounts.where("account_id = 1"), flaky, landing)
+    assert_rows(traffic.details.select("activity_id", "status"), [(asked, 401) for asked in range(100, 110)])
+    assert_rows(landing.read("extra_sign_ins").select("account_id", "status"), [(1, 503)] * 2)
+    land(landing.folder, "accounts", [])
+    assert_rows(monitor.api_quota_usage(spark, landing.folder).selectExpr("sum(sign_ins)"), [(3,)])
+
+
+def test_one_task_fetches_all_of_an_account_so_no_two_rotate_its_token(spark, settings, accounts, tmp_path):
+    def long_history(request):
+        if request.form:
+            with open(tmp_path / "sign_ins", "a") as log:
+                log.write(request.form["refresh_token"] + "\n")
+            return Reply(200, json.dumps({"access_token": "a", "refresh_token": request.form["refresh_token"] + "+"}))
+        page = re.search(r"\?page=(\d+)", request.url)
+        return Reply(200, f'[{{"id":{page[1]}}}]' if page else "{}")
+
+    paging, first = replace(settings, send=long_history, max_pages=300), Tables(spark, accounts).accounts
+    traffic = extraction.extract(first.where("account_id = 1"), paging, Tables(spark, f"{tmp_path}/landed"))
+    assert traffic.details.count() == 300
+    assert (tmp_path / "sign_ins").read_text().split() == ["made-up-refresh-1", "made-up-refresh-1+"]

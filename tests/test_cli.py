@@ -1,10 +1,13 @@
+import warnings
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from stridelake import cli, session
-from tests.helpers import assert_rows
+from stridelake.operators.keyed import lookup
+from stridelake.sources.tables import Tables
+from tests.helpers import assert_rows, final_plan
 from tests.plain import analyse as plain
 
 
@@ -36,3 +39,24 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert session.shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_plain_session_is_warned_about_skew_until_it_gets_the_defaults(spark, awkward):
+    supplied = spark.newSession()
+    supplied.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    with pytest.warns(UserWarning, match="forceOptimizeSkewedJoin"):
+        Tables(supplied, awkward.folder)
+    session.apply_defaults(supplied)
+    with warnings.catch_warnings(action="error", category=UserWarning):
+        Tables(supplied, awkward.folder)
+    assert supplied.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
+def test_a_hot_key_is_split_in_a_plain_session(spark):
+    supplied = spark.newSession()
+    for size in ("adaptive.skewJoin.skewedPartitionThresholdInBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        supplied.conf.set(f"spark.sql.{size}", "20k")
+    supplied.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    supplied.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = supplied.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
