@@ -3,12 +3,16 @@
 Valid JSON is exactly one value, with no key twice in any object. ``from_json`` is more lenient (single
 quotes, repeated keys, trailing text), and casts from a variant convert between types (``"3"`` and ``3.0``
 both become 3), so neither can be used as it is to tell good input from bad.
+
+Spark's parser has fixed limits, beyond which even valid JSON counts as invalid: 1,000 levels of nesting, 1,000
+digits in a number, 50,000 characters in a key and 20 million in a string. The loads reject such a body visibly.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridelake.functions import values
 
@@ -16,6 +20,9 @@ from stridelake.functions import values
 ANY_OBJECT = "struct<nothing:boolean>"
 ANY_ARRAY = "array<array<boolean>>"
 
+# The start of a number that may not fit a double, and a noncharacter that marks it while it passes as a string.
+_HUGE = r"-?(?:[0-9]{200}|[0-9.]++[eE]\+?[0-9]{3})"
+_MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -68,3 +75,13 @@ def read_key(text: Column, key: str, read: Callable[[Column], Column]) -> Column
 def compact(text: Column) -> Column:
     """Valid JSON without the white space outside its strings. Keys, digits and escapes stay as written."""
     return F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{_STRING})*+){values.SPACE}', "$1")
+
+
+def parse_keeping_huge_numbers(text: Column, schema: StructType) -> Column:
+    """``from_json``, except that text fields keep a number such as ``1e999`` as written, also inside objects."""
+    passed = rf'(?:{_STRING}|(?!{_HUGE}){values.NUMBER}|[^"0-9-]++)*+'
+    marked = F.regexp_replace(text, rf"\G({passed})({values.NUMBER})", f'$1"{_MARK}$2"')
+    # Written out again, every text field is a JSON string, in which the quotes around a nested mark are escaped.
+    mark = f"{_MARK}({values.NUMBER})"
+    unmarked = F.regexp_replace(F.to_json(F.from_json(marked, schema)), rf'\\"{mark}\\"|{mark}', "$1$2")
+    return F.from_json(unmarked, schema)

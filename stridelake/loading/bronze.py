@@ -9,9 +9,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from stridelake.functions import times, values
+from stridelake.functions import strict_json, times, values
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, DOCUMENT_KEYS, LOAD_TIME
 from stridelake.sinks.folders import empty_table
 
@@ -33,7 +33,12 @@ def only(*columns: str) -> StructType:
 
 def parse_documents(rows: DataFrame, schema: StructType = BRONZE_SCHEMA) -> DataFrame:
     """Replace ``body`` by the struct ``document``."""
-    return rows.withColumn("document", F.from_json("body", schema)).drop("body")
+    parsed = rows.withColumn("document", F.from_json("body", schema))
+    texts = "".join(f", document.`{field.name}`" for field in schema if field.dataType == StringType())
+    # A number beyond the doubles comes out as "Infinity". Only documents with that word are parsed again.
+    overflowed = F.expr(f"contains(concat_ws(''{texts}), 'Infinity')")
+    again = strict_json.parse_keeping_huge_numbers(F.col("body"), schema)
+    return parsed.withColumn("document", F.when(overflowed, again).otherwise(F.col("document"))).drop("body")
 
 
 def flatten_documents(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,20 +4,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.functions import values
 from stridelake.loading import bronze, listing, verdicts
-from stridelake.operators.keyed import first_per_key, last_per_key, lookup
+from stridelake.operators.keyed import broadcast_if_small, first_per_key, last_per_key, lookup
 from stridelake.schema import table_schema
-from stridelake.session import materialize
+from stridelake.session import materialize, output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Traffic
 
 REQUEST_KEY = ["run_id", "activity_id"]
+_VERDICT = ("reject_reason", "excerpt")
 REJECTS_SCHEMA = table_schema(
     run_id="long",
     account_id="long",
@@ -70,22 +71,38 @@ def requests_of(pages: DataFrame, count: int | None = None) -> DataFrame:
 
 
 def fetch(requests: DataFrame, details: DataFrame) -> Load:
-    """Look up and judge the answer to each request, once; every later step reads the same copy."""
-    asked = F.col("activity_id").isNotNull()
-    fault = F.when(F.col("response_id").isNull(), "unanswered").otherwise(verdicts.detail_fault())
-    rejected = F.col("reject_reason").isNotNull()
-    judged = materialize(
-        requests.join(detail_answers(details), REQUEST_KEY, "left")
-        .withColumns(
-            {
-                "stage": F.when(asked, "detail").otherwise(F.col("stage")),
-                "reject_reason": F.when(asked, fault).otherwise(F.col("reject_reason")),
-            }
-        )
-        .withColumn("excerpt", F.coalesce("excerpt", verdicts.excerpt_if(rejected)))
-    )
-    documents = judged.where(~rejected).select(*REQUEST_KEY, "account_id", "started_at", "pos", "body")
-    return Load(documents, judged.where(rejected).select(REJECTS_SCHEMA.names))
+    """Look up and judge the answer to each request, and land the result once, as Parquet in the shared folder.
+
+    Every later step reads only the columns, and only the sound or the rejected rows, that it needs.
+    """
+    answers = verdicts.with_verdict(detail_answers(details), verdicts.detail_fault())
+    judged = _with_answers(requests, answers).withColumn("rejected", F.col("reject_reason").isNotNull().cast("int"))
+    path = f"{output_folder(requests.sparkSession, None)}/judged"
+    judged.withColumn("body", F.when(F.col("rejected") == 0, F.col("body"))).write.partitionBy("rejected").parquet(path)
+    landed = requests.sparkSession.read.schema(judged.schema).parquet(path)
+    documents = landed.where("rejected = 0").select(*REQUEST_KEY, "account_id", "started_at", "pos", "body")
+    return Load(documents, landed.where("rejected = 1").select(REJECTS_SCHEMA.names))
+
+
+def foreseen_rejects(traffic: Traffic, count: int = listing.DEFAULT_COUNT) -> DataFrame:
+    """The rejects of :func:`newest_activities` without the load. Bodies are judged at the scan and never move."""
+    attempts = verdicts.with_verdict(traffic.details, verdicts.detail_fault())
+    answers = last_per_key(attempts.select(*REQUEST_KEY, "response_id", *_VERDICT), REQUEST_KEY, ["response_id"])
+    judged = _with_answers(requests_of(listing.first_pages(traffic.runs, traffic.lists), count), answers)
+    return judged.where("reject_reason IS NOT NULL").select(REJECTS_SCHEMA.names)
+
+
+def _with_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests that ask for a document take the verdict on their answer; the others keep their own."""
+    asked, renamed = F.col("activity_id").isNotNull(), {name: f"answer_{name}" for name in _VERDICT}
+    fault = F.when(F.col("response_id").isNull(), "unanswered").otherwise(F.col("answer_reject_reason"))
+    verdict = {
+        "stage": F.when(asked, "detail").otherwise(F.col("stage")),
+        "reject_reason": F.when(asked, fault).otherwise(F.col("reject_reason")),
+        "excerpt": F.coalesce("excerpt", "answer_excerpt"),
+    }
+    answered = requests.join(answers.withColumnsRenamed(renamed), REQUEST_KEY, "left")
+    return answered.withColumns(verdict).drop(*renamed.values())
 
 
 def newest_activities(traffic: Traffic, count: int = listing.DEFAULT_COUNT) -> Load:
@@ -97,7 +114,9 @@ def new_activities(traffic: Traffic, stored: DataFrame, count: int = listing.DEF
     """As :func:`newest_activities`, but only what ``stored`` lacks, each from the first run that got it."""
     stored_ids = stored.select(values.whole_number(F.col("id")).alias("activity_id")).dropna().distinct()
     requests = requests_of(listing.first_pages(traffic.runs, traffic.lists), count)
-    load = fetch(lookup(requests, stored_ids, ["activity_id"], "left_anti"), traffic.details)
+    missing = materialize(lookup(requests, stored_ids, ["activity_id"], "left_anti"))
+    # Usually few are missing, and then the other bodies never leave the scan.
+    load = fetch(missing, traffic.details.join(broadcast_if_small(missing.select(REQUEST_KEY)), REQUEST_KEY, "semi"))
     # The server now and then answers with another activity, which would leave the asked one missing forever.
     own_id = values.bind(F.from_json("body", bronze.only("id"))["id"], values.whole_number)
     as_asked = load.documents.where(own_id.eqNullSafe(F.col("activity_id")))
@@ -128,6 +147,18 @@ def landed_rows(details: DataFrame, schema: StructType, keep: Sequence[str] = ()
     return bronze.to_bronze(verdicts.sound_documents(details), "fetched_at", keep, schema)
 
 
+def accepted_responses(details: DataFrame, rejects_path: str, body: Column | None = None) -> DataFrame:
+    """Each sound detail response once, with its ``body`` rewritten if one is given.
+
+    Every other response is appended to ``rejects_path``, so that none is lost unseen.
+    """
+    judged = verdicts.with_verdict(verdicts.distinct_responses(details), verdicts.detail_fault())
+    sound = F.col("reject_reason").isNull()
+    judged = materialize(judged.withColumn("body", F.when(sound, F.col("body") if body is None else body)))
+    judged.where(~sound).drop("body").write.mode("append").parquet(rejects_path)
+    return judged.where(sound).drop(*_VERDICT)
+
+
 def split_responses(details: DataFrame, output_dir: str, *, strict: bool = False) -> DataFrame:
     """Write each detail response to ``accepted`` or ``rejects``, and return the verdicts as read back."""
     judged = materialize(verdicts.with_verdict(verdicts.distinct_responses(details), verdicts.detail_fault()))

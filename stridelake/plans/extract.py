@@ -50,9 +50,10 @@ def sync_activities(
     Returns the rows that this run appended.
     """
     api, output_dir = api or ApiSettings.from_environment(per_page=count), output_folder(spark, output_dir)
+    target = target or configured_database(spark, output_dir)
     traffic = extraction.extract(Tables(spark, data_dir).accounts, api, Tables(spark, output_dir))
     load = pipeline.newest_activities(traffic, count)
-    pipeline.deliver(load, target or configured_database(spark, output_dir), f"{output_dir}/rejects", preview=True)
+    pipeline.deliver(load, target, f"{output_dir}/rejects", preview=True)
     return bronze.fold_minor_columns(load.rows())
 
 
@@ -61,7 +62,7 @@ def export_bronze_table(
 ) -> DataFrame:
     """Copy the database's bronze table into a new data folder, where the other jobs can read it.
 
-    If no database is configured, ``data_dir`` is the output folder of the load that made the embedded one.
+    In a rehearsal, ``data_dir`` is the output folder of the load that made the stand-in.
     """
     stored = (source or configured_database(spark, data_dir)).read()
     return write_table(stored, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))

@@ -1,5 +1,6 @@
 """Jobs that load activity documents into the bronze table."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.functions import strict_json, times
-from stridelake.loading import bronze, listing, pipeline, verdicts
+from stridelake.loading import bronze, listing, pipeline
 from stridelake.loading.all_or_nothing import load_whole_runs
 from stridelake.loading.resumable import ResumableLoad
-from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, CORRECTED_SCHEMA, LOAD_DATE, LOAD_TIME
+from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, CORRECTED_SCHEMA, LOAD_DATE, LOAD_TIME, TEXT_COLUMNS
 from stridelake.session import materialize, output_folder
 from stridelake.sinks import Target
-from stridelake.sinks.database import configured_database
+from stridelake.sinks.database import NARROW_TEXT_BYTES, DatabaseTable, Width, configured_database, oversize_columns
 from stridelake.sinks.folders import DailyParquetTable, ParquetTable, write_lines, write_table
 from stridelake.sources.json_lines import read_lines
 from stridelake.sources.tables import Tables
@@ -56,8 +57,9 @@ def ingest_activities_to_folder(
     load = pipeline.newest_activities(Tables(spark, data_dir).traffic, count)
     load.rejects.write.mode("append").parquet(f"{output_dir}/rejects")
     before_noon = F.pmod(F.unix_seconds(LOAD_TIME), F.lit(times.DAY)) < 12 * times.HOUR
+    rows, size = load.rows(), load.documents.count()
     for half_day in (before_noon, ~before_noon):
-        target.append(load.rows().where(half_day))
+        target.append(rows.where(half_day), at_most=size)
     return bronze.fold_minor_columns(target.read())
 
 
@@ -122,15 +124,46 @@ def append_to_stored_table(
 ) -> DataFrame:
     """Append every sound landed document to a database table that holds earlier loads, and return it all.
 
-    A target without rows first takes over the stored bronze table. Nothing is updated or deduplicated.
+    A target without rows first takes over the stored bronze table. Nothing is updated or deduplicated, and the
+    other responses go to ``rejects``.
     """
-    tables = Tables(spark, data_dir)
-    target = target or configured_database(spark, output_folder(spark, output_dir))
+    tables, output_dir = Tables(spark, data_dir), output_folder(spark, output_dir)
+    target = target or configured_database(spark, output_dir)
     _take_over(target, tables.bronze)
-    target.append(materialize(pipeline.landed_rows(tables.details, BRONZE_SCHEMA)))
+    target.append(bronze.to_bronze(pipeline.accepted_responses(tables.details, f"{output_dir}/rejects"), "fetched_at"))
     return bronze.fold_minor_columns(target.read())
 
 
+def append_to_original_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target: Target | None = None
+) -> DataFrame:
+    """Append the sound landed documents to a table with narrow columns, setting aside those that do not fit.
+
+    Earlier loaders made tables that hold 65,535 bytes per text and whole seconds; an absent one is made like that.
+    The widths are the database's own. A row with a longer text goes whole to ``quarantine``, with its
+    ``response_id`` and the columns that are ``too_long``. Returns the rows of both.
+    """
+    output_dir = output_folder(spark, output_dir)
+    target = target or configured_database(spark, output_dir)
+    if isinstance(target, DatabaseTable):
+        replace(target, narrow=True).create_if_absent()
+        widths = {name.lower(): width for name, width in target.text_widths().items()}
+    else:
+        target.create_if_absent()
+        widths = dict.fromkeys(TEXT_COLUMNS, Width(NARROW_TEXT_BYTES))
+    documents = pipeline.accepted_responses(Tables(spark, data_dir).details, f"{output_dir}/rejects")
+    rows = bronze.to_bronze(documents, times.period_start("fetched_at", 1), keep=["response_id"])
+    too_long = oversize_columns({name: widths[name] for name in TEXT_COLUMNS if name in widths})
+    rows = materialize(rows.withColumn("too_long", too_long))
+
+    quarantine = ParquetTable(spark, f"{output_dir}/quarantine", rows.schema)
+    quarantine.append(rows.where("size(too_long) > 0"))
+    target.append(rows.where("size(too_long) = 0").select(BRONZE_SCHEMA.names))
+    stored = target.read().select(BRONZE_SCHEMA.names).withColumn("too_long", F.array().cast("array<string>"))
+    folded = bronze.fold_minor_columns(stored.unionByName(quarantine.read().drop("response_id")))
+    return folded.select(*bronze.HEADLINE_COLUMNS, "other_values", "too_long")
+
+
 def _take_over(target: Target, stored: DataFrame) -> None:
     target.create_if_absent()
     if target.read().isEmpty():
@@ -159,9 +192,14 @@ def load_document_files(
 def replay_with_new_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schema: StructType = CORRECTED_SCHEMA
 ) -> DataFrame:
-    """Parse all sound landed documents again into a new table, by default with the corrected schema."""
-    rows = pipeline.landed_rows(Tables(spark, data_dir).details, schema, keep=["response_id"])
-    return bronze.fold_minor_columns(write_table(rows, f"{output_folder(spark, output_dir)}/replayed"))
+    """Parse all sound landed documents again into a new table, by default with the corrected schema.
+
+    The other responses go to ``rejects``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    documents = pipeline.accepted_responses(Tables(spark, data_dir).details, f"{output_dir}/rejects")
+    rows = bronze.to_bronze(documents, "fetched_at", ["response_id"], schema)
+    return bronze.fold_minor_columns(write_table(rows, f"{output_dir}/replayed"))
 
 
 def validate_documents(
@@ -173,12 +211,11 @@ def validate_documents(
 
 
 def compact_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every sound document as one line of compact JSON, with all of its keys."""
-    documents = verdicts.sound_documents(Tables(spark, data_dir).details)
-    compact_body = strict_json.compact(F.col("body")).alias("compact_body")
-    compacted = materialize(documents.select("response_id", "activity_id", compact_body))
-    write_lines(compacted, "compact_body", f"{output_folder(spark, output_dir)}/documents")
-    return compacted
+    """Archive every sound document as one line of compact JSON, with all of its keys; the rest go to ``rejects``."""
+    output_dir, details = output_folder(spark, output_dir), Tables(spark, data_dir).details
+    compacted = pipeline.accepted_responses(details, f"{output_dir}/rejects", strict_json.compact(F.col("body")))
+    write_lines(compacted, "body", f"{output_dir}/documents")
+    return compacted.select("response_id", "activity_id", F.col("body").alias("compact_body"))
 
 
 def compact_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

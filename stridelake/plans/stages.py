@@ -1,4 +1,7 @@
-"""Single stages of the load, to look into a landed batch or to move it by hand."""
+"""Single stages of the load, to look into a landed batch or to move it by hand.
+
+The stages that only look show the sound documents; ``validate_documents`` lists the others with their reasons.
+"""
 
 from datetime import datetime
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stridelake.loading import bronze, listing, pipeline, verdicts
 from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE
-from stridelake.session import materialize, output_folder
+from stridelake.session import output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.database import configured_database
 from stridelake.sinks.folders import DailyParquetTable
@@ -66,6 +69,8 @@ def sink_jdbc_append(
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the landed documents to a folder partitioned by the date of their fetch, and return that."""
-    target = DailyParquetTable(spark, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))
-    target.append(materialize(pipeline.landed_rows(Tables(spark, data_dir).details, BRONZE_SCHEMA)))
+    output_dir = output_folder(spark, output_dir)
+    target = DailyParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))
+    documents = pipeline.accepted_responses(Tables(spark, data_dir).details, f"{output_dir}/rejects")
+    target.append(bronze.to_bronze(documents, "fetched_at"))
     return target.read()

@@ -4,15 +4,20 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_TIME
-from stridelake.session import runs_in_one_process
+from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, table_schema
+from stridelake.session import materialize, runs_in_one_process
 from stridelake.sinks import Target
 from stridelake.sinks.folders import ParquetTable, empty_table, reject_unknown_columns
 from stridelake.sources.tables import Tables
@@ -20,28 +25,59 @@ from stridelake.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 URL_VARIABLE = "STRIDELAKE_DB_URL"
-LOGIN_VARIABLES = {"user": "STRIDELAKE_DB_USER", "password": "STRIDELAKE_DB_PASSWORD"}
-
-# MySQL's TEXT ends at 65,535 bytes and its plain TIMESTAMP drops fractions of seconds.
-MYSQL_TYPES = {
-    "string": "LONGTEXT",
-    "timestamp": "TIMESTAMP(6) NULL",
-    "boolean": "BOOLEAN",
-    "int": "INT",
-    "bigint": "BIGINT",
-    "double": "DOUBLE",
+PROPERTY_VARIABLES = {
+    "user": "STRIDELAKE_DB_USER",
+    "password": "STRIDELAKE_DB_PASSWORD",
+    "driver": "STRIDELAKE_DB_DRIVER",
 }
-_STAGING_ATTEMPTS = 3
+# Given in the place of an address, this asks for a trial run without a database server.
+REHEARSAL = "rehearsal"
 
+# Column types by dialect. MySQL's TEXT ends at 65,535 bytes and its plain TIMESTAMP drops fractions of seconds.
+NARROW_TEXT_BYTES = 65_535
+_COMMON_TYPES = {"boolean": "BOOLEAN", "int": "INT", "bigint": "BIGINT", "double": "DOUBLE"}
+MYSQL_TYPES = _COMMON_TYPES | {"string": "LONGTEXT", "timestamp": "TIMESTAMP(6) NULL"}
+_NARROW_MYSQL_TYPES = _COMMON_TYPES | {"string": "TEXT", "timestamp": "TIMESTAMP NULL"}
+_NARROW_STANDARD_TYPES = _COMMON_TYPES | {"string": f"CLOB({NARROW_TEXT_BYTES})", "timestamp": "TIMESTAMP"}
+# The bytes that MySQL's text types hold.
+_MYSQL_TEXT_BYTES = {"TINYTEXT": 255, "TEXT": 65_535, "MEDIUMTEXT": 16_777_215, "LONGTEXT": 4_294_967_295}
 
-def mysql_create_statement(table: str, schema: StructType) -> str:
-    columns = ", ".join(f"`{field.name}` {MYSQL_TYPES[field.dataType.simpleString()]}" for field in schema)
+_PART, _ATTEMPT = "staged_part", "staged_attempt"
+_LEDGER_SCHEMA = table_schema(**{_PART: "long", _ATTEMPT: "long"})
+_LONGEST_SPARK_TEXT = 2**31 - 1
+_NAMED_ROWS, _SPREADING_COLUMNS = 5, 6
+
+
+class OversizeValues(ValueError):
+    """Raised before anything is written if some value is too long for its column."""
+
+
+class Width(NamedTuple):
+    limit: int
+    in_bytes: bool = True
+
+
+def oversize_columns(widths: Mapping[str, Width]) -> Column:
+    """The names of the columns whose value in a row exceeds its width, in the order of ``widths``."""
+    tests = (
+        f"if({'octet_length' if in_bytes else 'length'}(`{name}`) > {limit}, '{name}', NULL)"
+        for name, (limit, in_bytes) in widths.items()
+    )
+    return F.array_compact(F.expr(f"array({', '.join([*tests, 'string(NULL)'])})"))
+
+
+def mysql_create_statement(table: str, schema: StructType, types: Mapping[str, str] = MYSQL_TYPES) -> str:
+    columns = ", ".join(f"`{field.name}` {types[field.dataType.simpleString()]}" for field in schema)
     return f"CREATE TABLE IF NOT EXISTS {table} ({columns}) DEFAULT CHARSET=utf8mb4"
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An append-only database table. For MariaDB too, give a ``jdbc:mysql:`` address."""
+    """An append-only database table. For MariaDB too, give a ``jdbc:mysql:`` address.
+
+    The property ``driver`` names a JDBC driver class, which may come from ``--jars`` or ``--packages``. A table
+    that is created ``narrow`` takes 65,535 bytes of text per value, like those of earlier loaders.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -50,48 +86,117 @@ class DatabaseTable:
     schema: StructType = field(default_factory=lambda: BRONZE_SCHEMA, repr=False)
     connections: int = 8
     rows_per_insert: int = 1_000
+    rows_per_transaction: int = 20_000
+    narrow: bool = False
 
     def create_if_absent(self) -> None:
-        if self.url.startswith("jdbc:mysql:"):
-            self._execute(mysql_create_statement(self.table, self.schema))
-        else:
+        if self._is_mysql:
+            types = _NARROW_MYSQL_TYPES if self.narrow else MYSQL_TYPES
+            self._execute(mysql_create_statement(self.table, self.schema, types))
+        elif not self.narrow:
             empty_table(self.spark, self.schema).write.jdbc(self.url, self.table, "ignore", self._options())
+        elif not self._exists():
+            columns = (f'"{f.name}" {_NARROW_STANDARD_TYPES[f.dataType.simpleString()]}' for f in self.schema)
+            self._execute(f"CREATE TABLE {self.table} ({', '.join(columns)})")
+
+    def text_widths(self) -> dict[str, Width]:
+        """How much each text column holds, as the database itself says. Columns without a limit are left out."""
+        widths = {}
+        with self._connection() as connection:
+            about = connection.createStatement().executeQuery(f"SELECT * FROM {self.table} WHERE 1 = 0").getMetaData()
+            for number, column in enumerate(self._select(self.table).schema, 1):
+                if column.dataType.typeName() in ("string", "varchar", "char"):
+                    kind = about.getColumnTypeName(number).upper()
+                    limit = _MYSQL_TEXT_BYTES.get(kind) or about.getPrecision(number)
+                    if 0 < limit < _LONGEST_SPARK_TEXT:
+                        widths[column.name] = Width(limit, in_bytes="CHAR" not in kind)
+        return widths
 
     def append(self, rows: DataFrame) -> None:
-        """Add all of the rows exactly once, or none of them.
+        """Add every row exactly once. A value that is too long fails the append before it writes.
 
-        Each task commits by itself, so a task that is lost after its commit and run again inserts its rows
-        twice. The tasks therefore fill a staging table, which one statement copies into this table once its
-        row count has proved right. ``rows`` must be the same each time it is computed.
+        A task that is lost after its commit runs again and inserts its rows twice. Tasks therefore fill a staging
+        table, in parts that carry their attempt. A ledger then lists one complete attempt of each part, and each
+        is published in a transaction of its own. A failure before the ledger is written leaves this table
+        unchanged; after that, :meth:`publish` completes the load.
         """
         stored_names = self._select(self.table).columns
         reject_unknown_columns(rows, stored_names)
         spelling = {name.lower(): name for name in stored_names}
         rows = rows.toDF(*(spelling[name.lower()] for name in rows.columns))
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staging_table(rows.schema) as staging:
-                staging._insert(rows)
-                if staging._row_count() == expected:
-                    columns = self._quoted(rows.columns)
-                    self._execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging.table}")
-                    return
-            log.warning("A repeated task doubled some staged rows; staging them again.")
-        raise RuntimeError(f"Could not stage exactly {expected} rows for {self.table}; it is unchanged.")
+        # Numbered on the checkpoint, a part lies within one partition and is the same in every attempt.
+        part = F.expr(f"monotonically_increasing_id() DIV {self.rows_per_transaction}")
+        parts = materialize(rows).withColumn(_PART, part)
+        self._refuse_oversize(parts)
+        sizes = dict(parts.groupBy(_PART).count().collect())
+
+        schema = StructType([*rows.schema, *_LEDGER_SCHEMA])
+        staging = replace(self, table=f"{self.table}_{uuid.uuid4().hex[:12]}", schema=schema, narrow=False)
+        staging.create_if_absent()
+        try:
+            staging._stage(parts)
+            staging._write_ledger(sizes)
+        except BaseException:
+            self._execute(f"DROP TABLE {staging.table}")
+            raise
+        log.info("Publishing %s. If this breaks off, call publish() with that name.", staging.table)
+        self.publish(staging.table)
+        self._execute(f"DROP TABLE {staging.table}_ledger", f"DROP TABLE {staging.table}")
+
+    def publish(self, staging: str) -> None:
+        """Copy the parts that the ledger of a staging table still lists. Each leaves the ledger as it is copied."""
+        columns = self._quoted(*(name for name in self._select(staging).columns if name not in (_PART, _ATTEMPT)))
+
+        def copy(part: int, attempt: int) -> None:
+            chosen = f"WHERE {self._quoted(_PART)} = {part} AND {self._quoted(_ATTEMPT)} = {attempt}"
+            self._execute(
+                f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging} {chosen}",
+                f"DELETE FROM {staging}_ledger {chosen}",
+            )
+
+        pending = self._query(f"SELECT {self._quoted(_PART, _ATTEMPT)} FROM {staging}_ledger", 2)
+        with ThreadPoolExecutor(self.connections) as pool:
+            for copied in [pool.submit(copy, *entry) for entry in pending]:
+                copied.result()
 
     def read(self) -> DataFrame:
-        """All rows, read over several connections that each take a range of load times."""
-        load_time = [name for name in self._select(self.table).columns if name.lower() == LOAD_TIME]
-        ranges = {}
-        if load_time:
-            column = self._quoted(load_time)
-            span = self._select(f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.table}) loads")
-            first, last = span.selectExpr("CAST(lo AS STRING)", "CAST(hi AS STRING)").first()
-            if first != last:
-                ranges = {"partitionColumn": load_time[0], "lowerBound": first, "upperBound": last}
-        return self._select(self.table, **ranges)
-
-    def _options(self, **more: str) -> dict[str, str]:
+        """All rows, over several connections. The table has no key, so lengths of texts deal the rows out."""
+        texts = [column.name for column in self._select(self.table).schema if column.dataType == StringType()]
+        if not texts:
+            return self._select(self.table)
+        lengths = " + ".join(f"COALESCE(LENGTH({self._quoted(name)}), 0)" for name in texts[:_SPREADING_COLUMNS])
+        shares = [f"MOD({lengths}, {self.connections}) = {share}" for share in range(self.connections)]
+        return self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._options())
+
+    @property
+    def _is_mysql(self) -> bool:
+        return self.url.startswith("jdbc:mysql:")
+
+    def _refuse_oversize(self, rows: DataFrame) -> None:
+        if not (widths := {name: width for name, width in self.text_widths().items() if name in rows.columns}):
+            return
+        label = F.substring(F.col("id").cast("string"), 1, 40) if "id" in rows.columns else F.lit(None)
+        oversize = rows.select(label, oversize_columns(widths).alias("columns")).where("size(columns) > 0")
+        if found := oversize.take(_NAMED_ROWS):
+            named = "; ".join(f"{', '.join(columns)} of id {row_id}" for row_id, columns in found)
+            raise OversizeValues(f"Nothing was written. {oversize.count()} rows do not fit {self.table}: {named}")
+
+    def _stage(self, parts: DataFrame) -> None:
+        attempt = F.arrow_udf(_task_attempt, "bigint").asNondeterministic()
+        parts.withColumn(_ATTEMPT, attempt(_PART)).write.jdbc(self.url, self.table, "append", self._options())
+
+    def _write_ledger(self, sizes: Mapping[int, int]) -> None:
+        key, ledger = self._quoted(_PART, _ATTEMPT), f"{self.table}_ledger"
+        self._execute(f"CREATE INDEX {self.table.rpartition('.')[2]}_parts ON {self.table} ({key})")
+        staged = self._query(f"SELECT {key}, COUNT(*) FROM {self.table} GROUP BY {key}", 3)
+        winners = {part: attempt for part, attempt, size in staged if size == sizes[part]}
+        if len(winners) < len(sizes):
+            raise RuntimeError("Some rows were not staged; the table is unchanged.")
+        columns = f"{self._quoted(_PART)} BIGINT NOT NULL PRIMARY KEY, {self._quoted(_ATTEMPT)} BIGINT"
+        self._execute(f"CREATE TABLE {ledger} ({columns})")
+        self._execute(*(f"INSERT INTO {ledger} VALUES ({part}, {attempt})" for part, attempt in winners.items()))
+
+    def _options(self) -> dict[str, str]:
         options = {
             "numPartitions": str(self.connections),
             "batchsize": str(self.rows_per_insert),
@@ -99,38 +204,56 @@ class DatabaseTable:
             # Derby cannot compare the large objects in which it keeps text.
             "pushDownPredicate": str(not self.url.startswith("jdbc:derby:")).lower(),
         }
-        return options | dict(self.properties) | more
+        return options | dict(self.properties)
 
-    def _select(self, source: str, **options: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, source, properties=self._options(**options))
+    def _select(self, source: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, source, properties=self._options())
 
-    def _insert(self, rows: DataFrame) -> None:
-        # A shuffle, so that the parsing before it is not squeezed into as few tasks as there are connections.
-        rows.repartition(self.connections).write.jdbc(self.url, self.table, "append", self._options())
+    def _quoted(self, *names: str) -> str:
+        quote = "`" if self._is_mysql else '"'
+        return ", ".join(f"{quote}{name}{quote}" for name in names)
 
-    def _row_count(self) -> int:
-        return self._select(f"(SELECT COUNT(*) AS n FROM {self.table}) counted").first()[0]
+    def _exists(self) -> bool:
+        schema, _, name = self.table.rpartition(".")
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            spelt = str.upper if about.storesUpperCaseIdentifiers() else str.lower
+            return about.getTables(None, spelt(schema) or connection.getSchema(), spelt(name), None).next()
 
-    @contextmanager
-    def _staging_table(self, schema: StructType) -> Iterator["DatabaseTable"]:
-        staging = replace(self, table=f"{self.table}_{uuid.uuid4().hex[:12]}", schema=schema)
-        staging.create_if_absent()
-        try:
-            yield staging
-        finally:
-            self._execute(f"DROP TABLE {staging.table}")
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def _quoted(self, names: list[str]) -> str:
-        quote = "`" if self.url.startswith("jdbc:mysql:") else '"'
-        return ", ".join(f"{quote}{name}{quote}" for name in names)
+    def _query(self, statement: str, columns: int) -> list[tuple[int, ...]]:
+        """A result of whole numbers with a row or two per transaction."""
+        with self._connection() as connection:
+            result, rows = connection.createStatement().executeQuery(statement), []
+            while result.next():
+                rows.append(tuple(result.getLong(number + 1) for number in range(columns)))
+            return rows
 
-    def _execute(self, statement: str) -> None:
-        java = self.spark._jvm.java
-        login = java.util.Properties()
+    @contextmanager
+    def _connection(self) -> Iterator:
+        jvm = self.spark._jvm
+        if driver := self.properties.get("driver"):
+            # Plain JDBC sees only the class path that the JVM started with, and Spark's registry adds to that.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        login = jvm.java.util.Properties()
         for key, value in self.properties.items():
             login.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
-            connection.createStatement().executeUpdate(statement)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            yield connection
+
+
+def _task_attempt(column: pa.Array) -> pa.Array:
+    return pa.repeat(TaskContext.get().taskAttemptId(), len(column))
 
 
 def embedded_database(spark: SparkSession, folder: str) -> DatabaseTable:
@@ -139,20 +262,23 @@ def embedded_database(spark: SparkSession, folder: str) -> DatabaseTable:
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return DatabaseTable(spark, f"jdbc:derby:{folder}/database;create=true")
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    return DatabaseTable(spark, f"jdbc:derby:{folder}/database;create=true", properties=driver)
 
 
 def configured_database(spark: SparkSession, output_dir: str) -> Target:
-    """The bronze table in the database that the environment names, or else a stand-in in ``output_dir``.
+    """The bronze table in the database that the environment names. Without an address this is an error.
 
-    The stand-in is an embedded database. Executors in other processes could not reach that, so on a
-    cluster it is a Parquet folder.
+    The address ``rehearsal`` asks for a stand-in in ``output_dir``: an embedded database, or a Parquet folder on a
+    cluster, whose executors could not reach that.
     """
-    if url := os.environ.get(URL_VARIABLE):
-        login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-        return DatabaseTable(spark, url, properties=login)
+    if not (url := os.environ.get(URL_VARIABLE)):
+        raise RuntimeError(f"Pass a target, or set {URL_VARIABLE} to a JDBC address or to '{REHEARSAL}'.")
+    if url != REHEARSAL:
+        properties = {key: os.environ[name] for key, name in PROPERTY_VARIABLES.items() if name in os.environ}
+        return DatabaseTable(spark, url, properties=properties)
+    log.warning("This is a rehearsal: the bronze table is kept in %s.", output_dir)
     location = urlparse(output_dir)
     if runs_in_one_process(spark) and location.scheme in ("", "file"):
         return embedded_database(spark, location.path)
-    log.warning("%s is not set; the bronze table is kept as Parquet in %s.", URL_VARIABLE, output_dir)
     return ParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))

@@ -40,13 +40,14 @@ def with_load_date(rows: DataFrame, date_from: str = LOAD_TIME) -> DataFrame:
     return rows.withColumn(LOAD_DATE, times.utc_date(date_from))
 
 
-def arrange_in_fewest_files(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+def arrange_in_fewest_files(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE, small: bool = False) -> DataFrame:
     """Partition rows so that a write with ``maxRecordsPerFile`` gives each ``dt`` the fewest files possible.
 
     A day that fits into one file goes to one task. Larger days are numbered and cut into full files, which
-    different tasks write; only the last file of a day is partly filled.
+    different tasks write; only the last file of a day is partly filled. The days are counted unless the caller
+    knows them all to be ``small``.
     """
-    if rows.groupBy(LOAD_DATE).count().where(F.col("count") > max_rows).isEmpty():
+    if small or rows.groupBy(LOAD_DATE).count().where(F.col("count") > max_rows).isEmpty():
         return rows.repartition(LOAD_DATE)
     # Within a partition, a day's rows get consecutive numbers. Shifting those by what the earlier
     # partitions hold of that day numbers the whole day without a shuffle.
@@ -98,8 +99,9 @@ class DailyParquetTable(ParquetTable):
     def create_if_absent(self) -> None:
         self._write(with_load_date(empty_table(self.spark, self.schema), self.date_from), "ignore")
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._arranged(rows), "append")
+    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
+        """A caller who knows that there are ``at_most`` so many rows may save a count."""
+        self._write(self._arranged(rows, at_most is not None and at_most <= self.max_rows_per_file), "append")
 
     def write_new(self, rows: DataFrame) -> None:
         """Create the table with these rows. An existing path is an error."""
@@ -108,8 +110,9 @@ class DailyParquetTable(ParquetTable):
     def read(self) -> DataFrame:
         return self.spark.read.schema(revise(self.schema, **{LOAD_DATE: DateType()})).parquet(self.path)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return arrange_in_fewest_files(with_load_date(self._conform(rows), self.date_from), self.max_rows_per_file)
+    def _arranged(self, rows: DataFrame, small: bool = False) -> DataFrame:
+        dated = with_load_date(self._conform(rows), self.date_from)
+        return arrange_in_fewest_files(dated, self.max_rows_per_file, small)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("maxRecordsPerFile", self.max_rows_per_file)

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from stridelake.session import build_session
+from stridelake.sinks.database import REHEARSAL, URL_VARIABLE
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 from tests.plain.reading import World
@@ -54,14 +55,28 @@ def empty(spark, tmp_path_factory):
     return World(write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def rehearsal():
+    """No test may reach a database that the environment names."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(URL_VARIABLE, REHEARSAL)
+        yield
+
+
+def sample_data(name):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return World(os.path.join(folder, name))
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return World(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
-    return World(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(params=["awkward", "sample", "empty"])

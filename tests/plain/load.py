@@ -193,3 +193,9 @@ def sink_jdbc_append(world):
 
 def sink_parquet_partitioned(world):
     return [(*row.values(), row["upload_ts"].date()) for _, row in landed(world)]
+
+
+def append_to_original_table(world):
+    for _, row in landed(world):
+        too_long = [name for name, value in row.items() if isinstance(value, str) and len(value.encode()) > 65_535]
+        yield *folded(row | {"upload_ts": row["upload_ts"].replace(microsecond=0)}), too_long

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.loading import bronze, verdicts
+from stridelake.loading import bronze, pipeline, verdicts
 from stridelake.loading.resumable import ResumableLoad
 from stridelake.plans import load, stages
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
@@ -24,6 +24,13 @@ BRONZE_FORMS = {
     '{"id":9007199254740993}': {"id": "9007199254740993"},
     '{"id":1,"distance":10.50,"calories":1e3}': {"id": "1", "distance": "10.5", "calories": "1000.0"},
     '{"id":1,"map":{"b": 1, "a":[1, 2]},"laps":[]}': {"id": "1", "map": '{"b":1,"a":[1,2]}', "laps": "[]"},
+    '{"id":1,"distance":1e999,"map":{"a":[-2.5E+400,1.50],"b":"1e999 \\" 1e999"},"name":"Infinity","commute":true}': {
+        "id": "1",
+        "distance": "1e999",
+        "map": '{"a":[-2.5E+400,1.5],"b":"1e999 \\" 1e999"}',
+        "name": "Infinity",
+        "commute": True,
+    },
     '{"id":1,"pr_count":2,"name":"x"}': {"id": "1", "name": "x"},
     '{"id":1,"resource_state":"3","trainer":1,"manual":"true","commute":true}': {"id": "1", "commute": True},
     '{"resource_state":3.0,"private":{"a":[true]},"id":"7","flagged":false}': {"id": "7", "flagged": False},
@@ -43,7 +50,8 @@ def test_bronze_form(spark):
 
 def test_parsing_needs_one_parse_no_shuffle_and_no_python(spark, awkward):
     plan = final_plan(bronze.to_bronze(Tables(spark, awkward.folder).details, "fetched_at"))
-    assert plan.count("from_json(") == 1 and "Exchange" not in plan and "Python" not in plan
+    always = [step for step in plan.splitlines() if "from_json(" in step and "CASE WHEN Contains(" not in step]
+    assert [step.count("from_json(") for step in always] == [1] and "Exchange" not in plan and "Python" not in plan
 
 
 def test_parsed_and_flat_documents_agree(spark, awkward):
@@ -128,9 +136,8 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
     for part in range(3):
         Path(tmp_path, "in", f"{part}.jsonl").write_text("".join(f"{line}\n" for line in lines[part::3]), "utf-8")
     result = load.load_document_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", loaded_at=LOADED_AT)
-    assert_rows(
-        result, [plain.folded(bronze_form(json.loads(line), LOADED_AT)) for line in lines if not document_fault(line)]
-    )
+    loaded = [BRONZE_FORMS.get(line) or json.loads(line) for line in lines if not document_fault(line)]
+    assert_rows(result, [plain.folded(bronze_form(document, LOADED_AT)) for document in loaded])
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("reject_reason", "excerpt")
     assert_rows(quarantine, [(document_fault(line), line[:100]) for line in lines if document_fault(line)])
 
@@ -162,3 +169,17 @@ def test_paging_stops_before_the_first_missing_unsound_or_empty_page(spark, tmp_
     ]
     result = load.scan_activity_list(spark, write_tables(tmp_path, {"sync_runs": runs, "list_responses": lists}))
     assert_rows(result.select("run_id", "activity_id"), [(1, 1), (1, 2), (2, 1), (3, 1), (3, 3)])
+
+
+@pytest.mark.parametrize("job", [load.compact_json, load.replay_with_new_schema, stages.sink_parquet_partitioned])
+def test_documents_beyond_the_limits_of_the_parser_are_loaded_or_seen_among_the_rejects(spark, tmp_path, job):
+    parts = ['"a":' + "[" * 1001 + "]" * 1001, '"a":' + "9" * 1001, f'"{"k" * 50_001}":1', f'"a":"{"s" * 21_000_000}"']
+    details = [(n, 1, 1, n, LOADED_AT, 200, f'{{"id":{n},{part}}}') for n, part in enumerate([*parts, '"a":1'])]
+    result = job(spark, write_tables(tmp_path / "data", {"detail_responses": details}), f"{tmp_path}/out")
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects").collect()
+    assert result.count() + len(rejects) == 5 and {row.response_id for row in rejects} <= {0, 1, 2, 3}
+
+
+def test_a_load_reads_its_rejects_without_any_body(spark, awkward):
+    rejects = pipeline.newest_activities(Tables(spark, awkward.folder).traffic).rejects
+    assert rejects.inputFiles() and "body" not in final_plan(rejects) and "(rejected" in final_plan(rejects)
