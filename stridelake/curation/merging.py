@@ -10,14 +10,16 @@ from stridelake.curation.activities import current_activities, source_column, ty
 from stridelake.loading import bronze, verdicts
 from stridelake.operators.keyed import last_per_key
 from stridelake.schema import LOAD_TIME
-from stridelake.sinks.batches import DELETED, UpsertTable
+from stridelake.session import materialize
+from stridelake.sinks.batches import UpsertTable
 
 EVENT_ORDER = ("as_of", "response_id")
 
 _FIELDS = ("athlete_id", "name", "sport_type", "start_date", "distance", "kudos_count", "private")
 _SCHEMA = (
     "activity_id bigint, athlete_id bigint, name string, sport_type string, start_date timestamp, "
-    "distance double, kudos_count bigint, private boolean, as_of timestamp, origin string"
+    "distance double, kudos_count bigint, private boolean, as_of timestamp, origin string, "
+    "response_id bigint, deleted boolean"
 )
 
 
@@ -46,7 +48,11 @@ def activity_events(details: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 class CurrentActivityTable:
-    """One row per activity. Each merge is a single batch that counts wholly or not at all."""
+    """One row per activity. Each merge is a single batch that counts wholly or not at all.
+
+    A deleted activity keeps a hidden row with the time of its deletion, so that no older document revives it.
+    The table thus depends only on which responses it has seen, not on their order or how often they came.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), ["activity_id"])
@@ -54,19 +60,22 @@ class CurrentActivityTable:
     def start_from(self, stored: DataFrame) -> None:
         """Fill a new table with the latest bronze row of each activity; leave an existing one alone."""
         initial = current_activities(stored, *_FIELDS).withColumnRenamed(LOAD_TIME, "as_of")
-        self._table.upsert(initial.withColumn("origin", F.lit("stored")), 0)
+        self._table.upsert(initial.withColumns({"origin": F.lit("stored"), "deleted": F.lit(False)}), 0)
 
     def merge(self, details: DataFrame) -> None:
-        """Apply each activity's last event, unless the table already knows a newer state."""
-        events = last_per_key(activity_events(details, _FIELDS), ["activity_id"], EVENT_ORDER)
-        known = self.read().selectExpr("activity_id", "as_of AS known_as_of")
+        """Apply each activity's last event, unless the table already knows it or a newer one."""
+        events = materialize(last_per_key(activity_events(details, _FIELDS), ["activity_id"], EVENT_ORDER))
+        # A stored row has no response id, which sorts first: an event of the same instant replaces it.
+        known = self._table.read(matching=events.select("activity_id")).select(
+            "activity_id", F.struct(*EVENT_ORDER).alias("known"), F.col("origin").alias("known_origin")
+        )
+        origin = "CASE known_origin WHEN 'stored' THEN 'updated' ELSE coalesce(known_origin, 'inserted') END"
         changes = (
             events.join(known, "activity_id", "left")
-            .where("coalesce(as_of >= known_as_of, NOT deleted)")
-            .withColumn("origin", F.expr("if(known_as_of IS NULL, 'inserted', 'updated')"))
-            .withColumnRenamed("deleted", DELETED)
+            .where(F.col("known").isNull() | (F.struct(*EVENT_ORDER) > F.col("known")))
+            .withColumn("origin", F.expr(origin))
         )
         self._table.upsert(changes, (self._table.last_batch() or 0) + 1)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("NOT deleted").drop("response_id", "deleted")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stridelake.sinks.batches import UpsertTable
+from stridelake.sinks.batches import BUCKETS, UpsertTable
 from stridelake.sinks.folders import empty_table
 
 
@@ -58,14 +58,18 @@ class LiveTable(ABC):
 
 
 class KeyedLiveTable(LiveTable):
-    """A live table whose changes replace the rows with the same ``keys``."""
+    """A live table whose changes replace the rows with the same ``keys``.
+
+    A batch costs as much as the ``buckets`` that it touches, so give a large table many; the number is then fixed.
+    """
 
     columns: str
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", StructType.fromDDL(self.columns), self.keys)
+        schema = StructType.fromDDL(self.columns)
+        self.table = UpsertTable(spark, f"{folder}/table", schema, self.keys, buckets=buckets)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         self.table.upsert(changes, batch)

@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 from stridelake.analysis.athletes import sum_of
 from stridelake.curation.activities import snapshots
 from stridelake.functions import times
-from stridelake.operators.keyed import lookup
 from stridelake.schema import LOAD_TIME
-from stridelake.sinks.batches import DELETED, UpsertTable
+from stridelake.sinks.batches import BUCKETS, DELETED, UpsertTable
 from stridelake.streaming.live_table import KeyedLiveTable
 
 _GROUP = ["athlete_id", "week_start", "type"]
@@ -23,9 +22,10 @@ _SHARES = (
 class WeeklyTotals(KeyedLiveTable):
     """Totals per athlete, local week and type, in which each activity counts with its latest snapshot.
 
-    The stream's state knows each activity's latest snapshot. A second table, ``shares``, records in which
-    group each activity counts. A batch moves the activities that it changes, and adds up again the groups
-    that they left or joined; subtracting old values instead would let floating-point errors pile up.
+    The stream's state knows each activity's latest snapshot and the few groups that it was ever in. A second
+    table, ``shares``, holds the activities of each group. A batch moves the activities that it changes, and adds
+    up again the groups that they left or joined, reading only those groups' buckets; subtracting old values
+    instead would let floating-point errors pile up.
     """
 
     columns = (
@@ -34,23 +34,27 @@ class WeeklyTotals(KeyedLiveTable):
     )
     keys = _GROUP
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.shares = UpsertTable(spark, f"{folder}/shares", StructType.fromDDL(_SHARES), ["activity_id", *_GROUP])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
+        schema, keys = StructType.fromDDL(_SHARES), ["activity_id", *_GROUP]
+        self.shares = UpsertTable(spark, f"{folder}/shares", schema, keys, buckets=buckets, bucket_by=_GROUP)
 
     def changes(self, stored: DataFrame) -> DataFrame:
         rows = snapshots(stored, "athlete_id", "local_date", "type", "distance", "moving_time", "kudos_count")
         rows = rows.withColumns({"week_start": times.week_start("local_date"), "kudos": F.col("kudos_count")})
-        latest = F.max(F.struct(LOAD_TIME, *_GROUP, *_MEASURES)).alias("latest")
-        return rows.groupBy("activity_id").agg(latest).select("activity_id", "latest.*").drop(LOAD_TIME)
+        return rows.groupBy("activity_id").agg(
+            F.max(F.struct(LOAD_TIME, F.struct(*_GROUP).alias("group"), *_MEASURES)).alias("latest"),
+            F.collect_set(F.struct(*_GROUP)).alias("groups"),
+        )
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        joined = changes.dropna(subset=["athlete_id", "week_start"])
-        left = lookup(self.shares.read(matching=changes.select("activity_id")), joined, self.shares.keys, "left_anti")
-        moves = joined.withColumn(DELETED, F.lit(False)).unionByName(left.withColumn(DELETED, F.lit(True)))
+        ever = changes.select("activity_id", "latest", F.explode("groups").alias("group"))
+        has_left = (F.col("group") != F.col("latest.group")).alias(DELETED)
+        moves = ever.select("activity_id", "group.*", *(f"latest.{name}" for name in _MEASURES), has_left)
+        moves = moves.dropna(subset=["athlete_id", "week_start"])
         self.shares.upsert(moves, batch)
 
-        touched = self.shares.changes_of(batch).select(_GROUP).distinct()
+        touched = moves.select(_GROUP).distinct()
         totals = (
             self.shares.read(matching=touched)
             .unionByName(touched, allowMissingColumns=True)

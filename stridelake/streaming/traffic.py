@@ -7,7 +7,8 @@ from stridelake.curation.activities import snapshots
 from stridelake.functions import times
 from stridelake.loading import listing, verdicts
 from stridelake.loading.pipeline import REQUEST_KEY
-from stridelake.sinks.batches import DELETED
+from stridelake.schema import table_schema
+from stridelake.sinks.batches import BUCKETS, DELETED, UpsertTable
 from stridelake.streaming.live_table import KeyedLiveTable
 
 ALERT_FEWEST_CALLS = 5
@@ -16,14 +17,19 @@ PATIENCE_SECONDS = 600
 
 
 class NewActivityFeed(KeyedLiveTable):
-    """The listed activities that the ``stored`` bronze table lacks, with when and how often each was seen."""
+    """The listed activities that the ``stored`` bronze table lacks, with when and how often each was seen.
+
+    The stored ids are written once, at the first start, into buckets of which a batch reads only its own.
+    """
 
     columns = "activity_id bigint, first_seen timestamp, account_id bigint, run_id bigint, sightings bigint"
     keys = ("activity_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
-        super().__init__(spark, folder)
-        self._stored_ids = snapshots(stored).select("activity_id").distinct()
+    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
+        schema = table_schema(activity_id="long")
+        self.stored = UpsertTable(spark, f"{folder}/stored", schema, self.keys, buckets=buckets)
+        self.stored.upsert(snapshots(stored).select("activity_id").distinct(), 0)
 
     def changes(self, lists: DataFrame) -> DataFrame:
         response = F.struct(F.col("fetched_at").alias("first_seen"), "response_id", "account_id", "run_id")
@@ -38,7 +44,8 @@ class NewActivityFeed(KeyedLiveTable):
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         # After the aggregation each id is one row, so no id is hot in this join.
-        super().apply(changes.join(self._stored_ids, "activity_id", "left_anti"), batch)
+        known = self.stored.read(matching=changes.select("activity_id"))
+        super().apply(changes.join(known, "activity_id", "left_anti"), batch)
 
 
 class ApiHealth(KeyedLiveTable):

@@ -1,5 +1,6 @@
 """Round trips through the sinks, and what they do when a write is repeated or broken off."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -47,24 +48,84 @@ def test_a_target_refuses_a_column_that_it_lacks(spark, target):
     assert target.read().isEmpty()
 
 
-@pytest.mark.parametrize(("doubled_writes", "rows_stored"), [(1, 3), (3, 0)])
-def test_a_repeated_database_task_never_doubles_rows(spark, tmp_path, monkeypatch, doubled_writes, rows_stored):
-    insert, writes = database.DatabaseTable._insert, iter(range(9))
+def user_tables(table):
+    return rows_of(table.spark.read.jdbc(table.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"))
 
-    def insert_with_a_repeated_task(table, rows):
-        insert(table, rows.union(rows.limit(1)) if next(writes) < doubled_writes else rows)
 
-    monkeypatch.setattr(database.DatabaseTable, "_insert", insert_with_a_repeated_task)
-    table = database.embedded_database(spark, str(tmp_path))
-    table.create_if_absent()
-    if rows_stored:
-        table.append(frame(spark, ROWS, BRONZE_SCHEMA))
-    else:
-        with pytest.raises(RuntimeError, match="unchanged"):
-            table.append(frame(spark, ROWS, BRONZE_SCHEMA))
-    assert table.read().count() == rows_stored
-    user_tables = spark.read.jdbc(table.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
-    assert rows_of(user_tables) == [("ACTIVITY_DETAIL_BRONZE",)]
+@pytest.fixture
+def derby(spark, tmp_path):
+    return replace(database.embedded_database(spark, str(tmp_path)), rows_per_transaction=7)
+
+
+def numbered_rows(spark, count):
+    return frame(spark, [bronze_form({"id": n, "name": "x" * n}, NOON) for n in range(count)], BRONZE_SCHEMA)
+
+
+def test_a_repeated_database_task_neither_doubles_rows_nor_restages_the_load(spark, derby, monkeypatch):
+    stage, calls = database.DatabaseTable._stage, []
+
+    def stage_with_repeated_tasks(table, parts):
+        calls.append(table)
+        for attempt in (parts.limit(3), parts, parts.where("staged_part = 0")):
+            stage(table, attempt)
+
+    monkeypatch.setattr(database.DatabaseTable, "_stage", stage_with_repeated_tasks)
+    derby.create_if_absent()
+    derby.append(numbered_rows(spark, 30).coalesce(2))
+    assert_rows(derby.read().select("id"), [(str(n),) for n in range(30)])
+    assert len(calls) == 1 and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
+
+
+def test_an_incomplete_staging_leaves_the_table_unchanged(spark, derby, monkeypatch):
+    stage = database.DatabaseTable._stage
+    monkeypatch.setattr(database.DatabaseTable, "_stage", lambda table, parts: stage(table, parts.limit(2)))
+    derby.create_if_absent()
+    with pytest.raises(RuntimeError, match="unchanged"):
+        derby.append(frame(spark, ROWS, BRONZE_SCHEMA))
+    assert derby.read().isEmpty() and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
+
+
+def test_publishing_goes_on_from_the_ledger_after_a_break(spark, derby, monkeypatch):
+    execute = database.DatabaseTable._execute
+
+    def lose_the_connection(table, *statements):
+        if statements and '"staged_part" = 1 ' in statements[0]:
+            raise ConnectionError
+        execute(table, *statements)
+
+    derby.create_if_absent()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(database.DatabaseTable, "_execute", lose_the_connection)
+        derby.append(numbered_rows(spark, 30).coalesce(1))
+    assert derby.read().count() == 23
+    for _ in range(2):
+        derby.publish(sorted(user_tables(derby))[1][0])
+    assert_rows(derby.read().select("id"), [(str(n),) for n in range(30)])
+
+
+def test_a_table_with_one_load_time_is_read_by_all_connections(spark, derby):
+    derby.create_if_absent()
+    derby.append(numbered_rows(spark, 80))
+    shares = derby.read().groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == derby.connections and max(row["count"] for row in shares) < 20
+
+
+def test_a_value_too_long_for_a_narrow_table_is_named_before_any_write(spark, derby):
+    replace(derby, narrow=True).create_if_absent()
+    derby.create_if_absent()
+    fitting, wide = (bronze_form({"id": 9, "laps": "é" * 32_767 + end}, NOON) for end in ("x", "é"))
+    with pytest.raises(database.OversizeValues, match="2 rows .*description of id 1; laps of id 9"):
+        derby.append(frame(spark, [*ROWS, fitting, wide], BRONZE_SCHEMA).coalesce(1))
+    assert derby.read().isEmpty() and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
+    derby.append(frame(spark, [fitting], BRONZE_SCHEMA))
+    assert_rows(derby.read(), [tuple(fitting.values())])
+
+
+def test_the_named_driver_is_loaded_before_the_first_statement(spark):
+    # A made-up address and class.
+    table = database.DatabaseTable(spark, "jdbc:mysql://db.example.invalid/x", properties={"driver": "made.up.Driver"})
+    with pytest.raises(Exception, match="ClassNotFoundException: made.up.Driver"):
+        table.create_if_absent()
 
 
 def test_mysql_tables_take_long_text_and_fractions_of_seconds():
@@ -81,10 +142,12 @@ def test_the_environment_names_the_database_and_its_login_is_never_shown(spark,
     assert table.properties == {"password": "made-up-password"} and "made-up" not in repr(table)
 
 
-def test_a_cluster_without_a_database_gets_a_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.delenv("STRIDELAKE_DB_URL", raising=False)
+def test_a_stand_in_for_the_database_must_be_asked_for(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
     assert isinstance(database.configured_database(spark, str(tmp_path)), ParquetTable)
+    monkeypatch.delenv("STRIDELAKE_DB_URL")
+    with pytest.raises(RuntimeError, match="STRIDELAKE_DB_URL"):
+        database.configured_database(spark, str(tmp_path))
 
 
 def test_large_days_are_cut_into_the_fewest_files(spark, tmp_path):
@@ -138,3 +201,15 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, compact_after):
         assert_rows(table.read(), [(key, value) for key, (value, deleted) in expected.items() if not deleted])
     assert_rows(table.read(matching=frame(spark, [(None,), ("b",)], "key string")), [(None, 3)])
     assert Path(tmp_path, "snapshots").exists() == (compact_after == 2)
+
+
+def test_a_lookup_reads_and_a_compaction_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL("id bigint, value bigint"), ["id"], compact_after=3)
+    table.upsert(spark.range(200).selectExpr("id", "0L AS value"), 0)
+    for batch in (1, 2, 3):
+        table.upsert(spark.range(7, 8).selectExpr("id", f"{batch}L AS value"), batch)
+    (rewritten,) = tmp_path.glob("snapshots/*/*/bucket=*")
+    found = table.read(matching=spark.range(7, 8))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {rewritten.name} and len(found.inputFiles()) == 2
+    assert_rows(found, [(7, 3)])
+    assert_rows(table.read(), [(key, 3 * (key == 7)) for key in range(200)])

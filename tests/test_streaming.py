@@ -1,6 +1,8 @@
 """The streaming jobs reach the brute-force result, whatever the batches, and survive a stop at the worst time."""
 
 import random
+from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -8,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from stridelake.plans import stream
 from stridelake.schema import BRONZE_TABLE
-from stridelake.sinks.batches import BatchFolder
+from stridelake.sinks.batches import BatchFolder, UpsertTable
 from stridelake.sources.tables import Tables
 from stridelake.streaming.traffic import ApiHealth
 from tests.helpers import assert_rows, land
 from tests.plain import stream as plain
+from tests.plain.reading import bronze_form
 
 RESPONSES = ["list_responses", "detail_responses"]
 STREAMED_TABLES = {
@@ -74,3 +77,28 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, awkward, tmp_path):
     query.stop()
     assert table.table.last_batch() == 2
     assert_rows(table.read(), plain.stream_api_health(awkward))
+
+
+@pytest.mark.parametrize("name", ["stream_weekly_totals", "stream_new_activity_feed"])
+def test_a_batch_of_one_row_reads_and_writes_one_bucket(spark, awkward, tmp_path, monkeypatch, name):
+    job, (table,), landing = getattr(stream, name), STREAMED_TABLES[name], f"{tmp_path}/landing"
+    for given in (BRONZE_TABLE, "list_responses"):
+        land(landing, given, awkward.table(given))
+    job(spark, landing, f"{tmp_path}/output")
+
+    now, lookups, read = datetime(2024, 9, 2, tzinfo=UTC), [], UpsertTable.read
+    activity = {"id": 77, "athlete": {"id": 1}, "start_date_local": "2024-09-02T08:00:00Z"}
+    page = (-1, 1, 1, 1, now, 200, '[{"id":77}]')
+    land(landing, table, [bronze_form(activity, now) if table == BRONZE_TABLE else page])
+
+    def recorded(upserts, matching=None):
+        rows = read(upserts, matching)
+        lookups.append({Path(file).parent.name for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read", recorded)
+    job(spark, landing, f"{tmp_path}/output")
+    *in_batch, final = lookups
+    assert [len(buckets) for buckets in in_batch] == [1] and len(final) > 1
+    written = Counter(path.parents[3].name for path in tmp_path.glob("output/*/*/batch=1/*/bucket=*"))
+    assert set(written.values()) == {1}
