@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.curation.activities import current_activities
 from stridelake.operators.components import with_component
 from stridelake.operators.keyed import lookup
-from stridelake.operators.proximity import nearby_pairs
+from stridelake.operators.proximity import nearby_owners, nearby_pairs
 from stridelake.session import materialize
 
 TOGETHER_METRES = 200
@@ -45,11 +45,7 @@ def joint_activities(bronze: DataFrame) -> DataFrame:
 
 def circles(bronze: DataFrame) -> DataFrame:
     """The athletes who have started together with someone, grouped through chains of such partners."""
-    # An athlete's copies of one start all have the same partners.
-    starts = _starts(bronze).groupBy("owner", "kind", "second", "lat", "lng").agg(F.min("id").alias("id"))
-    partners = materialize(
-        nearby_pairs(starts, TOGETHER_METRES, TOGETHER_SECONDS).select("owner_a", "owner_b").distinct()
-    )
+    partners = materialize(nearby_owners(_starts(bronze), TOGETHER_METRES, TOGETHER_SECONDS))
     athletes = (
         partners.select(F.explode(F.array("owner_a", "owner_b")).alias("athlete_id"))
         .groupBy("athlete_id")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.curation.activities import current_activities
+from stridelake.curation.activities import current_activities, with_route
 from stridelake.functions import values
 from stridelake.operators.density import density_clusters
 from stridelake.operators.ordered import exact_median
@@ -23,23 +23,31 @@ START_PLACE_NEIGHBOURS = 4
 
 def heatmap(bronze: DataFrame, cell_sizes: Sequence[int] = HEATMAP_CELL_SIZES) -> DataFrame:
     """The recorded points, activities and athletes per map cell at several zoom levels, private ones left out."""
-    cell = ["cell_size", "cell_lat", "cell_lng"]
+    routes = with_route(current_activities(bronze, "athlete_id", "private", "polyline").where("private IS NOT TRUE"))
+    cells = F.sort_array(F.transform("route", lambda point: _cell_number(point, F.col("cell_size"))))
+    # In a route's sorted cells, an activity's first point in each is the one that differs from the one before.
+    is_first = ~F.get("cells", F.col("pos") - 1).eqNullSafe(F.col("cell"))
     visits = (
-        current_activities(bronze, "athlete_id", "private", "route")
-        .where("private IS NOT TRUE")
-        .select("activity_id", "athlete_id", F.inline("route"))
-        .withColumn("cell_size", F.explode(F.lit(list(cell_sizes))))
-        .withColumns({f"cell_{axis}": F.expr(f"int(floor({axis} / cell_size))") for axis in ("lat", "lng")})
-        .groupBy("activity_id", "athlete_id", *cell)
-        .agg(F.count("*").alias("points"))
+        routes.withColumn("cell_size", F.explode(F.lit(list(cell_sizes))))
+        .select("athlete_id", "cell_size", F.explode(F.array(cells)).alias("cells"))
+        .select("*", F.posexplode("cells").alias("pos", "cell"))
+        .groupBy("cell_size", "cell", "athlete_id")
+        .agg(F.count("*").alias("points"), F.count_if(is_first).alias("activities"))
     )
-    return visits.groupBy(cell).agg(
+    lat = F.shiftright(F.col("cell") + 2**31, 32)
+    lng = F.col("cell") - F.shiftleft(lat, 32)
+    return visits.groupBy("cell_size", lat.cast("int").alias("cell_lat"), lng.cast("int").alias("cell_lng")).agg(
         F.sum("points").alias("points"),
-        F.count("*").alias("activities"),
-        F.count_distinct("athlete_id").alias("athletes"),
+        F.sum("activities").alias("activities"),
+        F.count("athlete_id").alias("athletes"),
     )
 
 
+def _cell_number(point: Column, size: Column | int) -> Column:
+    lat, lng = (F.floor(point[axis] / size) for axis in ("lat", "lng"))
+    return F.shiftleft(lat, 32) + lng
+
+
 def _hundredth_degrees(position: str) -> Column:
     """A position's cell of 0.01 degrees. Decimals keep 35.41 in cell 3541, where a double would fall short."""
     degrees = values.coordinate_texts(F.col(position)).try_cast("array<decimal(34,31)>")
@@ -74,15 +82,10 @@ def start_places(bronze: DataFrame) -> DataFrame:
 
 def repeated_routes(bronze: DataFrame, similarity: float = SAME_ROUTE_SIMILARITY) -> DataFrame:
     """Pairs of activities whose routes pass through mostly the same map cells, in whatever direction."""
-
-    def cell_number(point: Column) -> Column:
-        lat, lng = (F.floor(point[axis] / FOOTPRINT_CELL_SIZE) for axis in ("lat", "lng"))
-        return F.shiftleft(lat, 32) + lng
-
-    cells = F.array_distinct(F.transform("route", cell_number))
+    cells = F.array_distinct(F.transform("route", lambda point: _cell_number(point, FOOTPRINT_CELL_SIZE)))
     # Exploding the one footprint keeps the filter on its size from computing it a second time.
     footprints = (
-        current_activities(bronze, "route")
+        with_route(current_activities(bronze, "polyline"))
         .select(F.col("activity_id").alias("id"), F.explode(F.array(F.sort_array(cells))).alias("items"))
         .where(F.size("items") >= SMALLEST_FOOTPRINT)
     )

@@ -1,9 +1,5 @@
 """Training load for every calendar day from an athlete's first activity to the last, rest days included."""
 
-from itertools import accumulate
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +10,8 @@ CHRONIC_DAYS = 28
 # How many days the two moving averages of the fitness and fatigue model (Banister 1975) remember.
 MEMORY_DAYS = {"fitness": 42, "fatigue": 7}
 
+_ERA_DAYS = 1024
+
 
 def _active_days(bronze: DataFrame) -> DataFrame:
     """The moving ``seconds`` of each athlete's active days. Decimals, so that no sum can overflow."""
@@ -54,36 +52,44 @@ def rolling_load(bronze: DataFrame) -> DataFrame:
 def fitness_and_fatigue(bronze: DataFrame) -> DataFrame:
     """A slow and a fast moving average of the daily minutes, each day building on the one before.
 
-    No window can state such a recurrence, so each athlete's active days, one entry per date, are gathered
-    and filled in by a small Arrow function.
+    Unrolled, such an average is a sum of all earlier loads, each shrunk by its age. Loads are valued as of the
+    start of their era, a stretch short enough for that not to overflow, so a running sum covers the era and a few
+    totals cover those before it. Only active days are summed; a rest day is the last active one, shrunk further.
     """
-    day = F.struct(F.unix_date("local_date").alias("day"), (F.col("seconds").cast("double") / 60).alias("minutes"))
-    athletes = (
-        _active_days(bronze)
-        .groupBy("athlete_id")
-        .agg(F.min("local_date").alias("first_date"), F.sort_array(F.collect_list(day)).alias("days"))
-    )
-    curve = F.arrow_udf(_curves, "array<struct<load_minutes:double,fitness:double,fatigue:double>>")
-    return athletes.select("athlete_id", "first_date", F.posexplode(curve("days")).alias("offset", "state")).select(
-        "athlete_id", F.date_add("first_date", "offset").alias("local_date"), "state.*"
+    day, era = F.col("day"), F.col("era")
+    by_day = Window.partitionBy("athlete_id").orderBy("day")
+    in_era = Window.partitionBy("athlete_id", "era").orderBy("day")
+    days = _active_days(bronze).select(
+        "athlete_id",
+        F.unix_date("local_date").alias("day"),
+        F.floor(F.unix_date("local_date") / _ERA_DAYS).alias("era"),
+        (F.col("seconds").cast("double") / 60).alias("minutes"),
     )
 
+    def shrunk(value: Column, name: str, age: Column) -> Column:
+        return value * F.pow(1 - 1 / MEMORY_DAYS[name], age)
+
+    def with_earlier_eras(name: str) -> Column:
+        return F.aggregate(
+            "eras", F.col(name), lambda total, old: total + shrunk(old[name], name, (era - old["era"]) * _ERA_DAYS)
+        )
 
-def _curves(athletes: pa.Array) -> pa.Array:
-    days, minutes = (field.to_numpy() for field in athletes.flatten().flatten())
-    bounds = athletes.offsets.to_numpy() - athletes.offsets[0].as_py()
-    columns: dict[str, list[float]] = {"load_minutes": [], "fitness": [], "fatigue": []}
-    offsets = [0]
-    for start, stop in zip(bounds, bounds[1:]):
-        loads = np.bincount(days[start:stop] - days[start], minutes[start:stop]).tolist()
-        columns["load_minutes"] += loads
-        for name, memory in MEMORY_DAYS.items():
-            columns[name] += _moving_average(loads, memory)
-        offsets.append(offsets[-1] + len(loads))
-    states = pa.StructArray.from_arrays([pa.array(column, pa.float64()) for column in columns.values()], list(columns))
-    return pa.ListArray.from_arrays(offsets, states)
-
-
-def _moving_average(loads: list[float], memory: int) -> list[float]:
-    kept = (memory - 1) / memory
-    return list(accumulate(loads, lambda before, load: before * kept + load / memory, initial=0.0))[1:]
+    own_era = {
+        name: F.sum(shrunk(F.col("minutes") / memory, name, era * _ERA_DAYS - day)).over(in_era)
+        for name, memory in MEMORY_DAYS.items()
+    }
+    ends_era = F.floor(F.col("next_day") / _ERA_DAYS) > era
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    calendar = (
+        days.withColumn("next_day", F.coalesce(F.lead(day).over(by_day), day + 1))
+        .withColumns(own_era)
+        .withColumn("eras", F.collect_list(F.when(ends_era, F.struct(era, *MEMORY_DAYS))).over(earlier))
+        .withColumns({name: with_earlier_eras(name) for name in MEMORY_DAYS})
+        .withColumn("today", F.explode(F.sequence(day, F.col("next_day") - 1)))
+    )
+    return calendar.select(
+        "athlete_id",
+        F.date_from_unix_date("today").alias("local_date"),
+        F.when(F.col("today") == day, F.col("minutes")).otherwise(0.0).alias("load_minutes"),
+        *(shrunk(F.col(name), name, F.col("today") - era * _ERA_DAYS).alias(name) for name in MEMORY_DAYS),
+    )

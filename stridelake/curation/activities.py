@@ -25,7 +25,7 @@ _FIELDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "activity_id": ("id", values.whole_number),
     "athlete_id": ("athlete", _athlete_id),
     "gear_name": ("gear", lambda text: strict_json.read_key(text, "name", strict_json.as_text)),
-    "route": ("map", lambda text: polyline.route_points(strict_json.read_key(text, "polyline", strict_json.as_text))),
+    "polyline": ("map", lambda text: strict_json.read_key(text, "polyline", strict_json.as_text)),
     "start_date": ("start_date", values.utc_time),
     "start_date_local": ("start_date_local", values.wall_clock_time),
     "local_date": ("start_date_local", lambda text: values.wall_clock_time(text).cast("date")),
@@ -65,6 +65,11 @@ def current_activities(bronze: DataFrame, *fields: str | Column) -> DataFrame:
     return rows.groupBy("activity_id").agg(F.max(LOAD_TIME).alias(LOAD_TIME), *_latest(rows.columns[2:]))
 
 
+def with_route(activities: DataFrame) -> DataFrame:
+    """Decode ``polyline`` to the points ``route``. They are seven times as large, so do this after any shuffle."""
+    return activities.withColumn("route", polyline.route_points(F.col("polyline"))).drop("polyline")
+
+
 def _latest(columns: list[str]) -> list[Column]:
     return [F.expr(f"max_by(`{name}`, {LOAD_TIME}) AS `{name}`") for name in columns]
 

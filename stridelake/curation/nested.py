@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.curation.activities import current_activities
-from stridelake.functions import geo, polyline, strict_json, values
+from stridelake.functions import polyline, strict_json, values
 from stridelake.schema import LOAD_TIME
 
 _READERS = {
@@ -122,14 +122,6 @@ def segments(bronze: DataFrame) -> DataFrame:
 
 def route_points(bronze: DataFrame) -> DataFrame:
     """Every point of every readable route, in degrees, with the distance covered up to it."""
-    points = current_activities(bronze, "route").select("activity_id", F.posexplode("route").alias("seq", "point"))
-    degrees = [(F.col("point")[axis] / polyline.UNITS_PER_DEGREE).alias(axis) for axis in ("lat", "lng")]
-    along = Window.partitionBy("activity_id").orderBy("seq")
-    before = {f"last_{axis}": F.lag(axis).over(along) for axis in ("lat", "lng")}
-    step = geo.metres_between(*map(F.col, ("last_lat", "last_lng", "lat", "lng")))
-    so_far = F.sum(F.coalesce(step, F.lit(0.0))).over(along.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        points.select("activity_id", "seq", *degrees)
-        .withColumns(before)
-        .select("activity_id", "seq", "lat", "lng", so_far.alias("metres_so_far"))
-    )
+    routes = current_activities(bronze, "polyline").withColumn("route", polyline.measured_points(F.col("polyline")))
+    points = routes.select("activity_id", F.posexplode("route").alias("seq", "point"))
+    return points.select("activity_id", "seq", "point.*")

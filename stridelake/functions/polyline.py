@@ -1,11 +1,14 @@
 """Decode encoded polylines, a whole Arrow batch at a time."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stridelake.functions import values
+from stridelake.functions.geo import EARTH_RADIUS_METRES
 
 UNITS_PER_DEGREE = 100_000
 
@@ -16,8 +19,31 @@ _LONGEST_SHIFT = 30
 
 def route_points(polyline: Column) -> Column:
     """The route as an array of ``lat`` and ``lng`` in 0.00001 degrees; empty if any of it is unreadable."""
-    decode = F.arrow_udf(_decode, "array<struct<lat:int,lng:int>>")
-    return decode(F.when(values.matches(polyline, _WHOLE_POINTS), polyline).otherwise(""))
+    return _decoded(polyline, _decode, "lat:int,lng:int")
+
+
+def measured_points(polyline: Column) -> Column:
+    """:func:`route_points` in degrees, each with the great-circle ``metres_so_far`` along the route."""
+    return _decoded(polyline, _decode_and_measure, "lat:double,lng:double,metres_so_far:double")
+
+
+def _decoded(polyline: Column, decode: Callable[[pa.Array], pa.Array], fields: str) -> Column:
+    # Marked like this, the call is not copied into the filters that Spark infers from an explode.
+    function = F.arrow_udf(decode, f"array<struct<{fields}>>").asNondeterministic()
+    return function(F.when(values.matches(polyline, _WHOLE_POINTS), polyline).otherwise(""))
+
+
+def _decode_and_measure(polylines: pa.Array) -> pa.Array:
+    routes = _decode(polylines)
+    offsets = routes.offsets.to_numpy()
+    lat, lng = (axis.to_numpy() / UNITS_PER_DEGREE for axis in routes.values.flatten())
+    north, east = (np.sin(np.radians(axis - np.roll(axis, 1)) / 2) ** 2 for axis in (lat, lng))
+    haversine = north + np.cos(np.radians(lat)) * np.cos(np.radians(np.roll(lat, 1))) * east
+    steps = 2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+    steps[offsets[offsets < len(steps)]] = 0
+    so_far = np.concatenate([np.cumsum(route) for route in np.split(steps, offsets[1:-1])])
+    points = pa.StructArray.from_arrays([lat, lng, so_far], ["lat", "lng", "metres_so_far"])
+    return pa.ListArray.from_arrays(offsets, points)
 
 
 def _decode(polylines: pa.Array) -> pa.Array:

@@ -50,6 +50,20 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by:
     return lookup(lookup(left, salts, keys), salted, [*keys, "_salt"]).drop("_salt")
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Every two rows of a key, once and in either order, with ``_a`` and ``_b`` added to the other columns' names.
+
+    ``by`` tells a key's rows apart and salts them as in :func:`join_many`. A row is copied only to the salts from
+    its own on, which is one triangle of the square of pairs.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(JOIN_PARTS)))
+    others = [name for name in salted.columns if name not in keys]
+    left, right = (salted.withColumnsRenamed({name: f"{name}_{side}" for name in others}) for side in "ab")
+    copied = lookup(left, right.select(*keys, "_salt_b").distinct(), keys).where("_salt_a <= _salt_b")
+    pairs = lookup(copied, right, [*keys, "_salt_b"]).where(f"_salt_a < _salt_b OR {by}_a < {by}_b")
+    return pairs.drop("_salt_a", "_salt_b")
+
+
 def broadcast_if_small(
     table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, made_from: DataFrame | None = None
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from stridelake.session import materialize
 
 # With cells four times as wide as the search, an event's surroundings touch about five of them.
 _CELL_WIDTHS = 4
+_AXES = ("second", *geo.AXES)
+_CELL = ["kind", *(f"cell_{axis}" for axis in _AXES)]
 _COLUMNS = ("id", "owner", "second", "lat", "lng")
 
 
@@ -21,27 +23,12 @@ def nearby_pairs(events: DataFrame, metres: float, seconds: int) -> DataFrame:
     Events meet only in the cells of a grid over time and space. An event is matched with the other owners
     present in a cell before it is matched with their events, so one owner's copies never meet each other.
     """
-    reach = {"second": seconds} | dict.fromkeys(geo.AXES, metres)
-    cell = ["kind", *(f"cell_{axis}" for axis in reach)]
-    placed = materialize(events.withColumns(geo.cartesian(F.col("lat"), F.col("lng"))))
-
-    def cell_number(axis: str, shift: float) -> Column:
-        return F.floor((F.col(axis) + shift) / (_CELL_WIDTHS * reach[axis]))
-
-    residents = placed.withColumns({f"cell_{axis}": cell_number(axis, 0) for axis in reach})
-    visitors = placed
-    for axis, width in reach.items():
-        touched = F.sequence(cell_number(axis, -width), cell_number(axis, width))
-        visitors = visitors.withColumn(f"cell_{axis}", F.explode(touched))
-    visitors = visitors.select(*cell, *(F.col(name).alias(f"{name}_a") for name in _COLUMNS))
-    residents = residents.select(*cell, *(F.col(name).alias(f"{name}_b") for name in _COLUMNS))
-
-    present = residents.select(*cell, "owner_b").distinct()
-    last_owner = present.groupBy(*cell).agg(F.max("owner_b").alias("last_owner"))
-    in_company = lookup(visitors, last_owner, cell).where("owner_a < last_owner")
-    meetings = join_many(in_company, present, cell, "owner_b").where("owner_a < owner_b")
+    visitors, residents = (
+        rows.select(*_CELL, *(F.col(name).alias(f"{name}_{side}") for name in _COLUMNS))
+        for rows, side in zip(_in_cells(events, metres, seconds), "ab")
+    )
     return (
-        join_many(meetings, residents, [*cell, "owner_b"], "id_b")
+        _meet(visitors, residents)
         .select(
             "id_a",
             "id_b",
@@ -52,3 +39,46 @@ def nearby_pairs(events: DataFrame, metres: float, seconds: int) -> DataFrame:
         )
         .where((F.col("seconds_apart") <= seconds) & (F.col("metres_apart") <= metres))
     )
+
+
+def nearby_owners(events: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """The distinct ``owner_a`` and ``owner_b`` of :func:`nearby_pairs`, without making the pairs of events.
+
+    An owner's events in a cell travel as one list per task, and two lists are compared up to their first match.
+    """
+
+    def listed(rows: DataFrame, side: str) -> DataFrame:
+        owners = rows.groupBy(*_CELL, F.col("owner").alias(f"owner_{side}"), F.col("_task").alias(f"id_{side}"))
+        return materialize(owners.agg(F.collect_set(F.struct("second", "lat", "lng")).alias(f"events_{side}")))
+
+    def close(a: Column, b: Column) -> Column:
+        metres_apart = geo.metres_between(a["lat"], a["lng"], b["lat"], b["lng"])
+        return (F.abs(a["second"] - b["second"]) <= seconds) & (metres_apart <= metres)
+
+    met = _meet(*map(listed, _in_cells(events.withColumn("_task", F.spark_partition_id()), metres, seconds), "ab"))
+    together = F.exists("events_a", lambda a: F.exists("events_b", lambda b: close(a, b)))
+    return met.where(together).select("owner_a", "owner_b").distinct()
+
+
+def _in_cells(events: DataFrame, metres: float, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Each event as a visitor of every cell within its reach, and as a resident of its own."""
+    reach = dict.fromkeys(_AXES, metres) | {"second": seconds}
+    placed = materialize(events.withColumns(geo.cartesian(F.col("lat"), F.col("lng"))))
+
+    def cell_number(axis: str, shift: float) -> Column:
+        return F.floor((F.col(axis) + shift) / (_CELL_WIDTHS * reach[axis]))
+
+    visitors = placed
+    for axis, width in reach.items():
+        touched = F.sequence(cell_number(axis, -width), cell_number(axis, width))
+        visitors = visitors.withColumn(f"cell_{axis}", F.explode(touched))
+    return visitors, placed.withColumns({f"cell_{axis}": cell_number(axis, 0) for axis in reach})
+
+
+def _meet(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Each visitor with the residents of its cell that have a higher owner."""
+    present = residents.select(*_CELL, "owner_b").distinct()
+    last_owner = present.groupBy(*_CELL).agg(F.max("owner_b").alias("last_owner"))
+    in_company = lookup(visitors, last_owner, _CELL).where("owner_a < last_owner")
+    meetings = join_many(in_company, present, _CELL, "owner_b").where("owner_a < owner_b")
+    return join_many(meetings, residents, [*_CELL, "owner_b"], "id_b")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.keyed import join_many, lookup
+from stridelake.operators.keyed import join_many, lookup, pairs_within
 from stridelake.session import materialize
 
 # A pair with similarity s becomes a candidate with probability 1 - (1 - s^5)^32:
@@ -41,13 +41,17 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(shapes: DataFrame) -> DataFrame:
+    """The pairs of shapes that share a band. Only the first band that they share gives the pair."""
     band_keys = F.arrow_udf(_band_keys, "array<bigint>")
     scrambled = F.transform("items", lambda item: F.xxhash64(item))
-    banded = materialize(shapes.select("shape", F.explode(band_keys(scrambled)).alias("bucket")))
+    signed = materialize(shapes.select("shape", band_keys(scrambled).alias("buckets")))
+    banded = signed.select("shape", "buckets", F.posexplode("buckets").alias("band", "bucket")).select(
+        "shape", "bucket", F.slice("buckets", 1, F.col("band")).alias("earlier")
+    )
     shared_buckets = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = materialize(lookup(banded, shared_buckets, ["bucket"], "left_semi"))
-    met = join_many(entries.toDF("shape_a", "bucket"), entries.toDF("shape_b", "bucket"), ["bucket"], "shape_b")
-    return met.where("shape_a < shape_b").select("shape_a", "shape_b").distinct()
+    met = pairs_within(entries, ["bucket"], "shape")
+    return met.where(~F.arrays_overlap("earlier_a", "earlier_b")).select("shape_a", "shape_b")
 
 
 def _verified(candidates: DataFrame, shapes: DataFrame, threshold: float) -> DataFrame:

@@ -1,12 +1,13 @@
 """Absurd but readable values spoil their own totals, never the job or anyone else's."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from stridelake.plans import analyse
 from tests.helpers import assert_rows, write_tables
-from tests.plain.reading import bronze_form
+from tests.plain import analyse as plain
+from tests.plain.reading import World, bronze_form
 
 LARGEST = 2**63 - 1
 FIRST, LAST = date(1, 1, 1), date(9999, 12, 31)
@@ -36,3 +37,14 @@ def test_a_rolling_load_beyond_64_bits_is_null(spark, folder):
 def test_a_subtotal_is_null_if_any_part_of_it_overflows(spark, folder):
     totals = analyse.sport_month_rollup(spark, folder).where("rolled_up IN (3, 7)").select("month_start", "moving_time")
     assert_rows(totals, [(FIRST, 60), (LAST.replace(day=1), None), (None, None)])
+
+
+def test_fitness_carries_over_gaps_of_years(spark, tmp_path):
+    days = [date(1969, 12, 20) + timedelta(days=offset) for offset in (0, 11, 12, 13, 1035, 1036, 4000, 4001, 4200)]
+    documents = [
+        {"id": number, "athlete": {"id": 1}, "start_date_local": f"{day}T00:00:00Z", "moving_time": 10**7 + number}
+        for number, day in enumerate(days)
+    ]
+    rows = [bronze_form(document, datetime(2024, 1, 1, tzinfo=UTC)) for document in documents]
+    world = World(write_tables(tmp_path, {"activity_detail_bronze": rows}))
+    assert_rows(analyse.fitness_fatigue_curve(spark, world.folder), plain.fitness_fatigue_curve(world))

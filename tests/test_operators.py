@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stridelake.operators import ordered, spans
 from stridelake.operators.components import connected_components
 from stridelake.operators.density import density_clusters
-from stridelake.operators.keyed import broadcast_if_small, first_per_key, join_many, last_per_key, lookup
-from stridelake.operators.proximity import nearby_pairs
+from stridelake.operators.keyed import broadcast_if_small, first_per_key, join_many, last_per_key, lookup, pairs_within
+from stridelake.operators.proximity import nearby_owners, nearby_pairs
 from stridelake.operators.similarity import similar_sets
 from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.plain import analyse as plain
@@ -93,19 +93,27 @@ def test_join_many_is_a_join(spark, configure, rng):
         assert_rows(result, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
+def test_each_pair_within_a_key_is_made_once(spark, rng):
+    rows = [(rng.choice([1, 1, 1, 2, number]), number) for number in range(300)]
+    pairs = pairs_within(frame(spark, rows, "key int, id int"), ["key"], "id")
+    expected = [(a, b) for (key, a), (other, b) in combinations(rows, 2) if key == other]
+    assert_rows(pairs.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)"), expected)
+
+
 def test_only_a_small_table_is_marked_for_broadcast(spark, configure):
     with configure(NO_BROADCAST):
         plans = [final_plan(spark.range(9).join(broadcast_if_small(spark.range(5), limit), "id")) for limit in (5, 4)]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
-def test_components_of_long_chains_and_hot_stars(spark, configure, rng):
+@pytest.mark.parametrize("edges_at_once", [100, 1_000_000])
+def test_components_of_long_chains_and_hot_stars(spark, configure, rng, edges_at_once):
     chain = rng.sample(range(-(10**12), 10**12), 3000)
     edges = [*zip(chain, chain[1:]), *((10**13 + 500, 10**13 + leaf) for leaf in range(1500)), (7, 7), (8, 9), (9, 8)]
     edges += [(2 * 10**13 + step, 2 * 10**13 + step + 1) for step in range(1000)]
     rng.shuffle(edges)
     with configure(MANY_TASKS):
-        result = connected_components(frame(spark, edges, "a bigint, b bigint").repartition(8))
+        result = connected_components(frame(spark, edges, "a bigint, b bigint").repartition(8), edges_at_once)
     assert_rows(result, [(node, lowest) for node, lowest in plain.components(edges).items() if node != lowest])
 
 
@@ -140,6 +148,7 @@ def test_nearby_pairs(spark, configure, rng):
     schema = "id bigint, owner bigint, kind string, second bigint, lat double, lng double"
     with configure(MANY_TASKS):
         assert_rows(nearby_pairs(frame(spark, events, schema), 200, 300), expected)
+        assert_rows(nearby_owners(frame(spark, events, schema), 200, 300), {pair[2:4] for pair in expected})
 
 
 def test_one_owners_crowd_of_copies_costs_no_pairs(spark):
