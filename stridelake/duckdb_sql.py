@@ -12,7 +12,9 @@ STEPS = """
     efforts daily_loads
 """.split()
 
-_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+_PACKAGES = ("functions", "loading", "curation", "monitoring", "analysis")
+
+_FILES = {path.stem: path for name in _PACKAGES for path in sorted(Path(__file__).parent.glob(f"{name}/sql/*.sql"))}
 JOBS_WITH_SQL = [name for name in _FILES if name not in STEPS]
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.analysis import athletes, estimates, groups, places, population, segments, training_load
+from stridelake.analysis import athletes, estimates, groups, places, population, segments, training_load, trends
 from stridelake.curation import history
 from stridelake.session import output_folder
 from stridelake.sinks.folders import write_table
@@ -24,6 +24,11 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.streaks(Tables(spark, data_dir).bronze)
 
 
+def athlete_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each athlete is getting faster in each sport, allowing for longer outings being slower."""
+    return trends.speed_trends(Tables(spark, data_dir).bronze)
+
+
 def five_km_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest five kilometres of every run, and which of them set a personal record."""
     return athletes.five_km_bests(Tables(spark, data_dir).bronze)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.curation import activities, erasure, history, nested
+from stridelake.curation import activities, erasure, history, nested, public_routes
 from stridelake.curation.merging import CurrentActivityTable
 from stridelake.loading import bronze
 from stridelake.schema import BRONZE_TABLE
 from stridelake.session import output_folder
-from stridelake.sinks.folders import write_table
+from stridelake.sinks.folders import write_lines, write_table
+from stridelake.sources.json_lines import read_lines
 from stridelake.sources.tables import Tables
 
 
@@ -74,3 +75,10 @@ def decode_route_points(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write the points of every route, with the distance covered up to each."""
     points = nested.route_points(Tables(spark, data_dir).bronze)
     return write_table(points, f"{output_folder(spark, output_dir)}/route_points")
+
+
+def export_public_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the public routes as GeoJSON, one feature per line, with the 200 metres around their ends hidden."""
+    path = f"{output_folder(spark, output_dir)}/public_routes"
+    write_lines(public_routes.as_features(public_routes.public_pieces(Tables(spark, data_dir).bronze)), "feature", path)
+    return public_routes.from_features(read_lines(spark, path))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.loading import pipeline
-from stridelake.monitoring import delivery, quality, queues, runs
+from stridelake.monitoring import delivery, quality, queues, runs, schedule
+from stridelake.schema import EXTRA_SIGN_INS
 from stridelake.session import output_folder
 from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Tables
@@ -29,12 +30,18 @@ def account_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of each API application per quarter hour and per day so far."""
     tables = Tables(spark, data_dir)
-    return runs.quota_usage(tables.accounts, tables.traffic)
+    traffic = tables.traffic
+    if tables.has(EXTRA_SIGN_INS):
+        extra = tables.read(EXTRA_SIGN_INS).selectExpr(
+            "response_id AS run_id", "account_id", "fetched_at AS started_at", "status AS token_status"
+        )
+        traffic = traffic._replace(runs=traffic.runs.unionByName(extra, allowMissingColumns=True))
+    return runs.quota_usage(tables.accounts, traffic)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the main load: what it would reject, per day, stage and reason."""
-    return delivery.reject_counts(pipeline.newest_activities(Tables(spark, data_dir).traffic).rejects)
+    return delivery.reject_counts(pipeline.foreseen_rejects(Tables(spark, data_dir).traffic))
 
 
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,12 @@ def refetch_queue(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_table(queue, f"{output_folder(spark, output_dir)}/refetch_queue")
 
 
+def plan_fetch_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write when to fetch each stored activity again, fairly among athletes and within each application's quota."""
+    planned = schedule.fetch_schedule(Tables(spark, data_dir))
+    return write_table(planned, f"{output_folder(spark, output_dir)}/fetch_schedule")
+
+
 def changed_activity_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored activities that a newer list summary shows to have changed, and in which fields."""
     tables = Tables(spark, data_dir)

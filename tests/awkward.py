@@ -176,6 +176,7 @@ class Builder:
             "total_elevation_gain": self.pick([0, 12.5, 1e-4, 1.5e7]),
             "type": kind,
             "sport_type": self.pick([kind, kind, "TrailRun"]),
+            "visibility": "everyone" if kind != "Walk" else "only_me",
             "start_date": stamp(start),
             "start_date_local": stamp(start + timedelta(seconds=offset)),
             "utc_offset": float(offset + self.rarely()),
@@ -271,4 +272,6 @@ class Builder:
 
 
 def awkward_tables(seed=1):
-    return Builder(seed).tables
+    tables = Builder(seed).tables
+    grants = [("app-0", 1, 2), ("app-0", 1, 1), ("app-0", -4, None), ("app-1", 2, None), ("app-1", 0, 0), ("x", 5, 5)]
+    return {**tables, "client_quotas": [(number, *grant) for number, grant in enumerate(grants)]}

@@ -7,6 +7,8 @@ from decimal import Decimal
 from itertools import combinations, product
 from statistics import geometric_mean, median
 
+import numpy as np
+
 from tests.plain.reading import (
     array,
     as_number,
@@ -374,3 +376,23 @@ def repeated_routes(world):
     for (a, here), (b, there) in combinations([entry for entry in footprints if len(entry[1]) >= 5], 2):
         if not here.isdisjoint(there) and (similarity := len(here & there) / len(here | there)) >= 0.7:
             yield a, b, len(here & there), similarity
+
+
+def athlete_speed_trend(world):
+    usable = [
+        a
+        for a in world.activities
+        if None not in (a.athlete_id, a.sport_type, a.start_date) and not (a.flagged or a.manual)
+        if (a.distance or 0) > 0 and (a.moving_time or 0) > 0
+    ]
+    for key, own in grouped(usable, lambda a: (a.athlete_id, a.sport_type)).items():
+        if len(own) < 10:
+            continue
+        months = np.array([(a.start_date - own[0].start_date).total_seconds() for a in own]) / (30 * 86_400)
+        distances = np.array([a.distance for a in own])
+        speeds, factors = np.log(distances / [float(a.moving_time) for a in own]), (None, None)
+        if np.ptp(months) >= 1 and distances.max() >= 1.1 * distances.min():
+            if np.corrcoef(months, np.log(distances))[0, 1] ** 2 < 0.99:
+                fit = np.linalg.lstsq(np.column_stack([np.ones(len(own)), months, np.log(distances)]), speeds)[0]
+                factors = math.exp(fit[1]), 2 ** float(fit[2])
+        yield *key, len(own), math.exp(speeds.mean()), *factors

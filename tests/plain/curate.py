@@ -194,3 +194,17 @@ def decode_route_points(world):
         for seq, point in enumerate(points):
             so_far += metres(points[seq - 1], point) if seq else 0
             yield a.id, seq, *point, so_far
+
+
+def export_public_routes(world):
+    for a in world.activities:
+        points = route(a.map) if a.visibility == "everyone" and not a.private else []
+        degrees, stretches = [(lat / 100_000, lng / 100_000) for lat, lng in points], [[]]
+        for seq, (lat, lng) in enumerate(degrees):
+            hidden = min(metres((lat, lng), degrees[0]), metres((lat, lng), degrees[-1])) <= 200
+            if hidden or abs(points[seq][1] - points[seq - 1][1]) > 18_000_000:
+                stretches.append([])
+            if not hidden:
+                stretches[-1].append([lng, lat])
+        for piece, stretch in enumerate((stretch for stretch in stretches if len(stretch) > 1), 1):
+            yield a.id, piece, a.athlete_id, a.name, a.sport_type, stretch

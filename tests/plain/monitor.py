@@ -1,6 +1,7 @@
 """The monitoring jobs."""
 
-from datetime import timedelta
+from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise, takewhile
 from statistics import median
 
@@ -209,3 +210,30 @@ def activity_rule_violations(world):
             "broken_array": any(not isinstance(strict(text), list) for text in arrays),
         }
         yield from ((a.id, rule, a.athlete_id, a.upload_ts) for rule, broken in rules.items() if broken)
+
+
+def plan_fetch_schedule(world):
+    standing = [account for account in world.accounts.values() if not account.revoked_at]
+    account_of = {a.athlete_id: a for a in sorted(standing, key=lambda a: (a.connected_at, a.account_id))}
+    settled = {response.activity_id for response in world.details if response.sound or response.status == 404}
+    wanted = [a for a in world.activities if a.athlete_id in account_of and a.id not in settled]
+    wanted.sort(key=lambda a: (a.start_date is not None, a.start_date, a.id), reverse=True)
+    line = sorted(
+        (turn, account_of[athlete_id].account_id, account_of[athlete_id].client_id, activity.id)
+        for athlete_id, own in grouped(wanted, lambda a: a.athlete_id).items()
+        for turn, activity in enumerate(own, 1)
+    )
+    grants, used = world.table("client_quotas"), Counter()
+
+    def has_room(client, period, column):
+        limit = sum(max(grant[column] or 0, 0) for grant in grants if grant["client_id"] == client)
+        return not limit or used[client, period] < limit
+
+    earliest = defaultdict(lambda: datetime(2024, 9, 1, tzinfo=UTC))
+    for turn, account_id, client, activity_id in line:
+        start = earliest[client]
+        while not (has_room(client, start, "per_quarter_hour") and has_room(client, start.date(), "per_day")):
+            start += timedelta(minutes=15)
+        used.update([(client, start), (client, start.date())])
+        earliest[client] = start
+        yield activity_id, account_id, client, turn, start

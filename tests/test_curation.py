@@ -1,8 +1,13 @@
 """What the curation jobs leave on disk, and how they behave when they are run again."""
 
+import json
+from datetime import UTC, datetime
+
+from stridelake.curation.merging import CurrentActivityTable
 from stridelake.plans import curate
+from stridelake.schema import TABLE_SCHEMAS
 from stridelake.sources.tables import Tables
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, frame, rows_of
 from tests.plain import curate as plain
 from tests.plain.reading import typed
 
@@ -13,10 +18,28 @@ def test_rows_without_a_readable_id_are_quarantined(spark, awkward, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), expected)
 
 
-def test_merging_again_changes_no_values(spark, awkward, tmp_path):
+def test_merging_again_changes_nothing(spark, awkward, tmp_path):
     for _ in range(2):
         merged = curate.merge_current_activities(spark, awkward.folder, str(tmp_path))
-    assert_rows(merged.drop("origin"), [row[:-1] for row in plain.merge_current_activities(awkward)])
+    assert_rows(merged, plain.merge_current_activities(awkward))
+
+
+def test_an_old_document_does_not_revive_a_deleted_activity(spark, tmp_path):
+    table = CurrentActivityTable(spark, str(tmp_path))
+
+    def after(response_id, day, status):
+        response = (response_id, 1, 1, 5, datetime(2024, 7, day, tzinfo=UTC), status, '{"id":5}')
+        table.merge(frame(spark, [response], TABLE_SCHEMAS["detail_responses"]))
+        return rows_of(table.read().select("activity_id", "origin"))
+
+    inserted = [(5, "inserted")]
+    assert [after(1, 1, 200), after(2, 9, 404), after(1, 1, 200), after(3, 10, 200)] == [inserted, [], [], inserted]
+
+
+def test_exported_routes_are_geojson(spark, sample, tmp_path):
+    curate.export_public_routes(spark, sample.folder, str(tmp_path))
+    features = [json.loads(line) for (line,) in spark.read.text(f"{tmp_path}/public_routes").collect()]
+    assert {(feature["type"], feature["geometry"]["type"]) for feature in features} == {("Feature", "LineString")}
 
 
 def test_pruning_again_removes_nothing(spark, awkward, tmp_path):

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from stridelake.curation import nested
+from stridelake.analysis import places
+from stridelake.curation import nested, public_routes
 from stridelake.plans import analyse, load, monitor
 from stridelake.sources.tables import Tables
 from tests.helpers import final_plan
@@ -41,13 +42,32 @@ def test_counting_calls_reads_no_body(spark, awkward):
     assert not columns_read(final_plan(monitor.api_quota_usage(spark, awkward.folder))) & {"body", "token_body"}
 
 
-@pytest.mark.parametrize("job", [monitor.reconcile_runs, monitor.account_freshness, monitor.schema_drift])
+@pytest.mark.parametrize(
+    "job", [monitor.reconcile_runs, monitor.account_freshness, monitor.schema_drift, monitor.reject_summary]
+)
 def test_reports_shuffle_no_body(spark, awkward, job):
     plan = spark._jvm.PythonSQLUtils.explainString(job(spark, awkward.folder)._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
 
-@pytest.mark.parametrize("unpack", [nested.splits, nested.laps, nested.effort_table, nested.route_points])
+@pytest.mark.parametrize(
+    "unpack", [nested.splits, nested.laps, nested.effort_table, nested.route_points, public_routes.public_pieces]
+)
 def test_unpacking_needs_only_the_shuffle_that_finds_the_latest_rows(spark, awkward, unpack):
     assert final_plan(unpack(Tables(spark, awkward.folder).bronze)).count("Exchange hashpartitioning") == 1
+
+
+def test_the_reject_report_is_one_plan_from_the_scans_on(spark, awkward):
+    plan = final_plan(monitor.reject_summary(spark, awkward.folder))
+    assert "ExistingRDD" not in plan and "detail_responses" in plan
+
+
+@pytest.mark.parametrize("unpack", [nested.route_points, places.heatmap, public_routes.public_pieces])
+def test_routes_are_decoded_after_the_latest_rows_are_found(spark, awkward, unpack):
+    plan = final_plan(unpack(Tables(spark, awkward.folder).bronze))
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("max_by")
+
+
+def test_the_fitness_curve_stays_in_the_jvm(spark, awkward):
+    assert "Python" not in final_plan(analyse.fitness_fatigue_curve(spark, awkward.folder))
