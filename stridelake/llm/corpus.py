@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,16 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def training_sample(rows: DataFrame, stratum_size: Column, limit: int) -> pa.Table:
+    """At most ``limit`` rows, chosen by their ``doc_id`` alone and about equally from each stratum.
+
+    A row's turn is a hash of its id below the size of its stratum, so each stratum has about one row per turn.
+    Rows whose turn cannot come up are left at the scan.
+    """
+    drawn = rows.withColumn("turn", F.pmod(F.xxhash64("doc_id"), stratum_size)).where(F.col("turn") < limit)
+    return drawn.orderBy("turn", "doc_id").limit(limit).toArrow().sort_by("doc_id")
+
+
 def with_later(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], salt_by: Sequence[str], forget: Sequence[str] = ()
 ) -> DataFrame:

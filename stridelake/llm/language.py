@@ -7,12 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.blocks import Block, as_bytes, blocks_of, ranges
 from stridelake.llm.byte_network import PADDING, ByteNetwork
-from stridelake.llm.corpus import distinct_documents, texts_of, without
+from stridelake.llm.corpus import distinct_documents, texts_of, training_sample, without
+from stridelake.operators.keyed import broadcast_if_small
+from stridelake.session import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -41,22 +43,13 @@ def train_language_model(
     without a letter teach nothing. The same rows give the same model however they are partitioned.
     """
     documents = distinct_documents(labelled.select("doc_id", "text", F.col("lang").cast("string")))
-    draw = F.xxhash64("doc_id")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
-    usable = documents.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    sizes = broadcast_if_small(materialize(documents.groupBy("lang").count()))
     text = F.col("text").cast("binary")
     room = F.greatest(F.length(text) - WINDOW_BYTES + 1, F.lit(1))
     starts = [F.pmod(F.xxhash64("doc_id", F.lit(number)), room) for number in range(_WINDOWS_PER_EXAMPLE)]
     cut = F.array(*(F.substring(text, start + 1, WINDOW_BYTES) for start in starts))
-    examples = (
-        usable.select("doc_id", "lang", cut.alias("cut"))
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= max_examples)
-        .orderBy("turn", "lang")
-        .limit(max_examples)
-        .toArrow()
-        .sort_by([("turn", "ascending"), ("lang", "ascending")])
-    )
+    usable = documents.where(_has_letter(F.col("text"))).select("doc_id", "lang", cut.alias("cut"))
+    examples = training_sample(usable.join(sizes, "lang"), F.col("count"), max_examples)
     if not len(examples):
         return LanguageModel([], None)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.blocks import as_bytes, binary_array, blocks_of, flat_bytes
 from stridelake.llm.byte_network import Adam
-from stridelake.llm.corpus import texts_of
+from stridelake.llm.corpus import texts_of, training_sample
 from stridelake.llm.text_style import FEATURES, style_features
 from stridelake.session import materialize
 
 _BATCH, _LEAST_STEPS, _LEARNING_RATE, _DECAY = 256, 400, 0.1, 1e-4
-_FIRST_PRIOR = 0.5
+_FIRST_PRIOR, _LEAST_ROWS_PER_TASK = 0.5, 5_000
 # The trusted documents' quantiles at which the prior is read off.
 _QUANTILES = np.linspace(0.05, 0.5, 10)
 
@@ -51,11 +51,13 @@ def train_quality_model(
     In each round every task descends on its own rows, and the tasks' weights are averaged. ``prior`` is estimated
     unless given. Null, repeated and unknown ids in ``trusted`` are ignored; if none is left, all scores are 0.5.
     """
-    chosen = styles.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
-    positives = _matrix(chosen.limit(max_trusted).toArrow().sort_by("doc_id")["features"])
+    known = styles.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    positives = _matrix(training_sample(known, F.lit(max(known.count(), 1)), max_trusted)["features"])
     model = QualityModel(np.zeros(FEATURES + 1), _FIRST_PRIOR if prior is None else prior)
     if not len(positives):
         return model
+    # A task with few rows would fit their chance mixture.
+    styles = styles.coalesce(max(styles.count() // _LEAST_ROWS_PER_TASK, 1))
     shared = styles.sparkSession.sparkContext.broadcast(positives)
     for number in range(rounds):
         if number and prior is None:

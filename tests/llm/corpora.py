@@ -12,6 +12,8 @@ from tests.helpers import frame
 CLASHING = "key row words lines hash length score start end node part count removed fingerprint keep_id".split()
 ODD_COLUMNS = "doc_id bigint, text string, lang string, " + ", ".join(f"`{name}` string" for name in CLASHING)
 
+UNUSUAL = "ÄÖÜ İstanbul ΟΔΟΣ é \u0301 ǅ\xa0x\u2003y\x85z\x1cq\x00 😀 日本語 don't 'LL 3.14 <|endoftext|> Ça, "
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -63,7 +65,7 @@ def odd_rows():
         (7, passage.upper()),
         (8, prose(2, 27) + "\n\n" + passage.replace("\n", " \r\n\n") + "\n" + prose(3, 30)),
         (9, passage + "\n" + passage),
-        (10, "ÄÖÜ İstanbul ΟΔΟΣ é ́ ǅ x y\x85z\x1cq\x00 😀 日本語 don't 'LL 3.14 <|endoftext|> Ça, " * 4),
+        (10, UNUSUAL * 4),
         (11, "äöü İstanbul"),
         (12, "ÄÖÜ İstanbul"),
         (13, "la " * 700),
