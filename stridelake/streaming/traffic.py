@@ -19,7 +19,7 @@ PATIENCE_SECONDS = 600
 class NewActivityFeed(KeyedLiveTable):
     """The listed activities that the ``stored`` bronze table lacks, with when and how often each was seen.
 
-    The stored ids are written once, at the first start, into buckets of which a batch reads only its own.
+    The stored ids are written once, by the first batch, into buckets of which a batch reads only its own.
     """
 
     columns = "activity_id bigint, first_seen timestamp, account_id bigint, run_id bigint, sightings bigint"
@@ -29,7 +29,7 @@ class NewActivityFeed(KeyedLiveTable):
         super().__init__(spark, folder, buckets)
         schema = table_schema(activity_id="long")
         self.stored = UpsertTable(spark, f"{folder}/stored", schema, self.keys, buckets=buckets)
-        self.stored.upsert(snapshots(stored).select("activity_id").distinct(), 0)
+        self._stored_ids = snapshots(stored).select("activity_id").distinct()
 
     def changes(self, lists: DataFrame) -> DataFrame:
         response = F.struct(F.col("fetched_at").alias("first_seen"), "response_id", "account_id", "run_id")
@@ -43,6 +43,7 @@ class NewActivityFeed(KeyedLiveTable):
         )
 
     def apply(self, changes: DataFrame, batch: int) -> None:
+        self.stored.upsert(self._stored_ids, 0)
         # After the aggregation each id is one row, so no id is hot in this join.
         known = self.stored.read(matching=changes.select("activity_id"))
         super().apply(changes.join(known, "activity_id", "left_anti"), batch)
