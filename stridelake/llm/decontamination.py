@@ -34,7 +34,8 @@ def find_benchmark_items(
     windows. Of equally similar windows the earliest is given. Windows are cut short at the end of a document.
 
     Texts and items with fewer words than a shingle, null ones included, match nothing. Items without an id are
-    ignored, and rows that share one are all searched for. See :mod:`stridelake.llm` for odd documents.
+    ignored, and rows that share one are all searched for. Rows without an id are ignored, rows that share one count
+    once with their greatest text, other columns play no part, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 <= radius < 64:
         raise ValueError("threshold must be above 0 and at most 1, and radius 0 to 63.")

@@ -43,8 +43,9 @@ def mark_copies(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Of equal texts, the document with the smallest or largest id is kept. ``fold_case`` lower-cases A to Z
-    first. Null and empty texts are equal. See :mod:`stridelake.llm` for odd rows and empty tables.
+    Of equal texts, the document with the smallest or largest id is kept. ``fold_case`` lower-cases A to Z first.
+    Null and empty texts are equal. Rows without an id are ignored, rows that share one count once with their
+    greatest text, other columns play no part, and an empty table gives no rows.
 
     Entries are merged only if digest and length agree, and the texts of every group are then compared byte
     for byte. Should they differ, :class:`DigestCollision` is raised rather than a distinct text dropped.

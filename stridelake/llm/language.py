@@ -63,8 +63,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
 
     The whole text is cut into windows, whose probabilities are averaged by their length, so a text that mixes
-    languages scores low. A text that is null or has no letter is ``und`` with score 0, and so is every text if
-    the model has learned nothing. See :mod:`stridelake.llm` for odd rows and empty tables.
+    languages scores low. A text that is null or has no letter is ``und`` with score 0, and so is every text if the
+    model has learned nothing. Rows without an id are ignored, rows that share one count once with their greatest
+    text, other columns play no part, and an empty table gives no rows.
     """
     # The model's size depends on its settings and the number of languages alone.
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.network and vars(model.network)))

@@ -14,8 +14,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     smaller id or further up in the same one, is removed with any blank lines inside it. Windows are judged on
     the input, not on what is left. ``removed`` lists the merged ranges of line numbers, from 0, ends excluded.
 
-    A null or empty text has no lines and comes back empty. See :mod:`stridelake.llm` for odd rows and empty
-    tables.
+    A null or empty text has no lines and comes back empty. Rows without an id are ignored, rows that share one
+    count once with their greatest text, other columns play no part, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     place = ["doc_id", "start"]

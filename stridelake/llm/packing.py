@@ -10,7 +10,7 @@ Each round works on all waiting pieces and all open gaps at once:
 4. Shrink the gaps by what they took, and repeat.
 
 A gap that could hold the longest waiting piece several times is offered several times, so the number of rounds
-depends on the spread of the lengths and not on their number. The driver sees only counts per size.
+depends on the spread of the lengths and not on their number. Only counts per size are collected.
 """
 
 from collections.abc import Iterator
@@ -45,8 +45,9 @@ def cut_into_pieces(
 ) -> DataFrame:
     """``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` as little-endian unsigned 32-bit numbers.
 
-    A document is the ids of its whole text and then ``end_id``, so a null or empty one has a single id. Only
-    those longer than ``capacity`` are cut. See :mod:`stridelake.llm` for odd rows and empty tables.
+    A document is the ids of its whole text and then ``end_id``, so a null or empty one has a single id. Only those
+    longer than ``capacity`` are cut. Rows without an id are ignored, rows that share one count once with their
+    greatest text, other columns play no part, and an empty table gives no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     return as_bytes(texts_of(docs)).mapInArrow(partial(_pieces, tokenizer, capacity, end_id), _PIECES)

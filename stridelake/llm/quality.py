@@ -38,7 +38,8 @@ class QualityModel(NamedTuple):
 def style_table(docs: DataFrame) -> DataFrame:
     """``doc_id`` and packed ``features`` of every whole text, computed once for both training and scoring.
 
-    A null text is empty. See :mod:`stridelake.llm` for odd rows and empty tables.
+    A null text is empty. Rows without an id are ignored, rows that share one count once with their greatest text,
+    other columns play no part, and an empty table gives no rows.
     """
     return materialize(as_bytes(texts_of(docs)).mapInArrow(_styles, "doc_id bigint, features binary"))
 

@@ -45,9 +45,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is
-    the smallest id that a document reaches by links. Null and empty texts are linked like any other. See
-    :mod:`stridelake.llm` for odd rows and empty tables.
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
+    smallest id that a document reaches by links. Null and empty texts are linked like any other. Rows without an id
+    are ignored, rows that share one count once with their greatest text, other columns play no part, and an empty
+    table gives no rows.
     """
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance, tile_size)
 

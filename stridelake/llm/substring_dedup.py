@@ -46,8 +46,9 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 20, shard_bytes
     ``window_words`` that also starts earlier, in a document with a smaller id or further left in the same one.
     Windows are judged on the input, not on what is left. The kept words are joined by single spaces.
 
-    A null or empty text has no words. See :mod:`stridelake.llm` for odd rows and empty tables. A task matches
-    ``shard_bytes`` of text at a time, three times that at most.
+    A null or empty text has no words. Rows without an id are ignored, rows that share one count once with their
+    greatest text, other columns play no part, and an empty table gives no rows. A task matches ``shard_bytes`` of
+    text at a time, three times that at most.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")

@@ -34,9 +34,10 @@ def remove_repeated_bytes(
     document with a smaller id. Matches never cross documents, overlaps count, and strings are judged on the
     input, not on what is left. Ranges are maximal, with their ends excluded; one may split a character.
 
-    A null text is empty. See :mod:`stridelake.llm` for odd rows and empty tables. Shards have ``shard_bytes`` of
-    text, or up to 17 times that where much text belongs together. Any queue or array of the sort that needs more
-    than ``memory_bytes`` is kept on disk.
+    A null text is empty. Rows without an id are ignored, rows that share one count once with their greatest text,
+    other columns play no part, and an empty table gives no rows. Shards have ``shard_bytes`` of text, or up to 17
+    times that where much text belongs together. Any queue or array of the sort that needs more than
+    ``memory_bytes`` is kept on disk.
     """
     if min_length < 1:
         raise ValueError("A string needs at least one byte.")

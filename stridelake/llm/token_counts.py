@@ -27,7 +27,10 @@ def token_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> DataFra
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """One row per length in tokens that some document has. See :mod:`stridelake.llm` for odd rows.
+    """One row per length in tokens that some document has.
+
+    A null or empty text has length 0. Rows without an id are ignored, rows that share one count once with their
+    greatest text, other columns play no part, and an empty table gives no rows.
 
     ==================================  ==========================================================
     ``length``, ``documents``           the histogram itself
