@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
-before it kept. All but the last return whole rows with the columns that they were given. Every stage treats odd
-rows, extra columns and empty tables as :mod:`stridelake.llm` states.
+before it kept. All but the last return whole rows with the columns that they were given. In every stage, a row
+without an id is dropped, rows that share one become the row with the greatest text, texts of any length are read
+whole, extra columns are handed on whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
