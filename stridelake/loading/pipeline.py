@@ -18,7 +18,7 @@ from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Traffic
 
 REQUEST_KEY = ["run_id", "activity_id"]
-_VERDICT = ("reject_reason", "excerpt")
+_JUDGEMENT = ("reject_reason", "excerpt")
 REJECTS_SCHEMA = table_schema(
     run_id="long",
     account_id="long",
@@ -87,14 +87,14 @@ def fetch(requests: DataFrame, details: DataFrame) -> Load:
 def foreseen_rejects(traffic: Traffic, count: int = listing.DEFAULT_COUNT) -> DataFrame:
     """The rejects of :func:`newest_activities` without the load. Bodies are judged at the scan and never move."""
     attempts = verdicts.with_verdict(traffic.details, verdicts.detail_fault())
-    answers = last_per_key(attempts.select(*REQUEST_KEY, "response_id", *_VERDICT), REQUEST_KEY, ["response_id"])
+    answers = last_per_key(attempts.select(*REQUEST_KEY, "response_id", *_JUDGEMENT), REQUEST_KEY, ["response_id"])
     judged = _with_answers(requests_of(listing.first_pages(traffic.runs, traffic.lists), count), answers)
     return judged.where("reject_reason IS NOT NULL").select(REJECTS_SCHEMA.names)
 
 
 def _with_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests that ask for a document take the verdict on their answer; the others keep their own."""
-    asked, renamed = F.col("activity_id").isNotNull(), {name: f"answer_{name}" for name in _VERDICT}
+    asked, renamed = F.col("activity_id").isNotNull(), {name: f"answer_{name}" for name in _JUDGEMENT}
     fault = F.when(F.col("response_id").isNull(), "unanswered").otherwise(F.col("answer_reject_reason"))
     verdict = {
         "stage": F.when(asked, "detail").otherwise(F.col("stage")),
@@ -156,7 +156,7 @@ def accepted_responses(details: DataFrame, rejects_path: str, body: Column | Non
     sound = F.col("reject_reason").isNull()
     judged = materialize(judged.withColumn("body", F.when(sound, F.col("body") if body is None else body)))
     judged.where(~sound).drop("body").write.mode("append").parquet(rejects_path)
-    return judged.where(sound).drop(*_VERDICT)
+    return judged.where(sound).drop(*_JUDGEMENT)
 
 
 def split_responses(details: DataFrame, output_dir: str, *, strict: bool = False) -> DataFrame:

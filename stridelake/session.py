@@ -99,7 +99,7 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where a lost executor cannot take them.
 
-    Shuffle files normally stay until the driver happens to collect its garbage. With ``release_shuffles``,
+    Shuffle files normally stay until some later garbage collection. With ``release_shuffles``,
     Spark frees those of this computation as soon as it ends.
     """
     spark = rows.sparkSession
