@@ -40,7 +40,10 @@ _SPANS = "doc_id bigint, start bigint, end bigint"
 
 
 class Anchors(NamedTuple):
-    """Stretches of a block's bytes, each within one document, whose windows all have the anchor ``key``."""
+    """Stretches of a block's bytes, each within one document, whose windows all have the anchor ``key``.
+
+    Where repeats within a document count, no stretch may hold two equal windows.
+    """
 
     key: np.ndarray
     start: np.ndarray
@@ -89,14 +92,14 @@ def covered_bytes(block: Block) -> np.ndarray:
     return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
-def runs_of_windows(keys: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last window of each run of equal ``keys``, which has one for every start in a block.
+def runs_of_windows(opens: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last window of each run, given for every start in a block whether it ``opens`` one.
 
     ``offsets`` are the bounds of the documents; windows of ``width`` that cross one are left out.
     """
     limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-    opens = np.append(run_starts(keys), True)
-    opens[np.minimum(np.concatenate([offsets, limits]), len(keys))] = True
+    opens = np.append(opens, True)
+    opens[np.minimum(np.concatenate([offsets, limits]), len(opens) - 1)] = True
     bounds = np.flatnonzero(opens)
     first, end = bounds[:-1], bounds[1:]
     inside = first < limits[np.searchsorted(offsets, first, side="right") - 1]

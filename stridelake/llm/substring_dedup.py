@@ -145,14 +145,15 @@ class Recompression:
         starts, ends, offsets = word_bounds(block)
         if len(starts) < self.width:
             return Anchors(np.empty(0, np.uint64), starts[:0], ends[:0])
-        keys = self._window_keys(word_names(block.data, starts, ends), rounds)
-        first, last = runs_of_windows(keys, offsets, self.width)
+        keys, opens = self._window_keys(word_names(block.data, starts, ends), rounds)
+        first, last = runs_of_windows(opens, offsets, self.width)
         return Anchors(keys[first], starts[first], ends[last + self.width - 1])
 
-    def _window_keys(self, words: np.ndarray, rounds: int) -> np.ndarray:
+    def _window_keys(self, words: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
         """For each window its longest symbol with a telling context inside it, or else a hash of all its words.
 
-        The key is a hash of the context, below a rank that is lower for longer symbols.
+        The key is a hash of the context, below a rank that is lower for longer symbols. Also gives whether a
+        window opens a run: its key is new, or has just occurred once more, as between any two equal windows.
         """
         content, count = _Content(words), len(words)
         found = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.uint64))]
@@ -171,7 +172,9 @@ class Recompression:
             np.minimum.at(best, low[fitting], key[fitting])
         bare = np.flatnonzero(best == _NO_ANCHOR)
         best[bare] = content.of(bare, bare + self.width)
-        return best
+        opens, entering = run_starts(best), np.maximum(low + size - self.width, 0)
+        opens[bare] = opens[entering[best[entering] == key]] = True
+        return best, opens
 
 
 class _Content:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stridelake.llm.blocks import Block, as_bytes, binary_array, blocks_of, eight_bytes, offsets_of
+from stridelake.llm.blocks import Block, as_bytes, binary_array, blocks_of, eight_bytes, offsets_of, run_starts
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.disk_queue import Scratch
 from stridelake.llm.induced_sorting import sorted_suffixes
@@ -87,7 +87,7 @@ class SuffixArrays:
         while covered < self.width:
             step = min(covered - length + 1, self.width - covered)
             keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        first, last = runs_of_windows(keys, block.offsets, self.width)
+        first, last = runs_of_windows(run_starts(keys), block.offsets, self.width)
         return Anchors(keys[first], first, last + self.width)
 
     def _concatenate(self, shard: Iterator[Block]) -> tuple[np.ndarray, ...]:

@@ -76,6 +76,8 @@ def odd_rows():
         (18, "12345 !!! 678"),
         (19, long_text),
         (20, long_text[:90_000] + " changed " + long_text[90_020:]),
+        (23, "again and again and so " * 5),
+        (24, "ho " * 21),
         (21, prose(4, 80)),
         (21, prose(4, 80)),
         (22, prose(5, 60)),

@@ -95,12 +95,21 @@ def test_a_window_has_the_same_anchor_in_any_surroundings(vocabulary, width):
     for method, step, size in zip(methods, (4, 1), (4 * width - 1, 2 * width)):
         anchor_of, windows = {}, 0
         for key, start, end in zip(*method.anchors(block)):
-            for at in range(start, end - size + 1, step):
-                assert anchor_of.setdefault(block.data[at : at + size].tobytes(), key) == key
-                windows += 1
+            stretch = [block.data[at : at + size].tobytes() for at in range(start, end - size + 1, step)]
+            assert all(anchor_of.setdefault(window, key) == key for window in stretch)
+            assert len(set(stretch)) == len(stretch) or "start" not in method.order
+            windows += len(stretch)
         assert windows == sum(len(range(0, len(text) - size + 1, step)) for text in texts)
 
 
+@pytest.mark.parametrize("period", range(1, 19))
+def test_a_text_that_overlaps_itself_has_an_anchor_twice(period):
+    texts = [" ".join(f"w{seed}.{n % period}" for n in range(20 + period)).encode() for seed in range(50)]
+    for block in blocks_of([pa.record_batch({"text": texts})], size=1):
+        keys = substring_dedup.Recompression(20, 0, 0).anchors(block).key
+        assert len(set(keys)) < len(keys)
+
+
 def test_recompression_builds_long_symbols():
     names = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
     sizes = [len(symbols.name) for symbols in substring_dedup.recompress(names, 5)]
