@@ -69,7 +69,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, tile_size: int
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     keyed = distinct.mapInArrow(partial(_with_keys, layouts), "key bigint, fingerprint bigint, node bigint")
     links = _tiles(keyed, tile_size).mapInArrow(partial(_verified_links, max_distance), EDGE_SCHEMA)
-    components = with_component(distinct, "node", links, "component_id")
+    # Two Python steps in one task would each keep a worker process, and its memory, for the executor's life.
+    components = with_component(distinct, "node", materialize(links), "component_id")
     grouped = join_many(components, prints, ["fingerprint"], spread_by="doc_id")
     return grouped.select("doc_id", "fingerprint", "component_id")
 

@@ -56,6 +56,7 @@ def encoded_blocks(
     for block in blocks_of(batches, _BLOCK_BYTES):
         encoder = encoder or Encoder(tokenizer.value)
         yield block, *encoder.encode(binary_array(block.data, block.offsets))
+    pa.default_memory_pool().release_unused()
 
 
 class Encoder:
