@@ -42,7 +42,8 @@ def find_benchmark_items(
     texts = texts_of(docs)
     items = materialize(_items(benchmark, shingle_words))
     starts = _promising_starts(texts, items, shingle_words, threshold)
-    candidates = _within_radius(_windows(texts, starts, shingle_words), items, radius)
+    windows, key = materialize(_windows(texts, starts, shingle_words)), ["size", "fingerprint"]
+    candidates = lookup(windows, _within_radius(windows.select(key).distinct(), items, radius), key)
 
     item_shingles = items.select("item_id", "version", F.col("shingles").alias("item_shingles"))
     shared = F.size(F.array_intersect(_numbered(F.col("shingles")), _numbered(F.col("item_shingles"))))
@@ -168,8 +169,8 @@ def _blocks(fingerprint: Column) -> Column:
     return F.array(*(F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND(mask) for block in range(_BLOCKS)))
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Each window with every item of its size whose fingerprint is within ``radius``, and their ``distance``."""
+def _within_radius(prints: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Each ``size`` and ``fingerprint`` with every item of that size within ``radius``, and their ``distance``."""
     errors = radius // _BLOCKS
     flips = [sum(1 << bit for bit in bits) for n in range(errors + 1) for bits in combinations(range(_BLOCK_BITS), n)]
     in_blocks = F.posexplode(_blocks(F.col("fingerprint"))).alias("block", "bits")
@@ -181,8 +182,10 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     )
     differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     first_close_block = F.array_position(F.transform(_blocks(differing), lambda x: F.bit_count(x) <= errors), True) - 1
+    # The index is thousands of times as large as Spark estimates, so it must not be broadcast.
     return (
-        lookup(windows.select("*", in_blocks), index, ["size", "block", "bits"])
+        lookup(prints.select("*", in_blocks), index.hint("merge"), ["size", "block", "bits"])
         .withColumn("distance", F.bit_count(differing))
         .where((F.col("distance") <= radius) & (F.col("block") == first_close_block))
+        .select("size", "fingerprint", "item_id", "version", "distance")
     )
