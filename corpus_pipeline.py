@@ -13,8 +13,11 @@ from stridelake.session import output_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or score under 0.65 for every language that ``docs`` labels."""
-    return language.keep_languages(docs, jobs.language_model(docs), min_score=0.65)
+    """Drop texts that are null, have no letter, or score under 0.5 for every language that ``docs`` labels.
+
+    A higher bar would also drop good documents that quote a passage in another language.
+    """
+    return language.keep_languages(docs, jobs.language_model(docs), min_score=0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
