@@ -83,10 +83,10 @@ def _words(text: Column) -> Column:
     return words_of(F.lower(text), _WORD)
 
 
-def _shingles(words: Column, start: Column, count: Column, shingle_words: int) -> Column:
-    """At most ``count`` shingles from word ``start`` on, sorted. There must be at least one."""
-    last = F.least(start + count - 1, F.size(words) - shingle_words)
-    return F.sort_array(F.transform(F.sequence(start, last), lambda at: _shingle(words, at, shingle_words)))
+def _shingles(words: Column, shingle_words: int) -> Column:
+    """All shingles of the words, sorted. There must be at least one."""
+    starts = F.sequence(F.lit(0), F.size(words) - shingle_words)
+    return F.sort_array(F.transform(starts, lambda at: _shingle(words, at, shingle_words)))
 
 
 def _shingle(words: Column, start: Column, shingle_words: int) -> Column:
@@ -95,7 +95,12 @@ def _shingle(words: Column, start: Column, shingle_words: int) -> Column:
 
 def _numbered(shingles: Column) -> Column:
     """Number the repeats in a sorted array, so that intersecting two such arrays weighs shingles by count."""
-    return F.transform(shingles, lambda shingle, i: F.concat_ws("#", shingle, i - F.array_position(shingles, shingle)))
+
+    def numbered(shingle: Column, i: Column) -> Column:
+        repeat = F.concat_ws("#", shingle, i - F.array_position(shingles, shingle))
+        return F.when(shingle == F.get(shingles, i - 1), repeat).otherwise(shingle)
+
+    return F.transform(shingles, numbered)
 
 
 def _simhash(shingles: Column) -> Column:
@@ -118,7 +123,7 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     shingled = distinct.where(F.size(words) >= shingle_words).distinct().select(
         "item_id",
         F.xxhash64(words).alias("version"),
-        _shingles(words, F.lit(0), F.size(words), shingle_words).alias("shingles"),
+        _shingles(words, shingle_words).alias("shingles"),
     )
     return shingled.withColumns({"size": F.size("shingles"), "fingerprint": _simhash(F.col("shingles"))})
 
@@ -152,16 +157,21 @@ def _promising_starts(texts: DataFrame, items: DataFrame, shingle_words: int, th
 
 
 def _windows(texts: DataFrame, starts: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``shingles`` and ``fingerprint`` of each window. Only documents that have one are split again."""
+    """The ``shingles`` and ``fingerprint`` of each window. Only documents that have one are split again.
+
+    Each window becomes a row before it is shingled. All windows of a page that quotes a whole benchmark are about
+    a hundred times as large as the page, which is too much for one row.
+    """
     per_document = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
     suspects = texts.join(broadcast_if_small(per_document, made_from=starts), "doc_id")
-
-    def with_shingles(window: Column) -> Column:
-        return window.withField("shingles", _shingles(F.col("words"), window["start"], window["size"], shingle_words))
-
-    split = suspects.select("doc_id", _words(F.col("text")).alias("words"), "windows")
-    windows = split.select("doc_id", F.inline(F.transform("windows", with_shingles)))
-    return windows.withColumn("fingerprint", _simhash(F.col("shingles")))
+    span = F.slice("words", F.col("start") + 1, F.col("size") + shingle_words - 1)
+    return (
+        suspects.select("doc_id", _words(F.col("text")).alias("words"), "windows")
+        .select("doc_id", "words", F.inline("windows"))
+        .select("doc_id", "start", "size", span.alias("span"))
+        .select("doc_id", "start", "size", _shingles(F.col("span"), shingle_words).alias("shingles"))
+        .withColumn("fingerprint", _simhash(F.col("shingles")))
+    )
 
 
 def _blocks(fingerprint: Column) -> Column:

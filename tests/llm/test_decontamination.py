@@ -65,6 +65,14 @@ def test_every_window_within_the_radius_is_found(spark):
     assert not any(name in plan for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_a_page_that_quotes_a_whole_benchmark(spark):
+    items = [(number, prose(number, 40), None) for number in range(400)]
+    page = "\n".join(text for _, text, _ in items)
+    result = decontamination.find_benchmark_items(documents(spark, {7: page}), frame(spark, items, ITEMS))
+    lengths = [len(shingles(text)) + 4 for _, text, _ in items]
+    assert_rows(result, [(7, number, 1.0, 0, sum(lengths[:number]), lengths[number]) for number in range(400)])
+
+
 def test_an_empty_benchmark_drops_nothing(spark, odd_corpus):
     kept = decontamination.drop_contaminated(odd_corpus.docs, frame(spark, [], ITEMS))
     assert kept.columns == odd_corpus.docs.columns
