@@ -120,7 +120,7 @@ def new_activities(traffic: Traffic, stored: DataFrame, count: int = listing.DEF
     # The server now and then answers with another activity, which would leave the asked one missing forever.
     own_id = values.bind(F.from_json("body", bronze.only("id"))["id"], values.whole_number)
     as_asked = load.documents.where(own_id.eqNullSafe(F.col("activity_id")))
-    return Load(materialize(first_per_key(as_asked, ["activity_id"], ["started_at", "run_id"])), load.rejects)
+    return Load(first_per_key(as_asked, ["activity_id"], ["started_at", "run_id"]), load.rejects)
 
 
 def whole_histories(traffic: Traffic) -> Load:

@@ -10,8 +10,6 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import urlparse
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -182,8 +180,7 @@ class DatabaseTable:
             raise OversizeValues(f"Nothing was written. {oversize.count()} rows do not fit {self.table}: {named}")
 
     def _stage(self, parts: DataFrame) -> None:
-        attempt = F.arrow_udf(_task_attempt, "bigint").asNondeterministic()
-        parts.withColumn(_ATTEMPT, attempt(_PART)).write.jdbc(self.url, self.table, "append", self._options())
+        parts.withColumn(_ATTEMPT, task_attempt()).write.jdbc(self.url, self.table, "append", self._options())
 
     def _write_ledger(self, sizes: Mapping[int, int]) -> None:
         key, ledger = self._quoted(_PART, _ATTEMPT), f"{self.table}_ledger"
@@ -252,8 +249,12 @@ class DatabaseTable:
             yield connection
 
 
-def _task_attempt(column: pa.Array) -> pa.Array:
-    return pa.repeat(TaskContext.get().taskAttemptId(), len(column))
+def task_attempt() -> Column:
+    """A number that all rows of one task attempt share, and that differs when the task runs again.
+
+    Spark names a task's thread after the attempt. Reading that name keeps the wide rows away from Python workers.
+    """
+    return F.xxhash64(F.reflect(F.lit("java.lang.Thread"), F.lit("currentThread")))
 
 
 def embedded_database(spark: SparkSession, folder: str) -> DatabaseTable:
