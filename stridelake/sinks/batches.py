@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from stridelake.sinks.folders import empty_table
 
 BATCH, BUCKET = "batch", "bucket"
 BUCKETS = 16
+BATCHES_PER_SEGMENT = 100
 DELETED = "_deleted"
 
 
@@ -80,6 +82,47 @@ class BatchFolder:
         return reader.parquet(*folders).select(schema.fieldNames())
 
 
+class AppendLog:
+    """An append-only table that stays quick to read after very many small batches.
+
+    Every ``compact_after`` batches are written out together as one segment, in ``PATH_compacted``, so a row is
+    rewritten once at most. A segment has the number of its last batch. Readers take the segments and the batches
+    after the newest one; earlier batches are never looked into again, and their owner may remove them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        compact_after: int = BATCHES_PER_SEGMENT,
+    ):
+        self._batches = BatchFolder(spark, path, schema, partition_by)
+        self._segments = BatchFolder(spark, f"{path}_compacted", schema, partition_by)
+        self._compact_after = compact_after
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch unless the table has it already. Batches ascend from 0."""
+        compacted = next((number for number, _ in self._segments.newest_first()), -1)
+        if batch <= compacted:
+            return
+        self._batches.write_once(rows, batch)
+        if batch - compacted >= self._compact_after:
+            recent = self._batches.read_numbered(self._after(compacted, until=batch)).drop(BATCH)
+            self._segments.write_once(recent.hint("rebalance", *self._batches.partition_by), batch)
+
+    def read(self) -> DataFrame:
+        segments = self._segments.complete()
+        recent = self._batches.read_numbered(self._after(max(segments, default=-1)))
+        return self._segments.read_numbered(segments.values()).unionByName(recent).drop(BATCH)
+
+    def _after(self, compacted: int, until: float = inf) -> list[str]:
+        """The folders of the complete batches that follow a segment."""
+        numbers = [batch for batch in self._batches.started() if compacted < batch <= until]
+        return [folder for batch in numbers for folder in self._batches.complete(batch).values()]
+
+
 class UpsertTable:
     """A table with one row per key that batches insert into, update and delete from.
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from stridelake.curation.merging import EVENT_ORDER, activity_events
 from stridelake.loading import bronze, verdicts
 from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_DATE, table_schema
-from stridelake.sinks.batches import BatchFolder
+from stridelake.sinks.batches import BATCHES_PER_SEGMENT, AppendLog
 from stridelake.sinks.folders import with_load_date
 from stridelake.streaming.live_table import KeyedLiveTable, LiveTable
 
@@ -18,22 +18,25 @@ _REJECTS = (
 
 
 class LiveBronze(LiveTable):
-    """Each sound response once as a bronze row, partitioned by load date, and each other once as a reject."""
+    """Each sound response once as a bronze row, partitioned by load date, and each other once as a reject.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The small files of every ``compact_after`` batches are merged.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = BATCHES_PER_SEGMENT):
         super().__init__(spark, folder)
         columns = StructType([*table_schema(response_id="long"), *BRONZE_SCHEMA]).add(LOAD_DATE, "date")
-        self.rows = BatchFolder(spark, f"{folder}/{BRONZE_TABLE}", columns, partition_by=[LOAD_DATE])
-        self.rejects = BatchFolder(spark, f"{folder}/rejects", StructType.fromDDL(_REJECTS))
+        self.rows = AppendLog(spark, f"{folder}/{BRONZE_TABLE}", columns, [LOAD_DATE], compact_after)
+        self.rejects = AppendLog(spark, f"{folder}/rejects", StructType.fromDDL(_REJECTS), compact_after=compact_after)
 
     def changes(self, details: DataFrame) -> DataFrame:
         return verdicts.with_verdict(verdicts.distinct_responses(details), verdicts.detail_fault())
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        self.rejects.write_once(changes.where("reject_reason IS NOT NULL"), batch)
+        self.rejects.append(changes.where("reject_reason IS NOT NULL"), batch)
         # Few files per day, yet a day that is too large for one task is split.
         accepted = with_load_date(changes.where("reject_reason IS NULL"), "fetched_at").hint("rebalance", LOAD_DATE)
-        self.rows.write_once(bronze.to_bronze(accepted, "fetched_at", keep=["response_id", LOAD_DATE]), batch)
+        self.rows.append(bronze.to_bronze(accepted, "fetched_at", keep=["response_id", LOAD_DATE]), batch)
 
     def read(self) -> DataFrame:
         return self.rows.read().drop(LOAD_DATE)

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from stridelake.sinks import database
-from stridelake.sinks.batches import BatchFolder, UpsertTable
+from stridelake.sinks.batches import AppendLog, BatchFolder, UpsertTable
 from stridelake.sinks.folders import DailyParquetTable, ParquetTable, write_table
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, final_plan, frame, rows_of
 from tests.plain.reading import bronze_form
 
 NOON = datetime(2024, 7, 1, 12, 0, 0, 123_456, UTC)
@@ -76,6 +76,13 @@ def test_a_repeated_database_task_neither_doubles_rows_nor_restages_the_load(spa
     assert len(calls) == 1 and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
 
 
+def test_task_attempts_are_told_apart_without_python(spark):
+    rows = spark.range(0, 1_000, numPartitions=20).select(F.spark_partition_id(), database.task_attempt())
+    first, again = set(rows.collect()), set(rows.select("*").collect())
+    assert len(first) == len(again) == 20 and len({attempt for _, attempt in first | again}) == 40
+    assert "Python" not in final_plan(rows)
+
+
 def test_an_incomplete_staging_leaves_the_table_unchanged(spark, derby, monkeypatch):
     stage = database.DatabaseTable._stage
     monkeypatch.setattr(database.DatabaseTable, "_stage", lambda table, parts: stage(table, parts.limit(2)))
@@ -184,6 +191,40 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert [batch for batch, _ in folder.newest_first()] == [10, 1, 0]
 
 
+@pytest.fixture
+def log(spark, tmp_path):
+    return AppendLog(spark, f"{tmp_path}/log", StructType.fromDDL("id bigint, day int"), ["day"], compact_after=3)
+
+
+def day_rows(spark, batch):
+    return spark.range(4 * batch, 4 * batch + 4).selectExpr("id", "int(id % 2) AS day")
+
+
+def test_a_log_merges_its_small_files_once_and_reads_only_the_rest(spark, log, tmp_path):
+    assert log.read().isEmpty()
+    for batch in (0, 1, 2, 2, 3, 1, 4, 5, 6):
+        log.append(day_rows(spark, batch), batch)
+    assert_rows(log.read(), [(n, n % 2) for n in range(28)])
+    read = {Path(file).parents[2] for file in log.read().inputFiles()}
+    assert {(part.parent.name, part.name) for part in read} == {
+        ("log_compacted", "batch=2"),
+        ("log_compacted", "batch=5"),
+        ("log", "batch=6"),
+    }
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("log_compacted/**/*.parquet")) == 24
+    assert len(list(tmp_path.glob("log_compacted/**/*.parquet"))) == 4
+
+
+def test_a_compaction_that_breaks_off_loses_and_doubles_nothing(spark, log, tmp_path):
+    broken_off = Path(tmp_path, "log_compacted", "batch=2", "attempt=a0", "day=0")
+    broken_off.mkdir(parents=True)
+    pq.write_table(spark.range(1).toArrow(), broken_off / "part-0.parquet")
+    for batch in range(3):
+        log.append(day_rows(spark, batch), batch)
+        assert_rows(log.read(), [(n, n % 2) for n in range(4 * batch + 4)])
+    assert all("log_compacted" in file for file in log.read().inputFiles())
+
+
 @pytest.mark.parametrize("compact_after", [2, 20])
 def test_upserts_insert_update_and_delete(spark, tmp_path, compact_after):
     table = UpsertTable(spark, str(tmp_path), StructType.fromDDL("key string, value int"), ["key"], compact_after)
