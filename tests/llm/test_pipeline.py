@@ -1,8 +1,10 @@
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.helpers import arrow_table
 from tests.llm.corpora import ODD_COLUMNS, odd_rows, prose, resolved
+from tests.llm.test_simhash_dedup import components, fingerprint
 
 
 def run_on(spark, folder, rows, items):
@@ -32,3 +34,30 @@ def test_each_stage_drops_its_own_cases_and_no_others(spark, tmp_path):
 
 def test_empty_tables_pass_through(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == [set()] * 5
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=dict(corpus_pipeline.STAGES[:-1]))
+def test_a_filter_takes_odd_rows_without_the_stages_before_it(spark, odd_corpus, tmp_path, name, stage):
+    items = [(1, " ".join(prose(4, 80).split()[10:40])), (2, None), (None, prose("copy", 70))]
+    pq.write_table(arrow_table(items, "item_id bigint, text string"), tmp_path / "benchmark.parquet")
+    kept = stage(spark, odd_corpus.docs, str(tmp_path))
+    assert kept.schema.simpleString() == odd_corpus.docs.schema.simpleString()
+
+    rows = kept.collect()
+    assert len(rows) == len({row["doc_id"] for row in rows})
+    assert all((row["text"] or "") == odd_corpus.texts[row["doc_id"]] and row["key"] == "extra" for row in rows)
+    groups = components({doc_id: fingerprint(text) for doc_id, text in odd_corpus.texts.items()})
+    dropped = {
+        "language_id": {0, 1, 2, 18},
+        "exact_dedup": {0, 4, 6, *range(100, 114)},
+        "near_dedup": {doc_id for doc_id, smallest in groups.items() if doc_id != smallest},
+        "decontamination": {21},
+    }
+    assert set(odd_corpus.texts) - {row["doc_id"] for row in rows} == dropped[name]
+
+
+def test_packing_takes_odd_rows_without_the_stages_before_it(spark, odd_corpus, tmp_path):
+    pieces = corpus_pipeline.pack(spark, odd_corpus.docs, str(tmp_path)).collect()
+    assert sorted(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == sorted(odd_corpus.texts)
+    assert [piece["length"] for piece in pieces if piece["doc_id"] in (0, 1, 2)] == [1, 1, 1]
+    assert all(piece["offset"] + piece["length"] <= 4096 for piece in pieces)
