@@ -10,6 +10,7 @@ from stridelake.functions import times
 from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.schema import BRONZE_SCHEMA, LOAD_DATE, LOAD_TIME, revise
 from stridelake.session import materialize
+from stridelake.sinks.files import Files
 
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -30,6 +31,21 @@ def write_lines(rows: DataFrame, column: str, path: str) -> None:
     rows.select(column).write.text(path)
 
 
+def write_files(rows: DataFrame, path: str, suffix: str, ending: str = "\n") -> None:
+    """Write the text or bytes in each row's ``content``, and then ``ending``, as a file in a new folder.
+
+    Any other columns name subfolders, as in a partitioned table. Files get their ``suffix`` once all are complete.
+    """
+    folders = [name for name in rows.columns if name != "content"]
+    writer = rows.withColumn("content", F.col("content").cast("string")).write.partitionBy(*folders)
+    writer.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep=ending)
+    files = Files(rows.sparkSession, path)
+    for name in files.find("*/" * len(folders) + "part-*.txt"):
+        # Without subfolders, the first task writes a file even if it has no row.
+        if folders or files.size(name):
+            files.move(name, name.removesuffix(".txt") + suffix)
+
+
 def reject_unknown_columns(rows: DataFrame, known: list[str]) -> None:
     lower_case = {name.lower() for name in known}
     if unknown := [name for name in rows.columns if name.lower() not in lower_case]:
