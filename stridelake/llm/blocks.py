@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+# Whether each byte parts words.
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+_SEARCH_BYTES = 4096
 
 
 class Block(NamedTuple):
@@ -37,6 +41,29 @@ def blocks_of(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Ite
             yield Block(batch.slice(first, end - first), data[own[0] : own[-1]], own - own[0])
 
 
+def slices_of(block: Block, size: int, separators: np.ndarray = SPACES) -> Iterator[tuple[int, Block]]:
+    """Cut a block that is one long text into slices of about ``size`` bytes, and give each with its start.
+
+    Cuts fall on ``separators``, so no word is parted. Any other block is its own only slice.
+    """
+    if len(block.offsets) > 2 or len(block.data) <= size:
+        yield 0, block
+        return
+    start = 0
+    while start < len(block.data):
+        end = start + size
+        while len(ahead := separators[block.data[end : end + _SEARCH_BYTES]]) and not ahead[0]:
+            end += int(ahead.argmax()) or len(ahead)
+        yield start, part_of(block, start, end)
+        start = end
+
+
+def part_of(block: Block, start: int, end: int) -> Block:
+    """Some bytes of a block that is one text, as if they were all of it."""
+    data = block.data[start:end]
+    return Block(block.rows, data, np.array([0, len(data)]))
+
+
 def chunks(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges that each weigh at most ``limit``, or hold a single heavier element."""
     total, first = offsets_of(weights), 0
@@ -100,6 +127,14 @@ def word_bounds(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(in_word & ~joined[1:]) + 1, np.searchsorted(starts, block.offsets)
 
 
+def word_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each word."""
+    if not len(starts):
+        return pa.array([], pa.binary())
+    words_and_spaces = binary_array(data, np.stack([starts, ends], axis=1).ravel())
+    return words_and_spaces.take(np.arange(0, 2 * len(starts), 2))
+
+
 def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each word's length and of its first and last eight bytes."""
     loads, length = eight_bytes(data), (ends - starts).astype(np.uint64)

@@ -1,7 +1,8 @@
 """The operators as jobs over a data folder, with the settings that the corpus is built with.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality) and ``benchmark`` (item_id,
-text), each as ``NAME.parquet``. Jobs that rewrite texts report digests; the operators return the texts.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``NAME.parquet``. Jobs that rewrite
+texts report digests; the operators return the texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from stridelake.llm import (
     decontamination,
     exact_dedup,
     language,
+    lexical_search,
     line_dedup,
     packing,
     quality,
@@ -18,8 +20,11 @@ from stridelake.llm import (
     substring_dedup,
     suffix_dedup,
     token_counts,
+    warc,
+    whitening,
 )
 from stridelake.llm.corpus import fold_of
+from stridelake.session import output_folder
 
 CONTEXT_TOKENS = 4096
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
@@ -101,5 +106,33 @@ def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector on each of the four leading components, with the share of the variance that it explains."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(embeddings, components=4)
+    values = whitening.whiten(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"), top=20)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC files that hold each payload once, and list the pages as read back from those."""
+    path = f"{output_folder(spark, output_dir)}/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.catalog(warc.read_archives(spark, path, payloads=False)).drop("archive", "offset", "length")
+
+
 def _held_out_from_languages() -> Column:
     return fold_of(F.col("doc_id"), 4) == 2
