@@ -20,9 +20,8 @@ from stridelake.functions import values
 ANY_OBJECT = "struct<nothing:boolean>"
 ANY_ARRAY = "array<array<boolean>>"
 
-# The start of a number that may not fit a double, and a noncharacter that marks it while it passes as a string.
+# The start of a number that may not fit a double.
 _HUGE = r"-?(?:[0-9]{200}|[0-9.]++[eE]\+?[0-9]{3})"
-_MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -79,9 +78,10 @@ def compact(text: Column) -> Column:
 
 def parse_keeping_huge_numbers(text: Column, schema: StructType) -> Column:
     """``from_json``, except that text fields keep a number such as ``1e999`` as written, also inside objects."""
-    passed = rf'(?:{_STRING}|(?!{_HUGE}){values.NUMBER}|[^"0-9-]++)*+'
-    marked = F.regexp_replace(text, rf"\G({passed})({values.NUMBER})", f'$1"{_MARK}$2"')
+    # Such a number passes the parser as a string that starts with a mark. No text holds its own SHA-256, in any
+    # spelling, so none of its strings can be mistaken for one of those.
+    mark, passed = F.sha2(text, 256), rf'(?:{_STRING}|(?!{_HUGE}){values.NUMBER}|[^"0-9-]++)*+'
+    marked = F.regexp_replace(text, rf"\G({passed})({values.NUMBER})", F.format_string('$1"%s$2"', mark))
     # Written out again, every text field is a JSON string, in which the quotes around a nested mark are escaped.
-    mark = f"{_MARK}({values.NUMBER})"
-    unmarked = F.regexp_replace(F.to_json(F.from_json(marked, schema)), rf'\\"{mark}\\"|{mark}', "$1$2")
-    return F.from_json(unmarked, schema)
+    either_form = F.format_string(rf'\\"%1$s({values.NUMBER})\\"|%1$s', mark)
+    return F.from_json(F.regexp_replace(F.to_json(F.from_json(marked, schema)), either_form, "$1"), schema)

@@ -3,9 +3,12 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stridelake.loading import bronze, pipeline, verdicts
@@ -48,6 +51,22 @@ def test_bronze_form(spark):
     assert_rows(rows, expected)
 
 
+LOOKALIKES = ["Infinity", "1e999", "-1e999", "12", "\ufdd0", "\uffff", '"', "\\", "$1", "%s", sha256(b"").hexdigest()]
+
+
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(LOOKALIKES) | st.text(max_size=2), max_size=6).map("".join), min_size=40))
+def test_no_string_changes_beside_a_huge_number(spark, texts):
+    cases = [
+        (text, f'{{"name":{spelt},"distance":1e999,"map":{{{spelt}:[{spelt},-1e999]}},"type":"Infinity"}}')
+        for text in [*texts, "Infinity \ufdd012", '"\ufdd01e999"']
+        for spelt in (json.dumps(text), json.dumps(text, ensure_ascii=False))
+    ]
+    for text, document in bronze.parse_documents(frame(spark, cases, "text string, body string")).collect():
+        assert (document.name, document.distance, document.type) == (text, "1e999", "Infinity")
+        assert json.loads(document.map) == {text: [text, -float("inf")]} and document.map.endswith(",-1e999]}")
+
+
 def test_parsing_needs_one_parse_no_shuffle_and_no_python(spark, awkward):
     plan = final_plan(bronze.to_bronze(Tables(spark, awkward.folder).details, "fetched_at"))
     always = [step for step in plan.splitlines() if "from_json(" in step and "CASE WHEN Contains(" not in step]
