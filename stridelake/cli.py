@@ -32,6 +32,7 @@ _OPTIONS = {
     "count": {"type": int, "help": "activities per run or athlete"},
     "batches": {"type": int, "help": "how many batches new runs are split into"},
     "strict": {"action": "store_true", "help": "fail before writing if any input is rejected"},
+    "load_id": {"help": "a name for this load; one that the table has already is not appended again"},
     "skip_stored": {"action": "store_true", "help": "fetch no document that the bronze table has"},
     "loaded_at": {"type": _instant, "help": "the load time to stamp, in ISO 8601; UTC unless it has an offset"},
     "base_url": {"help": "the address of the API"},

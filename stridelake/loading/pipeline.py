@@ -15,6 +15,7 @@ from stridelake.schema import table_schema
 from stridelake.session import materialize, output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.folders import write_table
+from stridelake.sinks.origins import ORIGIN, with_origin
 from stridelake.sources.tables import Traffic
 
 REQUEST_KEY = ["run_id", "activity_id"]
@@ -76,12 +77,24 @@ def fetch(requests: DataFrame, details: DataFrame) -> Load:
     Every later step reads only the columns, and only the sound or the rejected rows, that it needs.
     """
     answers = verdicts.with_verdict(detail_answers(details), verdicts.detail_fault())
-    judged = _with_answers(requests, answers).withColumn("rejected", F.col("reject_reason").isNotNull().cast("int"))
-    path = f"{output_folder(requests.sparkSession, None)}/judged"
-    judged.withColumn("body", F.when(F.col("rejected") == 0, F.col("body"))).write.partitionBy("rejected").parquet(path)
-    landed = requests.sparkSession.read.schema(judged.schema).parquet(path)
-    documents = landed.where("rejected = 0").select(*REQUEST_KEY, "account_id", "started_at", "pos", "body")
-    return Load(documents, landed.where("rejected = 1").select(REJECTS_SCHEMA.names))
+    about_documents = [*REQUEST_KEY, "account_id", "started_at", "pos"]
+    return _landed(_with_answers(requests, answers), about_documents, REJECTS_SCHEMA.names)
+
+
+def judged_responses(details: DataFrame) -> Load:
+    """Each detail response once, listed or not, landed as in :func:`fetch`."""
+    judged = verdicts.with_verdict(verdicts.distinct_responses(details), verdicts.detail_fault())
+    return _landed(judged, ["response_id", "fetched_at"], judged.drop("body").columns)
+
+
+def _landed(judged: DataFrame, about_documents: Sequence[str], about_rejects: Sequence[str]) -> Load:
+    """The documents carry their place in the landed files, so a database can stage them straight from there."""
+    rejected, path = F.col("reject_reason").isNotNull(), f"{output_folder(judged.sparkSession, None)}/judged"
+    judged = judged.withColumns({"rejected": rejected.cast("int"), "body": F.when(~rejected, F.col("body"))})
+    judged.write.partitionBy("rejected").parquet(path)
+    landed = judged.sparkSession.read.schema(judged.schema).parquet(path)
+    documents = with_origin(landed.where("rejected = 0").select(*about_documents, "body"))
+    return Load(documents, landed.where("rejected = 1").select(*about_rejects))
 
 
 def foreseen_rejects(traffic: Traffic, count: int = listing.DEFAULT_COUNT) -> DataFrame:
@@ -130,16 +143,23 @@ def whole_histories(traffic: Traffic) -> Load:
     return Load(last_per_key(load.documents, ["account_id", "activity_id"], ["started_at", "run_id"]), load.rejects)
 
 
-def deliver(load: Load, target: Target, rejects_path: str, *, strict: bool = False, preview: bool = False) -> None:
+def deliver(
+    load: Load,
+    target: Target,
+    rejects_path: str,
+    *,
+    strict: bool = False,
+    preview: bool = False,
+    load_id: str | None = None,
+) -> None:
     """Write a load's rejects and append its rows. With ``strict``, any reject fails it before any write."""
     if strict:
         verdicts.fail_on_rejects(load.rejects)
-    load.rejects.write.mode("append").parquet(rejects_path)
-    rows = load.rows()
+    rows = load.rows([ORIGIN])
     if preview:
-        bronze.print_preview(rows)
+        bronze.print_preview(rows.drop(ORIGIN))
     target.create_if_absent()
-    target.append(rows)
+    target.append(rows, load_id, {rejects_path: load.rejects})
 
 
 def landed_rows(details: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

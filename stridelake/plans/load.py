@@ -16,6 +16,7 @@ from stridelake.session import materialize, output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.database import NARROW_TEXT_BYTES, DatabaseTable, Width, configured_database, oversize_columns
 from stridelake.sinks.folders import DailyParquetTable, ParquetTable, write_lines, write_table
+from stridelake.sinks.origins import ORIGIN, with_origin
 from stridelake.sources.json_lines import read_lines
 from stridelake.sources.tables import Tables
 
@@ -30,17 +31,21 @@ def ingest_activities(
     target: Target | None = None,
     count: int = listing.DEFAULT_COUNT,
     strict: bool = False,
+    load_id: str | None = None,
 ) -> DataFrame:
     """The main job: append the newest activities of every run to the database table.
 
     For each run that signed in, it takes the first ``count`` ids on page 1 and their documents. Whatever
     fails on the way goes to ``rejects`` with a reason, or with ``strict`` fails the job before it writes.
     The job prints a preview, creates the table if it is absent, and returns the table as read back.
+
+    After a break, run it again: it finishes its load. After success, it appends again, unless it has the same
+    ``load_id``.
     """
     output_dir = output_folder(spark, output_dir)
     target = target or configured_database(spark, output_dir)
     load = pipeline.newest_activities(Tables(spark, data_dir).traffic, count)
-    pipeline.deliver(load, target, f"{output_dir}/rejects", strict=strict, preview=True)
+    pipeline.deliver(load, target, f"{output_dir}/rejects", strict=strict, preview=True, load_id=load_id)
     return bronze.fold_minor_columns(target.read())
 
 
@@ -120,7 +125,12 @@ def ingest_new_activities(
 
 
 def append_to_stored_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target: Target | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target: Target | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append every sound landed document to a database table that holds earlier loads, and return it all.
 
@@ -130,12 +140,19 @@ def append_to_stored_table(
     tables, output_dir = Tables(spark, data_dir), output_folder(spark, output_dir)
     target = target or configured_database(spark, output_dir)
     _take_over(target, tables.bronze)
-    target.append(bronze.to_bronze(pipeline.accepted_responses(tables.details, f"{output_dir}/rejects"), "fetched_at"))
+    batch = pipeline.judged_responses(tables.details)
+    rows = bronze.to_bronze(batch.documents, "fetched_at", keep=[ORIGIN])
+    target.append(rows, load_id, {f"{output_dir}/rejects": batch.rejects})
     return bronze.fold_minor_columns(target.read())
 
 
 def append_to_original_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target: Target | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target: Target | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append the sound landed documents to a table with narrow columns, setting aside those that do not fit.
 
@@ -151,23 +168,26 @@ def append_to_original_table(
     else:
         target.create_if_absent()
         widths = dict.fromkeys(TEXT_COLUMNS, Width(NARROW_TEXT_BYTES))
-    documents = pipeline.accepted_responses(Tables(spark, data_dir).details, f"{output_dir}/rejects")
-    rows = bronze.to_bronze(documents, times.period_start("fetched_at", 1), keep=["response_id"])
+    batch = pipeline.judged_responses(Tables(spark, data_dir).details)
+    rows = bronze.to_bronze(batch.documents, times.period_start("fetched_at", 1), keep=[ORIGIN, "response_id"])
     too_long = oversize_columns({name: widths[name] for name in TEXT_COLUMNS if name in widths})
     rows = materialize(rows.withColumn("too_long", too_long))
 
-    quarantine = ParquetTable(spark, f"{output_dir}/quarantine", rows.schema)
-    quarantine.append(rows.where("size(too_long) > 0"))
-    target.append(rows.where("size(too_long) = 0").select(BRONZE_SCHEMA.names))
+    set_aside = rows.where("size(too_long) > 0").drop(ORIGIN)
+    quarantine = ParquetTable(spark, f"{output_dir}/quarantine", set_aside.schema)
+    beside = {f"{output_dir}/rejects": batch.rejects, quarantine.path: set_aside}
+    target.append(rows.where("size(too_long) = 0").drop("response_id", "too_long"), load_id, beside)
     stored = target.read().select(BRONZE_SCHEMA.names).withColumn("too_long", F.array().cast("array<string>"))
     folded = bronze.fold_minor_columns(stored.unionByName(quarantine.read().drop("response_id")))
     return folded.select(*bronze.HEADLINE_COLUMNS, "other_values", "too_long")
 
 
 def _take_over(target: Target, stored: DataFrame) -> None:
+    """Once pending loads are finished, a table with any row has all of the stored ones."""
     target.create_if_absent()
+    target.finish_pending()
     if target.read().isEmpty():
-        target.append(stored)
+        target.append(with_origin(stored), load_id="take-over")
 
 
 def backfill_activity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from stridelake.session import output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.database import configured_database
 from stridelake.sinks.folders import DailyParquetTable
+from stridelake.sinks.origins import with_origin
 from stridelake.sources.tables import Tables
 
 # The bronze columns in which the API sends an object or an array.
@@ -58,12 +59,17 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_jdbc_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target: Target | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target: Target | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append the folder's bronze table to the database table, created if absent, and return that."""
     target = target or configured_database(spark, output_folder(spark, output_dir))
     target.create_if_absent()
-    target.append(Tables(spark, data_dir).bronze)
+    target.append(with_origin(Tables(spark, data_dir).bronze), load_id)
     return target.read()
 
 

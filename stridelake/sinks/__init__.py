@@ -1,5 +1,6 @@
-"""Where data goes. No sink overwrites or removes anything that an earlier run wrote."""
+"""Where data goes. No sink overwrites or removes a file or a stored row that an earlier run wrote."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,17 @@ class Target(Protocol):
     def create_if_absent(self) -> None:
         """Create the table with no rows; leave an existing one as it is."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows, matching columns by name. A column that the table lacks is an error."""
+    def finish_pending(self) -> None:
+        """Complete every load that a broken run has left in part."""
+
+    def append(
+        self, rows: DataFrame, load_id: str | None = None, beside: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Add the rows, matching columns by name. A column that the table lacks is an error.
+
+        ``beside`` holds, by path, what the load appends to Parquet folders, such as its rejects. A load with a
+        ``load_id`` counts once, however often it is appended.
+        """
 
     def read(self) -> DataFrame:
         """All rows of the table."""

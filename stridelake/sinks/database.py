@@ -2,22 +2,23 @@
 
 import logging
 import os
-import uuid
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, table_schema
-from stridelake.session import materialize, runs_in_one_process
-from stridelake.sinks import Target
-from stridelake.sinks.folders import ParquetTable, empty_table, reject_unknown_columns
+from pyspark.sql.types import IntegralType, StringType, StructType
+
+from stridelake.schema import BRONZE_SCHEMA, BRONZE_TABLE, LOAD_TIME
+from stridelake.session import runs_in_one_process
+from stridelake.sinks import Target, ledger
+from stridelake.sinks.folders import ParquetTable, append_beside, reject_unknown_columns
+from stridelake.sinks.jdbc import Database
+from stridelake.sinks.origins import ORIGIN, digest_of, with_any_origin
 from stridelake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -36,12 +37,11 @@ NARROW_TEXT_BYTES = 65_535
 _COMMON_TYPES = {"boolean": "BOOLEAN", "int": "INT", "bigint": "BIGINT", "double": "DOUBLE"}
 MYSQL_TYPES = _COMMON_TYPES | {"string": "LONGTEXT", "timestamp": "TIMESTAMP(6) NULL"}
 _NARROW_MYSQL_TYPES = _COMMON_TYPES | {"string": "TEXT", "timestamp": "TIMESTAMP NULL"}
-_NARROW_STANDARD_TYPES = _COMMON_TYPES | {"string": f"CLOB({NARROW_TEXT_BYTES})", "timestamp": "TIMESTAMP"}
+_STANDARD_TYPES = _COMMON_TYPES | {"string": "CLOB", "timestamp": "TIMESTAMP"}
+_NARROW_STANDARD_TYPES = _STANDARD_TYPES | {"string": f"CLOB({NARROW_TEXT_BYTES})"}
 # The bytes that MySQL's text types hold.
 _MYSQL_TEXT_BYTES = {"TINYTEXT": 255, "TEXT": 65_535, "MEDIUMTEXT": 16_777_215, "LONGTEXT": 4_294_967_295}
 
-_PART, _ATTEMPT = "staged_part", "staged_attempt"
-_LEDGER_SCHEMA = table_schema(**{_PART: "long", _ATTEMPT: "long"})
 _LONGEST_SPARK_TEXT = 2**31 - 1
 _NAMED_ROWS, _SPREADING_COLUMNS = 5, 6
 
@@ -71,10 +71,11 @@ def mysql_create_statement(table: str, schema: StructType, types: Mapping[str, s
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An append-only database table. For MariaDB too, give a ``jdbc:mysql:`` address.
+    """An append-only table in MySQL or Derby. For MariaDB too, give a ``jdbc:mysql:`` address.
 
     The property ``driver`` names a JDBC driver class, which may come from ``--jars`` or ``--packages``. A table
-    that is created ``narrow`` takes 65,535 bytes of text per value, like those of earlier loaders.
+    that is created ``narrow`` takes 65,535 bytes of text per value, like those of earlier loaders. A load that is
+    still staging after ``abandon_after`` is taken for dead by the others.
     """
 
     spark: SparkSession
@@ -86,22 +87,23 @@ class DatabaseTable:
     rows_per_insert: int = 1_000
     rows_per_transaction: int = 20_000
     narrow: bool = False
+    abandon_after: timedelta = timedelta(days=1)
+
+    @property
+    def database(self) -> Database:
+        return Database(self.spark, self.url, self.properties)
 
     def create_if_absent(self) -> None:
-        if self._is_mysql:
-            types = _NARROW_MYSQL_TYPES if self.narrow else MYSQL_TYPES
-            self._execute(mysql_create_statement(self.table, self.schema, types))
-        elif not self.narrow:
-            empty_table(self.spark, self.schema).write.jdbc(self.url, self.table, "ignore", self._options())
-        elif not self._exists():
-            columns = (f'"{f.name}" {_NARROW_STANDARD_TYPES[f.dataType.simpleString()]}' for f in self.schema)
-            self._execute(f"CREATE TABLE {self.table} ({', '.join(columns)})")
+        """A new table has no key. Unless it is narrow, it gets an index on the load time, by which it is read."""
+        if self._create() and not self.narrow and LOAD_TIME in self.schema.names:
+            index = f"{self.table.rpartition('.')[2]}_by_load_time"
+            self.database.execute(f"CREATE INDEX {index} ON {self.table} ({self.database.quoted(LOAD_TIME)})")
 
     def text_widths(self) -> dict[str, Width]:
         """How much each text column holds, as the database itself says. Columns without a limit are left out."""
         widths = {}
-        with self._connection() as connection:
-            about = connection.createStatement().executeQuery(f"SELECT * FROM {self.table} WHERE 1 = 0").getMetaData()
+        with self.database.connection() as connection:
+            about = connection.createStatement().executeQuery(f"SELECT * FROM {self.table} WHERE 1=0").getMetaData()
             for number, column in enumerate(self._select(self.table).schema, 1):
                 if column.dataType.typeName() in ("string", "varchar", "char"):
                     kind = about.getColumnTypeName(number).upper()
@@ -110,65 +112,63 @@ class DatabaseTable:
                         widths[column.name] = Width(limit, in_bytes="CHAR" not in kind)
         return widths
 
-    def append(self, rows: DataFrame) -> None:
-        """Add every row exactly once. A value that is too long fails the append before it writes.
-
-        A task that is lost after its commit runs again and inserts its rows twice. Tasks therefore fill a staging
-        table, in parts that carry their attempt. A ledger then lists one complete attempt of each part, and each
-        is published in a transaction of its own. A failure before the ledger is written leaves this table
-        unchanged; after that, :meth:`publish` completes the load.
+    def finish_pending(self) -> None:
+        """Publish the rest of every load that was staged in full, and clear away what dead runs began to stage."""
+        if self._ledger.exists():
+            for load in self._ledger.staged():
+                log.warning("Finishing load %s, which another run began.", load.load_id)
+                self._publish(load, ledger.PUBLISHED)
+            self._ledger.abandon(self.abandon_after)
+
+    def append(
+        self, rows: DataFrame, load_id: str | None = None, beside: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Add every row exactly once, also if tasks are repeated or the call is made again after a break.
+
+        A value that is too long fails the append before it writes. Rows that carry their origin (see
+        :mod:`.origins`) are staged as they are read; others are checkpointed first. :mod:`.ledger` has the steps.
         """
         stored_names = self._select(self.table).columns
-        reject_unknown_columns(rows, stored_names)
-        spelling = {name.lower(): name for name in stored_names}
-        rows = rows.toDF(*(spelling[name.lower()] for name in rows.columns))
-        # Numbered on the checkpoint, a part lies within one partition and is the same in every attempt.
-        part = F.expr(f"monotonically_increasing_id() DIV {self.rows_per_transaction}")
-        parts = materialize(rows).withColumn(_PART, part)
-        self._refuse_oversize(parts)
-        sizes = dict(parts.groupBy(_PART).count().collect())
-
-        schema = StructType([*rows.schema, *_LEDGER_SCHEMA])
-        staging = replace(self, table=f"{self.table}_{uuid.uuid4().hex[:12]}", schema=schema, narrow=False)
-        staging.create_if_absent()
-        try:
-            staging._stage(parts)
-            staging._write_ledger(sizes)
-        except BaseException:
-            self._execute(f"DROP TABLE {staging.table}")
-            raise
-        log.info("Publishing %s. If this breaks off, call publish() with that name.", staging.table)
-        self.publish(staging.table)
-        self._execute(f"DROP TABLE {staging.table}_ledger", f"DROP TABLE {staging.table}")
-
-    def publish(self, staging: str) -> None:
-        """Copy the parts that the ledger of a staging table still lists. Each leaves the ledger as it is copied."""
-        columns = self._quoted(*(name for name in self._select(staging).columns if name not in (_PART, _ATTEMPT)))
-
-        def copy(part: int, attempt: int) -> None:
-            chosen = f"WHERE {self._quoted(_PART)} = {part} AND {self._quoted(_ATTEMPT)} = {attempt}"
-            self._execute(
-                f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging} {chosen}",
-                f"DELETE FROM {staging}_ledger {chosen}",
-            )
-
-        pending = self._query(f"SELECT {self._quoted(_PART, _ATTEMPT)} FROM {staging}_ledger", 2)
-        with ThreadPoolExecutor(self.connections) as pool:
-            for copied in [pool.submit(copy, *entry) for entry in pending]:
-                copied.result()
+        reject_unknown_columns(rows, [*stored_names, ORIGIN])
+        spelling = {name.lower(): name for name in [*stored_names, ORIGIN]}
+        rows = with_any_origin(rows.toDF(*(spelling[name.lower()] for name in rows.columns)))
+        self._refuse_oversize(rows)
+        size, digest = rows.agg(F.count("*"), digest_of(F.col(ORIGIN)["hash"])).collect()[0]
+
+        self.finish_pending()
+        self._ledger.create_if_absent()
+        load = self._ledger.find(load_id, digest)
+        if load is None or load.state == ledger.OPEN:
+            load = self._ledger.open(load, load_id, digest, size)
+            append_beside(beside, load.load_id)
+            try:
+                self._stage(rows, self._ledger.staging_table(load))
+                load = self._ledger.seal(load)
+            except Exception:
+                self._ledger.discard_staging(load)
+                raise
+        self._publish(load, ledger.DONE)
 
     def read(self) -> DataFrame:
-        """All rows, over several connections. The table has no key, so lengths of texts deal the rows out."""
-        texts = [column.name for column in self._select(self.table).schema if column.dataType == StringType()]
-        if not texts:
-            return self._select(self.table)
-        lengths = " + ".join(f"COALESCE(LENGTH({self._quoted(name)}), 0)" for name in texts[:_SPREADING_COLUMNS])
-        shares = [f"MOD({lengths}, {self.connections}) = {share}" for share in range(self.connections)]
+        """All rows. Connections share a table by ranges of an indexed number or time, or else read it in one pass."""
+        whole, indexed = self._select(self.table), self.database.indexed_column(self.table)
+        kind = whole.schema[indexed].dataType if indexed else StringType()
+        if not (isinstance(kind, IntegralType) or kind.typeName() in ("date", "timestamp")):
+            return whole
+        shares = self._shares(self.database.quoted(indexed), isinstance(kind, IntegralType), whole.schema)
         return self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._options())
 
     @property
-    def _is_mysql(self) -> bool:
-        return self.url.startswith("jdbc:mysql:")
+    def _ledger(self) -> ledger.Ledger:
+        return ledger.Ledger(self.database, self.table)
+
+    def _create(self) -> bool:
+        if self.database.is_mysql:
+            types = _NARROW_MYSQL_TYPES if self.narrow else MYSQL_TYPES
+            return self.database.create_if_absent(self.table, mysql_create_statement(self.table, self.schema, types))
+        types = _NARROW_STANDARD_TYPES if self.narrow else _STANDARD_TYPES
+        columns = ", ".join(f'"{column.name}" {types[column.dataType.simpleString()]}' for column in self.schema)
+        return self.database.create_if_absent(self.table, f"CREATE TABLE {self.table} ({columns})")
 
     def _refuse_oversize(self, rows: DataFrame) -> None:
         if not (widths := {name: width for name, width in self.text_widths().items() if name in rows.columns}):
@@ -179,19 +179,40 @@ class DatabaseTable:
             named = "; ".join(f"{', '.join(columns)} of id {row_id}" for row_id, columns in found)
             raise OversizeValues(f"Nothing was written. {oversize.count()} rows do not fit {self.table}: {named}")
 
-    def _stage(self, parts: DataFrame) -> None:
-        parts.withColumn(_ATTEMPT, task_attempt()).write.jdbc(self.url, self.table, "append", self._options())
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        part = F.expr(f"xxhash64({ORIGIN}.file, {ORIGIN}.row DIV {self.rows_per_transaction})")
+        key = {ledger.PART: part, ledger.ROW: F.col(ORIGIN)["row"], ledger.COPY: copy_tag()}
+        staged = rows.withColumns(key).drop(ORIGIN)
+        replace(self, table=staging, schema=staged.schema, narrow=False)._create()
+        staged.write.jdbc(self.url, staging, "append", self._options())
+
+    def _publish(self, load: ledger.Entry, state: str) -> None:
+        self._ledger.publish(load, lambda staging: self._select(staging).columns, self.connections, state)
 
-    def _write_ledger(self, sizes: Mapping[int, int]) -> None:
-        key, ledger = self._quoted(_PART, _ATTEMPT), f"{self.table}_ledger"
-        self._execute(f"CREATE INDEX {self.table.rpartition('.')[2]}_parts ON {self.table} ({key})")
-        staged = self._query(f"SELECT {key}, COUNT(*) FROM {self.table} GROUP BY {key}", 3)
-        winners = {part: attempt for part, attempt, size in staged if size == sizes[part]}
-        if len(winners) < len(sizes):
-            raise RuntimeError("Some rows were not staged; the table is unchanged.")
-        columns = f"{self._quoted(_PART)} BIGINT NOT NULL PRIMARY KEY, {self._quoted(_ATTEMPT)} BIGINT"
-        self._execute(f"CREATE TABLE {ledger} ({columns})")
-        self._execute(*(f"INSERT INTO {ledger} VALUES ({part}, {attempt})" for part, attempt in winners.items()))
+    def _shares(self, column: str, is_number: bool, schema: StructType) -> list[str]:
+        """Conditions that deal out all rows evenly, cut at the quantiles of an index.
+
+        A value that fills several shares, such as the time of one large load, is dealt out by lengths of texts.
+        """
+        known = f"FROM {self.table} WHERE {column} IS NOT NULL"
+        count = int(self.database.query(f"SELECT COUNT(*) {known}", most=1)[0][0])
+        places = (self.database.row_at(share * count // self.connections) for share in range(self.connections))
+        starts = Counter(
+            value if is_number else f"'{value}'"
+            for place in places
+            for (value,) in self.database.query(f"SELECT {column} {known} ORDER BY {column} {place}", most=1)
+        )
+        cuts = list(starts)[1:]
+        lower = ["1 = 1", *(f"{column} >= {cut}" for cut in cuts)]
+        upper = [*(f"{column} < {cut}" for cut in cuts), f"{column} IS NOT NULL"]
+        texts = [self.database.quoted(text.name) for text in schema if text.dataType == StringType()]
+        lengths = " + ".join(["0", *(f"COALESCE(LENGTH({name}), 0)" for name in texts[:_SPREADING_COLUMNS])])
+        shares = [
+            f"{low} AND {high}" + (f" AND MOD({lengths}, {ways}) = {way}" if ways > 1 else "")
+            for low, high, ways in zip(lower, upper, starts.values() or [1])
+            for way in range(ways)
+        ]
+        return [*shares, f"{column} IS NULL"]
 
     def _options(self) -> dict[str, str]:
         options = {
@@ -206,55 +227,10 @@ class DatabaseTable:
     def _select(self, source: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, source, properties=self._options())
 
-    def _quoted(self, *names: str) -> str:
-        quote = "`" if self._is_mysql else '"'
-        return ", ".join(f"{quote}{name}{quote}" for name in names)
-
-    def _exists(self) -> bool:
-        schema, _, name = self.table.rpartition(".")
-        with self._connection() as connection:
-            about = connection.getMetaData()
-            spelt = str.upper if about.storesUpperCaseIdentifiers() else str.lower
-            return about.getTables(None, spelt(schema) or connection.getSchema(), spelt(name), None).next()
-
-    def _execute(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
-    def _query(self, statement: str, columns: int) -> list[tuple[int, ...]]:
-        """A result of whole numbers with a row or two per transaction."""
-        with self._connection() as connection:
-            result, rows = connection.createStatement().executeQuery(statement), []
-            while result.next():
-                rows.append(tuple(result.getLong(number + 1) for number in range(columns)))
-            return rows
-
-    @contextmanager
-    def _connection(self) -> Iterator:
-        jvm = self.spark._jvm
-        if driver := self.properties.get("driver"):
-            # Plain JDBC sees only the class path that the JVM started with, and Spark's registry adds to that.
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
-        login = jvm.java.util.Properties()
-        for key, value in self.properties.items():
-            login.setProperty(key, value)
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
-            yield connection
-
-
-def task_attempt() -> Column:
-    """A number that all rows of one task attempt share, and that differs when the task runs again.
-
-    Spark names a task's thread after the attempt. Reading that name keeps the wide rows away from Python workers.
-    """
-    return F.xxhash64(F.reflect(F.lit("java.lang.Thread"), F.lit("currentThread")))
+
+def copy_tag() -> Column:
+    """A random number that differs when a task runs again, as Spark's own random numbers on purpose do not."""
+    return F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
 
 
 def embedded_database(spark: SparkSession, folder: str) -> DatabaseTable:

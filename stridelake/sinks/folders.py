@@ -1,8 +1,11 @@
 """Parquet and JSON Lines folders."""
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -11,6 +14,7 @@ from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.schema import BRONZE_SCHEMA, LOAD_DATE, LOAD_TIME, revise
 from stridelake.session import materialize
 from stridelake.sinks.files import Files
+from stridelake.sinks.origins import ORIGIN
 
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -46,6 +50,35 @@ def write_files(rows: DataFrame, path: str, suffix: str, ending: str = "\n") ->
             files.move(name, name.removesuffix(".txt") + suffix)
 
 
+def append_beside(folders: Mapping[str, DataFrame] | None, load_id: str | None) -> None:
+    """Append what belongs to a load to Parquet folders, by path."""
+    for path, rows in (folders or {}).items():
+        _append(rows.sparkSession, rows.write, path, load_id)
+
+
+def _append(spark: SparkSession, writer: DataFrameWriter, path: str, load_id: str | None) -> None:
+    """A load with an id is written to a folder that readers skip, and its files are moved out once all are there.
+
+    That folder stays as the record of the load, so a second call only moves the files that the first did not.
+    """
+    if load_id is None:
+        writer.mode("append").parquet(path)
+        return
+    files, own = Files(spark, path), f"_loads/{sha256(load_id.encode()).hexdigest()[:32]}"
+    if not files.find(f"{own}/*/_COMPLETE"):
+        attempt = f"{own}/{uuid.uuid4().hex}"
+        writer.parquet(f"{path}/{attempt}")
+        files.mark(f"{attempt}/_COMPLETE")
+    _move_out(files, own)
+
+
+def _move_out(files: Files, loads: str) -> None:
+    for name in files.find(f"{loads}/*/part-*") + files.find(f"{loads}/*/*=*/part-*"):
+        *attempt, final_name = name.split("/", 3)
+        if files.exists("/".join([*attempt, "_COMPLETE"])):
+            files.move(name, final_name)
+
+
 def reject_unknown_columns(rows: DataFrame, known: list[str]) -> None:
     lower_case = {name.lower() for name in known}
     if unknown := [name for name in rows.columns if name.lower() not in lower_case]:
@@ -94,14 +127,21 @@ class ParquetTable:
     def create_if_absent(self) -> None:
         empty_table(self.spark, self.schema).write.mode("ignore").parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        self._conform(rows).write.mode("append").parquet(self.path)
+    def finish_pending(self) -> None:
+        _move_out(Files(self.spark, self.path), "_loads/*")
+
+    def append(
+        self, rows: DataFrame, load_id: str | None = None, beside: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        writer = self._conform(rows).write
+        append_beside(beside, load_id)
+        _append(self.spark, writer, self.path, load_id)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        reject_unknown_columns(rows, self.schema.fieldNames())
+        reject_unknown_columns(rows, [*self.schema.names, ORIGIN])
         return rows.to(self.schema)
 
 
@@ -113,15 +153,23 @@ class DailyParquetTable(ParquetTable):
     max_rows_per_file: int = MAX_ROWS_PER_FILE
 
     def create_if_absent(self) -> None:
-        self._write(with_load_date(empty_table(self.spark, self.schema), self.date_from), "ignore")
-
-    def append(self, rows: DataFrame, at_most: int | None = None) -> None:
+        self._writer(with_load_date(empty_table(self.spark, self.schema), self.date_from)).parquet(self.path, "ignore")
+
+    def append(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        beside: Mapping[str, DataFrame] | None = None,
+        at_most: int | None = None,
+    ) -> None:
         """A caller who knows that there are ``at_most`` so many rows may save a count."""
-        self._write(self._arranged(rows, at_most is not None and at_most <= self.max_rows_per_file), "append")
+        writer = self._writer(self._arranged(rows, at_most is not None and at_most <= self.max_rows_per_file))
+        append_beside(beside, load_id)
+        _append(self.spark, writer, self.path, load_id)
 
     def write_new(self, rows: DataFrame) -> None:
         """Create the table with these rows. An existing path is an error."""
-        self._write(self._arranged(rows), "errorifexists")
+        self._writer(self._arranged(rows)).parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(revise(self.schema, **{LOAD_DATE: DateType()})).parquet(self.path)
@@ -130,6 +178,5 @@ class DailyParquetTable(ParquetTable):
         dated = with_load_date(self._conform(rows), self.date_from)
         return arrange_in_fewest_files(dated, self.max_rows_per_file, small)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("maxRecordsPerFile", self.max_rows_per_file)
-        writer.partitionBy(LOAD_DATE).parquet(self.path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", self.max_rows_per_file).partitionBy(LOAD_DATE)

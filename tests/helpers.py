@@ -86,3 +86,9 @@ def final_plan(result):
     """The physical plan as it was executed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def staging_tables(table):
+    """All tables of a Derby database but the given one and its ledger."""
+    names = table.database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'", most=100)
+    return {name.lower() for (name,) in names} - {table.table, f"{table.table}_loads", f"{table.table}_parts"}

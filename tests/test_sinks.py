@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from stridelake.sinks import database
 from stridelake.sinks.batches import AppendLog, BatchFolder, UpsertTable
+from stridelake.sinks.files import Files
 from stridelake.sinks.folders import DailyParquetTable, ParquetTable, write_table
-from tests.helpers import assert_rows, final_plan, frame, rows_of
+from tests.helpers import assert_rows, final_plan, frame, staging_tables
 from tests.plain.reading import bronze_form
 
 NOON = datetime(2024, 7, 1, 12, 0, 0, 123_456, UTC)
@@ -48,8 +49,27 @@ def test_a_target_refuses_a_column_that_it_lacks(spark, target):
     assert target.read().isEmpty()
 
 
-def user_tables(table):
-    return rows_of(table.spark.read.jdbc(table.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"))
+def test_a_load_with_an_id_counts_once_with_what_it_writes_beside(spark, target, tmp_path):
+    target.create_if_absent()
+    for load_id in ("Monday's", "Monday's", "monday's"):
+        target.append(frame(spark, ROWS, BRONZE_SCHEMA), load_id, {f"{tmp_path}/rejects": spark.range(2)})
+    assert_rows(target.read().select(BRONZE_COLUMNS), [tuple(row.values()) for row in ROWS * 2])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), [(0,), (1,)] * 2)
+
+
+def test_a_folder_gets_the_rest_of_a_load_that_broke_off_among_its_files(spark, tmp_path, monkeypatch):
+    table, move = DailyParquetTable(spark, str(tmp_path)), Files.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Files, "move", move_and_stop)
+        table.append(frame(spark, ROWS, BRONZE_SCHEMA), "broken")
+    assert 0 < table.read().count() < len(ROWS)
+    table.finish_pending()
+    assert_rows(table.read().select(BRONZE_COLUMNS), [tuple(row.values()) for row in ROWS])
 
 
 @pytest.fixture
@@ -64,50 +84,48 @@ def numbered_rows(spark, count):
 def test_a_repeated_database_task_neither_doubles_rows_nor_restages_the_load(spark, derby, monkeypatch):
     stage, calls = database.DatabaseTable._stage, []
 
-    def stage_with_repeated_tasks(table, parts):
+    def stage_with_repeated_tasks(table, rows, staging):
         calls.append(table)
-        for attempt in (parts.limit(3), parts, parts.where("staged_part = 0")):
-            stage(table, attempt)
+        for attempt in (rows.limit(3), rows, rows.where("_origin.row < 7").repartition(3)):
+            stage(table, attempt, staging)
 
     monkeypatch.setattr(database.DatabaseTable, "_stage", stage_with_repeated_tasks)
     derby.create_if_absent()
-    derby.append(numbered_rows(spark, 30).coalesce(2))
-    assert_rows(derby.read().select("id"), [(str(n),) for n in range(30)])
-    assert len(calls) == 1 and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
+    derby.append(numbered_rows(spark, 30).union(numbered_rows(spark, 5)).coalesce(2))
+    assert_rows(derby.read().select("id"), [(str(n),) for n in [*range(30), *range(5)]])
+    assert len(calls) == 1 and not staging_tables(derby)
 
 
-def test_task_attempts_are_told_apart_without_python(spark):
-    rows = spark.range(0, 1_000, numPartitions=20).select(F.spark_partition_id(), database.task_attempt())
-    first, again = set(rows.collect()), set(rows.select("*").collect())
-    assert len(first) == len(again) == 20 and len({attempt for _, attempt in first | again}) == 40
+def test_copies_of_a_row_are_told_apart_without_python(spark):
+    rows = spark.range(0, 1_000, numPartitions=20).select(database.copy_tag())
+    assert len(set(rows.collect()) | set(rows.collect())) == 2_000
     assert "Python" not in final_plan(rows)
 
 
 def test_an_incomplete_staging_leaves_the_table_unchanged(spark, derby, monkeypatch):
     stage = database.DatabaseTable._stage
-    monkeypatch.setattr(database.DatabaseTable, "_stage", lambda table, parts: stage(table, parts.limit(2)))
+    monkeypatch.setattr(database.DatabaseTable, "_stage", lambda table, rows, name: stage(table, rows.limit(2), name))
     derby.create_if_absent()
     with pytest.raises(RuntimeError, match="unchanged"):
         derby.append(frame(spark, ROWS, BRONZE_SCHEMA))
-    assert derby.read().isEmpty() and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
+    assert derby.read().isEmpty() and not staging_tables(derby)
 
 
-def test_publishing_goes_on_from_the_ledger_after_a_break(spark, derby, monkeypatch):
-    execute = database.DatabaseTable._execute
+def test_connections_share_a_table_by_its_index_and_read_one_without_in_one_pass(spark, derby):
+    moments = [None, *(NOON + timedelta(hours=n * n) for n in range(80))]
+    rows = [bronze_form({"resource_state": n}, moment) for n, moment in enumerate(moments)]
+    original = replace(derby, table="original", narrow=True)
+    for table in (derby, original):
+        table.create_if_absent()
+        table.append(frame(spark, rows, BRONZE_SCHEMA))
 
-    def lose_the_connection(table, *statements):
-        if statements and '"staged_part" = 1 ' in statements[0]:
-            raise ConnectionError
-        execute(table, *statements)
+    def shares(table):
+        assert_rows(table.read(), [tuple(row.values()) for row in rows])
+        return sorted(row["count"] for row in table.read().groupBy(F.spark_partition_id()).count().collect())
 
-    derby.create_if_absent()
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(database.DatabaseTable, "_execute", lose_the_connection)
-        derby.append(numbered_rows(spark, 30).coalesce(1))
-    assert derby.read().count() == 23
-    for _ in range(2):
-        derby.publish(sorted(user_tables(derby))[1][0])
-    assert_rows(derby.read().select("id"), [(str(n),) for n in range(30)])
+    assert shares(derby) == [1] + [10] * 8 and shares(original) == [81]
+    derby.database.execute('CREATE INDEX by_state ON original ("resource_state")')
+    assert shares(original) == [10] * 7 + [11]
 
 
 def test_a_table_with_one_load_time_is_read_by_all_connections(spark, derby):
@@ -123,7 +141,7 @@ def test_a_value_too_long_for_a_narrow_table_is_named_before_any_write(spark, de
     fitting, wide = (bronze_form({"id": 9, "laps": "é" * 32_767 + end}, NOON) for end in ("x", "é"))
     with pytest.raises(database.OversizeValues, match="2 rows .*description of id 1; laps of id 9"):
         derby.append(frame(spark, [*ROWS, fitting, wide], BRONZE_SCHEMA).coalesce(1))
-    assert derby.read().isEmpty() and user_tables(derby) == [("ACTIVITY_DETAIL_BRONZE",)]
+    assert derby.read().isEmpty() and not staging_tables(derby)
     derby.append(frame(spark, [fitting], BRONZE_SCHEMA))
     assert_rows(derby.read(), [tuple(fitting.values())])
 
