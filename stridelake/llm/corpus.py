@@ -56,14 +56,14 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def training_sample(rows: DataFrame, stratum_size: Column, limit: int) -> pa.Table:
-    """At most ``limit`` rows, chosen by their ``doc_id`` alone and about equally from each stratum.
+def training_sample(rows: DataFrame, stratum_size: Column, limit: int, key: Sequence[str] = ("doc_id",)) -> pa.Table:
+    """At most ``limit`` rows, chosen by their ``key`` alone and about equally from each stratum.
 
-    A row's turn is a hash of its id below the size of its stratum, so each stratum has about one row per turn.
+    A row's turn is a hash of its key below the size of its stratum, so each stratum has about one row per turn.
     Rows whose turn cannot come up are left at the scan.
     """
-    drawn = rows.withColumn("turn", F.pmod(F.xxhash64("doc_id"), stratum_size)).where(F.col("turn") < limit)
-    return drawn.orderBy("turn", "doc_id").limit(limit).toArrow().sort_by("doc_id")
+    drawn = rows.withColumn("turn", F.pmod(F.xxhash64(*key), stratum_size)).where(F.col("turn") < limit)
+    return drawn.orderBy("turn", *key).limit(limit).toArrow().sort_by([(name, "ascending") for name in key])
 
 
 def with_later(

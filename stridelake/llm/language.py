@@ -1,4 +1,8 @@
-"""Tell the language of documents with a byte convolutional network that is trained on the corpus's own labels."""
+"""Tell the language of documents with a byte convolutional network that is trained on the corpus's own labels.
+
+A softmax names one of its languages for any text, often with confidence. The filter therefore also asks whether a
+text is *familiar*: whether its triples of bytes are common in the training text of that language.
+"""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -10,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.blocks import Block, as_bytes, blocks_of, ranges
+from stridelake.llm.blocks import BLOCK_BYTES, Block, as_bytes, blocks_of, flat_bytes, part_of, ranges
 from stridelake.llm.byte_network import PADDING, ByteNetwork
 from stridelake.llm.corpus import distinct_documents, texts_of, training_sample, without
 from stridelake.operators.keyed import broadcast_if_small
@@ -19,64 +23,80 @@ from stridelake.session import materialize
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
-_WINDOWS_PER_EXAMPLE, _WINDOWS_AT_ONCE = 4, 32
+_WINDOWS_AT_ONCE = 32
+# A language's common triples make up this share of its training text. The rest has the junk that bears its label.
+_COMMON_SHARE, _TRIPLE_SLOTS = 0.99, 1 << 24
+# Each text is credited with this many common triples, so that one odd word is too little to condemn it.
+_BENEFIT_OF_DOUBT = 8
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint16)
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages in the order of the network's classes. Without any, there is no network."""
+    """The learned languages in the order of the network's classes. Without any, there is nothing else either."""
 
     languages: list[str]
-    network: ByteNetwork | None
+    network: ByteNetwork | None = None
+    common_triples: np.ndarray | None = None  # The slot of each language's common triples.
+    usual_shares: np.ndarray | None = None  # The share of such triples to expect in a new text of each language.
 
 
 def train_language_model(
     labelled: DataFrame,
-    max_examples: int = 10_000,
+    max_examples: int = 40_000,
     widths: Sequence[int] = (2, 3, 5),
     filters: int = 24,
     steps: int = 600,
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``max_examples`` documents, four windows of each.
+    """Cut every labelled text into all its windows, and learn ``lang`` from at most ``max_examples`` of those.
 
     The languages take turns in being sampled, so a rare one is learned too. Documents with a null ``lang`` or
-    without a letter teach nothing. The same rows give the same model however they are partitioned.
+    without a letter teach nothing, and neither does a table without that column. The same rows give the same model
+    however they are partitioned.
     """
+    if "lang" not in map(str.lower, labelled.columns):
+        return LanguageModel([])
     documents = distinct_documents(labelled.select("doc_id", "text", F.col("lang").cast("string")))
-    sizes = broadcast_if_small(materialize(documents.groupBy("lang").count()))
-    text = F.col("text").cast("binary")
-    room = F.greatest(F.length(text) - WINDOW_BYTES + 1, F.lit(1))
-    starts = [F.pmod(F.xxhash64("doc_id", F.lit(number)), room) for number in range(_WINDOWS_PER_EXAMPLE)]
-    cut = F.array(*(F.substring(text, start + 1, WINDOW_BYTES) for start in starts))
-    usable = documents.where(_has_letter(F.col("text"))).select("doc_id", "lang", cut.alias("cut"))
-    examples = training_sample(usable.join(sizes, "lang"), F.col("count"), max_examples)
+    usable, last = as_bytes(documents.where(_has_letter(F.col("text")))), F.length("text") - 1
+    sizes = usable.groupBy("lang").agg(F.sum(F.floor(last / WINDOW_BYTES) + 1).alias("windows"))
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(WINDOW_BYTES)))
+    cut = usable.join(broadcast_if_small(materialize(sizes)), "lang").withColumn("start", starts)
+    cut = cut.withColumn("text", F.substring("text", F.col("start") + 1, WINDOW_BYTES))
+    examples = training_sample(cut, F.col("windows"), max_examples, key=["doc_id", "start"])
     if not len(examples):
-        return LanguageModel([], None)
+        return LanguageModel([])
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    cuts = pa.record_batch({"text": examples["cut"].combine_chunks().flatten()})
-    windows = np.concatenate([_windows(block)[0] for block in blocks_of([cuts])])
-    network = ByteNetwork.trained(windows, np.repeat(labels, _WINDOWS_PER_EXAMPLE), widths, filters, steps)
-    return LanguageModel(languages.tolist(), network)
+    block = Block(examples, *flat_bytes(examples["text"]))
+    network = ByteNetwork.trained(_windows(block)[0], labels, widths, filters, steps)
+    return LanguageModel(languages.tolist(), network, *_common_triples(block, labels))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, with_familiarity: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
 
     The whole text is cut into windows, whose probabilities are averaged by their length, so a text that mixes
-    languages scores low. A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-    model has learned nothing. Rows without an id are ignored, rows that share one count once with their greatest
-    text, other columns play no part, and an empty table gives no rows.
+    languages scores low. Of equally likely languages, the first by code points is named. A text that is null or has
+    no letter is ``und`` with score 0, and so is every text if the model has learned nothing. ``familiarity`` is
+    the text's share of common triples, as a share of what is usual in its language, and at most 1.
+
+    Rows without an id are ignored, rows that share one count once with their greatest text, other columns play no
+    part, and an empty table gives no rows.
     """
     # The model's size depends on its settings and the number of languages alone.
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.network and vars(model.network)))
+    plain = tuple(model._replace(network=model.network and vars(model.network)))
+    shared = docs.sparkSession.sparkContext.broadcast(plain)
     texts = texts_of(docs).withColumn("text", F.when(_has_letter(F.col("text")), F.col("text")).otherwise(""))
-    return as_bytes(texts).mapInArrow(partial(_predict, shared), "doc_id bigint, lang_pred string, score double")
+    columns = "doc_id bigint, lang_pred string, score double" + ", familiarity double" * with_familiarity
+    return as_bytes(texts).mapInArrow(partial(_predict, shared, with_familiarity), columns)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.65
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.65,
+    min_familiarity: float = 0.5,
 ) -> DataFrame:
-    """The documents, with all their columns, that score at least ``min_score`` for one of ``languages``.
+    """The documents, with all their columns, that reach both minimums for one of ``languages``.
 
     By default these are all that the model has learned. Texts without a letter always go. A model that has
     learned nothing has no ground to reject any other.
@@ -84,8 +104,8 @@ def keep_languages(
     if model.network is None:
         return distinct_documents(docs).where(_has_letter(F.col("text")))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    accepted = wanted & (F.col("score") > 0) & (F.col("score") >= min_score)
-    return without(docs, identify_languages(docs, model).where(~accepted))
+    accepted = wanted & (F.col("score") > 0) & (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return without(docs, identify_languages(docs, model, with_familiarity=True).where(~accepted))
 
 
 def _has_letter(text: Column) -> Column:
@@ -103,16 +123,57 @@ def _windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return windows, row, filled
 
 
-def _predict(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    languages, parameters = shared.value
-    names = np.array([UNDETERMINED, *languages], object)
+def _triple_slots(block: Block, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each triple of bytes within a text, and its slot, which depends on the row's language."""
+    row = np.repeat(np.arange(len(languages), dtype=np.int32), np.diff(block.offsets))
+    data, within = _LOWER_CASE[block.data].astype(np.int32), row[:-2] == row[2:]
+    triples, row = (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[within], row[2:][within]
+    return row, triples ^ (languages * 0x9E3779 % _TRIPLE_SLOTS).astype(np.int32)[row]
+
+
+def _common_triples(examples: Block, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    row, slots = _triple_slots(examples, labels)
+    common, usual = [], []
+    for language in range(labels.max() + 1):
+        seen, counts = np.unique(slots[labels[row] == language], return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        kept = order[np.cumsum(counts[order]) - counts[order] < _COMMON_SHARE * counts.sum()]
+        common.append(seen[kept])
+        # A triple that was seen once would not have been, had its text been a new one.
+        usual.append((counts[kept][counts[kept] > 1].sum() + 1) / (counts.sum() + 1))
+    return np.concatenate(common), np.array(usual)
+
+
+def _parts(block: Block, overlap: int) -> list[Block]:
+    """A very long text in slices that start with a window."""
+    if len(block.data) <= BLOCK_BYTES:
+        return [block]
+    return [part_of(block, at, at + BLOCK_BYTES + overlap) for at in range(0, len(block.data), BLOCK_BYTES)]
+
+
+def _predict(shared: Broadcast, with_familiarity: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    languages, parameters, common_triples, usual_shares = shared.value
+    names, is_common = np.array([UNDETERMINED, *languages], object), np.zeros(_TRIPLE_SLOTS, bool)
+    if parameters:
+        is_common[common_triples] = True
     for block in blocks_of(batches):
-        totals = np.zeros((len(block.ids), len(names)))
-        if parameters:
-            network, (windows, row, filled) = ByteNetwork(**parameters), _windows(block)
+        totals, lengths = np.zeros((len(block.ids), len(names))), np.diff(block.offsets)
+        for part in _parts(block, overlap=0) if parameters else ():
+            network, (windows, row, filled) = ByteNetwork(**parameters), _windows(part)
             for first in range(0, len(row), _WINDOWS_AT_ONCE):
                 some = slice(first, first + _WINDOWS_AT_ONCE)
                 np.add.at(totals[:, 1:], row[some], network.probabilities(windows[some]) * filled[some, None])
-        score = np.minimum(totals.max(axis=1) / np.maximum(np.diff(block.offsets), 1), 1)
-        predicted = pa.array(names[totals.argmax(axis=1)], pa.string())
-        yield pa.record_batch({"doc_id": block.ids, "lang_pred": predicted, "score": score})
+        best, score = totals.argmax(axis=1), np.minimum(totals.max(axis=1) / np.maximum(lengths, 1), 1)
+        columns = {"doc_id": block.ids, "lang_pred": pa.array(names[best], pa.string()), "score": score}
+        if with_familiarity:
+            shares = _common_shares(block, best - 1, is_common) / (usual_shares[best - 1] if parameters else 1)
+            columns["familiarity"] = np.minimum(shares, 1) * (best > 0)
+        yield pa.record_batch(columns)
+
+
+def _common_shares(block: Block, languages: np.ndarray, is_common: np.ndarray) -> np.ndarray:
+    uncommon = np.zeros(len(languages))
+    for part in _parts(block, overlap=2):
+        row, slots = _triple_slots(part, languages)
+        uncommon += np.bincount(row[~is_common[slots]], minlength=len(languages))
+    return 1 - uncommon / (np.maximum(np.diff(block.offsets) - 2, 0) + _BENEFIT_OF_DOUBT)

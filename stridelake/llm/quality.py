@@ -4,26 +4,30 @@ The unlabelled corpus is a mixture: a share ``prior`` of it is like the trusted
 documents is thus the loss on the corpus less ``prior`` times that on the trusted ones. That estimate is unbiased,
 but a model can overfit it to below zero, so it is held at zero (Kiryo et al., 2017). The prior is estimated from
 the documents that score highest (Garg et al., 2021), and the two steps take turns.
+
+Under the logistic loss this risk is the greater of two convex functions. With weight decay it has one minimum,
+which Newton's method finds in a few passes over the corpus. Each pass adds up the loss and its derivatives over
+all tasks, so the model does not depend on how the rows are ordered or partitioned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.blocks import as_bytes, binary_array, blocks_of, flat_bytes
-from stridelake.llm.byte_network import Adam
 from stridelake.llm.corpus import texts_of, training_sample
 from stridelake.llm.text_style import FEATURES, style_features
 from stridelake.session import materialize
 
-_BATCH, _LEAST_STEPS, _LEARNING_RATE, _DECAY = 256, 400, 0.1, 1e-4
-_FIRST_PRIOR, _LEAST_ROWS_PER_TASK = 0.5, 5_000
+DECAY = 1e-4
+_FIRST_PRIOR = 0.5
+# A fit ends once a step promises less than this, or after so many passes. All but the last only serve the prior.
+_FINAL_GAIN, _ROUGH_GAIN, _MOST_PASSES = 1e-10, 1e-3, 60
 # The trusted documents' quantiles at which the prior is read off.
 _QUANTILES = np.linspace(0.05, 0.5, 10)
 
@@ -35,6 +39,14 @@ class QualityModel(NamedTuple):
     prior: float
 
 
+class Loss(NamedTuple):
+    """The mean loss of some rows if all of them were bad, with its first and second derivatives by the weights."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
 def style_table(docs: DataFrame) -> DataFrame:
     """``doc_id`` and packed ``features`` of every whole text, computed once for both training and scoring.
 
@@ -49,23 +61,29 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from all rows of a :func:`style_table` and at most ``max_trusted`` of them whose id is in ``trusted``.
 
-    In each round every task descends on its own rows, and the tasks' weights are averaged. ``prior`` is estimated
-    unless given. Null, repeated and unknown ids in ``trusted`` are ignored; if none is left, all scores are 0.5.
+    ``prior`` is estimated between the ``rounds`` unless it is given. Null, repeated and unknown ids in ``trusted``
+    are ignored; if none is left, all scores are 0.5.
     """
     known = styles.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
     positives = _matrix(training_sample(known, F.lit(max(known.count(), 1)), max_trusted)["features"])
     model = QualityModel(np.zeros(FEATURES + 1), _FIRST_PRIOR if prior is None else prior)
     if not len(positives):
         return model
-    # A task with few rows would fit their chance mixture.
-    styles = styles.coalesce(max(styles.count() // _LEAST_ROWS_PER_TASK, 1))
-    shared = styles.sparkSession.sparkContext.broadcast(positives)
-    for number in range(rounds):
-        if number and prior is None:
-            model = model._replace(prior=_estimate_prior(styles, positives, model))
-        rows, *weights = _column_sums(styles, partial(_descend, shared, model))
-        model = model._replace(weights=np.array(weights) / rows)
-    return model
+    corpus, estimate = _Corpus(styles.select("features"), positives), model.prior
+    for _ in range(rounds - 1 if prior is None else 0):
+        weights = minimise_risk(model, positives, corpus.loss, _ROUGH_GAIN)
+        estimate = corpus.prior(weights)
+        model = QualityModel(weights, cautious_prior(estimate, len(positives)))
+    return QualityModel(minimise_risk(model, positives, corpus.loss, _FINAL_GAIN), estimate)
+
+
+def cautious_prior(estimate: float, trusted: int) -> float:
+    """What the risk takes for an estimate from so many trusted documents: two standard errors less.
+
+    A prior that is too low costs the good documents a little score. One that is too high lets the bad ones in.
+    """
+    below = np.median(_QUANTILES)
+    return estimate / (1 + 2 * np.sqrt(below / (1 - below) / trusted))
 
 
 def score_quality(styles: DataFrame, model: QualityModel) -> DataFrame:
@@ -73,19 +91,85 @@ def score_quality(styles: DataFrame, model: QualityModel) -> DataFrame:
     return styles.mapInArrow(partial(_scores, model.weights), "doc_id bigint, score double")
 
 
-def risk_gradient(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The direction against which to step, under the logistic loss.
-
-    It is the gradient of the unbiased risk while the estimated loss on bad documents is not negative. Else it is
-    the one that raises that estimate back to zero.
+def minimise_risk(
+    start: QualityModel, positives: np.ndarray, unlabelled: Callable[[np.ndarray], Loss], least_gain: float
+) -> np.ndarray:
+    """The weights with the least non-negative risk. ``unlabelled`` gives the corpus's loss for any weights."""
+    weights, share = start.weights, 1.0
+    risk, step, gain = newton_step(weights, positives, unlabelled(weights), start.prior)
+    for _ in range(_MOST_PASSES):
+        if share * gain < least_gain:
+            break
+        tried = weights + share * step
+        outcome = newton_step(tried, positives, unlabelled(tried), start.prior)
+        if outcome[0] < risk:
+            weights, share, (risk, step, gain) = tried, 1.0, outcome
+        else:
+            share /= 2
+    return weights
+
+
+def newton_step(
+    weights: np.ndarray, positives: np.ndarray, unlabelled: Loss, prior: float
+) -> tuple[float, np.ndarray, float]:
+    """The risk with its weight decay, the step to the least risk of its quadratic model, and what that gains.
+
+    The estimated loss on bad documents counts in full if the step leaves it above zero. Otherwise it counts just
+    so much that the step takes it to zero.
     """
-    on_positives, on_unlabelled = positives @ weights, unlabelled @ weights
-    negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positives).mean()
-    as_bad = _sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-    as_bad -= prior * _sigmoid(on_positives) @ positives / len(positives)
-    if negative_risk < 0:
-        return -as_bad
-    return as_bad - prior * _sigmoid(-on_positives) @ positives / len(positives)
+    as_bad = logistic_loss(positives, weights)
+    mean = positives.mean(axis=0)
+    good = Loss(prior * (as_bad.value - mean @ weights), prior * (as_bad.gradient - mean), prior * as_bad.curvature)
+    bad = Loss(*(whole - prior * part for whole, part in zip(unlabelled, as_bad)))
+
+    def solved(share: float) -> tuple[np.ndarray, float]:
+        gradient = good.gradient + share * bad.gradient + DECAY * weights
+        step = -np.linalg.solve(good.curvature + share * bad.curvature + DECAY * np.eye(len(weights)), gradient)
+        return step, max(bad.value, 0) - share * bad.value - gradient @ step / 2
+
+    low, high = 0.0, 1.0
+    while high - low > 1e-13:
+        step, gain = solved(middle := (low + high) / 2)
+        stays_positive = bad.value + bad.gradient @ step + step @ bad.curvature @ step / 2 > 0
+        low, high = (middle, high) if stays_positive else (low, middle)
+    return good.value + max(bad.value, 0) + DECAY * weights @ weights / 2, step, gain
+
+
+def logistic_loss(rows: np.ndarray, weights: np.ndarray) -> Loss:
+    logits = rows @ weights
+    score = _sigmoid(logits)
+    curvature = (rows.T * (score * (1 - score))) @ rows
+    return Loss(np.logaddexp(0, logits).mean(), score @ rows / len(rows), curvature / len(rows))
+
+
+class _Corpus:
+    """What training needs to know of the unlabelled rows. One pass measures all of it for one set of weights."""
+
+    def __init__(self, features: DataFrame, positives: np.ndarray):
+        self._features, self._positives = features, positives
+        self._measured: dict[bytes, tuple[Loss, float]] = {}
+
+    def loss(self, weights: np.ndarray) -> Loss:
+        return self._measure(weights)[0]
+
+    def prior(self, weights: np.ndarray) -> float:
+        """Where only good documents score, the corpus is ``prior`` times as dense as the trusted ones.
+
+        The median over several thresholds evens out the chance in any one of them.
+        """
+        return self._measure(weights)[1]
+
+    def _measure(self, weights: np.ndarray) -> tuple[Loss, float]:
+        if (key := weights.tobytes()) not in self._measured:
+            trusted = self._positives @ weights
+            thresholds = np.quantile(trusted, _QUANTILES) - 1e-9
+            lists = self._features.mapInArrow(partial(_task_sums, weights, thresholds), "sums array<double>")
+            added = lists.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).toArrow().sort_by("pos")
+            means = added[1].to_numpy()[1:] / added[1][0].as_py()
+            above, value, gradient, curvature = np.split(means, np.cumsum([len(thresholds), 1, len(weights)]))
+            prior = np.clip(np.median(above / (trusted[:, None] >= thresholds).mean(axis=0)), 0.01, 0.99)
+            self._measured[key] = Loss(value[0], gradient, curvature.reshape(len(weights), -1)), float(prior)
+        return self._measured[key]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -94,7 +178,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _matrix(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     features = flat_bytes(packed)[0].view(np.float32).reshape(-1, FEATURES)
-    return np.column_stack([features, np.ones(len(features), np.float32)])
+    return np.column_stack([features, np.ones(len(features))])
 
 
 def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,49 +187,17 @@ def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": block.ids, "features": packed})
 
 
-def _column_sums(styles: DataFrame, per_task) -> list[float]:
-    """Add up the one list of numbers that each task with rows gives."""
-    lists = styles.select("features").mapInArrow(per_task, "numbers array<double>")
-    sums = lists.select(F.posexplode("numbers")).groupBy("pos").agg(F.sum("col")).collect()
-    return [total for _, total in sorted(sums)]
-
-
-def _descend(shared: Broadcast, model: QualityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass over all of a task's rows, several times if they are few. Gives their number, and times that the weights."""
-    positives, weights, random = shared.value, model.weights.copy(), np.random.default_rng(0)
-    optimiser, rows, total = Adam([weights]), 0, np.zeros_like(weights)
-    for batch in filter(len, batches):
-        unlabelled = _matrix(batch["features"])
-        passes = -(-_LEAST_STEPS * _BATCH // len(unlabelled))
-        order = np.concatenate([random.permutation(len(unlabelled)) for _ in range(passes)])
-        steps = np.array_split(order, len(order) // _BATCH)
-        for step, some in enumerate(steps):
-            trusted = positives[random.integers(len(positives), size=_BATCH)]
-            gradient = risk_gradient(weights, trusted, unlabelled[some], model.prior) + _DECAY * weights
-            optimiser.step([gradient], _LEARNING_RATE * (1 - step / len(steps)))
-        rows, total = rows + len(unlabelled), total + len(unlabelled) * weights
-    if rows:
-        yield pa.record_batch({"numbers": [np.append(rows, total)]})
-
-
-def _estimate_prior(styles: DataFrame, positives: np.ndarray, model: QualityModel) -> float:
-    """Where only good documents score, the corpus is ``prior`` times as dense as the trusted ones.
-
-    The median over several thresholds evens out the chance in any one of them.
-    """
-    trusted = positives @ model.weights
-    thresholds = np.quantile(trusted, _QUANTILES) - 1e-9
-    rows, *above = _column_sums(styles, partial(_count_above, model.weights, thresholds))
-    ratios = np.array(above) / rows / (trusted[:, None] >= thresholds).mean(axis=0)
-    return float(np.clip(np.median(ratios), 0.01, 0.99))
-
-
-def _count_above(
+def _task_sums(
     weights: np.ndarray, thresholds: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        above = (_matrix(batch["features"]) @ weights)[:, None] >= thresholds
-        yield pa.record_batch({"numbers": [np.append(float(len(batch)), above.sum(axis=0))]})
+    """The number of a task's rows, how many reach each threshold, and the sums behind their :class:`Loss`."""
+    sums = 0
+    for batch in filter(len, batches):
+        rows = _matrix(batch["features"])
+        above = ((rows @ weights)[:, None] >= thresholds).mean(axis=0)
+        sums += len(rows) * np.concatenate([1, above, *logistic_loss(rows, weights)], axis=None)
+    if np.ndim(sums):
+        yield pa.record_batch({"sums": [sums]})
 
 
 def _scores(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from stridelake.llm.blocks import Block, mix, run_starts, word_bounds, word_names
+from stridelake.llm.blocks import BLOCK_BYTES, Block, mix, run_starts, slices_of, word_bounds, word_names
 
 # Kinds of bytes. Any other ASCII byte is a symbol, and bytes from 128 on count as lower-case letters.
 _KINDS = (
@@ -22,34 +22,54 @@ _PHRASE_WORDS = (2, 5)
 FEATURES = _KIND_COUNT**2 + (len(_WORD_LENGTHS) + 1) + (len(_PHRASE_WORDS) + 1) + 1
 
 
-def style_features(block: Block) -> np.ndarray:
+def style_features(block: Block, slice_bytes: int = BLOCK_BYTES // 4) -> np.ndarray:
     """One row of :data:`FEATURES` numbers from 0 to 1 for each whole text of a block.
 
     They are the shares of each pair of kinds of bytes, of word lengths, of words that are said twice in a row and
-    of phrases that repeat within the text, and one that falls with the number of words.
+    of phrases that repeat within the text, and one that falls with the number of words. A long text is read in
+    slices, and only a hash of each word is held for all of it.
     """
-    count, lengths = len(block.offsets) - 1, np.diff(block.offsets)
-    kind = _KIND_OF[block.data]
-    before = np.roll(kind, 1)
-    before[block.offsets[:-1][lengths > 0]] = _KIND_OF[ord("\n")]
-    pairs = _shares(np.repeat(np.arange(count), lengths), before * _KIND_COUNT + kind, count, _KIND_COUNT**2)
-
-    starts, ends, offsets = word_bounds(block)
-    words = np.diff(offsets)
-    row = np.repeat(np.arange(count), words)
-    sizes = _shares(row, np.searchsorted(_WORD_LENGTHS, ends - starts), count, len(_WORD_LENGTHS) + 1)
-
-    names, phrase = word_names(block.data, starts, ends), row.astype(np.uint64)
-    repeats = [_shares(row, ~run_starts(row, names), count, 2)[:, 1]]
-    for width in range(1, max(_PHRASE_WORDS) + 1):
-        phrase = mix(phrase[: len(names[width - 1 :])] + names[width - 1 :])
-        if width in _PHRASE_WORDS:
-            whole = np.flatnonzero(row[: len(phrase)] == row[width - 1 :])
-            order = whole[np.argsort(phrase[whole])]
-            repeats.append(_shares(row[order], ~run_starts(phrase[order]), count, 2)[:, 1])
-    return np.column_stack([np.sqrt(pairs), sizes, *repeats, 1 / np.sqrt(1 + words)]).astype(np.float32)
-
-
-def _shares(row: np.ndarray, category: np.ndarray, rows: int, categories: int) -> np.ndarray:
-    counts = np.bincount(row * categories + category, minlength=rows * categories).reshape(rows, categories)
+    count, pairs, sizes, names = len(block.offsets) - 1, 0, 0, []
+    for start, part in slices_of(block, slice_bytes):
+        kind, lengths = _KIND_OF[part.data], np.diff(part.offsets)
+        before = np.roll(kind, 1)
+        before[part.offsets[:-1][lengths > 0]] = _KIND_OF[block.data[start - 1] if start else ord("\n")]
+        pairs += _counts(lengths, before * _KIND_COUNT + kind, _KIND_COUNT**2)
+        starts, ends, offsets = word_bounds(part)
+        sizes += _counts(np.diff(offsets), np.searchsorted(_WORD_LENGTHS, ends - starts), len(_WORD_LENGTHS) + 1)
+        names.append(word_names(part.data, starts, ends))
+
+    words, names = sizes.sum(axis=1), np.concatenate(names)
+    row = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), words)
+    repeats = [np.bincount(row[~run_starts(row, names)], minlength=count) / np.maximum(words, 1)]
+    for width in _PHRASE_WORDS:
+        repeats.append(_repeated_phrases(names, row, count, width, slice_bytes) / np.maximum(words - width + 1, 1))
+    columns = [np.sqrt(_shares(pairs)), _shares(sizes), *repeats, 1 / np.sqrt(1 + words)]
+    return np.column_stack(columns).astype(np.float32)
+
+
+def _repeated_phrases(names: np.ndarray, row: np.ndarray, rows: int, width: int, step: int) -> np.ndarray:
+    """How many of each text's phrases of ``width`` words it has said before."""
+    phrases, found, row_bits = np.empty(len(names), np.uint64), 0, np.uint64(rows.bit_length())
+    for first in range(0, len(names) - width + 1, step):
+        end, phrase = min(first + step, len(names) - width + 1), np.uint64(0)
+        for word in range(width):
+            phrase = mix(phrase + names[first + word : end + word])
+        whole = (phrase << row_bits | row[first:end])[row[first:end] == row[first + width - 1 : end + width - 1]]
+        phrases[found : found + len(whole)] = whole
+        found += len(whole)
+    phrases = phrases[:found]
+    phrases.sort()
+    repeated = ~run_starts(phrases)
+    phrases &= (np.uint64(1) << row_bits) - np.uint64(1)
+    return np.bincount(phrases.view(np.int64)[repeated], minlength=rows)
+
+
+def _counts(lengths: np.ndarray, category: np.ndarray, categories: int) -> np.ndarray:
+    """How often each category occurs in each of the consecutive stretches with these lengths."""
+    cell = np.repeat(np.arange(len(lengths)) * categories, lengths) + category
+    return np.bincount(cell, minlength=len(lengths) * categories).reshape(-1, categories)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -13,6 +14,12 @@ CLASHING = "key row words lines hash length score start end node part count remo
 ODD_COLUMNS = "doc_id bigint, text string, lang string, " + ", ".join(f"`{name}` string" for name in CLASHING)
 
 UNUSUAL = "ÄÖÜ İstanbul ΟΔΟΣ é \u0301 ǅ\xa0x\u2003y\x85z\x1cq\x00 😀 日本語 don't 'LL 3.14 <|endoftext|> Ça, "
+UNKNOWN_TEXTS = [
+    "Сегодня утром мы долго гуляли вдоль реки.",
+    "ذهبنا هذا الصباح في نزهة طويلة على ضفاف النهر.",
+    "今天早上我们沿着河边散步了很久。",
+    "asdfgh jkl qwerty zxcvb poiuy mnbvc lkjhg wqpxz",
+]
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -42,6 +49,15 @@ def documents(spark, texts, partitions=3):
     return frame(spark, rows, "doc_id bigint, text string").repartition(partitions)
 
 
+def with_peak_bytes(compute):
+    """A result, and the most memory that was in use for it at once."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def resolved(rows):
     """The text of each document: ids must be there, null is empty, and the greatest text of an id counts."""
     texts = {}

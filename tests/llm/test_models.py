@@ -2,16 +2,21 @@
 
 import random
 import zlib
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stridelake.llm import jobs, language, quality
+from stridelake.llm.blocks import blocks_of
 from stridelake.llm.byte_network import ByteNetwork
+from stridelake.llm.text_style import style_features
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import UNKNOWN_TEXTS, UNUSUAL, documents, prose, with_peak_bytes
 
 ALPHABETS = {"aa": "abdeghi", "bb": "klmnopu", "rare": "äöüßrst"}
 
@@ -64,14 +69,56 @@ def test_the_whole_text_decides_and_the_filter_acts_on_it(spark, model):
     assert_rows(language.keep_languages(docs, model, ["rare"]).select("doc_id"), [(1,)])
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops(spark, model):
+    texts = [prose(1, 70, letters=ALPHABETS["aa"] + ALPHABETS["rare"]).title(), "k", "kl ab " * 43, "x" * 128]
+
+    def probabilities(window):
+        symbols = [*window.lower(), *[256] * (128 - len(window))]
+        pooled = [
+            max(sum(bank[n, symbols[at + n], number] for n in range(len(bank))) for at in range(129 - len(bank)))
+            for bank in model.network.banks
+            for number in range(bank.shape[2])
+        ]
+        odds = np.exp(np.float64(pooled) @ model.network.weights + model.network.bias)
+        return odds / odds.sum()
+
+    for doc_id, predicted, score in language.identify_languages(documents(spark, texts), model).collect():
+        data = texts[doc_id].encode()
+        windows = [data[at : at + 128] for at in range(0, len(data), 128)]
+        mean = sum(len(window) * probabilities(window) for window in windows) / len(data)
+        assert (predicted, score) == (model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model.network, weights=0 * model.network.weights, bias=np.float32([-99, 0, 0]))
+    result = language.identify_languages(documents(spark, ["any text"]), model._replace(network=undecided))
+    assert_rows(result, [(0, "bb", 0.5)])
+
+
+def test_a_text_of_several_blocks_is_read_to_its_end(spark, model):
+    aa, bb = (prose(name, 300, letters=ALPHABETS[name]) + " " for name in ("aa", "bb"))
+    docs = documents(spark, [aa * 700 + bb * 1400, bb * 700 + "xyz " * 600_000])
+    mixed, spoilt = language.identify_languages(docs, model, with_familiarity=True).orderBy("doc_id").collect()
+    assert (mixed.lang_pred, mixed.score) == ("bb", pytest.approx(2 / 3, abs=0.03)) and 0.2 < spoilt.familiarity < 0.4
+
+
+def test_unknown_scripts_and_noise_are_dropped_and_good_documents_stay(spark, sample):
+    docs, good = jobs.read_table(spark, sample.folder), labels_of(sample, "labels", "quality")
+    strangers = documents(spark, {-1 - number: text for number, text in enumerate(UNKNOWN_TEXTS)})
+    kept = language.keep_languages(docs.select("doc_id", "text").union(strangers), jobs.language_model(docs), None, 0.5)
+    kept = {row.doc_id for row in kept.select("doc_id").collect()}
+    assert min(kept) >= 0 and np.mean([doc_id in kept for doc_id in good if good[doc_id]]) > 0.99
+
+
 def test_languages_of_odd_documents(corpus):
     model = language.train_language_model(corpus.docs, steps=5)
     expected = [(n, "xx", 1.0) if any(map(str.isalpha, text)) else (n, "und", 0.0) for n, text in corpus.texts.items()]
     assert_rows(language.identify_languages(corpus.docs, model), expected)
 
 
-def test_without_labels_only_texts_without_letters_go(spark):
-    docs = documents(spark, ["some words", "123", None]).withColumn("lang", F.lit(None))
+@pytest.mark.parametrize("columns", [["lang"], []])
+def test_without_labels_only_texts_without_letters_go(spark, columns):
+    docs = documents(spark, ["some words", "123", None]).withColumns({name: F.lit(None) for name in columns})
     model = language.train_language_model(docs)
     assert_rows(language.identify_languages(docs, model), [(doc_id, "und", 0.0) for doc_id in range(3)])
     assert_rows(language.keep_languages(docs, model).select("doc_id"), [(0,)])
@@ -83,19 +130,46 @@ def test_languages_of_held_out_documents(spark, sample):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
-def test_a_negative_risk_turns_the_step_around():
-    positives, unlabelled = np.array([[1.0, 1.0]]), np.array([[1.0, 1.0], [-1.0, 1.0]])
-
-    def risks(weights):
-        as_bad = np.logaddexp(0, unlabelled @ weights).mean() - 0.8 * np.logaddexp(0, positives @ weights).mean()
-        return as_bad, as_bad + 0.8 * np.logaddexp(0, -positives @ weights).mean()
+def non_negative_risk(weights, positives, unlabelled, prior):
+    """The risk with its weight decay, and the estimated loss on bad documents before it is held at zero."""
+    as_bad = np.logaddexp(0, unlabelled @ weights).mean() - prior * np.logaddexp(0, positives @ weights).mean()
+    as_good = prior * np.logaddexp(0, -positives @ weights).mean()
+    return as_good + max(as_bad, 0) + quality.DECAY * weights @ weights / 2, as_bad
 
-    def after_a_step(weights):
-        return risks(weights - 0.01 * quality.risk_gradient(weights, positives, unlabelled, prior=0.8))
 
-    fresh, overfitted = np.zeros(2), np.array([6.0, 0.0])
-    assert risks(fresh)[0] > 0 and after_a_step(fresh)[1] < risks(fresh)[1]
-    assert risks(overfitted)[0] < after_a_step(overfitted)[0] < 0
+@pytest.mark.parametrize(("prior", "sign_of_loss_on_bad"), [(0.3, 1), (0.5, 0), (0.8, -1)])
+def test_no_weights_have_a_lower_non_negative_risk(prior, sign_of_loss_on_bad):
+    chance = np.random.default_rng(0)
+    positives, good, bad = (np.column_stack([chance.normal(mean, 1, (200, 2)), np.ones(200)]) for mean in (2, 2, -2))
+    unlabelled, start = np.vstack([good, bad]), quality.QualityModel(np.zeros(3), prior)
+    weights = quality.minimise_risk(start, positives, partial(quality.logistic_loss, unlabelled), 1e-12)
+    least, as_bad = non_negative_risk(weights, positives, unlabelled, prior)
+    assert np.sign(round(as_bad, 6)) == sign_of_loss_on_bad
+    for nudge in chance.normal(size=(2000, 3)) * np.logspace(-4, 1, 2000)[:, None]:
+        assert non_negative_risk(weights + nudge, positives, unlabelled, prior)[0] > least - 1e-10
+
+
+def test_tasks_that_each_hold_one_kind_of_document_fit_the_model_of_all_rows(spark, large_sample):
+    docs, truth = jobs.read_table(spark, large_sample.folder), labels_of(large_sample, "labels", "quality")
+    styles = quality.style_table(docs)
+    trusted = jobs.read_table(spark, large_sample.folder, "labels").where("quality = 1")
+    rows = {doc_id: np.append(np.frombuffer(packed, np.float32), 1.0) for doc_id, packed in styles.collect()}
+    positives, unlabelled = np.array([rows[n] for n in rows if truth.get(n) == 1]), np.array(list(rows.values()))
+
+    described = styles.join(docs.drop("text"), "doc_id").checkpoint()
+    layouts = [described.repartitionByRange(tasks, by) for tasks, by in ((1, "doc_id"), (4, "lang"), (7, "n_chars"))]
+    models = [quality.train_quality_model(layout.checkpoint(), trusted) for layout in layouts]
+    start = quality.QualityModel(np.zeros(unlabelled.shape[1]), quality.cautious_prior(models[0].prior, len(positives)))
+    alone = quality.minimise_risk(start, positives, partial(quality.logistic_loss, unlabelled), 1e-13)
+    for model in models:
+        assert model.weights == pytest.approx(models[0].weights, abs=1e-8)
+        assert unlabelled @ model.weights == pytest.approx(unlabelled @ alone, abs=0.01)
+
+
+def test_a_long_text_has_the_same_style_in_slices_and_needs_a_few_times_its_size():
+    (block,) = blocks_of([pa.record_batch({"text": [(prose("long", 200_000) * 8 + UNUSUAL + "la " * 99).encode()]})])
+    sliced, peak = with_peak_bytes(lambda: style_features(block))
+    assert (sliced == style_features(block, slice_bytes=len(block.data))).all() and peak < 6 * len(block.data)
 
 
 @pytest.mark.parametrize("share", [0.3, 0.8])
