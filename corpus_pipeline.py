@@ -6,18 +6,24 @@ without an id is dropped, rows that share one become the row with the greatest t
 whole, extra columns are handed on whatever their names, and an empty table stays empty.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.llm import decontamination, exact_dedup, jobs, language, simhash_dedup
 from stridelake.session import output_folder
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or score under 0.5 for every language that ``docs`` labels.
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the texts in one of ``languages``, by default in any that the column ``lang`` of ``docs`` names.
 
-    A higher bar would also drop good documents that quote a passage in another language.
+    A text goes if it is null, has no letter, scores under 0.5, or is unlike the training text of its language, as
+    other scripts and keyboard noise are. A higher score would also drop good documents that quote a passage in
+    another language. Without any label, only the texts without a letter go.
     """
-    return language.keep_languages(docs, jobs.language_model(docs), min_score=0.5)
+    return language.keep_languages(docs, jobs.language_model(docs), languages, min_score=0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, languages: Sequence[str] | None = None
+) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result as read back.
 
     Each result is written as Parquet to ``output_dir``, by default a new folder in ``spark.checkpoint.dir``.
+    ``languages`` are those that the first stage keeps.
     """
     folder, docs = output_folder(spark, output_dir), jobs.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        settings = {"languages": languages} if stage is filter_languages else {}
+        stage(spark, docs, sf_dir, **settings).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
