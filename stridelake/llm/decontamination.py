@@ -1,7 +1,8 @@
 """Find benchmark items inside documents, by the SimHash of item-sized windows. Spark SQL only.
 
 1. Windows as long as an item slide over every document, one word at a time. A window is skipped only if too
-   few of its shingles occur in items of its size for it to reach the threshold, which loses no match.
+   few of its shingles occur in items of its size for it to reach the threshold, which loses no match. The scan
+   tests shingles against a Bloom filter of at most 16 MB, and only stretches dense with hits meet the items.
 2. Each remaining window and each item gets a 64-bit SimHash of its shingles.
 3. Fingerprints are cut into four blocks. Two that are within ``radius`` bits differ in at most ``radius // 4``
    bits of some block, so a join on the blocks, with those of the items varied that far, finds every such pair.
@@ -17,35 +18,45 @@ from stridelake.llm.corpus import texts_of, without, words_of
 from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.session import materialize
 
-# Case, punctuation and line breaks must not hide an item, so words are runs of letters and digits.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\uFF66-\uFF9F\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+)
+# Case, punctuation and line breaks must not hide an item, so words are runs of letters and digits. In the scripts
+# above, each character is a word.
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 _BLOCKS, _BLOCK_BITS = 4, 16
+# Items are screened in tiers by their number of shingles, since one hit is enough only for the shortest.
+_TIERS = (1, 4, 16)
+_FILTER_WORDS = 1 << 12, 1 << 21
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, radius: int = 15
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 3, threshold: float = 0.6, radius: int = 15
 ) -> DataFrame:
     """The best window for each document and item that match: ``doc_id``, ``item_id``, ``similarity``,
     ``distance`` in bits, and ``first_word`` and ``n_words`` of the window, counting words from 0.
 
     ``benchmark`` has ``item_id`` and ``text``. A window matches if its fingerprint is within ``radius`` bits of
     the item's and its similarity, with shingles weighted by how often they occur, is at least ``threshold``.
-    An unchanged copy has distance 0. At a similarity of 0.8 the distance is about 10, and over 15 for 3% of
-    windows. Of equally similar windows the earliest is given. Windows are cut short at the end of a document.
-
-    Texts and items with fewer words than a shingle, null ones included, match nothing. Items without an id are
-    ignored, and rows that share one are all searched for. Rows without an id are ignored, rows that share one count
-    once with their greatest text, other columns play no part, and an empty table gives no rows.
+    An unchanged copy has distance 0. By default an item of 14 words or more stays similar enough with any one word
+    changed. Its distance is then about 15 at 14 words, 12 at 19 and 8 at 38; a radius of 19 finds nearly all.
+    Of equally similar windows the earliest is given. Windows are cut short at the end of a document.
+
+    An item with fewer words than a shingle is one shingle, and matches where it stands unchanged. Texts and items
+    without a word, null ones included, match nothing. Items without an id are ignored, and items that share one are
+    all searched for. Documents without an id are ignored, those that share one count once with their greatest
+    text, other columns play no part, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 <= radius < 64:
         raise ValueError("threshold must be above 0 and at most 1, and radius 0 to 63.")
     texts = texts_of(docs)
     items = materialize(_items(benchmark, shingle_words))
     starts = _promising_starts(texts, items, shingle_words, threshold)
-    windows, key = materialize(_windows(texts, starts, shingle_words)), ["size", "fingerprint"]
+    windows, key = materialize(_windows(texts, starts, shingle_words)), ["length", "fingerprint"]
     candidates = lookup(windows, _within_radius(windows.select(key).distinct(), items, radius), key)
 
-    item_shingles = items.select("item_id", "version", F.col("shingles").alias("item_shingles"))
+    item_shingles = items.select("item_id", "version", "size", F.col("shingles").alias("item_shingles"))
     shared = F.size(F.array_intersect(_numbered(F.col("shingles")), _numbered(F.col("item_shingles"))))
     matches = (
         lookup(candidates, item_shingles, ["item_id", "version"])
@@ -53,9 +64,8 @@ def find_benchmark_items(
         .withColumn("similarity", F.col("shared") / (F.size("shingles") + F.col("size") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
     )
-    n_words = F.size("shingles") + shingle_words - 1
-    window = F.struct("similarity", "distance", F.col("start").alias("first_word"), n_words.alias("n_words"))
-    best = F.min_by(window, F.struct(-F.col("similarity"), "start", "size", "distance"))
+    window = F.struct("similarity", "distance", F.col("start").alias("first_word"), "n_words")
+    best = F.min_by(window, F.struct(-F.col("similarity"), "start", "length", "distance"))
     return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
@@ -84,13 +94,21 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column, shingle_words: int) -> Column:
-    """All shingles of the words, sorted. There must be at least one."""
-    starts = F.sequence(F.lit(0), F.size(words) - shingle_words)
-    return F.sort_array(F.transform(starts, lambda at: _shingle(words, at, shingle_words)))
+    """All shingles of the words, sorted. Fewer words than a shingle has are one shingle."""
+    starts = F.sequence(F.lit(0), _size(F.size(words), shingle_words) - 1)
+    shingles = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(shingle_words))))
+    return F.sort_array(shingles)
+
 
+def _size(length: Column, shingle_words: int) -> Column:
+    """The number of shingles in a text of ``length`` words."""
+    return F.greatest(length - shingle_words + 1, F.lit(1))
 
-def _shingle(words: Column, start: Column, shingle_words: int) -> Column:
-    return F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words)))
+
+def _screened_hash(words: Column, start: Column, shingle_words: int) -> Column:
+    """The hash of a shingle for the row's ``tier``, the length in words of the shortest item that the tier takes."""
+    taken = (F.when(F.col("tier") > step, F.get(words, start + step)) for step in range(shingle_words))
+    return F.xxhash64("tier", *taken)
 
 
 def _numbered(shingles: Column) -> Column:
@@ -117,43 +135,80 @@ def _simhash(shingles: Column) -> Column:
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct text of an item with its ``shingles``, their number ``size`` and their ``fingerprint``."""
-    words = F.col("words")
+    """Each distinct text of an item: its ``length`` in words, ``tier``, ``shingles``, ``size`` and ``fingerprint``."""
+    words, length = F.col("words"), F.size("words")
     distinct = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words(F.col("text")).alias("words"))
-    shingled = distinct.where(F.size(words) >= shingle_words).distinct().select(
+    floors = [size + shingle_words - 1 for size in _TIERS]
+    shingled = distinct.where(length > 0).distinct().select(
         "item_id",
         F.xxhash64(words).alias("version"),
+        length.alias("length"),
+        F.coalesce(*(F.when(length >= floor, floor) for floor in reversed(floors)), length).alias("tier"),
         _shingles(words, shingle_words).alias("shingles"),
     )
     return shingled.withColumns({"size": F.size("shingles"), "fingerprint": _simhash(F.col("shingles"))})
 
 
-def _promising_starts(texts: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """``doc_id``, ``start`` and ``size`` of the windows that hold enough shingles of items of that size."""
-    known = items.select(F.explode("shingles").alias("shingle"), "size").select(F.xxhash64("shingle"), "size")
-    known = broadcast_if_small(materialize(known.toDF("hash", "size").distinct()))
-    last = F.size("words") - shingle_words
+def _may_be_among(known: DataFrame) -> Column:
+    """A Bloom filter: true if a row's ``hash`` is that of a ``known`` row, and for few others."""
+    words = min(max(2 * known.count(), _FILTER_WORDS[0]), _FILTER_WORDS[1])
+    word = F.pmod("hash", F.lit(words)).cast("int")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52)))
+    cleared = known.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0))
+    filled = known.select(word, bits).union(cleared).toDF("word", "bits").groupBy("word").agg(F.bit_or("bits"))
+    in_order = filled.toDF("word", "bits").agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    return F.get(in_order.scalar(), word).bitwiseAND(bits) == bits
+
+
+def _dense_hits(texts: DataFrame, known: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """``doc_id``, place ``at`` and ``hash`` of the shingles that may be known, where some lie close enough to match.
+
+    A matching window has at least ``needed`` hits, and at most (1 - threshold) / (2 * threshold) misses per hit. So
+    ``needed`` of its hits in a row have no more misses among them than ``2 * needed - 1`` hits may have.
+    """
+    tiers = [tier for (tier,) in known.select("tier").distinct().collect()]
+    last = F.size("words") - F.least("tier", F.lit(shingle_words))
     hits = (
         texts.select("doc_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+        .withColumn("tier", F.explode(F.lit(tiers).cast("array<int>")))
+        .withColumn("at", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .where(F.col("at").isNotNull())
-        .select("doc_id", "at", F.xxhash64(_shingle(F.col("words"), F.col("at"), shingle_words)).alias("hash"))
-        .join(known, "hash")
+        .withColumn("hash", _screened_hash(F.col("words"), F.col("at"), shingle_words))
+        .where(_may_be_among(known))
+        .groupBy("doc_id", "tier")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("hits"))
     )
+    needed = _needed(F.col("tier"), shingle_words, threshold)
+    widest = needed - 1 + F.floor((2 * needed - 1) * (1 - threshold) / (2 * threshold) + 1e-9)
+    close = F.filter("hits", lambda hit, number: F.get("hits", number + needed - 1)["at"] - hit["at"] <= widest)
+    return hits.where(F.size(close) > 0).select("doc_id", F.inline("hits"))
+
+
+def _needed(length: Column, shingle_words: int, threshold: float) -> Column:
+    """The fewest shingles that a match shares with an item of ``length`` words."""
+    return F.greatest(F.ceil(_size(length, shingle_words) * threshold - 1e-9), F.lit(1)).cast("int")
+
+
+def _promising_starts(texts: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """``doc_id``, ``start`` and ``length`` of the windows that hold enough shingles of items of that length."""
+    shingles = items.select(F.explode("shingles").alias("shingle"), "tier", "length")
+    hashed = _screened_hash(F.split("shingle", " "), F.lit(0), shingle_words).alias("hash")
+    known = materialize(shingles.select(hashed, "tier", "length").distinct())
+    hits = lookup(_dense_hits(texts, known, shingle_words, threshold), known.drop("tier"), ["hash"])
     # A hit answers for the windows in which it is the first. They must reach as far as the last hit needed.
-    needed = F.greatest(F.ceil(F.col("size") * threshold - 1e-9), F.lit(1))
-    in_order = Window.partitionBy("doc_id", "size").orderBy("at")
+    needed, size = _needed(F.col("length"), shingle_words, threshold), _size(F.col("length"), shingle_words)
+    in_order = Window.partitionBy("doc_id", "length").orderBy("at")
     ranked = hits.select(
         "doc_id",
-        "size",
+        "length",
         "at",
         F.row_number().over(in_order).alias("rank"),
         F.lag("at", 1, -1).over(in_order).alias("previous"),
     )
-    reach = ranked.select("doc_id", "size", (F.col("rank") - needed + 1).alias("rank"), F.col("at").alias("reach"))
-    earliest = F.greatest(F.col("previous") + 1, F.col("reach") - F.col("size") + 1)
-    starts = ranked.join(reach, ["doc_id", "size", "rank"]).where(earliest <= F.col("at"))
-    return materialize(starts.select("doc_id", F.explode(F.sequence(earliest, "at")).alias("start"), "size"))
+    reach = ranked.select("doc_id", "length", (F.col("rank") - needed + 1).alias("rank"), F.col("at").alias("reach"))
+    earliest = F.greatest(F.col("previous") + 1, F.col("reach") - size + 1)
+    starts = ranked.join(reach, ["doc_id", "length", "rank"]).where(earliest <= F.col("at"))
+    return materialize(starts.select("doc_id", F.explode(F.sequence(earliest, "at")).alias("start"), "length"))
 
 
 def _windows(texts: DataFrame, starts: DataFrame, shingle_words: int) -> DataFrame:
@@ -162,14 +217,15 @@ def _windows(texts: DataFrame, starts: DataFrame, shingle_words: int) -> DataFra
     Each window becomes a row before it is shingled. All windows of a page that quotes a whole benchmark are about
     a hundred times as large as the page, which is too much for one row.
     """
-    per_document = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
+    per_document = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
     suspects = texts.join(broadcast_if_small(per_document, made_from=starts), "doc_id")
-    span = F.slice("words", F.col("start") + 1, F.col("size") + shingle_words - 1)
+    span = F.slice("words", F.col("start") + 1, F.col("length"))
     return (
         suspects.select("doc_id", _words(F.col("text")).alias("words"), "windows")
         .select("doc_id", "words", F.inline("windows"))
-        .select("doc_id", "start", "size", span.alias("span"))
-        .select("doc_id", "start", "size", _shingles(F.col("span"), shingle_words).alias("shingles"))
+        .select("doc_id", "start", "length", span.alias("span"))
+        .withColumns({"n_words": F.size("span"), "shingles": _shingles(F.col("span"), shingle_words)})
+        .drop("span")
         .withColumn("fingerprint", _simhash(F.col("shingles")))
     )
 
@@ -180,12 +236,12 @@ def _blocks(fingerprint: Column) -> Column:
 
 
 def _within_radius(prints: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Each ``size`` and ``fingerprint`` with every item of that size within ``radius``, and their ``distance``."""
+    """Each ``length`` and ``fingerprint`` with every item of that length within ``radius``, and the ``distance``."""
     errors = radius // _BLOCKS
     flips = [sum(1 << bit for bit in bits) for n in range(errors + 1) for bits in combinations(range(_BLOCK_BITS), n)]
     in_blocks = F.posexplode(_blocks(F.col("fingerprint"))).alias("block", "bits")
     index = (
-        items.select("item_id", "version", "size", F.col("fingerprint").alias("item_fingerprint"), in_blocks)
+        items.select("item_id", "version", "length", F.col("fingerprint").alias("item_fingerprint"), in_blocks)
         .withColumn("flip", F.explode(F.from_json(F.lit(str(flips)), "array<bigint>")))
         .withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip")))
         .drop("flip")
@@ -194,8 +250,8 @@ def _within_radius(prints: DataFrame, items: DataFrame, radius: int) -> DataFram
     first_close_block = F.array_position(F.transform(_blocks(differing), lambda x: F.bit_count(x) <= errors), True) - 1
     # The index is thousands of times as large as Spark estimates, so it must not be broadcast.
     return (
-        lookup(prints.select("*", in_blocks), index.hint("merge"), ["size", "block", "bits"])
+        lookup(prints.select("*", in_blocks), index.hint("merge"), ["length", "block", "bits"])
         .withColumn("distance", F.bit_count(differing))
         .where((F.col("distance") <= radius) & (F.col("block") == first_close_block))
-        .select("size", "fingerprint", "item_id", "version", "distance")
+        .select("length", "fingerprint", "item_id", "version", "distance")
     )

@@ -1,19 +1,26 @@
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 import regex
 import xxhash
 
 from stridelake.llm import decontamination, jobs
 from tests.helpers import assert_rows, final_plan, frame
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, resolved
 
 ITEMS = "item_id bigint, text string, size string"
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+STRICT = {"shingle_words": 5, "threshold": 0.8}
 
 
-def shingles(text):
-    found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return [" ".join(found[at : at + 5]) for at in range(len(found) - 4)]
+def words(text):
+    return regex.findall(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+|[{UNSPACED}]", (text or "").lower())
+
+
+def shingles(found, width):
+    return [" ".join(found[at : at + width]) for at in range(len(found) - width + 1)]
 
 
 def simhash(window):
@@ -21,19 +28,21 @@ def simhash(window):
     return sum(1 << bit for bit in range(64) if 2 * sum(hashed >> bit & 1 for hashed in hashes) > len(hashes))
 
 
-def brute_force(texts, items, radius=15):
-    items = [(item_id, shingles(text)) for item_id, text, *_ in items if item_id is not None]
+def brute_force(texts, items, shingle_words=3, threshold=0.6, radius=15):
+    items = [(item_id, words(text)) for item_id, text, *_ in items if item_id is not None and words(text)]
     best = {}
     for doc_id, text in texts.items():
-        own = shingles(text)
-        present = set(own)
-        for item_id, item in items:
-            for start in range(len(own) if present.intersection(item) else 0):
-                window = own[start : start + len(item)]
+        own = {width: shingles(words(text), width) for width in range(1, shingle_words + 1)}
+        present = set().union(*own.values())
+        for item_id, found in items:
+            item = shingles(found, width := min(len(found), shingle_words))
+            possible = sum(shingle in present for shingle in item) / len(item) >= threshold
+            for start in range(len(own[width]) * possible):
+                window = own[width][start : start + len(item)]
                 shared = (Counter(window) & Counter(item)).total()
                 similarity = shared / (len(window) + len(item) - shared)
-                if similarity >= 0.8 and (distance := (simhash(window) ^ simhash(item)).bit_count()) <= radius:
-                    match = (-similarity, start, len(item), distance, len(window) + 4)
+                if similarity >= threshold and (distance := (simhash(window) ^ simhash(item)).bit_count()) <= radius:
+                    match = (-similarity, start, len(found), distance, len(window) + width - 1)
                     best[doc_id, item_id] = min(best.get((doc_id, item_id), match), match)
     return [(*key, -match[0], match[3], match[1], match[4]) for key, match in best.items()]
 
@@ -56,10 +65,10 @@ def test_every_window_within_the_radius_is_found(spark):
         texts[100 + number] = " ".join(item.upper().split()[:-4]).replace(" ", ", ")
         texts[200 + number] = " ".join(item.split()[:20]) + " " + prose(200 + number, 60)
     docs, benchmark = documents(spark, texts), frame(spark, items, ITEMS)
-    narrow, wide = brute_force(texts, items, radius=7), brute_force(texts, items)
+    narrow, wide = brute_force(texts, items, radius=7, **STRICT), brute_force(texts, items, **STRICT)
     assert 0 < len(narrow) < len(wide) and len(wide) >= 55 and all(row[0] < 200 for row in wide)
-    assert_rows(decontamination.find_benchmark_items(docs, benchmark, radius=7), narrow)
-    result = decontamination.find_benchmark_items(docs, benchmark)
+    assert_rows(decontamination.find_benchmark_items(docs, benchmark, radius=7, **STRICT), narrow)
+    result = decontamination.find_benchmark_items(docs, benchmark, **STRICT)
     assert_rows(result, wide)
     plan = final_plan(result)
     assert not any(name in plan for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
@@ -69,10 +78,60 @@ def test_a_page_that_quotes_a_whole_benchmark(spark):
     items = [(number, prose(number, 40), None) for number in range(400)]
     page = "\n".join(text for _, text, _ in items)
     result = decontamination.find_benchmark_items(documents(spark, {7: page}), frame(spark, items, ITEMS))
-    lengths = [len(shingles(text)) + 4 for _, text, _ in items]
+    lengths = [len(words(text)) for _, text, _ in items]
     assert_rows(result, [(7, number, 1.0, 0, sum(lengths[:number]), lengths[number]) for number in range(400)])
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    questions = ["Serendipity", "Moby Dick", "Who wrote it?", "Who wrote Moby Dick?", "中国的首都是哪一座城市请说明理由", "ปลาวาฬ"]
+    texts = {n: f"{prose(n, 9)} 问：{question}答 {prose(9 + n, n)}" for n, question in enumerate(questions)}
+    texts |= {10: "moby", 11: "Who wrote", 12: "中国的城市", 13: "serendipity"}
+    items = [(number, question, None) for number, question in enumerate(questions)]
+    expected = brute_force(texts, items)
+    assert {row[:2] for row in expected} == {*zip(range(6), range(6)), (3, 1), (13, 0)}
+    assert_rows(decontamination.find_benchmark_items(documents(spark, texts), frame(spark, items, ITEMS)), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, {"shingle_words": 2, "threshold": 0.4}])
+def test_the_screens_lose_no_match_among_heavily_edited_items(spark, settings):
+    chance, texts = random.Random(3), {}
+    items = [(number, prose(number, 1 + number, letters="ab"), None) for number in range(1, 60)]
+    for doc_id in range(400):
+        edited = chance.choice(items)[1].split()
+        for _ in range(chance.randrange(5)):
+            at = chance.randrange(len(edited) + 1)
+            edited[at : at + chance.randrange(3)] = ["x"] * chance.randrange(3)
+        texts[doc_id] = " ".join(["y"] * chance.randrange(3) + edited + ["z"] * chance.randrange(3))
+    result = decontamination.find_benchmark_items(documents(spark, texts), frame(spark, items, ITEMS), **settings)
+    assert_rows(result, brute_force(texts, items, **settings))
+
+
+def test_sample_items_are_found_with_a_word_changed_and_clean_documents_stay_clean(spark, large_sample):
+    items = pq.read_table(f"{large_sample.folder}/benchmark.parquet").to_pylist()
+    texts = resolved(pq.read_table(f"{large_sample.folder}/documents.parquet").to_pylist())
+    verbatim = {doc_id for doc_id, text in texts.items() if any(item["text"] in text for item in items)}
+    for item in items:
+        edited = item["text"].split()
+        edited[len(edited) // 2] = "changed"
+        texts[-1 - item["item_id"]] = f"{prose(1, 30)} {' '.join(edited)} {prose(2, 30)}"
+    benchmark = jobs.read_table(spark, large_sample.folder, "benchmark")
+    found = decontamination.find_benchmark_items(documents(spark, texts, 8), benchmark).collect()
+    assert sum(row.doc_id == -1 - row.item_id for row in found) >= 0.9 * len(items)
+    assert verbatim <= {row.doc_id for row in found}
+    for row in (row for row in found if row.doc_id >= 0):
+        assert set(shingles(words(texts[row.doc_id]), 8)) & set(shingles(words(items[row.item_id]["text"]), 8))
+
+
+def test_common_phrases_of_a_large_benchmark_never_reach_the_join(spark, monkeypatch):
+    items = [(n, f"{prose(n, 15)} one of the most {prose(-n, 15)}", None) for n in range(1, 2000)]
+    texts = {n: " ".join(f"{prose(n + part / 64, 5)} one of the most" for part in range(50)) for n in range(200)}
+    benchmark, joined, lookup = frame(spark, items, ITEMS), [], decontamination.lookup
+    monkeypatch.setattr(decontamination, "lookup", lambda rows, *others: joined.append(rows) or lookup(rows, *others))
+    docs = documents(spark, texts | {-1: items[7][1]})
+    starts = decontamination._promising_starts(docs, decontamination._items(benchmark, 3), 3, 0.7)
+    assert_rows(joined[0].union(starts).select("doc_id").distinct(), [(-1,)])
+
+
 def test_an_empty_benchmark_drops_nothing(spark, odd_corpus):
     kept = decontamination.drop_contaminated(odd_corpus.docs, frame(spark, [], ITEMS))
     assert kept.columns == odd_corpus.docs.columns
