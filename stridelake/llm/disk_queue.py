@@ -1,4 +1,4 @@
-"""Arrays and priority queues that move to a task's spill folder when they outgrow its memory."""
+"""Priority queues in a task's spill folder, and arrays that move there when they outgrow its memory."""
 
 import math
 import os
@@ -21,39 +21,38 @@ class Scratch(NamedTuple):
     memory_bytes: int
 
     def array(self, shape: tuple[int, ...], dtype: type) -> np.ndarray:
-        if math.prod(shape) * np.dtype(dtype).itemsize <= self.memory_bytes:
-            return np.zeros(shape, dtype)
-        with self.file() as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=shape))
+        small = math.prod(shape) * np.dtype(dtype).itemsize <= self.memory_bytes
+        return np.zeros(shape, dtype) if small else self.on_disk(shape, dtype)
 
-    def file(self):
-        return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+    def on_disk(self, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+        with tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None) as file:
+            return np.asarray(np.memmap(file, dtype, "w+", shape=shape))
 
 
 class DiskQueue:
     """A priority queue of rows (key, value) of two unsigned 64-bit numbers, pushed and popped in bulk.
 
     Memory holds the smallest rows, sorted, and an unsorted buffer of new ones. A full buffer is sorted and
-    appended to the store as a run, and the front is refilled from the heads of all runs, so the store is written
+    appended to a file as a run, and the front is refilled from the heads of all runs, so the file is written
     once and read once, in sequence within each run. It takes ``capacity`` pushed rows in all.
     """
 
     def __init__(self, scratch: Scratch, capacity: int):
-        self._store, self._stored = scratch.array((capacity, 2), np.uint64), 0
+        self._store, self._stored = scratch.on_disk((capacity, 2), np.uint64), 0
         # With fronts of this size, neither the merges into the front nor the walks over the runs dominate.
         self._block = max(min(_LEAST_FRONT, scratch.memory_bytes // 16), 24 * math.isqrt(capacity), 1)
         self._runs: list[np.ndarray] = []
         self._buffer: list[np.ndarray] = []
         self._buffered = 0
         # No row of the front is above the bound, and no other row below it.
-        self._front, self._bound = np.empty((0, 2), np.uint64), np.uint64(0)
+        self._front, self._popped, self._bound = np.empty((0, 2), np.uint64), 0, np.uint64(0)
 
     def push(self, keys: np.ndarray, values: np.ndarray) -> None:
         rows = np.empty((len(keys), 2), np.uint64)
         rows[:, 0], rows[:, 1] = keys, values
         near = rows[:, 0] < self._bound
         if near.any():
-            self._front = _sorted([self._front, rows.compress(near, axis=0)], kind="stable")
+            self._merge_into_front(rows.compress(near, axis=0))
             rows = rows.compress(~near, axis=0)
         self._buffer.append(rows)
         self._buffered += len(rows)
@@ -61,14 +60,26 @@ class DiskQueue:
             self._flush()
 
     def peek(self, count: int) -> np.ndarray:
-        """Some of the smallest rows in order: at most ``count``, and none only if the queue is empty."""
-        if not len(self._front):
+        """Some of the smallest rows in order: at most ``count``, or else equal ones. None only if there are none."""
+        if self._popped == len(self._front):
             self._refill()
-        return self._front[:count]
+        rows = self._front[self._popped :]
+        if count >= len(rows):
+            return rows
+        return rows[: bisect_left(rows[:, 0], rows[count, 0], 0, count) or bisect_right(rows[:, 0], rows[count, 0])]
 
     def pop(self, count: int) -> None:
-        """Remove the first ``count`` rows that :meth:`peek` has shown."""
-        self._front = self._front[count:]
+        """Remove the first ``count`` rows that :meth:`peek` has shown. The next push may write over them."""
+        self._popped += count
+
+    def _merge_into_front(self, rows: np.ndarray) -> None:
+        """Popped rows have mostly left enough room, and then only the rows that precede a new one move."""
+        if len(rows) > self._popped:
+            self._front, self._popped = _sorted([self._front[self._popped :], rows]), 0
+            return
+        end = bisect_right(self._front[:, 0], rows[:, 0].max(), self._popped)
+        self._front[self._popped - len(rows) : end] = _sorted([self._front[self._popped : end], rows])
+        self._popped -= len(rows)
 
     def _flush(self) -> None:
         if self._buffered:
@@ -94,9 +105,16 @@ class DiskQueue:
             ties -= equal
             taken.append(self._runs[number][: below + equal])
             self._runs[number] = self._runs[number][below + equal :]
-        self._front, self._runs = _sorted(taken), [run for run in self._runs if len(run)]
+        self._front, self._popped, self._runs = _sorted(taken), 0, [run for run in self._runs if len(run)]
 
 
-def _sorted(parts: list[np.ndarray], kind: str | None = None) -> np.ndarray:
+def _sorted(parts: list[np.ndarray]) -> np.ndarray:
+    """Where a key and its index fit into one number, sorting those numbers is faster than sorting indices."""
     rows = np.concatenate(parts)
-    return rows.take(np.argsort(rows[:, 0], kind=kind), axis=0)
+    keys, index_bits = rows[:, 0] - rows[:, 0].min(), len(rows).bit_length()
+    if int(keys.max()).bit_length() + index_bits > 64:
+        return rows.take(np.argsort(keys), axis=0)
+    keys <<= np.uint64(index_bits)
+    keys |= np.arange(len(rows), dtype=np.uint64)
+    keys.sort()
+    return rows.take(keys.view(np.int64) & (1 << index_bits) - 1, axis=0)

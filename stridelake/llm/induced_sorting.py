@@ -4,7 +4,7 @@ A suffix is *falling* if it is greater than the next one, else *rising*; a *vall
 falling one. Given the valleys in order, one scan upwards sorts all falling suffixes: each suffix that leaves the
 queue pushes the one before it, keyed by that one's first symbol and its own rank. A mirrored scan downwards
 sorts the rising ones. The same two scans, started from unsorted valleys, name the stretches between valleys,
-and the string of those names, at most half as long, is sorted by recursion until it fits in memory.
+and the string of those names, at most half as long, is sorted by recursion until all names differ.
 
 The tuples also carry the length of the prefix that a suffix shares with its neighbour, induced along with the
 order. All tuples pass through :class:`~.disk_queue.DiskQueue`. The text and the strings of names are looked up
@@ -15,16 +15,16 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from stridelake.llm.blocks import run_starts
 from stridelake.llm.disk_queue import DiskQueue, Scratch
 
 MAX_LENGTH = 2**30
-_BYTES_PER_SYMBOL_IN_MEMORY = 48
-_CHUNK = 1 << 16
+_CHUNK, _GENERATIONS, _COMPARED_AT_ONCE = 1 << 16, 8, 64
 
 # A key is a symbol, one bit that puts seeds behind induced suffixes, and a rank. A value is a position and an LCP.
-_LOW = 2**32 - 1
+_LOW, _NO_TARGET = 2**32 - 1, 2**31 - 1
 
 
 class Suffixes(NamedTuple):
@@ -52,12 +52,14 @@ def sorted_suffixes(text: np.ndarray, scratch: Scratch, lcp_limit: int) -> Itera
 def common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
     """The LCP of pairs of suffixes by direct comparison, at most ``limit``."""
     length, most = np.zeros(len(a), np.int64), np.minimum(len(text) - np.maximum(a, b), limit)
-    loads = np.ndarray(max(len(text) - 7, 0), "<u8", text, strides=(1,))
-    for step, values in ((8, loads), (1, text)):
-        going = np.arange(len(a))
+    for step in (min(limit, _COMPARED_AT_ONCE, len(text)), 1):
+        windows, going = sliding_window_view(text, step), np.arange(len(a))
         while len(going := going[length[going] + step <= most[going]]):
-            going = going[values[a[going] + length[going]] == values[b[going] + length[going]]]
-            length[going] += step
+            differs = windows[a[going] + length[going]] != windows[b[going] + length[going]]
+            first = differs.argmax(axis=1)
+            equal = (first == 0) & ~differs[:, 0]
+            length[going] += np.where(equal, step, first)
+            most[going[~equal]], going = 0, going[equal]
     return length
 
 
@@ -96,9 +98,7 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, valleys: np.ndarray, scratc
         part[:] = names - name_at[positions // 2]
     del name_at
 
-    if len(reduced) * _BYTES_PER_SYMBOL_IN_MEMORY <= scratch.memory_bytes:
-        order = [_sort_by_doubling(reduced)[::-1]]
-    elif names == len(reduced):
+    if names == len(reduced):
         by_name = scratch.array((names,), np.int32)
         for first in range(0, names, _CHUNK):
             part = reduced[first : first + _CHUNK]
@@ -110,23 +110,6 @@ def _sorted_valleys(text: np.ndarray, alphabet: int, valleys: np.ndarray, scratc
         yield valleys[indices]
 
 
-def _sort_by_doubling(text: np.ndarray) -> np.ndarray:
-    """Sort in memory by ever longer prefixes. Each round takes only the suffixes that are still tied."""
-    order, rank = np.empty(len(text), np.int32), np.zeros(len(text) + 1, np.int32)
-    slots = tied = np.arange(len(text), dtype=np.int32)
-    keys, width = text, 1
-    while len(slots):
-        by_key = np.argsort(keys)
-        tied, opens = tied[by_key], run_starts(keys[by_key])
-        order[slots] = tied
-        rank[tied] = np.maximum.accumulate(np.where(opens, slots, 0)) + 1
-        still = ~(opens & np.append(opens[1:], True))
-        slots, tied = slots[still], tied[still]
-        keys = rank[tied].astype(np.int64) << 32 | rank[np.minimum(tied + width, len(text))]
-        width *= 2
-    return order
-
-
 def _induce(
     text: np.ndarray,
     alphabet: int,
@@ -166,7 +149,7 @@ class _Scan:
         self.least_since = np.zeros(256, np.int64)
 
     def symbols(self, position: np.ndarray) -> np.ndarray:
-        symbol = self.text[position].astype(np.int64)
+        symbol = self.text.take(position).astype(np.int64)
         return symbol if self.top is None else self.top - symbol
 
     def push(self, position: np.ndarray, rank: np.ndarray | int, lcp: np.ndarray | int, seeds: bool) -> None:
@@ -175,27 +158,69 @@ class _Scan:
     def __iter__(self) -> Iterator[Suffixes]:
         wanted = 1024
         while len(rows := self.queue.peek(wanted).view(np.int64)):
-            position, bucket = rows[:, 1] >> 32, rows[:, 0] >> 32
-            target = 2 * self.symbols(position - 1)
-            induces = (target >= bucket) & (position > 0)
-            # Take rows up to the first that a suffix induced by an earlier one would have to precede.
-            overtaken = np.minimum.accumulate(np.where(induces, target, _LOW))[:-1] < bucket[1:]
-            count = int(overtaken.argmax()) + 1 if overtaken.any() else len(rows)
-            wanted = 2 * max(count, wanted // 4, 64) if count < len(rows) else max(2 * count, wanted)
-            self.queue.pop(count)
-            key, position, bucket, induces = rows[:count, 0], position[:count], bucket[:count], induces[:count]
-
-            differs = run_starts(key)
+            key, position, target, differs, parents, children = self._with_descendants(rows[:, 0], rows[:, 1] >> 32)
+            missing = target << 32 | _LOW
+            missing[parents] = _NO_TARGET << 32
+            # Take rows up to the first that a suffix induced by an earlier one, and not among them, could precede.
+            overtaken = (np.minimum.accumulate(missing)[:-1] <= key[1:]) & differs[1:]
+            count = int(overtaken.argmax()) + 1 if overtaken.any() else len(key)
+            wanted = 2 * max(count, wanted // 4, 64) if count < len(key) else max(2 * count, wanted)
+            self.queue.pop(count - np.count_nonzero(children < count))
+            position, bucket, induces = position[:count], key[:count] >> 32, target[:count] < _NO_TARGET
+
             differs[0] = key[0] != self.last_key
-            rank, sources = self.last_rank + np.cumsum(differs), np.flatnonzero(induces)
-            lcp, induced_lcp = rows[:count, 1] & _LOW, 0
+            pushes = induces.copy()
+            pushes[parents[children < count]] = False
+            rank, sources = self.last_rank + np.cumsum(differs[:count]), np.flatnonzero(pushes)
+            lcp, induced_lcp = np.zeros(count, np.int64), 0
             if self.lcp_limit:
-                lcp = self._neighbour_lcp(position, bucket, lcp)
+                lcp = self._neighbour_lcp(position, bucket, rows[:count, 1] & _LOW)
                 induced_lcp = self._induced_lcp(lcp, sources, target[sources] >> 1)
+            self.last_key, self.last_rank, self.last_position = key[count - 1], rank[-1], position[-1]
             self.queue.push(target[sources] << 32 | rank[sources], position[sources] - 1 << 32 | induced_lcp)
-            self.last_key, self.last_rank, self.last_position = key[-1], rank[-1], position[-1]
             yield Suffixes(position, rank, lcp, (bucket & 1).astype(bool), induces)
 
+    def _targets(self, key: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """The bucket into which each suffix induces the one before it, or a number above all if it does not."""
+        target = 2 * self.symbols(position - 1)
+        return np.where((target >= key >> 32) & (position > 0), target, _NO_TARGET)
+
+    def _with_descendants(self, key: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Merge into the front of the queue the suffixes that it induces within itself, and those that they induce.
+
+        Among the many names of a deeper level, a step would otherwise end after a few rows. Gives each row's key,
+        position and target and whether it differs from the row before; then the parents of the new rows, and those.
+        """
+        target, roots = self._targets(key, position), len(key)
+        keys, positions, targets, parents = [key], [position], [target], []
+        # Rows that tie with the last step's go through the queue, where their children tie with that one's.
+        inside = np.flatnonzero((target < key[-1] >> 32) & (key != self.last_key))
+        # LCP values are induced row by row, and only among bytes, whose few buckets give long steps anyway.
+        for _ in range(_GENERATIONS if self.text.itemsize > 1 else 0):
+            if not len(inside):
+                break
+            parents.append(inside + sum(map(len, keys[:-1])))
+            keys.append(targets[-1][inside] << 32 | _LOW)
+            positions.append(positions[-1][inside] - 1)
+            targets.append(self._targets(keys[-1], positions[-1]))
+            inside = np.flatnonzero(targets[-1] < key[-1] >> 32)
+        if not parents:
+            return key, position, target, run_starts(key), position[:0], position[:0]
+
+        # A new suffix follows the queued ones of its bucket, and sorts among the new by its line of ancestors.
+        key, parent = np.concatenate(keys), np.concatenate([np.arange(roots), *parents])
+        lines = [np.arange(roots, len(key))]
+        for _ in parents:
+            lines.append(parent[lines[-1]])
+        order = np.lexsort([key[line] for line in reversed(lines)])
+        new = roots + order
+        places = np.searchsorted(keys[0], key[new])
+        differs = np.insert(run_starts(keys[0]), places, run_starts(*(key[line[order]] for line in lines)))
+        merged, row_of = np.insert(np.arange(roots), places, new), np.empty(len(key), np.int64)
+        row_of[merged] = np.arange(len(key))
+        position, target = np.concatenate(positions)[merged], np.concatenate(targets)[merged]
+        return key[merged], position, target, differs, row_of[parent[new]], row_of[new]
+
     def _neighbour_lcp(self, position: np.ndarray, bucket: np.ndarray, carried: np.ndarray) -> np.ndarray:
         """The LCP with the suffix popped before. Only the first suffix of a bucket has to be compared."""
         lcp = np.where(bucket & 1, np.append(self.last_carried, carried[:-1]), carried)

@@ -11,6 +11,7 @@ Both substring operators follow this plan; each brings its own anchors and its o
 
 Hashes only decide what meets in a shard, so a collision costs time and never changes a result. An anchor that
 is common within a task is not gathered at all, and a route with too much text is split window by window.
+A very long document is worked through in overlapping slices.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +32,8 @@ _TEXT_PER_BUCKET, _LEAST_BUCKETS = 4 << 20, 64
 _TEXT_PER_CHUNK, _TEXT_PER_BLOCK = 8 << 20, 256 << 10
 _COMMON_IN_CHUNK = 16
 _ROUTE_BYTES, _REGION_BYTES = 1024, 2048
+# A route is also split if it has this share of a task's text, unless it is too small to matter.
+_HOT_SHARE, _SMALL_ROUTE_BYTES = 0.25, 16 << 10
 
 # Anchors travel as packed arrays, one row per bucket and chunk, which takes a fraction of a row each.
 _FIELDS = {"tag": np.uint32, "doc_id": np.int64, "start": np.int32, "length": np.int32, "common": np.bool_}
@@ -57,6 +60,9 @@ class Method(Protocol):
     shard_bytes: int  # How much text is matched at once, unless one route has more.
     route_bytes: int  # The most text that one route may have.
 
+    def slices(self, block: Block, size: int) -> Iterator[tuple[int, Block]]:
+        """A block of one long text in parts of about ``size`` bytes, with their starts. Each window is in one."""
+
     def anchors(self, block: Block) -> Anchors: ...
 
     def single_windows(self, block: Block) -> Anchors:
@@ -83,13 +89,19 @@ def with_repeats(texts: DataFrame, method: Method) -> DataFrame:
     return texts.join(listed.hint("merge"), "doc_id", "left").select("doc_id", "text", *bounds)
 
 
-def covered_bytes(block: Block) -> np.ndarray:
-    """Whether each byte lies in a repeat, for a block of the result of :func:`with_repeats`."""
+def merged_repeats(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of each text's maximal repeated ranges, in a block of the result of :func:`with_repeats`."""
     shift = np.repeat(block.offsets[:-1], block.rows["starts"].value_lengths().to_numpy())
-    steps = np.zeros(len(block.data) + 1, np.int32)
-    np.add.at(steps, block.rows["starts"].flatten().to_numpy() + shift, 1)
-    np.subtract.at(steps, block.rows["ends"].flatten().to_numpy() + shift, 1)
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+    start, end = (np.sort(block.rows[side].flatten().to_numpy() + shift) for side in ("starts", "ends"))
+    opens = run_starts(shift)
+    opens[1:] |= start[1:] > end[:-1]
+    return start[opens], end[np.roll(opens, -1)]
+
+
+def kept_bytes(block: Block, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each byte lies outside the :func:`merged_repeats`."""
+    lengths = np.diff(np.stack([start, end], axis=1).ravel(), prepend=0, append=len(block.data))
+    return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
 
 
 def runs_of_windows(opens: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,14 +143,22 @@ def _located(find: Callable[[Block], Anchors], block: Block) -> tuple[np.ndarray
     return mix(key), row, start - block.offsets[row], end - start
 
 
+def _anchor_chunks(method: Method, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The key, document, start and length of the anchors in each chunk of a partition's text."""
+    parts, size = [], 0
+    for block in blocks_of(batches, _TEXT_PER_BLOCK):
+        for at, part in method.slices(block, _TEXT_PER_BLOCK) if len(block.ids) == 1 else [(0, block)]:
+            key, row, start, length = _located(method.anchors, part)
+            parts.append((key, part.ids[row], (at + start).astype(np.int32), length.astype(np.int32)))
+            if (size := size + len(part.data)) >= _TEXT_PER_CHUNK:
+                chunk, parts, size = list(map(np.concatenate, zip(*parts))), [], 0
+                yield chunk
+    if parts:
+        yield list(map(np.concatenate, zip(*parts)))
+
+
 def _scatter_anchors(method: Method, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in blocks_of(batches, _TEXT_PER_CHUNK):
-        parts = []
-        for block in blocks_of([chunk.rows], _TEXT_PER_BLOCK):
-            key, row, start, length = _located(method.anchors, block)
-            parts.append((key, block.ids[row], start.astype(np.int32), length.astype(np.int32)))
-        key, doc_id, start, length = map(np.concatenate, zip(*parts))
-        del parts
+    for key, doc_id, start, length in _anchor_chunks(method, batches):
         bucket, tag = (key >> np.uint64(32)).astype(np.int64) % buckets, key.astype(np.uint32)
         in_order = np.sort(key)
         frequent = np.unique(in_order[_COMMON_IN_CHUNK:][in_order[_COMMON_IN_CHUNK:] == in_order[:-_COMMON_IN_CHUNK]])
@@ -204,8 +224,10 @@ def _settle_copies(regions: DataFrame, method: Method) -> DataFrame:
 
 def _split_large_routes(regions: DataFrame, method: Method) -> DataFrame:
     """Cut the regions of overloaded routes into single windows, which spread by their whole content."""
-    loads = regions.where(~F.col("later")).groupBy("route").agg(F.sum(F.col("end") - F.col("start")).alias("load"))
-    large = loads.where(F.col("load") > method.route_bytes)
+    waiting, load = regions.where(~F.col("later")), F.sum(F.col("end") - F.col("start"))
+    per_task = (waiting.agg(load).first()[0] or 0) / int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max(_HOT_SHARE * per_task, _SMALL_ROUTE_BYTES), method.route_bytes)
+    large = materialize(waiting.groupBy("route").agg(load.alias("load")).where(F.col("load") > limit))
     if not large.count():
         return regions
     loaded, is_large = lookup(regions, large, ["route"], "left"), F.col("load").isNotNull() & ~F.col("later")

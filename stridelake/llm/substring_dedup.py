@@ -6,11 +6,16 @@ the same names without a shuffle per round. Two copies of a passage are then par
 
 Each symbol carries its *context*, the words that decide that it is formed. Wherever the context recurs, so does
 the symbol. A window's anchor is the highest symbol whose context lies inside it, so equal windows share their
-anchor. Spark finds the shared anchors (see :mod:`.repeats`), and the windows around them are compared exactly.
+anchor. Spark finds the shared anchors (see :mod:`.repeats`) and brings the text around them together.
+
+That text is recompressed once more, with names from a dictionary, which cannot collide. A repeat is verified by
+climbing the levels: at each, both copies must agree on the few symbols at their ends, and what lies between those
+is compared one level higher. So a repeat of any length takes a few comparisons per level.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count as count_from
 from typing import NamedTuple
 
 import numpy as np
@@ -19,19 +24,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stridelake.llm.blocks import (
+    BLOCK_BYTES,
     Block,
     as_bytes,
-    binary_array,
     blocks_of,
     flat_bytes,
     mix,
     offsets_of,
+    part_of,
     run_starts,
+    slices_of,
+    word_array,
     word_bounds,
     word_names,
 )
 from stridelake.llm.corpus import texts_of
-from stridelake.llm.repeats import Anchors, covered_bytes, runs_of_windows, with_repeats
+from stridelake.llm.repeats import Anchors, kept_bytes, merged_repeats, runs_of_windows, with_repeats
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -116,6 +124,14 @@ class Recompression:
     route_bytes: int
     order = ("doc_id", "start")
 
+    def slices(self, block: Block, size: int) -> Iterator[tuple[int, Block]]:
+        start = 0
+        for at, fresh in slices_of(block, size):
+            part = part_of(block, start, at + len(fresh.data))
+            yield start, part
+            starts = np.append(word_bounds(part)[0], len(part.data))
+            start += int(starts[max(len(starts) - self.width, 0)])
+
     def anchors(self, block: Block) -> Anchors:
         return self._anchored(block, rounds=self.width.bit_length())
 
@@ -128,19 +144,35 @@ class Recompression:
         starts, ends, offsets = word_bounds(block)
         row = np.repeat(np.arange(len(rows)), np.diff(offsets))
         window = np.flatnonzero(np.arange(len(row)) + self.width <= offsets[row + 1])
-        names = _exact_names(_words(block, starts, ends), self.width)[window]
         row = row[window]
         shift = (rows["start"].to_numpy() - block.offsets[:-1])[row]
         start, end = starts[window] + shift, ends[window + self.width - 1] + shift
 
-        place = np.unique(block.ids, return_inverse=True)[1][row] << 32 | start
-        earliest = np.full(len(starts), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, names, place)
-        later = np.flatnonzero(place > earliest[names])
+        words = word_array(block.data, starts, ends).dictionary_encode().indices.to_numpy().astype(np.int64)
+        later = self._later_windows(words, window, np.unique(block.ids, return_inverse=True)[1][row] << 32 | start)
         opens = run_starts(window[later] - np.arange(len(later)), row[later])
         first, last = later[opens], later[np.roll(opens, -1)]
         yield pa.record_batch({"doc_id": block.ids[row[first]], "start": start[first], "end": end[last]})
 
+    def _later_windows(self, words: np.ndarray, window: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The windows that equal one with a smaller ``place``.
+
+        A hash proposes each window's first occurrence, and windows that follow one another in both copies form one
+        repeat. If the symbols refute any, the hash has collided, and another one is tried.
+        """
+        for seed in count_from():
+            group = np.unique(_window_hashes(words, self.width, seed)[window], return_inverse=True)[1]
+            earliest, original = np.full(len(window), np.iinfo(np.int64).max), np.empty(len(window), np.int64)
+            np.minimum.at(earliest, group, place)
+            is_first = place == earliest[group]
+            original[group[is_first]] = window[is_first]
+            later = np.flatnonzero(~is_first)
+            copy, source = window[later], original[group[later]]
+            opens = np.flatnonzero(run_starts(copy - np.arange(len(later)), copy - source))
+            lengths = np.diff(opens, append=len(later)) + self.width - 1
+            if verify_repeats(words, copy[opens], source[opens], lengths).all():
+                return later
+
     def _anchored(self, block: Block, rounds: int) -> Anchors:
         starts, ends, offsets = word_bounds(block)
         if len(starts) < self.width:
@@ -188,27 +220,69 @@ class _Content:
         return mix((self.sums[high] - self.sums[low]) * self.inverse_powers[low])
 
 
-def _words(block: Block, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    words_and_spaces = binary_array(block.data, np.stack([starts, ends], axis=1).ravel())
-    return words_and_spaces.take(np.arange(0, 2 * len(starts), 2))
+def verify_repeats(words: np.ndarray, first: np.ndarray, second: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether the stretches of these lengths, at least 1, are equal at ``first`` and ``second``, by their symbols."""
+    equal, going = np.ones(len(lengths), bool), np.arange(len(lengths))
+    low = np.stack([first, second])
+    high = low + lengths - 1
+    for names, opens in _exact_levels(words):
+        if not len(going):
+            return equal
+        parent, bounds = np.cumsum(opens) - 1, np.append(np.flatnonzero(opens), len(opens))
+        # Whether a symbol opens a new one depends on it and the one before alone. Equal stretches are thus cut
+        # alike: into a head and a tail, each within one run or pair, and whole symbols of the next level.
+        head_end, tail_start = np.minimum(bounds[parent[low] + 1] - 1, high), np.maximum(bounds[parent[high]], low)
+        ends = np.stack([low, head_end, tail_start, high])
+        traits = np.concatenate([ends - low, names[ends]])
+        equal[going] = (traits[:, 0] == traits[:, 1]).all(axis=0)
+        low, high = parent[low] + 1, parent[high] - 1
+        more = equal[going] & (low[0] <= high[0])
+        going, low, high = going[more], low[:, more], high[:, more]
+
+
+def _exact_levels(names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each level's symbols, numbered so that only equal ones share a name, and which open one of the next level."""
+    for number in count_from():
+        yield names, (opens := run_starts(names))
+        first = np.flatnonzero(opens)
+        names = _numbered(names[first], np.diff(first, append=len(names)) - 1)
+        is_left = (mix(names.view(np.uint64) + np.uint64(number << 32)) & np.uint64(1)).astype(bool)
+        pairs = np.append(is_left[:-1] & ~is_left[1:], False)
+        yield names, (opens := ~np.roll(pairs, 1))
+        names = _numbered(names[opens], np.where(pairs, np.roll(names, -1) + 1, 0)[opens])
 
 
-def _exact_names(words: pa.Array, width: int) -> np.ndarray:
-    """A number for the window at each word that is equal exactly for equal windows, by doubling their width."""
-    names, covered = words.dictionary_encode().indices.to_numpy().astype(np.int64), 1
+def _numbered(names: np.ndarray, rests: np.ndarray) -> np.ndarray:
+    """A symbol that stands alone, with a rest of 0, keeps its name. Each other combination gets a new one."""
+    joined = np.flatnonzero(rests)
+    names[joined] = names.max() + 1 + np.unique(names[joined] << 32 | rests[joined], return_inverse=True)[1]
+    return names
+
+
+def _window_hashes(words: np.ndarray, width: int, seed: int) -> np.ndarray:
+    hashes, covered = mix(words.view(np.uint64) + np.uint64(seed << 32)), 1
     while covered < width:
         step = min(covered, width - covered)
-        names = np.unique(names[:-step] << 32 | names[step:], return_inverse=True)[1]
-        covered += step
-    return names
+        hashes, covered = mix(hashes[:-step] * _ODD + hashes[step:]), covered + step
+    return hashes
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks_of(batches):
-        starts, ends, offsets = word_bounds(block)
-        kept = ~covered_bytes(block)[starts]
-        kept_offsets = offsets_of(kept)[offsets]
-        words = _words(block, starts[kept], ends[kept]) if kept.any() else pa.array([], pa.binary())
-        text = pc.binary_join(pa.ListArray.from_arrays(kept_offsets.astype(np.int32), words), b" ")
-        counts = {"n_words": np.diff(offsets), "n_removed": np.diff(offsets - kept_offsets)}
-        yield pa.record_batch({"doc_id": block.ids, **counts, "text": text})
+        stays, n_words, n_kept, texts = kept_bytes(block, *merged_repeats(block)), 0, 0, []
+        for at, part in slices_of(block, BLOCK_BYTES // 4):
+            starts, ends, offsets = word_bounds(part)
+            kept = stays[at + starts]
+            kept_offsets = offsets_of(kept)[offsets]
+            n_words, n_kept = n_words + np.diff(offsets), n_kept + np.diff(kept_offsets)
+            texts.append(_joined(word_array(part.data, starts[kept], ends[kept]), kept_offsets))
+        text = pa.concat_arrays(texts)
+        if len(texts) > 1:
+            texts.clear()
+            text = text.filter(pc.greater(pc.binary_length(text), 0))
+            text = _joined(text, np.array([0, len(text)]))
+        yield pa.record_batch({"doc_id": block.ids, "n_words": n_words, "n_removed": n_words - n_kept, "text": text})
+
+
+def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), words), b" ")

@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stridelake.llm.blocks import Block, as_bytes, binary_array, blocks_of, eight_bytes, offsets_of, run_starts
+from stridelake.llm.blocks import Block, as_bytes, binary_array, blocks_of, eight_bytes, offsets_of, part_of, run_starts
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.disk_queue import Scratch
 from stridelake.llm.induced_sorting import sorted_suffixes
-from stridelake.llm.repeats import Anchors, covered_bytes, runs_of_windows, with_repeats
+from stridelake.llm.repeats import Anchors, kept_bytes, merged_repeats, runs_of_windows, with_repeats
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # Correctness needs no separator between regions. This one keeps runs of one byte, which sort slowly, short.
@@ -36,8 +36,8 @@ def remove_repeated_bytes(
 
     A null text is empty. Rows without an id are ignored, rows that share one count once with their greatest text,
     other columns play no part, and an empty table gives no rows. Shards have ``shard_bytes`` of text, or up to 17
-    times that where much text belongs together. Any queue or array of the sort that needs more than
-    ``memory_bytes`` is kept on disk.
+    times that where much text belongs together. The sort's queues are on disk, and so is any of its arrays that
+    needs more than ``memory_bytes``.
     """
     if min_length < 1:
         raise ValueError("A string needs at least one byte.")
@@ -55,6 +55,9 @@ class SuffixArrays:
     scratch: Scratch
     order = ("doc_id",)
 
+    def slices(self, block: Block, size: int) -> Iterator[tuple[int, Block]]:
+        return ((at, part_of(block, at, at + size + self.width - 1)) for at in range(0, len(block.data), size))
+
     def anchors(self, block: Block) -> Anchors:
         return self._anchored(block, max(self.width * 3 // 5, 1))
 
@@ -109,11 +112,13 @@ class SuffixArrays:
     ) -> np.ndarray:
         """Whether the string at each position lies within a region and also starts in an earlier document."""
         later = self.scratch.array((len(text),), np.bool_)
-        undecided = np.empty(0, np.int64)
+        undecided = []
         for position, lcp in sorted_suffixes(text, self.scratch, self.width):
-            # A group of equal strings may go on from the last batch, whose earliest document is still undecided.
-            group = np.append(np.zeros(len(undecided), np.int64), np.cumsum(lcp < self.width))
-            position, last_group = np.append(undecided, position), group[-1]
+            # A group of equal strings may go on from earlier batches. Its strings in the earliest document so far
+            # are undecided, and one of them stands for all.
+            deputy = undecided[0][:1] if undecided else position[:0]
+            group = np.append(np.zeros_like(deputy), np.cumsum(lcp < self.width))
+            position, last_group = np.append(deputy, position), group[-1]
             shared = (np.bincount(group)[group] > 1) | (group == last_group)
             position, group = position[shared], group[shared]
             region = np.searchsorted(offsets, position, side="right") - 1
@@ -123,17 +128,19 @@ class SuffixArrays:
             np.minimum.at(earliest, group, doc_id)
             is_later = doc_id > earliest[group]
             later[position[is_later]] = True
-            undecided = position[~is_later & (group == last_group)]
+            beaten = later[deputy].any()
+            for strings in undecided if beaten else ():
+                later[strings] = True
+            if beaten or last_group:
+                undecided.clear()
+            if len(strings := position[~is_later & (group == last_group)]):
+                undecided.append(strings)
         return later
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks_of(batches):
-        covered = covered_bytes(block)
-        continued = np.zeros(len(covered) + 1, bool)
-        continued[1:-1] = covered[1:] & covered[:-1]
-        continued[block.offsets] = False
-        start, end = np.flatnonzero(covered & ~continued[:-1]), np.flatnonzero(covered & ~continued[1:]) + 1
+        start, end = merged_repeats(block)
         span_offsets = np.searchsorted(start, block.offsets)
         removed_before = offsets_of(end - start)[span_offsets]
         shift = np.repeat(block.offsets[:-1], np.diff(span_offsets))
@@ -144,6 +151,6 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 "n_bytes": np.diff(block.offsets),
                 "n_removed": np.diff(removed_before),
                 "removed": pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans),
-                "kept": binary_array(block.data[~covered], block.offsets - removed_before),
+                "kept": binary_array(block.data[kept_bytes(block, start, end)], block.offsets - removed_before),
             }
         )

@@ -1,7 +1,9 @@
 """The two operators that remove repeated substrings, against versions that try every window."""
 
+import inspect
 import os
 import random
+from functools import partial
 from hashlib import sha256
 from itertools import groupby
 
@@ -11,11 +13,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stridelake.llm import induced_sorting, jobs, substring_dedup, suffix_dedup
+from stridelake.llm import induced_sorting, jobs, repeats, substring_dedup, suffix_dedup
 from stridelake.llm.blocks import blocks_of
 from stridelake.llm.disk_queue import DiskQueue, Scratch
 from tests.helpers import assert_rows
-from tests.llm.corpora import documents, prose, words
+from tests.llm.corpora import documents, prose, with_peak_bytes, words
 
 
 def without_repeated_words(texts, width=20):
@@ -116,6 +118,53 @@ def test_recompression_builds_long_symbols():
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] < 5000 / 3
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.sampled_from([[0], [1], [2], [0, 1], [0, 0, 0], [0, 1, 0, 2]]), min_size=1, max_size=14))
+def test_symbols_confirm_exactly_the_stretches_that_are_equal(parts):
+    names = sum(parts, []) * 2
+    cases = [(a, b, n) for a in range(len(names)) for b in range(a + 1) for n in range(1, len(names) - a + 1)]
+    found = substring_dedup.verify_repeats(np.array(names), *np.array(cases).T)
+    assert found.tolist() == [names[a : a + n] == names[b : b + n] for a, b, n in cases]
+
+
+def test_a_hash_that_collides_is_refuted_by_the_symbols(monkeypatch):
+    hashes = substring_dedup._window_hashes
+    monkeypatch.setattr(substring_dedup, "_window_hashes", lambda *given: hashes(*given) % np.uint64(99 ** given[2]))
+    texts = [b"a b c d e f", b"x b c d e y", b"a b d c e f"]
+    shard = blocks_of([pa.record_batch({"doc_id": [1, 2, 3], "start": [0, 100, 0], "text": texts})])
+    (found,) = substring_dedup.Recompression(3, 0, 0).match(shard)
+    assert found.to_pylist() == [{"doc_id": 2, "start": 102, "end": 109}]
+
+
+def test_texts_of_many_slices_lose_no_window_at_a_cut(spark):
+    long_text = prose("long", 120_000)
+    texts = {1: long_text, 2: f"{prose(2, 77)} {long_text} {prose(3, 9)}", 3: prose(4, 30).replace("\n", " " * 300_000)}
+    texts |= {4: prose(4, 30), 5: long_text[262_000:262_300], 6: long_text[524_200:524_400]}
+    assert_rows(substring_dedup.remove_repeated_windows(documents(spark, texts)), without_repeated_words(texts))
+    assert_rows(suffix_dedup.remove_repeated_bytes(documents(spark, texts)), without_repeated_bytes(texts))
+
+
+@pytest.mark.parametrize("operator", [substring_dedup, suffix_dedup])
+def test_a_very_long_text_needs_a_few_times_its_size(operator):
+    methods = substring_dedup.Recompression(20, 0, 0), suffix_dedup.SuffixArrays(50, 0, 0, Scratch(0))
+    text = np.random.default_rng(0).choice(np.frombuffer(b"abcdefghij  ", np.uint8), 32 << 20).tobytes()
+    batch = pa.record_batch({"doc_id": [1], "text": [text], "starts": [[9, 900]], "ends": [[500, 2000]]})
+    anchors = repeats._scatter_anchors(methods[operator is suffix_dedup], 64, [batch])
+    for step in (anchors, operator._without_repeats([batch])):
+        assert with_peak_bytes(partial(sum, map(len, step)))[1] < 4 * len(text)
+
+
+def test_the_usual_settings_sort_by_recursion_with_queues_on_disk(monkeypatch):
+    text = np.frombuffer(" ".join([*edited_copies(300), "la " * 200, prose(1, 9000)]).encode(), np.uint8)
+    on_disk, queues = Scratch.on_disk, []
+    monkeypatch.setattr(Scratch, "on_disk", lambda *given: queues.append(on_disk(*given)) or queues[-1])
+    scratch = Scratch(inspect.signature(suffix_dedup.remove_repeated_bytes).parameters["memory_bytes"].default)
+    order = np.concatenate([position for position, _ in induced_sorting.sorted_suffixes(text, scratch, 50)])[::-1]
+    assert len({len(queue) for queue in queues}) >= 4 and all(queue.any() for queue in queues)
+    rank = np.append(np.argsort(order), -1)
+    assert len(set(order)) == len(text) and (np.diff(text[order].astype(int) << 32 | rank[order + 1] + 1) > 0).all()
+
+
 @pytest.mark.parametrize("memory_bytes", [64, 1000, 10**6])
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.sampled_from([b"a", b"b", b"ab", b"abaab", b"\x00", b"\xff"]) | st.binary(max_size=3), max_size=90))
