@@ -11,7 +11,7 @@ from stridelake.loading import bronze, verdicts
 from stridelake.operators.keyed import last_per_key
 from stridelake.schema import LOAD_TIME
 from stridelake.session import materialize
-from stridelake.sinks.batches import UpsertTable
+from stridelake.sinks.upserts import UpsertTable
 
 EVENT_ORDER = ("as_of", "response_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.loading import bronze
 from stridelake.schema import BRONZE_TABLE
 from stridelake.session import output_folder
+from stridelake.sinks.upserts import ROWS_PER_BUCKET
 from stridelake.sources.tables import Tables
 from stridelake.streaming.documents import LiveActivities, LiveBronze
 from stridelake.streaming.totals import WeeklyTotals
@@ -31,10 +32,12 @@ def stream_current_activities(spark: SparkSession, data_dir: str, output_dir: st
     return table.catch_up(Tables(spark, data_dir).stream("detail_responses"))
 
 
-def stream_new_activity_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_activity_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Announce, once, each listed activity that the bronze table lacks."""
     tables = Tables(spark, data_dir)
-    feed = NewActivityFeed(spark, output_folder(spark, output_dir), tables.bronze)
+    feed = NewActivityFeed(spark, output_folder(spark, output_dir), tables.bronze, rows_per_bucket)
     return feed.catch_up(tables.stream("list_responses"))
 
 
@@ -48,6 +51,9 @@ def stream_unanswered_ids(spark: SparkSession, data_dir: str, output_dir: str |
     return UnansweredListings(spark, output_folder(spark, output_dir)).catch_up(*_response_streams(spark, data_dir))
 
 
-def stream_weekly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Keep athletes' weekly totals live as snapshots are appended, correcting them for edits."""
-    return WeeklyTotals(spark, output_folder(spark, output_dir)).catch_up(Tables(spark, data_dir).stream(BRONZE_TABLE))
+    totals = WeeklyTotals(spark, output_folder(spark, output_dir), rows_per_bucket)
+    return totals.catch_up(Tables(spark, data_dir).stream(BRONZE_TABLE))

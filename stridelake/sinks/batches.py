@@ -2,23 +2,19 @@
 
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import cached_property
 from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stridelake.operators.keyed import last_per_key, lookup
+from stridelake.sinks.files import Files
 from stridelake.sinks.folders import empty_table
 
-BATCH, BUCKET = "batch", "bucket"
-BUCKETS = 16
+BATCH = "batch"
 BATCHES_PER_SEGMENT = 100
-DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -34,40 +30,34 @@ class BatchFolder:
     schema: StructType
     partition_by: Sequence[str] = ()
 
+    @cached_property
+    def files(self) -> Files:
+        return Files(self.spark, self.path)
+
     def complete(self, batch: int | str = "*") -> dict[int, str]:
         """The folder of the given batch if it is complete, or by default of all complete batches."""
-        marks = self._find(f"{BATCH}={batch}/attempt=*/_SUCCESS", rf"/({BATCH}=(\d+)/attempt=\w+)/_SUCCESS")
-        return {int(number): f"{self.path}/{part}" for part, number in sorted(marks)}
+        marks = self.files.find(f"{BATCH}={batch}/attempt=*/_SUCCESS")
+        return {int(re.split("[=/]", mark)[1]): f"{self.path}/{mark.removesuffix('/_SUCCESS')}" for mark in marks}
 
     def started(self) -> list[int]:
         """The numbers of the batches, complete or not, newest first. This looks into none of them."""
-        return sorted(map(int, self._find(f"{BATCH}=*", rf"/{BATCH}=(\d+)(?=[,}}])")), reverse=True)
+        return sorted((int(name.partition("=")[2]) for name in self.files.find(f"{BATCH}=*")), reverse=True)
 
     def newest_first(self) -> Iterator[tuple[int, str]]:
         """The complete batches with their folders. Only those that the caller gets to are looked into."""
         for batch in self.started():
             yield from self.complete(batch).items()
 
-    def buckets_of(self, batch: int) -> tuple[str | None, set[int]]:
-        """The folder of a batch if it is complete, and the buckets in which it has rows."""
-        if not (folder := self.complete(batch).get(batch)):
-            return None, set()
-        found = self._find(f"{folder.removeprefix(self.path + '/')}/{BUCKET}=*", rf"/{BUCKET}=(\d+)(?=[,}}])")
-        return folder, set(map(int, found))
-
-    def _find(self, glob: str, pattern: str) -> list:
-        """The matches of ``pattern`` in the paths that fit ``glob``, fetched from the JVM in one piece."""
-        apache = self.spark._jvm.org.apache
-        wanted = apache.hadoop.fs.Path(f"{self.path}/{glob}")
-        found = wanted.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(wanted)
-        paths_in_braces = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
-        return re.findall(pattern, paths_in_braces)
-
-    def write_once(self, rows: DataFrame, batch: int) -> None:
-        if self.complete(batch):
-            return
+    def write_once(self, rows: DataFrame, batch: int, label: str = "") -> None:
+        if not self.complete(batch):
+            self.write_attempt(rows, batch, label)
+
+    def write_attempt(self, rows: DataFrame, batch: int, label: str = "") -> str:
+        """Write a new part, whose name ends in ``label``, and return its folder."""
+        folder = f"{self.path}/{BATCH}={batch}/attempt=a{uuid.uuid4().hex}{label}"
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{BATCH}={batch}/attempt=a{uuid.uuid4().hex}")
+        writer.partitionBy(*self.partition_by).parquet(folder)
+        return folder
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -121,81 +111,3 @@ class AppendLog:
         """The folders of the complete batches that follow a segment."""
         numbers = [batch for batch in self._batches.started() if compacted < batch <= until]
         return [folder for batch in numbers for folder in self._batches.complete(batch).values()]
-
-
-class UpsertTable:
-    """A table with one row per key that batches insert into, update and delete from.
-
-    A batch writes only the rows that it changes, and reading takes the newest version of each key. Rows lie in
-    ``buckets`` by a hash of ``bucket_by``, by default all keys; neither may change once the table has rows. A
-    lookup reads only the buckets that it needs, and a bucket is written out whole, on its own, once
-    ``compact_after`` batches have changed it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 20,
-        buckets: int = BUCKETS,
-        bucket_by: Sequence[str] = (),
-    ):
-        stored = StructType(list(schema)).add(DELETED, "boolean").add(BUCKET, "integer")
-        self.keys, self._schema = list(keys), schema
-        self._changes = BatchFolder(spark, f"{path}/changes", stored, [BUCKET])
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots", stored, [BUCKET])
-        self._compact_after, self._buckets, self._bucket_by = compact_after, buckets, list(bucket_by or keys)
-
-    def last_batch(self) -> int | None:
-        return next((batch for batch, _ in self._changes.newest_first()), None)
-
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Apply at most one row per key; where ``_deleted`` is true it removes the key. Batches ascend."""
-        self._write(self._changes, changes, batch)
-        if len(self._changes.started()) < self._compact_after:
-            return
-        _, versions = self._parts(self._changes.buckets_of(batch)[1])
-        if due := {bucket for bucket, count in versions.items() if count >= self._compact_after}:
-            self._write(self._snapshots, self._read(due), self.last_batch())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``matching``, which has the bucket columns."""
-        if matching is None:
-            return self._read(set(range(self._buckets)))
-        return self._read({bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()}, matching)
-
-    def _bucket(self) -> Column:
-        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
-        return F.pmod(F.xxhash64(*typed), F.lit(self._buckets)).cast("int")
-
-    def _write(self, folder: BatchFolder, rows: DataFrame, batch: int) -> None:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        folder.write_once(rows.withColumns({DELETED: deleted, BUCKET: self._bucket()}).hint("rebalance", BUCKET), batch)
-
-    def _read(self, buckets: set[int], matching: DataFrame | None = None) -> DataFrame:
-        (snapshots, changes), _ = self._parts(buckets)
-        rows = self._snapshots.read_numbered(snapshots).unionByName(self._changes.read_numbered(changes))
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(snapshots) + len(changes) > 1:
-            rows = last_per_key(rows, self.keys, [BATCH])
-        return rows.where(~F.col(DELETED)).select(self._schema.names)
-
-    def _parts(self, buckets: set[int]) -> tuple[tuple[list[str], list[str]], Counter]:
-        """The folders of each bucket's newest snapshot and of its later changes, and the number of those changes."""
-        snapshots, changes, versions = [], [], Counter()
-        wanted, compacted = set(buckets), set(self._snapshots.started())
-
-        def take(source: BatchFolder, batch: int, folders: list[str]) -> set[int]:
-            folder, present = source.buckets_of(batch)
-            needed = present & wanted
-            folders += [folder] if needed and needed == present else [f"{folder}/{BUCKET}={n}" for n in needed]
-            return needed
-
-        for batch in takewhile(lambda _: wanted, self._changes.started()):
-            if batch in compacted:
-                wanted -= take(self._snapshots, batch, snapshots)
-            versions.update(take(self._changes, batch, changes))
-        return (snapshots, changes), versions

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stridelake.sinks.batches import BUCKETS, UpsertTable
 from stridelake.sinks.folders import empty_table
+from stridelake.sinks.upserts import ROWS_PER_BUCKET, UpsertTable
 
 
 class LiveTable(ABC):
@@ -60,16 +60,16 @@ class LiveTable(ABC):
 class KeyedLiveTable(LiveTable):
     """A live table whose changes replace the rows with the same ``keys``.
 
-    A batch costs as much as the ``buckets`` that it touches, so give a large table many; the number is then fixed.
+    Fewer ``rows_per_bucket`` make lookups cheaper and files smaller. The number may change from run to run.
     """
 
     columns: str
     keys: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         super().__init__(spark, folder)
         schema = StructType.fromDDL(self.columns)
-        self.table = UpsertTable(spark, f"{folder}/table", schema, self.keys, buckets=buckets)
+        self.table = UpsertTable(spark, f"{folder}/table", schema, self.keys, rows_per_bucket=rows_per_bucket)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         self.table.upsert(changes, batch)

@@ -8,7 +8,7 @@ from stridelake.analysis.athletes import sum_of
 from stridelake.curation.activities import snapshots
 from stridelake.functions import times
 from stridelake.schema import LOAD_TIME
-from stridelake.sinks.batches import BUCKETS, DELETED, UpsertTable
+from stridelake.sinks.upserts import DELETED, ROWS_PER_BUCKET, UpsertTable
 from stridelake.streaming.live_table import KeyedLiveTable
 
 _GROUP = ["athlete_id", "week_start", "type"]
@@ -34,10 +34,12 @@ class WeeklyTotals(KeyedLiveTable):
     )
     keys = _GROUP
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+        super().__init__(spark, folder, rows_per_bucket)
         schema, keys = StructType.fromDDL(_SHARES), ["activity_id", *_GROUP]
-        self.shares = UpsertTable(spark, f"{folder}/shares", schema, keys, buckets=buckets, bucket_by=_GROUP)
+        self.shares = UpsertTable(
+            spark, f"{folder}/shares", schema, keys, rows_per_bucket=rows_per_bucket, bucket_by=_GROUP
+        )
 
     def changes(self, stored: DataFrame) -> DataFrame:
         rows = snapshots(stored, "athlete_id", "local_date", "type", "distance", "moving_time", "kudos_count")

@@ -8,7 +8,7 @@ from stridelake.functions import times
 from stridelake.loading import listing, verdicts
 from stridelake.loading.pipeline import REQUEST_KEY
 from stridelake.schema import table_schema
-from stridelake.sinks.batches import BUCKETS, DELETED, UpsertTable
+from stridelake.sinks.upserts import DELETED, ROWS_PER_BUCKET, UpsertTable
 from stridelake.streaming.live_table import KeyedLiveTable
 
 ALERT_FEWEST_CALLS = 5
@@ -25,10 +25,10 @@ class NewActivityFeed(KeyedLiveTable):
     columns = "activity_id bigint, first_seen timestamp, account_id bigint, run_id bigint, sightings bigint"
     keys = ("activity_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, buckets: int = BUCKETS):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET):
+        super().__init__(spark, folder, rows_per_bucket)
         schema = table_schema(activity_id="long")
-        self.stored = UpsertTable(spark, f"{folder}/stored", schema, self.keys, buckets=buckets)
+        self.stored = UpsertTable(spark, f"{folder}/stored", schema, self.keys, rows_per_bucket=rows_per_bucket)
         self._stored_ids = snapshots(stored).select("activity_id").distinct()
 
     def changes(self, lists: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from stridelake.sinks import database
-from stridelake.sinks.batches import AppendLog, BatchFolder, UpsertTable
+from stridelake.sinks.batches import AppendLog, BatchFolder
 from stridelake.sinks.files import Files
 from stridelake.sinks.folders import DailyParquetTable, ParquetTable, write_table
+from stridelake.sinks.upserts import UpsertTable
 from tests.helpers import assert_rows, final_plan, frame, staging_tables
 from tests.plain.reading import bronze_form
 
@@ -262,13 +263,31 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, compact_after):
     assert Path(tmp_path, "snapshots").exists() == (compact_after == 2)
 
 
-def test_a_lookup_reads_and_a_compaction_rewrites_only_its_own_bucket(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL("id bigint, value bigint"), ["id"], compact_after=3)
-    table.upsert(spark.range(200).selectExpr("id", "0L AS value"), 0)
-    for batch in (1, 2, 3):
-        table.upsert(spark.range(7, 8).selectExpr("id", f"{batch}L AS value"), batch)
-    (rewritten,) = tmp_path.glob("snapshots/*/*/bucket=*")
+def numbers_table(spark, path, rows, **settings):
+    table = UpsertTable(spark, str(path), StructType.fromDDL("id bigint, value bigint"), ["id"], **settings)
+    table.upsert(spark.range(rows).selectExpr("id", "0L AS value"), 0)
+    return table
+
+
+def test_small_batches_are_merged_among_themselves_and_a_lookup_reads_its_own_bucket(spark, tmp_path):
+    table = numbers_table(spark, tmp_path, 200, compact_after=3, rows_per_bucket=13)
+    for batch, key in enumerate([8, 7, 7], 1):
+        table.upsert(spark.range(key, key + 1).selectExpr("id", f"{batch}L AS value", "id = 8 AS _deleted"), batch)
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("snapshots/**/*.parquet")] == [2]
     found = table.read(matching=spark.range(7, 8))
-    assert {Path(file).parent.name for file in found.inputFiles()} == {rewritten.name} and len(found.inputFiles()) == 2
+    assert len(found.inputFiles()) == 3 and len(table.read().inputFiles()) == 18
     assert_rows(found, [(7, 3)])
-    assert_rows(table.read(), [(key, 3 * (key == 7)) for key in range(200)])
+    assert_rows(table.read(), [(key, 3 * (key == 7)) for key in range(200) if key != 8])
+
+    table.upsert(spark.range(200, 400).selectExpr("id", "0L AS value"), 4)
+    assert all("snapshots/batch=4" in file for file in table.read().inputFiles())
+    assert_rows(table.read(), [(key, 3 * (key == 7)) for key in range(400) if key != 8])
+
+
+def test_a_lookup_reads_about_as_many_bytes_in_a_table_ten_times_as_large(spark, tmp_path):
+    def bytes_read(rows):
+        found = numbers_table(spark, tmp_path / str(rows), rows, rows_per_bucket=100).read(matching=spark.range(100))
+        assert found.count() == 100
+        return sum(Path(file.removeprefix("file://")).stat().st_size for file in found.inputFiles())
+
+    assert bytes_read(200_000) < 1.5 * bytes_read(20_000)

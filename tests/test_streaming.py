@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from stridelake.plans import stream
 from stridelake.schema import BRONZE_TABLE
-from stridelake.sinks.batches import BatchFolder, UpsertTable
+from stridelake.sinks.batches import BatchFolder
+from stridelake.sinks.upserts import UpsertTable
 from stridelake.sources.tables import Tables
 from stridelake.streaming.traffic import ApiHealth
 from tests.helpers import assert_rows, land
@@ -42,8 +44,8 @@ def test_shuffled_batches_with_a_crash_after_a_write(spark, awkward, tmp_path, m
     shuffled = {table: random.Random(1).sample(rows := awkward.table(table), len(rows)) for table in tables}
     write_once = BatchFolder.write_once
 
-    def write_and_crash(folder, rows, batch):
-        write_once(folder, rows, batch)
+    def write_and_crash(*arguments):
+        write_once(*arguments)
         raise RuntimeError("stopped before the batch was recorded")
 
     for wave in range(3):
@@ -81,7 +83,8 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize("name", ["stream_weekly_totals", "stream_new_activity_feed"])
 def test_a_batch_of_one_row_reads_and_writes_one_bucket(spark, awkward, tmp_path, monkeypatch, name):
-    job, (table,), landing = getattr(stream, name), STREAMED_TABLES[name], f"{tmp_path}/landing"
+    job = partial(getattr(stream, name), rows_per_bucket=4)
+    (table,), landing = STREAMED_TABLES[name], f"{tmp_path}/landing"
     for given in (BRONZE_TABLE, "list_responses"):
         land(landing, given, awkward.table(given))
     job(spark, landing, f"{tmp_path}/output")
@@ -93,12 +96,12 @@ def test_a_batch_of_one_row_reads_and_writes_one_bucket(spark, awkward, tmp_path
 
     def recorded(upserts, matching=None):
         rows = read(upserts, matching)
-        lookups.append({Path(file).parent.name for file in rows.inputFiles()})
+        lookups.append(max(Counter(Path(file).parents[1] for file in rows.inputFiles()).values()))
         return rows
 
     monkeypatch.setattr(UpsertTable, "read", recorded)
     job(spark, landing, f"{tmp_path}/output")
     *in_batch, final = lookups
-    assert [len(buckets) for buckets in in_batch] == [1] and len(final) > 1
+    assert in_batch == [1] and final > 1
     written = Counter(path.parents[3].name for path in tmp_path.glob("output/*/*/batch=1/*/bucket=*"))
     assert set(written.values()) == {1}
