@@ -11,9 +11,10 @@ from stridelake.session import output_folder
 from stridelake.sinks import Target
 from stridelake.sinks.database import configured_database
 from stridelake.sinks.folders import write_table
+from stridelake.sinks.mirror import DailyMirror
 from stridelake.sources import extraction
 from stridelake.sources.api import ApiSettings
-from stridelake.sources.tables import Tables
+from stridelake.sources.tables import MIRROR_FOLDER, Tables
 
 
 def extract_from_live_api(
@@ -66,3 +67,16 @@ def export_bronze_table(
     """
     stored = (source or configured_database(spark, data_dir)).read()
     return write_table(stored, Tables(spark, output_folder(spark, output_dir)).path(BRONZE_TABLE))
+
+
+def mirror_database_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: Target | None = None
+) -> DataFrame:
+    """Keep a Parquet copy of the database's bronze table in step, rewriting only the days that changed.
+
+    Run it again on the same ``output_dir`` to follow appends, edits and deletions. Returns the copy, with each row's
+    ``dt`` and the run that it was ``written_by``. ``data_dir`` is as in ``export_bronze_table``.
+    """
+    mirror = DailyMirror(spark, f"{output_folder(spark, output_dir)}/{MIRROR_FOLDER}")
+    mirror.sync(source or configured_database(spark, data_dir))
+    return bronze.fold_minor_columns(mirror.read())

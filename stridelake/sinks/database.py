@@ -246,8 +246,7 @@ def embedded_database(spark: SparkSession, folder: str) -> DatabaseTable:
 def configured_database(spark: SparkSession, output_dir: str) -> Target:
     """The bronze table in the database that the environment names. Without an address this is an error.
 
-    The address ``rehearsal`` asks for a stand-in in ``output_dir``: an embedded database, or a Parquet folder on a
-    cluster, whose executors could not reach that.
+    The address ``rehearsal`` asks for a :func:`stand_in_database` in ``output_dir``.
     """
     if not (url := os.environ.get(URL_VARIABLE)):
         raise RuntimeError(f"Pass a target, or set {URL_VARIABLE} to a JDBC address or to '{REHEARSAL}'.")
@@ -255,6 +254,11 @@ def configured_database(spark: SparkSession, output_dir: str) -> Target:
         properties = {key: os.environ[name] for key, name in PROPERTY_VARIABLES.items() if name in os.environ}
         return DatabaseTable(spark, url, properties=properties)
     log.warning("This is a rehearsal: the bronze table is kept in %s.", output_dir)
+    return stand_in_database(spark, output_dir)
+
+
+def stand_in_database(spark: SparkSession, output_dir: str) -> Target:
+    """An embedded database, or a Parquet folder on a cluster, whose executors could not reach that."""
     location = urlparse(output_dir)
     if runs_in_one_process(spark) and location.scheme in ("", "file"):
         return embedded_database(spark, location.path)

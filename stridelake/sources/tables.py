@@ -5,8 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.schema import BRONZE_TABLE, LOAD_DATE, TABLE_SCHEMAS
+from stridelake.schema import BRONZE_COLUMNS, BRONZE_TABLE, LOAD_DATE, TABLE_SCHEMAS
 from stridelake.session import warn_unless_skew_is_split
+from stridelake.sinks.files import Files
+from stridelake.sinks.mirror import DailyMirror
+
+MIRROR_FOLDER = f"{BRONZE_TABLE}.mirror"
 
 
 class Traffic(NamedTuple):
@@ -34,8 +38,7 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return Files(self.spark, self.folder).exists(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name)).drop(LOAD_DATE)
@@ -66,6 +69,9 @@ class Tables:
 
     @property
     def bronze(self) -> DataFrame:
+        """The bronze table, or else the mirror of the database's, if the folder has one in its place."""
+        if Files(self.spark, self.folder).find(f"{BRONZE_TABLE}.*") == [MIRROR_FOLDER]:
+            return DailyMirror(self.spark, f"{self.folder.rstrip('/')}/{MIRROR_FOLDER}").read().select(BRONZE_COLUMNS)
         return self.read(BRONZE_TABLE)
 
     @property
