@@ -35,6 +35,8 @@ _OPTIONS = {
     "load_id": {"help": "a name for this load; one that the table has already is not appended again"},
     "skip_stored": {"action": "store_true", "help": "fetch no document that the bronze table has"},
     "loaded_at": {"type": _instant, "help": "the load time to stamp, in ISO 8601; UTC unless it has an offset"},
+    "rows_per_bucket": {"type": int, "help": "about how many stored rows a batch reads to look up one key"},
+    "searches": {"nargs": "+", "metavar": "WORDS", "help": "the searches, each a text whose words must all occur"},
     "base_url": {"help": "the address of the API"},
     "api": {
         "type": lambda text: ApiSettings.from_environment(**json.loads(text)),

@@ -1,13 +1,18 @@
 """Jobs that analyse the bronze table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.analysis import athletes, estimates, groups, places, population, segments, training_load, trends
+from stridelake.analysis import athletes, estimates, groups, places, population, segments, tiles, training_load, trends
+from stridelake.analysis.search import ActivityIndex
 from stridelake.curation import history
 from stridelake.session import output_folder
 from stridelake.sinks.folders import write_table
 from stridelake.sources.tables import Tables
 
+EXAMPLE_SEARCHES = ("#Hills", "café", "new shoes", "morning run", "ПРОБЕЖКА", "朝練")
+
 
 def top_n_activities(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The newest activities of every athlete."""
@@ -138,3 +143,24 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_popular_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest segments with estimates of their effort counts."""
     return estimates.popular_segments(Tables(spark, data_dir).bronze)
+
+
+def explored_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map tiles that each athlete has visited, their largest full square, and their largest enclosed area."""
+    return tiles.exploration(tiles.visited_tiles(Tables(spark, data_dir).bronze))
+
+
+def search_activities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, searches: Sequence[str] = EXAMPLE_SEARCHES
+) -> DataFrame:
+    """Index the names and descriptions of all activities, and score those that hold all words of a search."""
+    output_dir = output_folder(spark, output_dir)
+    ActivityIndex(spark, f"{output_dir}/activity_index").write(Tables(spark, data_dir).bronze)
+    return search_activity_index(spark, output_dir, searches=searches)
+
+
+def search_activity_index(
+    spark: SparkSession, data_dir: str, *, searches: Sequence[str] = EXAMPLE_SEARCHES
+) -> DataFrame:
+    """Answer further searches from the index in ``data_dir``, an output folder of ``search_activities``."""
+    return ActivityIndex(spark, f"{data_dir.rstrip('/')}/activity_index").search(searches)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.curation import activities, erasure, history, nested, public_routes
+from stridelake.curation import activities, archives, erasure, history, nested, public_routes
 from stridelake.curation.merging import CurrentActivityTable
 from stridelake.loading import bronze
 from stridelake.schema import BRONZE_TABLE
@@ -82,3 +82,10 @@ def export_public_routes(spark: SparkSession, data_dir: str, output_dir: str | N
     path = f"{output_folder(spark, output_dir)}/public_routes"
     write_lines(public_routes.as_features(public_routes.public_pieces(Tables(spark, data_dir).bronze)), "feature", path)
     return public_routes.from_features(read_lines(spark, path))
+
+
+def export_athlete_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand every athlete the latest rows of their activities as CSV files, and return those as read back."""
+    path = f"{output_folder(spark, output_dir)}/athlete_archives"
+    archives.write_archives(archives.latest_rows(Tables(spark, data_dir).bronze), path)
+    return bronze.fold_minor_columns(archives.read_archives(spark, path))

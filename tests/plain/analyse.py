@@ -1,6 +1,7 @@
 """The analyses that have one exact result."""
 
 import math
+import unicodedata
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -396,3 +397,52 @@ def athlete_speed_trend(world):
                 fit = np.linalg.lstsq(np.column_stack([np.ones(len(own)), months, np.log(distances)]), speeds)[0]
                 factors = math.exp(fit[1]), 2 ** float(fit[2])
         yield *key, len(own), math.exp(speeds.mean()), *factors
+
+
+def exploration(tiles, width):
+    def around(x, y):
+        return {((x + 1) % width, y), ((x - 1) % width, y), (x, y + 1), (x, y - 1)}
+
+    def has_square(side):
+        steps = [(east, south) for east in range(side) for south in range(side)]
+        return any(all(((x + east) % width, y + south) in tiles for east, south in steps) for x, y in tiles)
+
+    side, enclosed, largest = 1, {tile for tile in tiles if around(*tile) <= tiles}, 0
+    while has_square(side + 1):
+        side += 1
+    unseen = set(enclosed)
+    while unseen:
+        cluster = [unseen.pop()]
+        for tile in cluster:
+            cluster += around(*tile) & unseen
+            unseen -= around(*tile)
+        largest = max(largest, len(cluster))
+    return len(tiles), side, len(enclosed), largest
+
+
+def explored_tiles(world):
+    for athlete_id, own in grouped(world.activities, lambda a: a.athlete_id).items():
+        points = [(math.radians(lat / 1e5), lng / 1e5) for a in own for lat, lng in route(a.map) if abs(lat) <= 85e5]
+        tiles = {
+            (int(16384 * (lng + 180) / 360) % 16384, int(8192 * (1 - math.asinh(math.tan(lat)) / math.pi)))
+            for lat, lng in points
+        }
+        if tiles and athlete_id is not None:
+            yield athlete_id, *exploration(tiles, 16384)
+
+
+def search_activities(world, searches=("#Hills", "café", "new shoes", "morning run", "ПРОБЕЖКА", "朝練")):
+    def words(text):
+        folded = unicodedata.normalize("NFC", text or "").lower()
+        return "".join(sign if unicodedata.category(sign)[0] in "LMN" else " " for sign in folded).split()
+
+    worded = [(a, own) for a in world.activities if (own := words(a.name) + words(a.description))]
+    mean_length = sum(len(own) for _, own in worded) / max(len(worded), 1)
+    for search in set(searches):
+        holders = {word: sum(word in own for _, own in worded) for word in words(search)}
+        rarity = {word: math.log(1 + (len(worded) - n + 0.5) / (n + 0.5)) for word, n in holders.items()}
+        for a, own in worded:
+            if rarity and rarity.keys() <= set(own):
+                damping = 1.2 * (0.25 + 0.75 * len(own) / mean_length)
+                score = sum(rarity[word] * 2.2 * own.count(word) / (own.count(word) + damping) for word in rarity)
+                yield search, a.id, a.athlete_id, a.name, score

@@ -208,3 +208,7 @@ def export_public_routes(world):
                 stretches[-1].append([lng, lat])
         for piece, stretch in enumerate((stretch for stretch in stretches if len(stretch) > 1), 1):
             yield a.id, piece, a.athlete_id, a.name, a.sport_type, stretch
+
+
+def export_athlete_archives(world):
+    return [(a.athlete_id, *folded(a.stored)) for a in world.activities if a.athlete_id is not None]
