@@ -1,11 +1,11 @@
-"""Prepare a corpus of documents for training a language model: filter, deduplicate, count and pack it.
+"""Prepare a corpus of documents for training a language model: filter, deduplicate, search, count and pack it.
 
-Every operator takes a DataFrame with a whole-number ``doc_id`` and a ``text``, and all of them treat odd
-input alike:
+Beside those for embeddings and web pages, every operator takes a DataFrame with a whole-number ``doc_id`` and a
+``text``, and all of them treat odd input alike:
 
 - A row without ``doc_id`` is no document and appears in no result.
 - Rows that share a ``doc_id`` are one document: the row with the greatest text.
-- A null text counts as empty. Texts of any length are read whole.
+- A null text counts as empty. Every text is read whole, so a task needs several times the longest in memory.
 - Further columns are ignored whatever their names, and filters hand them on unchanged.
 - An empty table gives an empty result with the usual columns.
 """

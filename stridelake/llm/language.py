@@ -28,6 +28,8 @@ _WINDOWS_AT_ONCE = 32
 _COMMON_SHARE, _TRIPLE_SLOTS = 0.99, 1 << 24
 # Each text is credited with this many common triples, so that one odd word is too little to condemn it.
 _BENEFIT_OF_DOUBT = 8
+# Of a language with fewer distinct windows than this, too little is known to expect the full share of a new text.
+_WELL_KNOWN_WINDOWS = 250
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint16)
 
 
@@ -140,7 +142,9 @@ def _common_triples(examples: Block, labels: np.ndarray) -> tuple[np.ndarray, np
         kept = order[np.cumsum(counts[order]) - counts[order] < _COMMON_SHARE * counts.sum()]
         common.append(seen[kept])
         # A triple that was seen once would not have been, had its text been a new one.
-        usual.append((counts[kept][counts[kept] > 1].sum() + 1) / (counts.sum() + 1))
+        share = (counts[kept][counts[kept] > 1].sum() + 1) / (counts.sum() + 1)
+        windows = len(examples.rows["text"].filter(labels == language).unique())
+        usual.append(share * min(windows / _WELL_KNOWN_WINDOWS, 1))
     return np.concatenate(common), np.array(usual)
 
 

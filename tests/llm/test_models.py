@@ -98,7 +98,8 @@ def test_a_tie_goes_to_the_first_language(spark, model):
 def test_a_text_of_several_blocks_is_read_to_its_end(spark, model):
     aa, bb = (prose(name, 300, letters=ALPHABETS[name]) + " " for name in ("aa", "bb"))
     docs = documents(spark, [aa * 700 + bb * 1400, bb * 700 + "xyz " * 600_000])
-    mixed, spoilt = language.identify_languages(docs, model, with_familiarity=True).orderBy("doc_id").collect()
+    sure = model._replace(usual_shares=np.ones(3))
+    mixed, spoilt = language.identify_languages(docs, sure, with_familiarity=True).orderBy("doc_id").collect()
     assert (mixed.lang_pred, mixed.score) == ("bb", pytest.approx(2 / 3, abs=0.03)) and 0.2 < spoilt.familiarity < 0.4
 
 

@@ -61,3 +61,10 @@ def test_packing_takes_odd_rows_without_the_stages_before_it(spark, odd_corpus,
     assert sorted(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == sorted(odd_corpus.texts)
     assert [piece["length"] for piece in pieces if piece["doc_id"] in (0, 1, 2)] == [1, 1, 1]
     assert all(piece["offset"] + piece["length"] <= 4096 for piece in pieces)
+
+
+def test_the_first_stage_keeps_the_wanted_languages_and_needs_no_labels(spark, sample):
+    docs = spark.read.parquet(f"{sample.folder}/documents.parquet")
+    kept = corpus_pipeline.filter_languages(spark, docs, sample.folder, ["de"])
+    assert kept.where("lang = 'de'").count() > 0.9 * max(kept.count(), docs.where("lang = 'de'").count())
+    assert corpus_pipeline.filter_languages(spark, docs.drop("lang"), sample.folder).count() == docs.count()
