@@ -4,7 +4,9 @@ import math
 import random
 import re
 from collections import Counter
+from importlib.resources import files
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -109,4 +111,10 @@ def test_a_long_text_is_counted_in_slices(monkeypatch):
 
 def test_the_job_on_sample_documents(spark, sample, sample_texts):
     items = [tuple(row.values()) for row in pq.read_table(f"{sample.folder}/benchmark.parquet").to_pylist()]
-    assert_rows(jobs.rank_documents(spark, sample.folder), brute_force(sample_texts, items))
+    result = jobs.rank_documents(spark, sample.folder)
+    assert_rows(result, brute_force(sample_texts, items))
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample.folder}/{name}.parquet").create_view(name)
+        statement = files("stridelake.llm").joinpath("sql/ranked_documents.sql").read_text()
+        assert_rows(result, connection.sql(statement).fetchall())
