@@ -1,6 +1,8 @@
 """Pack documents into training sequences by bulk-synchronous best fit.
 
-Each round works on all waiting pieces and all open gaps at once:
+Pieces enter in three classes: those over half a sequence, those over a third, and the rest. Were sequences opened
+for all of them at once, long pieces that could share one would each take their own. Each round works on all waiting
+pieces of a class and all open gaps at once:
 
 1. Open as many new sequences as are provably still needed.
 2. Sort pieces and gaps together into ranges, largest first.
@@ -61,20 +63,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     none = F.lit(None).cast("long")
-    state = pieces.where(~F.col("length").eqNullSafe(capacity)).select(
+    entering = pieces.where(~F.col("length").eqNullSafe(capacity)).select(
         "doc_id", "piece", F.coalesce("length", F.lit(0)).alias("length"), none.alias("sequence_id"), none.alias("gap")
     )
-    placed, opened = [], 0
-    while (counted := _count(state, capacity)) is not None:
-        lengths, gaps = counted
-        more = _sequences_needed(lengths, gaps, capacity)
-        fresh = pieces.sparkSession.range(opened, opened + more).select("id", F.lit(capacity))
-        usable = state.where(F.col("gap") >= int(lengths.sizes[0])).select("sequence_id", "gap").union(fresh)
-        opened += more
-        gaps = _Counts(np.append(gaps.sizes, capacity), np.append(gaps.counts, more))
-        slots = _slots(usable, int(lengths.sizes[-1]), _slots_per_gap(lengths, gaps))
-        state = materialize(_update(_match(state.where("sequence_id IS NULL"), slots), capacity))
-        placed.append(state.where("doc_id IS NOT NULL AND sequence_id IS NOT NULL"))
+    size_class = F.when(2 * F.col("length") > capacity, 1).when(3 * F.col("length") > capacity, 2).otherwise(3)
+    placed, opened, state = [], 0, entering.limit(0)
+    for number in (1, 2, 3):
+        state = state.where("gap > 0").select(entering.columns).union(entering.where(size_class == number))
+        while (counted := _count(state, capacity)) is not None:
+            lengths, gaps = counted
+            more = _sequences_needed(lengths, gaps, capacity)
+            fresh = pieces.sparkSession.range(opened, opened + more).select("id", F.lit(capacity))
+            shortest_to_come = int(lengths.sizes[0]) if number == 3 else 1
+            usable = state.where(F.col("gap") >= shortest_to_come).select("sequence_id", "gap").union(fresh)
+            opened += more
+            gaps = _Counts(np.append(gaps.sizes, capacity), np.append(gaps.counts, more))
+            slots = _slots(usable, int(lengths.sizes[-1]), _slots_per_gap(lengths, gaps))
+            state = materialize(_update(_match(state.where("sequence_id IS NULL"), slots), capacity))
+            placed.append(state.where("doc_id IS NOT NULL AND sequence_id IS NOT NULL"))
 
     own_sequence = {"sequence_id": opened + F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     full = pieces.where(F.col("length") == capacity).withColumns(own_sequence)

@@ -1,6 +1,7 @@
 """Encoding, counting and packing, against the tokenizer library applied to whole texts."""
 
 import math
+import random
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -118,6 +119,13 @@ def test_ties_pack_as_tightly_as_possible(spark, lengths):
     assert sequences_of(packed, 100) == best_fit_decreasing(lengths, 100)
 
 
+def test_mid_sized_pieces_pack_nearly_as_tightly_as_one_by_one(spark):
+    lengths = random.Random(0).choices(range(800, 2201), k=4000)
+    rows = [(number, 0, length) for number, length in enumerate(lengths)]
+    pieces = frame(spark, rows, "doc_id bigint, piece int, length bigint")
+    assert sequences_of(packing.pack_pieces(pieces).collect(), 4096) <= 1.01 * best_fit_decreasing(lengths, 4096)
+
+
 @pytest.mark.parametrize("length", [0, 101, None])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError):
