@@ -190,6 +190,18 @@ def _take_over(target: Target, stored: DataFrame) -> None:
         target.append(with_origin(stored), load_id="take-over")
 
 
+def finish_pending_loads(spark: SparkSession, data_dir: str, *, target: DatabaseTable | None = None) -> DataFrame:
+    """Complete the database loads that broke off after staging, without their input, and list all loads.
+
+    A load that is still ``open`` has added nothing, and needs its job to run again. In a rehearsal, ``data_dir`` is
+    the output folder of the load that made the stand-in.
+    """
+    if not isinstance(target := target or configured_database(spark, data_dir), DatabaseTable):
+        raise TypeError("Only a database table has a ledger of its loads.")
+    target.finish_pending()
+    return target.loads()
+
+
 def backfill_activity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow every list page and write the newest sound document of each account's activities."""
     output_dir = output_folder(spark, output_dir)

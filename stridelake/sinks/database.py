@@ -158,6 +158,13 @@ class DatabaseTable:
         shares = self._shares(self.database.quoted(indexed), isinstance(kind, IntegralType), whole.schema)
         return self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._options())
 
+    def loads(self) -> DataFrame:
+        """The ledger: ``load_id``, ``state``, ``started_at``, ``rows``, and the ``rows_missing`` from the table."""
+        self._ledger.create_if_absent()
+        entries = self._select(f"({self._ledger.report_query()}) e").toDF("load_id", "state", "ms", "rows", "waiting")
+        missing = F.when(F.col("state") == ledger.OPEN, F.col("rows")).otherwise(F.col("waiting")).alias("rows_missing")
+        return entries.select("load_id", "state", F.timestamp_millis("ms").alias("started_at"), "rows", missing)
+
     @property
     def _ledger(self) -> ledger.Ledger:
         return ledger.Ledger(self.database, self.table)

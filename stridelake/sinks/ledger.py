@@ -59,6 +59,11 @@ class Ledger:
     def staging_table(self, load: Entry) -> str:
         return f"{self.table}_{load.staging}"
 
+    def report_query(self) -> str:
+        """Each load with its state, its start, its number of rows and how many of those are staged but not copied."""
+        waiting = f"SELECT COALESCE(SUM(p.row_total), 0) FROM {self.table}_parts p WHERE p.staging = l.staging"
+        return f"SELECT load_id, load_state, started_ms, row_total, ({waiting}) AS waiting FROM {self.table}_loads l"
+
     def find(self, load_id: str | None, digest: str) -> Entry | None:
         """The load with this id, or for want of an id, one of these rows whose job has not seen it end."""
         if load_id is not None:

@@ -112,6 +112,16 @@ def test_another_load_finishes_a_broken_one_whose_own_rerun_then_adds_nothing(sp
     assert states(table) == ["done", "done"]
 
 
+def test_a_staged_load_is_finished_without_its_input(spark, table, kill):
+    for load_id, moment in (("early", nth(1, "CREATE INDEX")), ("late", nth(1, "INSERT INTO t ("))):
+        with kill(table, moment):
+            table.append(numbers(spark, 0, 20), load_id)
+    assert_rows(table.loads().drop("started_at"), [("early", "open", 20, 20), ("late", "staged", 20, 16)])
+    report = load.finish_pending_loads(spark, "unused", target=table)
+    assert_rows(report.drop("started_at"), [("early", "open", 20, 20), ("late", "published", 20, 0)])
+    assert_rows(table.read(), [(n,) for n in range(20)])
+
+
 def test_what_another_run_is_staging_is_left_alone_until_it_must_be_dead(spark, table, kill):
     with kill(table, nth(1, "CREATE INDEX")):
         table.append(numbers(spark, 0, 10))
