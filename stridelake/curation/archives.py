@@ -43,8 +43,9 @@ def write_archives(rows: DataFrame, path: str, file_bytes: int = FILE_BYTES) ->
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all archives in ``path``, with ``athlete_id`` taken from their folders."""
-    files = spark.read.schema("value string, athlete_id bigint").text(path, wholetext=True, pathGlobFilter="*.csv")
-    lines = files.select("athlete_id", F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)))
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    owner = F.regexp_extract("_metadata.file_path", r"athlete_id=(-?[0-9]+)/[^/]*\z", 1).cast("long")
+    lines = files.select(owner.alias("athlete_id"), F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)))
     fields = F.transform(F.regexp_extract_all(F.concat("col", F.lit(",")), F.lit(_FIELD), 1), _unquoted)
     columns = (F.col("fields")[at].cast(column.dataType).alias(column.name) for at, column in enumerate(BRONZE_SCHEMA))
     return lines.where("pos > 0").withColumn("fields", fields).select("athlete_id", *columns)

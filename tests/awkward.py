@@ -168,7 +168,7 @@ class Builder:
             "id": self.pick([0, 0, 900, 2**53]) + 1000 * (number % 2) * number + number,
             "athlete": {"id": self.pick(ATHLETES), "resource_state": 1},
             "name": self.pick(
-                ["Run", "Run ", "", "A long name with 😀 beyond twenty characters", 'Line\nbreak "quoted" \\']
+                ["Run", "Run ", "", "A long name with 😀 for a morning run in new shoes", 'Line\nbreak "quoted" \\']
             ),
             "distance": self.pick([950, 949.9, 1000.0, 1000.0, 1050.5, 1105, 1160, 166_666.7, 250_000]),
             "moving_time": moving,
