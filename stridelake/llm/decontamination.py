@@ -9,12 +9,15 @@
 4. The exact weighted Jaccard similarity of the shingles decides.
 """
 
+from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.corpus import texts_of, without, words_of
+from stridelake.llm.simhash_dedup import majority_bits
 from stridelake.operators.keyed import broadcast_if_small, lookup
 from stridelake.session import materialize
 
@@ -53,15 +56,17 @@ def find_benchmark_items(
     texts = texts_of(docs)
     items = materialize(_items(benchmark, shingle_words))
     starts = _promising_starts(texts, items, shingle_words, threshold)
-    windows, key = materialize(_windows(texts, starts, shingle_words)), ["length", "fingerprint"]
-    candidates = lookup(windows, _within_radius(windows.select(key).distinct(), items, radius), key)
+    windows, key = materialize(_windows(texts, starts)), ["length", "fingerprint"]
+    prints = materialize(_fingerprints(windows, shingle_words))
+    close = _within_radius(prints.select(key).distinct(), _fingerprints(items.drop("tier"), shingle_words), radius)
+    candidates = _shingled(lookup(prints, close, key).join(windows, ["doc_id", "start", "length"]), shingle_words)
 
-    item_shingles = items.select("item_id", "version", "size", F.col("shingles").alias("item_shingles"))
+    item_shingles = _shingled(items, shingle_words).selectExpr("item_id", "version", "shingles AS item_shingles")
     shared = F.size(F.array_intersect(_numbered(F.col("shingles")), _numbered(F.col("item_shingles"))))
     matches = (
         lookup(candidates, item_shingles, ["item_id", "version"])
         .withColumn("shared", shared)
-        .withColumn("similarity", F.col("shared") / (F.size("shingles") + F.col("size") - F.col("shared")))
+        .withColumn("similarity", F.col("shared") / (F.size("shingles") + F.size("item_shingles") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
     )
     window = F.struct("similarity", "distance", F.col("start").alias("first_word"), "n_words")
@@ -93,11 +98,26 @@ def _words(text: Column) -> Column:
     return words_of(F.lower(text), _WORD)
 
 
-def _shingles(words: Column, shingle_words: int) -> Column:
-    """All shingles of the words, sorted. Fewer words than a shingle has are one shingle."""
-    starts = F.sequence(F.lit(0), _size(F.size(words), shingle_words) - 1)
-    shingles = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(shingle_words))))
-    return F.sort_array(shingles)
+def _shingle(start: Column, shingle_words: int) -> Column:
+    """A shingle of the row's ``words``. Fewer words than a shingle has are one shingle."""
+    return F.concat_ws(" ", *(F.get("words", start + step) for step in range(shingle_words)))
+
+
+def _shingle_starts(shingle_words: int) -> Column:
+    return F.sequence(F.lit(0), _size(F.size("words"), shingle_words) - 1)
+
+
+def _shingled(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace ``words`` by their number and their sorted ``shingles``."""
+    shingles = F.sort_array(F.transform(_shingle_starts(shingle_words), lambda at: _shingle(at, shingle_words)))
+    return rows.withColumns({"n_words": F.size("words"), "shingles": shingles}).drop("words")
+
+
+def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace ``words`` by their ``fingerprint``. The other columns must tell the rows apart."""
+    shingles = rows.withColumn("at", F.explode_outer(_shingle_starts(shingle_words)))
+    hashed = shingles.withColumn("hash", F.xxhash64(_shingle(F.col("at"), shingle_words)))
+    return hashed.groupBy(rows.drop("words").columns).agg(majority_bits(F.col("hash")).alias("fingerprint"))
 
 
 def _size(length: Column, shingle_words: int) -> Column:
@@ -105,10 +125,12 @@ def _size(length: Column, shingle_words: int) -> Column:
     return F.greatest(length - shingle_words + 1, F.lit(1))
 
 
-def _screened_hash(words: Column, start: Column, shingle_words: int) -> Column:
-    """The hash of a shingle for the row's ``tier``, the length in words of the shortest item that the tier takes."""
-    taken = (F.when(F.col("tier") > step, F.get(words, start + step)) for step in range(shingle_words))
-    return F.xxhash64("tier", *taken)
+def _with_hashes(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """One row with its place ``at`` and its ``hash`` for each run of ``width`` words, at most a shingle's."""
+    last, at = F.size("words") - F.col("width"), F.col("at")
+    placed = rows.withColumn("at", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    taken = (F.when(F.col("width") > step, F.get("words", at + step)) for step in range(shingle_words))
+    return placed.where(at.isNotNull()).withColumn("hash", F.xxhash64(*taken))
 
 
 def _numbered(shingles: Column) -> Column:
@@ -121,43 +143,34 @@ def _numbered(shingles: Column) -> Column:
     return F.transform(shingles, numbered)
 
 
-def _simhash(shingles: Column) -> Column:
-    return F.aggregate(
-        F.transform(shingles, lambda shingle: F.xxhash64(shingle)),
-        F.array_repeat(F.lit(0), 64),
-        lambda counts, hashed: F.transform(counts, lambda count, bit: count + F.getbit(hashed, bit)),
-        lambda counts: F.aggregate(
-            F.reverse(counts),
-            F.lit(0).cast("long"),
-            lambda bits, count: F.shiftleft(bits, 1).bitwiseOR((2 * count > F.size(shingles)).cast("long")),
-        ),
-    )
+def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct text of an item: its ``words``, their number ``length``, and the least length of its ``tier``."""
+    length, floors = F.size("words"), [size + shingle_words - 1 for size in reversed(_TIERS)]
+    tier = F.coalesce(*(F.when(length >= floor, floor) for floor in floors), length)
+    worded = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words(F.col("text")).alias("words"))
+    distinct = worded.where(length > 0).distinct()
+    return distinct.withColumns({"version": F.xxhash64("words"), "length": length, "tier": tier})
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct text of an item: its ``length`` in words, ``tier``, ``shingles``, ``size`` and ``fingerprint``."""
-    words, length = F.col("words"), F.size("words")
-    distinct = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words(F.col("text")).alias("words"))
-    floors = [size + shingle_words - 1 for size in _TIERS]
-    shingled = distinct.where(length > 0).distinct().select(
-        "item_id",
-        F.xxhash64(words).alias("version"),
-        length.alias("length"),
-        F.coalesce(*(F.when(length >= floor, floor) for floor in reversed(floors)), length).alias("tier"),
-        _shingles(words, shingle_words).alias("shingles"),
-    )
-    return shingled.withColumns({"size": F.size("shingles"), "fingerprint": _simhash(F.col("shingles"))})
+def _bloom_filter(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test that is true for the values of the column ``hash``, and for few others."""
+    words = min(max(hashes.count(), _FILTER_WORDS[0]), _FILTER_WORDS[1])
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        shifts = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.pmod(hashed, F.lit(words)).cast("int"), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    cleared = hashes.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0))
+    filled = hashes.select(*place(F.col("hash"))).union(cleared).toDF("word", "bits")
+    filled = filled.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = materialize(filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits")))
 
+    def may_hold(hashed: Column) -> Column:
+        word, bits = place(hashed)
+        return F.get(in_order.scalar(), word).bitwiseAND(bits) == bits
 
-def _may_be_among(known: DataFrame) -> Column:
-    """A Bloom filter: true if a row's ``hash`` is that of a ``known`` row, and for few others."""
-    words = min(max(2 * known.count(), _FILTER_WORDS[0]), _FILTER_WORDS[1])
-    word = F.pmod("hash", F.lit(words)).cast("int")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52)))
-    cleared = known.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0))
-    filled = known.select(word, bits).union(cleared).toDF("word", "bits").groupBy("word").agg(F.bit_or("bits"))
-    in_order = filled.toDF("word", "bits").agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
-    return F.get(in_order.scalar(), word).bitwiseAND(bits) == bits
+    return may_hold
 
 
 def _dense_hits(texts: DataFrame, known: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -167,14 +180,15 @@ def _dense_hits(texts: DataFrame, known: DataFrame, shingle_words: int, threshol
     ``needed`` of its hits in a row have no more misses among them than ``2 * needed - 1`` hits may have.
     """
     tiers = [tier for (tier,) in known.select("tier").distinct().collect()]
-    last = F.size("words") - F.least("tier", F.lit(shingle_words))
+    widths = sorted({min(tier, shingle_words) for tier in tiers})
+    may_hold = _bloom_filter(known.select(F.explode(F.array("hash", "in_any_tier")).alias("hash")))
+    worded = texts.select("doc_id", _words(F.col("text")).alias("words"))
     hits = (
-        texts.select("doc_id", _words(F.col("text")).alias("words"))
-        .withColumn("tier", F.explode(F.lit(tiers).cast("array<int>")))
-        .withColumn("at", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .where(F.col("at").isNotNull())
-        .withColumn("hash", _screened_hash(F.col("words"), F.col("at"), shingle_words))
-        .where(_may_be_among(known))
+        _with_hashes(worded.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))), shingle_words)
+        # As a plain filter, the test would compute the hash anew for each mention of it.
+        .withColumn("tier", F.explode_outer(F.when(may_hold(F.col("hash")), F.lit(tiers).cast("array<int>"))))
+        .withColumn("hash", F.xxhash64("hash", "tier"))
+        .where(F.col("tier").isNotNull() & may_hold(F.col("hash")))
         .groupBy("doc_id", "tier")
         .agg(F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("hits"))
     )
@@ -190,11 +204,11 @@ def _needed(length: Column, shingle_words: int, threshold: float) -> Column:
 
 
 def _promising_starts(texts: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """``doc_id``, ``start`` and ``length`` of the windows that hold enough shingles of items of that length."""
-    shingles = items.select(F.explode("shingles").alias("shingle"), "tier", "length")
-    hashed = _screened_hash(F.split("shingle", " "), F.lit(0), shingle_words).alias("hash")
-    known = materialize(shingles.select(hashed, "tier", "length").distinct())
-    hits = lookup(_dense_hits(texts, known, shingle_words, threshold), known.drop("tier"), ["hash"])
+    """The windows that hold enough shingles of items of their ``length``, as ranges from ``first`` to ``last``."""
+    hashed = _with_hashes(items.withColumn("width", F.least("length", F.lit(shingle_words))), shingle_words)
+    known = hashed.selectExpr("xxhash64(hash, tier) AS hash", "hash AS in_any_tier", "tier", "length")
+    known = materialize(known.distinct())
+    hits = lookup(_dense_hits(texts, known, shingle_words, threshold), known.select("hash", "length"), ["hash"])
     # A hit answers for the windows in which it is the first. They must reach as far as the last hit needed.
     needed, size = _needed(F.col("length"), shingle_words, threshold), _size(F.col("length"), shingle_words)
     in_order = Window.partitionBy("doc_id", "length").orderBy("at")
@@ -208,25 +222,22 @@ def _promising_starts(texts: DataFrame, items: DataFrame, shingle_words: int, th
     reach = ranked.select("doc_id", "length", (F.col("rank") - needed + 1).alias("rank"), F.col("at").alias("reach"))
     earliest = F.greatest(F.col("previous") + 1, F.col("reach") - size + 1)
     starts = ranked.join(reach, ["doc_id", "length", "rank"]).where(earliest <= F.col("at"))
-    return materialize(starts.select("doc_id", F.explode(F.sequence(earliest, "at")).alias("start"), "length"))
+    return materialize(starts.select("doc_id", earliest.alias("first"), F.col("at").alias("last"), "length"))
 
 
-def _windows(texts: DataFrame, starts: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``shingles`` and ``fingerprint`` of each window. Only documents that have one are split again.
+def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each window's ``doc_id``, ``start``, ``length`` and ``words``. Only documents that have one are split again.
 
-    Each window becomes a row before it is shingled. All windows of a page that quotes a whole benchmark are about
-    a hundred times as large as the page, which is too much for one row.
+    Each window is a row of its own. All windows of a page that quotes a whole benchmark are about a hundred times as
+    large as the page, which is too much for one row.
     """
-    per_document = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
+    per_document = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "length")).alias("windows"))
     suspects = texts.join(broadcast_if_small(per_document, made_from=starts), "doc_id")
-    span = F.slice("words", F.col("start") + 1, F.col("length"))
     return (
         suspects.select("doc_id", _words(F.col("text")).alias("words"), "windows")
         .select("doc_id", "words", F.inline("windows"))
-        .select("doc_id", "start", "length", span.alias("span"))
-        .withColumns({"n_words": F.size("span"), "shingles": _shingles(F.col("span"), shingle_words)})
-        .drop("span")
-        .withColumn("fingerprint", _simhash(F.col("shingles")))
+        .withColumn("start", F.explode(F.sequence("first", "last")))
+        .select("doc_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
     )
 
 

@@ -37,7 +37,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         .select("doc_id", "words", starts.alias("start"))
         .select("doc_id", F.when(F.size(words) > 0, F.xxhash64(shingle)).otherwise(0).alias("hash"))
     )
-    return hashes.groupBy("doc_id").agg(_majority_bits(F.col("hash")).alias("fingerprint"))
+    return hashes.groupBy("doc_id").agg(majority_bits(F.col("hash")).alias("fingerprint"))
 
 
 def near_duplicate_groups(
@@ -75,8 +75,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, tile_size: int
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
-def _majority_bits(hashes: Column) -> Column:
-    """An aggregate. Each of its 32 sums counts two bits, one in either half of a long."""
+def majority_bits(hashes: Column) -> Column:
+    """The SimHash of a group of hashes. Each of its 32 sums counts two bits, one in either half of a long."""
     bits = []
     for low in range(32):
         counts = F.sum(F.shiftrightunsigned(hashes, low).bitwiseAND(1 << 32 | 1))

@@ -129,7 +129,7 @@ def test_common_phrases_of_a_large_benchmark_never_reach_the_join(spark, monkeyp
     monkeypatch.setattr(decontamination, "lookup", lambda rows, *others: joined.append(rows) or lookup(rows, *others))
     docs = documents(spark, texts | {-1: items[7][1]})
     starts = decontamination._promising_starts(docs, decontamination._items(benchmark, 3), 3, 0.7)
-    assert_rows(joined[0].union(starts).select("doc_id").distinct(), [(-1,)])
+    assert_rows(joined[0].select("doc_id").union(starts.select("doc_id")).distinct(), [(-1,)])
 
 
 def test_an_empty_benchmark_drops_nothing(spark, odd_corpus):
