@@ -37,7 +37,7 @@ _SCORES = "query bigint, doc_id bigint, score bigint"
 _RANKING = "item_id bigint, rank int, doc_id bigint, score bigint"
 # A bar is set by this many times as many documents as are asked for. More raise it, and none changes the result.
 _TRIED_FOR_BAR = 3
-_TERMS_AT_ONCE, _PAIRS_AT_ONCE, _SALTS = 512, 1 << 20, 64
+_TERMS_AT_ONCE, _PAIRS_AT_ONCE, _SALTS = 512, 1 << 20, (256, 16, 4, 1)
 
 
 class SearchIndex(NamedTuple):
@@ -267,8 +267,9 @@ def _best_of_task(parts: Iterable[np.ndarray], count: int) -> pa.RecordBatch:
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:
-    """Rank each query's rows and keep the first. They thin out in salted groups before they meet in one task."""
-    for group in (["query", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))], ["query"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "doc_id"))
+    """Rank each query's rows and keep the first. They thin out in ever fewer salted groups before they meet."""
+    for salts in _SALTS:
+        group = Window.partitionBy("query", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
+        rank = F.row_number().over(group.orderBy(F.desc("score"), "doc_id"))
         scored = scored.withColumn("rank", rank).where(F.col("rank") <= count)
     return scored
