@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# The SQL states by which Derby, MySQL and PostgreSQL report an unknown table or schema.
-_NO_SUCH_TABLE = ("42X05", "42Y07", "42S02", "42P01")
+# The SQL states by which Derby and MySQL report an unknown table or schema.
+_NO_SUCH_TABLE = ("42X05", "42Y07", "42S02")
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,20 @@ class Database:
             return True
 
     def create_if_absent(self, table: str, statement: str) -> bool:
-        """Whether this call made the table. Another loader may be making it at the same moment."""
-        if self.has(table):
+        """Whether this call made the table."""
+        return self._ensure(lambda: self.has(table), statement)
+
+    def drop_if_present(self, table: str) -> None:
+        self._ensure(lambda: not self.has(table), f"DROP TABLE {table}")
+
+    def _ensure(self, holds: Callable[[], bool], statement: str) -> bool:
+        """Another loader may run the same statement at the same moment, and then one of the two fails."""
+        if holds():
             return False
         try:
             self.execute(statement)
         except Py4JJavaError:
-            if self.has(table):
+            if holds():
                 return False
             raise
         return True

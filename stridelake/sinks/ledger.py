@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache
 from typing import NamedTuple
 
 from stridelake.sinks.jdbc import Database
@@ -79,12 +80,11 @@ class Ledger:
             self.database.execute(f"INSERT INTO {self.table}_loads VALUES (?, ?, ?, ?, ?, ?)", *values)
             return load
         self.discard_staging(earlier)
-        taken = self.database.execute(
+        take_over = (
             f"UPDATE {self.table}_loads SET staging = ?, row_total = ?, started_ms = ? "
-            "WHERE load_id = ? AND load_state = ? AND staging IS NULL",
-            *(staging, rows, now, earlier.load_id, OPEN),
+            "WHERE load_id = ? AND load_state = ? AND staging IS NULL"
         )
-        if not taken:
+        if not self.database.execute(take_over, staging, rows, now, earlier.load_id, OPEN):
             raise RuntimeError(f"Another run is at work on load {earlier.load_id}.")
         return earlier._replace(staging=staging)
 
@@ -100,8 +100,10 @@ class Ledger:
             )
             sealed = run(
                 f"UPDATE {self.table}_loads SET load_state = ? WHERE load_id = ? AND staging = ? AND started_ms > 0 "
-                f"AND row_total = (SELECT COALESCE(SUM(p.row_total), 0) FROM {self.table}_parts p WHERE p.staging = ?)",
-                *(STAGED, load.load_id, load.staging, load.staging),
+                f"AND row_total = (SELECT COUNT(*) FROM (SELECT DISTINCT {part}, {row} FROM {staging}) d)",
+                STAGED,
+                load.load_id,
+                load.staging,
             )
             if not sealed:
                 raise RuntimeError("Rows were not staged, or another run took the load over; the table is unchanged.")
@@ -109,18 +111,13 @@ class Ledger:
 
     def publish(self, load: Entry, columns_of: Callable[[str], list[str]], connections: int, state: str) -> None:
         """Copy what remains of a staged load into the table, drop its staging table and record its new ``state``."""
-        staging = self.staging_table(load)
-        remaining = f"SELECT part, row_total FROM {self.table}_parts WHERE staging = ?"
+        remaining, columns_of = f"SELECT part, row_total FROM {self.table}_parts WHERE staging = ?", cache(columns_of)
         while load.state == STAGED and (parts := self.database.query(remaining, load.staging, most=_ENTRIES_AT_ONCE)):
-            columns = self.database.quoted(*(name for name in columns_of(staging) if name not in STAGING_KEY))
             with ThreadPoolExecutor(connections) as pool:
-                for copied in [pool.submit(self._copy, load, columns, *map(int, part)) for part in parts]:
-                    copied.result()
+                list(pool.map(lambda part: self._copy(load, columns_of, *map(int, part)), parts))
         self._drop_staging_table(load)
-        self.database.execute(
-            f"UPDATE {self.table}_loads SET load_state = ?, staging = NULL WHERE load_id = ? AND load_state <> ?",
-            *(state, load.load_id, DONE),
-        )
+        close = f"UPDATE {self.table}_loads SET load_state = ?, staging = NULL WHERE load_id = ? AND load_state <> ?"
+        self.database.execute(close, state, load.load_id, DONE)
 
     def staged(self) -> Iterator[Entry]:
         """The loads that wait to be published, oldest first. The caller publishes each before taking the next."""
@@ -140,12 +137,13 @@ class Ledger:
             self._drop_staging_table(load)
             self.database.execute(f"UPDATE {self.table}_loads SET staging = NULL WHERE {own}", *values)
 
-    def _copy(self, load: Entry, columns: str, number: int, size: int) -> None:
+    def _copy(self, load: Entry, columns_of: Callable[[str], list[str]], number: int, size: int) -> None:
         staging, (part, row, copy) = self.staging_table(load), map(self.database.quoted, STAGING_KEY)
         with self.database.transaction() as run:
             # Of two loaders that finish one load, only one can strike a part off.
             if not run(f"DELETE FROM {self.table}_parts WHERE staging = ? AND part = ?", load.staging, number):
                 return
+            columns = self.database.quoted(*(name for name in columns_of(staging) if name not in STAGING_KEY))
             copied = run(
                 f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging} s WHERE s.{part} = ? "
                 f"AND NOT EXISTS (SELECT 1 FROM {staging} o "
@@ -156,8 +154,8 @@ class Ledger:
                 raise RuntimeError(f"A part of {staging} has {copied} rows in the place of {size}.")
 
     def _drop_staging_table(self, load: Entry) -> None:
-        if load.staging and self.database.has(self.staging_table(load)):
-            self.database.execute(f"DROP TABLE {self.staging_table(load)}")
+        if load.staging:
+            self.database.drop_if_present(self.staging_table(load))
 
     def _first(self, condition: str, *values: str | int) -> Entry | None:
         statement = f"SELECT load_id, load_state, staging FROM {self.table}_loads WHERE {condition} ORDER BY started_ms"
