@@ -17,14 +17,15 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from stridelake.llm.blocks import run_starts
+from stridelake.llm.blocks import ranges, run_starts
 from stridelake.llm.disk_queue import DiskQueue, Scratch
 
 MAX_LENGTH = 2**30
 _CHUNK, _GENERATIONS, _COMPARED_AT_ONCE = 1 << 16, 8, 64
 
 # A key is a symbol, one bit that puts seeds behind induced suffixes, and a rank. A value is a position and an LCP.
-_LOW, _NO_TARGET = 2**32 - 1, 2**31 - 1
+# Suffixes that a step induces for itself have no rank yet, and sort from _UNRANKED on.
+_LOW, _UNRANKED, _NO_TARGET = 2**32 - 1, 2**31, 2**31 - 1
 
 
 class Suffixes(NamedTuple):
@@ -144,6 +145,8 @@ class _Scan:
     def __init__(self, text: np.ndarray, top: int | None, scratch: Scratch, lcp_limit: int):
         self.text, self.top, self.lcp_limit = text, top, lcp_limit
         self.queue = DiskQueue(scratch, len(text))
+        # LCP values are induced row by row, and only among bytes, whose few buckets give long steps anyway.
+        self.run_lengths = _run_lengths(text, scratch) if text.itemsize > 1 else None
         self.last_key, self.last_rank, self.last_position, self.last_carried = -1, 0, 0, 0
         # For each byte, the least LCP since the last suffix that induced one starting with it.
         self.least_since = np.zeros(256, np.int64)
@@ -159,10 +162,10 @@ class _Scan:
         wanted = 1024
         while len(rows := self.queue.peek(wanted).view(np.int64)):
             key, position, target, differs, parents, children = self._with_descendants(rows[:, 0], rows[:, 1] >> 32)
-            missing = target << 32 | _LOW
+            missing = np.maximum(target << 32 | _UNRANKED, key + 1)
             missing[parents] = _NO_TARGET << 32
             # Take rows up to the first that a suffix induced by an earlier one, and not among them, could precede.
-            overtaken = (np.minimum.accumulate(missing)[:-1] <= key[1:]) & differs[1:]
+            overtaken = np.minimum.accumulate(missing)[:-1] <= key[1:]
             count = int(overtaken.argmax()) + 1 if overtaken.any() else len(key)
             wanted = 2 * max(count, wanted // 4, 64) if count < len(key) else max(2 * count, wanted)
             self.queue.pop(count - np.count_nonzero(children < count))
@@ -192,26 +195,28 @@ class _Scan:
         position and target and whether it differs from the row before; then the parents of the new rows, and those.
         """
         target, roots = self._targets(key, position), len(key)
-        keys, positions, targets, parents = [key], [position], [target], []
+        keys, positions, targets, sources = [key], [position], [target], []
         # Rows that tie with the last step's go through the queue, where their children tie with that one's.
-        inside = np.flatnonzero((target < key[-1] >> 32) & (key != self.last_key))
-        # LCP values are induced row by row, and only among bytes, whose few buckets give long steps anyway.
-        for _ in range(_GENERATIONS if self.text.itemsize > 1 else 0):
-            if not len(inside):
-                break
-            parents.append(inside + sum(map(len, keys[:-1])))
-            keys.append(targets[-1][inside] << 32 | _LOW)
-            positions.append(positions[-1][inside] - 1)
+        inside = [] if self.run_lengths is None else np.flatnonzero((target < key[-1] >> 32) & (key != self.last_key))
+        while len(inside) and len(sources) < _GENERATIONS:
+            # A run of one symbol is induced at once. Runs advance in turns, those that go on from the queue first.
+            start, bucket = positions[-1][inside] - 1, targets[-1][inside]
+            length = np.minimum(self.run_lengths[start], max(_CHUNK // len(inside), 1))
+            depth, goes_on = ranges(np.zeros_like(start), length), bucket == keys[-1][inside] >> 32
+            sources.append(np.repeat(inside + sum(map(len, keys[:-1])), length))
+            keys.append(np.repeat((bucket << 32 | _UNRANKED) + goes_on, length) + 2 * depth)
+            positions.append(np.repeat(start, length) - depth)
             targets.append(self._targets(keys[-1], positions[-1]))
-            inside = np.flatnonzero(targets[-1] < key[-1] >> 32)
-        if not parents:
+            inside = np.flatnonzero((targets[-1] < key[-1] >> 32) & (targets[-1] > keys[-1] >> 32))
+        if not sources:
             return key, position, target, run_starts(key), position[:0], position[:0]
 
-        # A new suffix follows the queued ones of its bucket, and sorts among the new by its line of ancestors.
-        key, parent = np.concatenate(keys), np.concatenate([np.arange(roots), *parents])
+        # A new suffix follows the queued ones of its bucket, and sorts among its turn by the line of its sources.
+        key, source = np.concatenate(keys), np.concatenate([np.arange(roots), *sources])
         lines = [np.arange(roots, len(key))]
-        for _ in parents:
-            lines.append(parent[lines[-1]])
+        parent = np.where(run_starts(source[roots:]), source[roots:], lines[0] - 1)
+        for _ in sources:
+            lines.append(source[lines[-1]])
         order = np.lexsort([key[line] for line in reversed(lines)])
         new = roots + order
         places = np.searchsorted(keys[0], key[new])
@@ -219,7 +224,7 @@ class _Scan:
         merged, row_of = np.insert(np.arange(roots), places, new), np.empty(len(key), np.int64)
         row_of[merged] = np.arange(len(key))
         position, target = np.concatenate(positions)[merged], np.concatenate(targets)[merged]
-        return key[merged], position, target, differs, row_of[parent[new]], row_of[new]
+        return key[merged], position, target, differs, row_of[parent[order]], row_of[new]
 
     def _neighbour_lcp(self, position: np.ndarray, bucket: np.ndarray, carried: np.ndarray) -> np.ndarray:
         """The LCP with the suffix popped before. Only the first suffix of a bucket has to be compared."""
@@ -250,6 +255,15 @@ class _Scan:
         return induced
 
 
+def _run_lengths(text: np.ndarray, scratch: Scratch) -> np.ndarray:
+    """How many equal symbols end at each position, within its chunk."""
+    lengths = scratch.array((len(text),), np.int32)
+    for part, symbols in zip(_batches(lengths), _batches(text)):
+        at = np.arange(len(part), dtype=np.int32)
+        part[:] = at + 1 - np.maximum.accumulate(at * run_starts(symbols))
+    return lengths
+
+
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray, limit: int) -> np.ndarray:
     """The minimum of each range ``low:high``, none of them empty, from a sparse table."""
     level = np.frexp(high - low)[1] - 1

@@ -54,7 +54,11 @@ class Anchors(NamedTuple):
 
 
 class Method(Protocol):
-    """What an operator contributes. Blocks of regions have the column ``start``, their place in the document."""
+    """What an operator contributes.
+
+    Blocks of regions have the column ``start``, their place in the document. Where a document's own repeats do not
+    count, one region stands for all its copies there, and ``shifts`` says how far from ``start`` each lies.
+    """
 
     order: tuple[str, ...]  # The columns by which one occurrence comes earlier than another.
     shard_bytes: int  # How much text is matched at once, unless one route has more.
@@ -78,11 +82,12 @@ def with_repeats(texts: DataFrame, method: Method) -> DataFrame:
     listed = regions.groupBy("doc_id").agg(F.collect_list(F.struct("route", "start", "end")).alias("regions"))
     placed = texts.join(listed.hint("merge"), "doc_id").select("doc_id", "text", F.inline("regions"))
     cut = placed.withColumn("text", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")))
-    settled = _split_large_routes(_settle_copies(cut, method), method)
+    settled = _split_large_routes(_settle_copies(cut.withColumn("shifts", F.array(F.lit(0))), method), method)
 
     by_route = settled.where(~F.col("later")).repartition("route").sortWithinPartitions("route")
     matched = by_route.mapInArrow(partial(_match_shards, method), _SPANS)
-    spans = matched.unionByName(settled.where("later").select(*matched.columns))
+    copies = settled.where("later").withColumn("shift", F.explode("shifts"))
+    spans = matched.union(copies.selectExpr("doc_id", "start + shift", "end + shift"))
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     listed = materialize(listed, release_shuffles=True)
     bounds = (F.coalesce(f"spans.{side}", F.array()).alias(f"{side}s") for side in ("start", "end"))
@@ -218,8 +223,21 @@ def _unpack(packed: pa.Table) -> dict[str, np.ndarray]:
 
 def _settle_copies(regions: DataFrame, method: Method) -> DataFrame:
     """Mark as ``later`` the regions whose text also occurs earlier, and keep only the text of the others."""
+    if "start" not in method.order:
+        regions = _fold_twins(regions)
     marked = with_later(regions, ["route", "text"], method.order, salt_by=["doc_id"], forget=["text"])
-    return materialize(marked.select("doc_id", "route", "start", "end", "text", "later"), release_shuffles=True)
+    columns = ["doc_id", "route", "start", "end", "text", "shifts", "later"]
+    return materialize(marked.select(columns), release_shuffles=True)
+
+
+def _fold_twins(regions: DataFrame) -> DataFrame:
+    """One row for the equal regions of a document, which all have the same fate."""
+    placed = regions.withColumn("starts", F.transform("shifts", lambda shift: F.col("start") + shift))
+    folded = placed.groupBy("doc_id", "route", "text").agg(
+        F.min("start").alias("start"), F.min("end").alias("end"), F.flatten(F.collect_list("starts")).alias("starts")
+    )
+    shifts = F.transform("starts", lambda start: (start - F.col("start")).cast("int"))
+    return folded.withColumn("shifts", shifts).drop("starts")
 
 
 def _split_large_routes(regions: DataFrame, method: Method) -> DataFrame:
@@ -231,7 +249,8 @@ def _split_large_routes(regions: DataFrame, method: Method) -> DataFrame:
     if not large.count():
         return regions
     loaded, is_large = lookup(regions, large, ["route"], "left"), F.col("load").isNotNull() & ~F.col("later")
-    windows = loaded.where(is_large).mapInArrow(partial(_single_windows, method), f"{_REGIONS}, text binary")
+    columns = f"{_REGIONS}, text binary, shifts array<int>"
+    windows = loaded.where(is_large).mapInArrow(partial(_single_windows, method), columns)
     return loaded.where(~is_large).drop("load").unionByName(_settle_copies(windows, method))
 
 
@@ -241,7 +260,7 @@ def _single_windows(method: Method, batches: Iterator[pa.RecordBatch]) -> Iterat
         text = binary_array(block.data[ranges(block.offsets[row] + start, length)], np.append(0, np.cumsum(length)))
         start = start + block.rows["start"].to_numpy()[row]
         located = {"doc_id": block.ids[row], "route": key.view(np.int64), "start": start, "end": start + length}
-        yield pa.record_batch({**located, "text": text})
+        yield pa.record_batch({**located, "text": text, "shifts": block.rows["shifts"].take(row)})
 
 
 def _match_shards(method: Method, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stridelake.llm.blocks import Block, as_bytes, binary_array, blocks_of, eight_bytes, offsets_of, part_of, run_starts
+from stridelake.llm.blocks import (
+    Block,
+    as_bytes,
+    binary_array,
+    blocks_of,
+    eight_bytes,
+    offsets_of,
+    part_of,
+    ranges,
+    run_starts,
+)
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.disk_queue import Scratch
 from stridelake.llm.induced_sorting import sorted_suffixes
@@ -65,15 +75,16 @@ class SuffixArrays:
         return self._anchored(block, self.width)
 
     def match(self, shard: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        text, doc_ids, starts, lengths = self._concatenate(shard)
-        offsets = offsets_of(lengths + len(_SEPARATOR))[:-1]
+        text, doc_ids, lengths, copies, starts = self._concatenate(shard)
+        offsets, first_copy = offsets_of(lengths + len(_SEPARATOR))[:-1], offsets_of(copies)
         later = self._later_strings(text, doc_ids, offsets, offsets + lengths - self.width)
         for first in range(0, len(text), _MARKS_AT_ONCE):
             edges = first + np.flatnonzero(np.diff(later[first : first + _MARKS_AT_ONCE], prepend=False, append=False))
             region = np.searchsorted(offsets, edges[::2], side="right") - 1
-            shift = (starts - offsets)[region]
-            start, end = edges[::2] + shift, edges[1::2] - 1 + self.width + shift
-            yield pa.record_batch({"doc_id": doc_ids[region], "start": start, "end": end})
+            span = np.repeat(np.arange(len(region)), copies[region])
+            shift = starts[ranges(first_copy[region], copies[region])] - offsets[region[span]]
+            start, end = edges[2 * span] + shift, edges[2 * span + 1] - 1 + self.width + shift
+            yield pa.record_batch({"doc_id": doc_ids[region[span]], "start": start, "end": end})
 
     def _anchored(self, block: Block, length: int) -> Anchors:
         """Key each window by the least hash among its substrings of ``length`` bytes."""
@@ -94,7 +105,7 @@ class SuffixArrays:
         return Anchors(keys[first], first, last + self.width)
 
     def _concatenate(self, shard: Iterator[Block]) -> tuple[np.ndarray, ...]:
-        """A shard's text, and the document, start and length of each of its regions."""
+        """A shard's text; each region's document, length and number of copies; and the starts of those copies."""
         text, size, regions = self.scratch.array((self.shard_bytes,), np.uint8), 0, []
         for block in shard:
             ends = block.offsets[1:]
@@ -104,7 +115,9 @@ class SuffixArrays:
                 text[:size] = written
             text[size : size + len(part)] = part
             size += len(part)
-            regions.append((block.ids.copy(), block.rows["start"].to_numpy().copy(), np.diff(block.offsets)))
+            copies = block.rows["shifts"].value_lengths().to_numpy()
+            starts = np.repeat(block.rows["start"].to_numpy(), copies) + block.rows["shifts"].flatten().to_numpy()
+            regions.append((block.ids.copy(), np.diff(block.offsets), copies, starts))
         return text[:size], *map(np.concatenate, zip(*regions))
 
     def _later_strings(

@@ -176,6 +176,17 @@ def test_suffixes_and_common_prefixes(memory_bytes, parts):
     assert [pair for batch in batches for pair in zip(*batch)] == list(zip(order, [0, *shared]))
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_runs_of_names_that_outlast_a_chunk_are_sorted_right(monkeypatch, seed):
+    monkeypatch.setattr(induced_sorting, "_CHUNK", 50)
+    chance = random.Random(seed)
+    units = [bytes(chance.choices(b"abcd", k=chance.randint(1, 9))) for _ in range(12)]
+    text = b"".join(chance.choice(units) * chance.choice([1, 1, 2, 5, 40]) for _ in range(150))
+    batches = induced_sorting.sorted_suffixes(np.frombuffer(text, np.uint8), Scratch(10**6), 20)
+    expected = sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
+    assert np.concatenate([position for position, _ in batches]).tolist() == expected
+
+
 def test_a_queue_far_larger_than_its_memory_keeps_its_order():
     keys = np.random.default_rng(1).integers(0, 5000, 200_000)
     queue, popped = DiskQueue(Scratch(memory_bytes=4096), len(keys)), []
