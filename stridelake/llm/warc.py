@@ -1,8 +1,9 @@
 """Archive web pages as ``.warc.zst`` files that share a trained dictionary, and read such files.
 
 Each payload is stored once; the other pages that have it get revisit records. Copies are found by their digests
-alone, so pages are compressed in the tasks that scan them. Spark itself writes and commits the files, so they go
-to any file system that it knows, and a repeated task leaves no second copy.
+alone. Pages are compressed in the tasks that scan them, or after one shuffle if the revisits are too many to
+broadcast. Spark itself writes and commits the files, so they go to any file system that it knows, and a repeated
+task leaves no second copy.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stridelake.llm import warc_format
-from stridelake.llm.corpus import distinct_documents
+from stridelake.llm.corpus import distinct_documents, training_sample
 from stridelake.operators.keyed import broadcast_if_small, join_many
 from stridelake.schema import table_schema
 from stridelake.session import materialize
@@ -72,10 +73,12 @@ def write_archives(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages)
-    revisits = materialize(_revisits(captures.where(F.length("payload") >= min_revisit_bytes)))
-    responses = captures.join(broadcast_if_small(revisits.select("page_id")), "page_id", "left_anti")
-    dictionary = _train_dictionary(responses, revisits, date, dictionary_bytes, sample_bytes)
-    records = responses.unionByName(revisits.hint("rebalance"), allowMissingColumns=True)
+    digests = materialize(_digests(captures))
+    revisits = materialize(_revisits(digests.where(F.col("size") >= min_revisit_bytes)))
+    drawn = _sampled_ids(digests, sample_bytes)
+    sample = _record_rows(*(rows.join(drawn, "page_id", "left_semi") for rows in (captures, revisits)))
+    dictionary = _train_dictionary(sample.toArrow().sort_by("page_id"), date, dictionary_bytes)
+    records = _record_rows(captures, revisits)
     archives = records.mapInArrow(partial(_archives, dictionary, level, date, archive_bytes), "content binary")
     write_files(archives, path, ".warc.zst")
 
@@ -115,23 +118,24 @@ def _captures(pages: DataFrame) -> DataFrame:
     )
 
 
-def _revisits(captures: DataFrame) -> DataFrame:
+def _digests(captures: DataFrame) -> DataFrame:
+    sha1, sha256 = F.unhex(F.sha1("payload")).alias("sha1"), F.unhex(F.sha2("payload", 256)).alias("sha256")
+    return captures.select("page_id", "url", F.length("payload").alias("size"), sha1, sha256)
+
+
+def _revisits(digests: DataFrame) -> DataFrame:
     """The pages whose payload a page with a larger id has too, with all that their records say."""
-    digests = materialize(
-        captures.select(
-            "page_id",
-            "url",
-            F.length("payload").alias("size"),
-            F.unhex(F.sha1("payload")).alias("sha1"),
-            F.unhex(F.sha2("payload", 256)).alias("sha256"),
-        )
-    )
     original = F.max(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url")))
     groups = digests.groupBy("sha256").agg(original.alias("original"), F.count("*").alias("copies"))
     originals = groups.where("copies > 1").select("sha256", "original.*")
     return join_many(originals, digests, ["sha256"], spread_by="page_id").where("page_id < original_id").drop("sha256")
 
 
+def _record_rows(captures: DataFrame, revisits: DataFrame) -> DataFrame:
+    responses = captures.join(broadcast_if_small(revisits.select("page_id")), "page_id", "left_anti")
+    return responses.unionByName(revisits.hint("rebalance"), allowMissingColumns=True)
+
+
 def _records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[int, bytes]]:
     """The page id and the record of each row, which is a revisit if it has no payload."""
     for batch in batches:
@@ -142,20 +146,21 @@ def _records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[int
                 yield row["page_id"], warc_format.revisit_record(date=date, **row)
 
 
-def _train_dictionary(responses: DataFrame, revisits: DataFrame, date: str, size: int, sample_bytes: int) -> bytes:
-    """The sample is chosen by the sizes of the rows, so no more than ``sample_bytes`` of them reach the driver."""
-    rows = responses.unionByName(revisits, allowMissingColumns=True)
-    row_bytes = sum(F.coalesce(F.length(name), F.lit(0)) for name in ("payload", "url", "original_url"))
-    drawn = rows.select("page_id", row_bytes).orderBy(F.xxhash64("page_id")).limit(_MOST_SAMPLES)
+def _sampled_ids(digests: DataFrame, sample_bytes: int) -> DataFrame:
+    """Pages are chosen by their sizes alone, so no more than ``sample_bytes`` of them reach the driver."""
+    sizes = digests.select("page_id", (F.col("size") + F.coalesce(F.length("url"), F.lit(0))).alias("size"))
+    drawn = training_sample(sizes, F.lit(max(sizes.count(), 1)), _MOST_SAMPLES, key=["page_id"]).sort_by("turn")
     chosen, room = [], sample_bytes
-    for page_id, needed in drawn.collect():
-        if needed <= room:
+    for page_id, size in zip(drawn["page_id"].to_pylist(), drawn["size"].to_pylist()):
+        if size <= room:
             chosen.append(page_id)
-            room -= needed
-    ids = rows.sparkSession.createDataFrame(pa.table({"page_id": pa.array(chosen, pa.int64())}))
-    sample = rows.join(F.broadcast(ids), "page_id", "left_semi").toArrow().sort_by("page_id")
+            room -= size
+    return F.broadcast(digests.sparkSession.createDataFrame(pa.table({"page_id": pa.array(chosen, pa.int64())})))
+
+
+def _train_dictionary(sample: pa.Table, date: str, size: int) -> bytes:
     # Training needs some records to test its choices on, which a very small crawl does not have.
-    spare = [warc_format.info_record(number, date) for number in range(max(_FEWEST_SAMPLES - len(chosen), 1))]
+    spare = [warc_format.info_record(number, date) for number in range(max(_FEWEST_SAMPLES - len(sample), 1))]
     records = [record for _, record in _records(sample.to_batches(), date)] + spare
     return zstandard.train_dictionary(size, records, k=256, d=8).as_bytes()
 
