@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.blocks import Block, binary_array, blocks_of, flat_bytes, mix, ranges, run_starts
+from stridelake.llm.blocks import Block, binary_array, blocks_of, flat_bytes, mix, offsets_of, ranges, run_starts
 from stridelake.llm.corpus import with_later
 from stridelake.operators.keyed import lookup
 from stridelake.session import materialize
@@ -39,6 +39,7 @@ _HOT_SHARE, _SMALL_ROUTE_BYTES = 0.25, 16 << 10
 _FIELDS = {"tag": np.uint32, "doc_id": np.int64, "start": np.int32, "length": np.int32, "common": np.bool_}
 _PACKED = "bucket bigint, " + ", ".join(f"{name} binary" for name in _FIELDS)
 _REGIONS = "doc_id bigint, route bigint, start bigint, end bigint"
+_CUT = f"{_REGIONS}, text binary, shifts array<int>"
 _SPANS = "doc_id bigint, start bigint, end bigint"
 
 
@@ -82,13 +83,17 @@ def with_repeats(texts: DataFrame, method: Method) -> DataFrame:
     listed = regions.groupBy("doc_id").agg(F.collect_list(F.struct("route", "start", "end")).alias("regions"))
     placed = texts.join(listed.hint("merge"), "doc_id").select("doc_id", "text", F.inline("regions"))
     cut = placed.withColumn("text", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")))
-    settled = _split_large_routes(_settle_copies(cut.withColumn("shifts", F.array(F.lit(0))), method), method)
+    cut = cut.select("doc_id", "route", "start", "end", "text", F.array(F.lit(0)).alias("shifts"))
+    if "start" not in method.order:
+        cut = cut.mapInArrow(partial(map, _fold_twins), _CUT)
+    settled = _split_large_routes(_settle_copies(cut, method), method)
 
     by_route = settled.where(~F.col("later")).repartition("route").sortWithinPartitions("route")
     matched = by_route.mapInArrow(partial(_match_shards, method), _SPANS)
-    copies = settled.where("later").withColumn("shift", F.explode("shifts"))
-    spans = matched.union(copies.selectExpr("doc_id", "start + shift", "end + shift"))
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    copies = F.expr("transform(shifts, shift -> named_struct('start', start + shift, 'end', end + shift))")
+    spans = matched.select("doc_id", F.array(F.struct("start", "end")).alias("spans"))
+    spans = spans.union(settled.where("later").select("doc_id", copies))
+    listed = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     listed = materialize(listed, release_shuffles=True)
     bounds = (F.coalesce(f"spans.{side}", F.array()).alias(f"{side}s") for side in ("start", "end"))
     return texts.join(listed.hint("merge"), "doc_id", "left").select("doc_id", "text", *bounds)
@@ -223,21 +228,21 @@ def _unpack(packed: pa.Table) -> dict[str, np.ndarray]:
 
 def _settle_copies(regions: DataFrame, method: Method) -> DataFrame:
     """Mark as ``later`` the regions whose text also occurs earlier, and keep only the text of the others."""
-    if "start" not in method.order:
-        regions = _fold_twins(regions)
     marked = with_later(regions, ["route", "text"], method.order, salt_by=["doc_id"], forget=["text"])
-    columns = ["doc_id", "route", "start", "end", "text", "shifts", "later"]
-    return materialize(marked.select(columns), release_shuffles=True)
+    return materialize(marked, release_shuffles=True)
 
 
-def _fold_twins(regions: DataFrame) -> DataFrame:
+def _fold_twins(regions: pa.RecordBatch) -> pa.RecordBatch:
     """One row for the equal regions of a document, which all have the same fate."""
-    placed = regions.withColumn("starts", F.transform("shifts", lambda shift: F.col("start") + shift))
-    folded = placed.groupBy("doc_id", "route", "text").agg(
-        F.min("start").alias("start"), F.min("end").alias("end"), F.flatten(F.collect_list("starts")).alias("starts")
-    )
-    shifts = F.transform("starts", lambda start: (start - F.col("start")).cast("int"))
-    return folded.withColumn("shifts", shifts).drop("starts")
+    content, start = regions["text"].dictionary_encode().indices.to_numpy(), regions["start"].to_numpy()
+    keys = [content, regions["route"].to_numpy(), regions["doc_id"].to_numpy()]
+    order = np.lexsort(keys)
+    opens = run_starts(*(key[order] for key in keys))
+    shifts, first = regions["shifts"].take(order), order[opens]
+    counts, moved = shifts.value_lengths().to_numpy(), start[order] - start[first][np.cumsum(opens) - 1]
+    values, bounds = shifts.flatten().to_numpy() + np.repeat(moved, counts), offsets_of(counts)[np.append(opens, True)]
+    folded = pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
+    return pa.record_batch([*regions.drop_columns("shifts").take(first).columns, folded], regions.column_names)
 
 
 def _split_large_routes(regions: DataFrame, method: Method) -> DataFrame:
@@ -249,8 +254,7 @@ def _split_large_routes(regions: DataFrame, method: Method) -> DataFrame:
     if not large.count():
         return regions
     loaded, is_large = lookup(regions, large, ["route"], "left"), F.col("load").isNotNull() & ~F.col("later")
-    columns = f"{_REGIONS}, text binary, shifts array<int>"
-    windows = loaded.where(is_large).mapInArrow(partial(_single_windows, method), columns)
+    windows = loaded.where(is_large).mapInArrow(partial(_single_windows, method), _CUT)
     return loaded.where(~is_large).drop("load").unionByName(_settle_copies(windows, method))
 
 
@@ -260,7 +264,8 @@ def _single_windows(method: Method, batches: Iterator[pa.RecordBatch]) -> Iterat
         text = binary_array(block.data[ranges(block.offsets[row] + start, length)], np.append(0, np.cumsum(length)))
         start = start + block.rows["start"].to_numpy()[row]
         located = {"doc_id": block.ids[row], "route": key.view(np.int64), "start": start, "end": start + length}
-        yield pa.record_batch({**located, "text": text, "shifts": block.rows["shifts"].take(row)})
+        windows = pa.record_batch({**located, "text": text, "shifts": block.rows["shifts"].take(row)})
+        yield windows if "start" in method.order else _fold_twins(windows)
 
 
 def _match_shards(method: Method, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
