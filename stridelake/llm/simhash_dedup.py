@@ -66,7 +66,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, tile_size: int
     """
     layouts = golay.layouts(max_distance)
     prints = materialize(prints)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    # Each row is about to become dozens of keys, which Spark does not foresee when it merges small partitions.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).repartition(tasks, "node"))
     keyed = distinct.mapInArrow(partial(_with_keys, layouts), "key bigint, fingerprint bigint, node bigint")
     links = _tiles(keyed, tile_size).mapInArrow(partial(_verified_links, max_distance), EDGE_SCHEMA)
     # Two Python steps in one task would each keep a worker process, and its memory, for the executor's life.
