@@ -24,6 +24,7 @@ from stridelake.llm import (
     whitening,
 )
 from stridelake.llm.corpus import fold_of
+from stridelake.llm.tokens import CACHED_WORDS
 from stridelake.session import output_folder
 
 CONTEXT_TOKENS = 4096
@@ -71,9 +72,9 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
+def packing_plan(docs: DataFrame, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in the place of their ids."""
-    pieces = packing.cut_into_pieces(docs, CONTEXT_TOKENS, end_id=1)
+    pieces = packing.cut_into_pieces(docs, CONTEXT_TOKENS, end_id=1, cached_words=cached_words)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.blocks import as_bytes, binary_array, offsets_of, ranges
 from stridelake.llm.corpus import texts_of
-from stridelake.llm.tokens import encoded_blocks, share_tokenizer
+from stridelake.llm.tokens import CACHED_WORDS, encoded_blocks, share_tokenizer
 from stridelake.operators.ordered import total, with_earlier
 from stridelake.session import materialize
 
@@ -43,16 +43,21 @@ class _Counts(NamedTuple):
 
 
 def cut_into_pieces(
-    docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer_path: str | None = None
+    docs: DataFrame,
+    capacity: int = 4096,
+    end_id: int = 1,
+    tokenizer_path: str | None = None,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` as little-endian unsigned 32-bit numbers.
 
     A document is the ids of its whole text and then ``end_id``, so a null or empty one has a single id. Only those
     longer than ``capacity`` are cut. Rows without an id are ignored, rows that share one count once with their
-    greatest text, other columns play no part, and an empty table gives no rows.
+    greatest text, other columns play no part, and an empty table gives no rows. Fewer ``cached_words`` save
+    memory and cost time, and give the same ids.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    return as_bytes(texts_of(docs)).mapInArrow(partial(_pieces, tokenizer, capacity, end_id), _PIECES)
+    return as_bytes(texts_of(docs)).mapInArrow(partial(_pieces, tokenizer, capacity, end_id, cached_words), _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -104,9 +109,9 @@ def pack_documents(
 
 
 def _pieces(
-    tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, capacity: int, end_id: int, cached_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block, ids, offsets in encoded_blocks(tokenizer, batches):
+    for block, ids, offsets in encoded_blocks(tokenizer, batches, cached_words):
         ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-lengths // capacity)
         piece = ranges(np.zeros_like(counts), counts)

@@ -34,9 +34,9 @@ _WORDWISE_PRE_TOKENIZERS = [
 ]
 # Latin-1 letters and closing punctuation: those steps only lower-case the first part and cut off the second.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_CACHED_WORDS = 750_000
+# A task remembers the ids of so many words, in about 200 MB. With fewer, it also reads smaller blocks.
+CACHED_WORDS, _BLOCK_BYTES = 750_000, 4 << 20
 _WORDS_PER_CALL = 256
-_BLOCK_BYTES = 4 << 20
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -49,12 +49,12 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def encoded_blocks(
-    tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]
+    tokenizer: Broadcast, batches: Iterable[pa.RecordBatch], cached_words: int = CACHED_WORDS
 ) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
     """Each block of a task's documents with its token ids, and the offsets of the documents among them."""
     encoder = None
-    for block in blocks_of(batches, _BLOCK_BYTES):
-        encoder = encoder or Encoder(tokenizer.value)
+    for block in blocks_of(batches, _BLOCK_BYTES * cached_words // CACHED_WORDS):
+        encoder = encoder or Encoder(tokenizer.value, cached_words)
         yield block, *encoder.encode(binary_array(block.data, block.offsets))
     pa.default_memory_pool().release_unused()
 
@@ -66,7 +66,7 @@ class Encoder:
     meets it, which is over ten times as fast. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -74,6 +74,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.wordwise = _is_wordwise(json.loads(definition))
         self.known: dict[str, bytes] = {}
+        self.cached_words = cached_words
         self.for_letters = Tokenizer(self.tokenizer.model)
         self.for_letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
@@ -94,7 +95,7 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         known = self.known
-        if len(known) > _CACHED_WORDS:
+        if len(known) > self.cached_words:
             known.clear()
         plain, others = {}, set()
         for word in words:

@@ -97,6 +97,11 @@ def test_the_histogram_answers_every_limit_and_quantile(corpus):
     assert_rows(token_counts.length_quantiles(histogram, shares), expected)
 
 
+def test_a_small_cache_gives_the_same_pieces(odd_corpus):
+    usual = packing.cut_into_pieces(odd_corpus.docs).collect()
+    assert_rows(packing.cut_into_pieces(odd_corpus.docs, cached_words=20), usual)
+
+
 def test_sequences_give_back_every_document(corpus):
     found = defaultdict(dict)
     for sequence in packing.pack_documents(corpus.docs, capacity=512).collect():
