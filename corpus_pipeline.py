@@ -43,7 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence. A null or empty text is its end token alone."""
-    return jobs.packing_plan(docs)
+    # The earlier stages have grown the executors' heaps, which leaves the tokenizer less room than it has alone.
+    return jobs.packing_plan(docs, cached_words=150_000)
 
 
 STAGES = [
