@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm import golay
@@ -20,6 +20,8 @@ from stridelake.operators.keyed import join_many, lookup
 from stridelake.session import materialize
 
 _PAIRS_AT_ONCE = 500_000
+_COMMON_IN_BATCH = 16
+_KEYED = "key bigint, salt bigint, common boolean, fingerprint bigint, node bigint"
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -69,7 +71,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, tile_size: int
     # Each row is about to become dozens of keys, which Spark does not foresee when it merges small partitions.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).repartition(tasks, "node"))
-    keyed = distinct.mapInArrow(partial(_with_keys, layouts), "key bigint, fingerprint bigint, node bigint")
+    keyed = distinct.mapInArrow(partial(_with_keys, layouts), _KEYED)
     links = _tiles(keyed, tile_size).mapInArrow(partial(_verified_links, max_distance), EDGE_SCHEMA)
     # Two Python steps in one task would each keep a worker process, and its memory, for the executor's life.
     components = with_component(distinct, "node", materialize(links), "component_id")
@@ -88,30 +90,48 @@ def majority_bits(hashes: Column) -> Column:
 
 
 def _with_keys(layouts: list[golay.Layout], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per key. The holders of a key that is ``common`` in a batch get a ``salt``, so no task gathers them."""
     for batch in batches:
         prints, nodes = batch["fingerprint"].to_numpy(), batch["node"].to_numpy()
         for number, layout in enumerate(layouts):
             position, keys = golay.fuzzy_keys(prints, layout, number)
-            yield pa.record_batch({"key": keys, "fingerprint": prints[position], "node": nodes[position]})
+            _, first, group, holders = np.unique_all(keys)
+            common = holders[group] > _COMMON_IN_BATCH
+            # One holder goes unsalted, to tell those from other batches that the key is common.
+            unsalted = ~common
+            unsalted[first] = True
+            salt = pa.array(nodes[position], mask=unsalted)
+            holder = {"fingerprint": prints[position], "node": nodes[position]}
+            yield pa.record_batch({"key": keys, "salt": salt, "common": common, **holder})
 
 
 def _tiles(keyed: DataFrame, tile_size: int) -> DataFrame:
-    """Lists ``left`` and ``right`` of bounded length, such that any two holders of a key meet in some row."""
-    shared = keyed.groupBy("key").count().where("count > 1")
-    members = lookup(keyed, shared.select("key", F.ceil(F.col("count") / tile_size).alias("parts")), ["key"])
+    """Lists ``left`` and ``right`` of bounded length, such that any two holders of a key meet in some row.
+
+    One shuffle counts and lists the holders of each key. Only those of crowded keys move again.
+    """
+    met = Window.partitionBy("key", "salt")
+    counted = keyed.withColumns({"holders": F.count("*").over(met), "common": F.max("common").over(met)})
+    shared = counted.where("common OR holders > 1").withColumn("crowded", F.expr(f"common OR holders > {tile_size}"))
+    lists = materialize(_in_parts(shared, ["key", "salt", "crowded"], tile_size))
+    whole = lists.where("NOT crowded").select(F.col("members").alias("left"), F.col("members").alias("right"))
+
+    crowds = lists.where("crowded")
+    sizes = crowds.groupBy("key").agg(F.sum(F.size("members")).alias("holders"))
+    split = _in_parts(lookup(crowds.select("key", F.inline("members")), sizes, ["key"]), ["key"], tile_size)
     part, last = F.col("part"), F.col("parts") - 1
-    lists = materialize(
-        members.groupBy("key", "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")).agg(
-            F.collect_list(F.struct("fingerprint", "node")).alias("members")
-        )
-    )
-    whole = lists.where("parts = 1").select(F.col("members").alias("left"), F.col("members").alias("right"))
-    split = lists.where("parts > 1")
     left = split.select("key", part, F.explode(F.sequence(part, last)), "members").toDF("key", "i", "j", "left")
     right = split.select("key", F.explode(F.sequence(F.lit(0), part)), part, "members").toDF("key", "i", "j", "right")
     return whole.unionByName(left.join(right, ["key", "i", "j"]).select("left", "right"))
 
 
+def _in_parts(rows: DataFrame, groups: list[str], tile_size: int) -> DataFrame:
+    """Deal the ``holders`` of each group into ``parts`` lists of about ``tile_size`` ``members``."""
+    rows = rows.withColumn("parts", F.ceil(F.col("holders") / tile_size))
+    parts = rows.groupBy(*groups, "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
+    return parts.agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+
+
 def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forest = np.empty((2, 0), np.int64)
     for batch in batches:

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -82,6 +83,19 @@ def test_crowded_keys_and_long_chains_lose_no_link(spark, distance):
     assert_rows(result.select("doc_id", "component_id"), components(prints, distance).items())
 
 
+def test_a_key_that_is_common_in_one_batch_meets_its_holders_in_the_others(spark):
+    layouts = golay.layouts(3)[:1]
+    free = next(block for block in range(6) if block // 2 != layouts[0].segment and block not in layouts[0].exact)
+    nodes = np.arange(60)
+    holders = pa.record_batch({"fingerprint": nodes << golay.BLOCK_BOUNDS[free], "node": nodes})
+    keyed = pa.Table.from_batches(simhash_dedup._with_keys(layouts, [holders[:50], holders[50:59], holders[59:]]))
+    assert len(keyed["key"].unique()) == 1 and keyed["salt"].null_count == 11
+
+    tiles = simhash_dedup._tiles(spark.createDataFrame(keyed), tile_size=12).collect()
+    met = {frozenset((a.node, b.node)) for left, right in tiles for a in left for b in right}
+    assert met >= set(map(frozenset, combinations(range(60), 2))) and max(len(tile.left) for tile in tiles) < 30
+
+
 def test_the_job_on_sample_documents(spark, sample, sample_texts):
     prints = {doc_id: fingerprint(text) for doc_id, text in sample_texts.items()}
     expected = [(doc_id, f"{prints[doc_id]:016x}", label) for doc_id, label in components(prints).items()]
