@@ -23,21 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.blocks import Block, binary_array, blocks_of, flat_bytes, mix, offsets_of, ranges, run_starts
+from stridelake.llm.blocks import Block, binary_array, blocks_of, mix, offsets_of, ranges, run_starts
 from stridelake.llm.corpus import with_later
+from stridelake.llm.parcels import Parcels, Records
 from stridelake.operators.keyed import lookup
 from stridelake.session import materialize
 
-_TEXT_PER_BUCKET, _LEAST_BUCKETS = 4 << 20, 64
+_TEXT_PER_BUCKET, _LEAST_BUCKETS, _FAN_OUT = 4 << 20, 64, 8192
 _TEXT_PER_CHUNK, _TEXT_PER_BLOCK = 8 << 20, 256 << 10
 _COMMON_IN_CHUNK = 16
 _ROUTE_BYTES, _REGION_BYTES = 1024, 2048
 # A route is also split if it has this share of a task's text, unless it is too small to matter.
 _HOT_SHARE, _SMALL_ROUTE_BYTES = 0.25, 16 << 10
 
-# Anchors travel as packed arrays, one row per bucket and chunk, which takes a fraction of a row each.
 _FIELDS = {"tag": np.uint32, "doc_id": np.int64, "start": np.int32, "length": np.int32, "common": np.bool_}
-_PACKED = "bucket bigint, " + ", ".join(f"{name} binary" for name in _FIELDS)
 _REGIONS = "doc_id bigint, route bigint, start bigint, end bigint"
 _CUT = f"{_REGIONS}, text binary, shifts array<int>"
 _SPANS = "doc_id bigint, start bigint, end bigint"
@@ -133,17 +132,12 @@ def runs_of_windows(opens: np.ndarray, offsets: np.ndarray, width: int) -> tuple
 
 def _regions(texts: DataFrame, method: Method) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _TEXT_PER_BUCKET, _LEAST_BUCKETS)
-
-    def route(anchors: pa.Table) -> pa.Table:
-        return pa.table(_route_repeats(_unpack(anchors), buckets, "start" in method.order))
-
-    def merge(anchors: pa.Table) -> pa.Table:
-        return _merge_into_regions(_unpack(anchors))
-
+    parcels = Parcels(_FIELDS, max(size // _TEXT_PER_BUCKET, _LEAST_BUCKETS), _FAN_OUT)
     # The order fixes the chunks, so that a repeated task finds the same anchors common as its first attempt.
-    anchors = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_scatter_anchors, method, buckets), _PACKED)
-    return anchors.groupBy("bucket").applyInArrow(route, _PACKED).groupBy("bucket").applyInArrow(merge, _REGIONS)
+    in_order = texts.sortWithinPartitions("doc_id")
+    anchors = in_order.mapInArrow(partial(_scatter_anchors, method, parcels), parcels.schema)
+    routed = parcels.deliver(anchors, partial(_route_repeats, parcels, "start" in method.order), parcels.schema)
+    return parcels.deliver(routed, _merge_into_regions, _REGIONS)
 
 
 def _located(find: Callable[[Block], Anchors], block: Block) -> tuple[np.ndarray, ...]:
@@ -167,20 +161,20 @@ def _anchor_chunks(method: Method, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield list(map(np.concatenate, zip(*parts)))
 
 
-def _scatter_anchors(method: Method, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scatter_anchors(method: Method, parcels: Parcels, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, doc_id, start, length in _anchor_chunks(method, batches):
-        bucket, tag = (key >> np.uint64(32)).astype(np.int64) % buckets, key.astype(np.uint32)
+        bucket, tag = (key >> np.uint64(32)).astype(np.int64) % parcels.buckets, key.astype(np.uint32)
         in_order = np.sort(key)
         frequent = np.unique(in_order[_COMMON_IN_CHUNK:][in_order[_COMMON_IN_CHUNK:] == in_order[:-_COMMON_IN_CHUNK]])
         common = np.isin(key, frequent)
         # One occurrence tells the anchor's bucket that it is common. The others need no answer and go anywhere.
         others = np.flatnonzero(common)
         others = np.delete(others, np.unique(key[others], return_index=True)[1])
-        bucket[others] = _bucket_of_document(doc_id[others], buckets)
-        yield _pack(bucket, {"tag": tag, "doc_id": doc_id, "start": start, "length": length, "common": common})
+        bucket[others] = _bucket_of_document(doc_id[others], parcels.buckets)
+        yield parcels.pack(bucket, {"tag": tag, "doc_id": doc_id, "start": start, "length": length, "common": common})
 
 
-def _route_repeats(anchors: dict[str, np.ndarray], buckets: int, within_documents: bool) -> pa.RecordBatch:
+def _route_repeats(parcels: Parcels, within_documents: bool, anchors: Records) -> pa.RecordBatch:
     """Keep the anchors of a bucket that repeat, with their route as the tag, and address them by document."""
     order = np.argsort(anchors["tag"])
     alone = run_starts(anchors["tag"][order])
@@ -197,10 +191,10 @@ def _route_repeats(anchors: dict[str, np.ndarray], buckets: int, within_document
     place = mix(mix(anchors["doc_id"][first].view(np.uint64)) + (anchors["start"][first] // _ROUTE_BYTES).astype("u8"))
     anchors["tag"] = np.where(common, anchors["tag"], place.astype(np.uint32))
     anchors = {name: values[common | elsewhere | within_documents] for name, values in anchors.items()}
-    return _pack(_bucket_of_document(anchors["doc_id"], buckets), anchors)
+    return parcels.pack(_bucket_of_document(anchors["doc_id"], parcels.buckets), anchors)
 
 
-def _merge_into_regions(anchors: dict[str, np.ndarray]) -> pa.Table:
+def _merge_into_regions(anchors: Records) -> pa.Table:
     order = np.lexsort([anchors[name] for name in ("start", "tag", "doc_id")])
     route, doc_id, start, length = (anchors[name][order].astype(np.int64) for name in _FIELDS if name != "common")
     end, opens = start + length, run_starts(doc_id, route)
@@ -215,17 +209,6 @@ def _bucket_of_document(doc_id: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(doc_id.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _pack(bucket: np.ndarray, anchors: dict[str, np.ndarray]) -> pa.RecordBatch:
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(run_starts(bucket[order]))
-    packed = {name: binary_array(anchors[name][order], np.append(firsts, len(order))) for name in _FIELDS}
-    return pa.record_batch({"bucket": bucket[order[firsts]], **packed})
-
-
-def _unpack(packed: pa.Table) -> dict[str, np.ndarray]:
-    return {name: flat_bytes(packed[name])[0].view(kind) for name, kind in _FIELDS.items()}
-
-
 def _settle_copies(regions: DataFrame, method: Method) -> DataFrame:
     """Mark as ``later`` the regions whose text also occurs earlier, and keep only the text of the others."""
     marked = with_later(regions, ["route", "text"], method.order, salt_by=["doc_id"], forget=["text"])

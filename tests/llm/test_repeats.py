@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from stridelake.llm import induced_sorting, jobs, repeats, substring_dedup, suffix_dedup
 from stridelake.llm.blocks import blocks_of
 from stridelake.llm.disk_queue import DiskQueue, Scratch
+from stridelake.llm.parcels import Parcels
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, prose, with_peak_bytes, words
 
@@ -74,6 +75,13 @@ def test_bytes_with_overloaded_routes_and_queues_on_disk(spark):
     assert_rows(result, without_repeated_bytes(texts, 31))
 
 
+def test_anchors_that_travel_by_relays_find_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_FAN_OUT", 5)
+    texts = dict(enumerate(edited_copies(60)))
+    assert_rows(substring_dedup.remove_repeated_windows(documents(spark, texts)), without_repeated_words(texts))
+    assert_rows(suffix_dedup.remove_repeated_bytes(documents(spark, texts)), without_repeated_bytes(texts))
+
+
 def test_the_jobs_on_sample_documents(spark, sample, sample_texts):
     expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in without_repeated_words(sample_texts)]
     assert_rows(jobs.dedup_word_windows(spark, sample.folder), expected)
@@ -149,7 +157,7 @@ def test_a_very_long_text_needs_a_few_times_its_size(operator):
     methods = substring_dedup.Recompression(20, 0, 0), suffix_dedup.SuffixArrays(50, 0, 0, Scratch(0))
     text = np.random.default_rng(0).choice(np.frombuffer(b"abcdefghij  ", np.uint8), 32 << 20).tobytes()
     batch = pa.record_batch({"doc_id": [1], "text": [text], "starts": [[9, 900]], "ends": [[500, 2000]]})
-    anchors = repeats._scatter_anchors(methods[operator is suffix_dedup], 64, [batch])
+    anchors = repeats._scatter_anchors(methods[operator is suffix_dedup], Parcels(repeats._FIELDS, 64, 64), [batch])
     for step in (anchors, operator._without_repeats([batch])):
         assert with_peak_bytes(partial(sum, map(len, step)))[1] < 4 * len(text)
 
