@@ -33,30 +33,42 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
     matches = _verified(_candidates(shapes), shapes, threshold).unionByName(with_itself)
     for side in "ab":
-        members = sets.select("digest", "id").toDF(f"digest_{side}", f"id_{side}")
+        members = _never_broadcast(sets.select("digest", "id").toDF(f"digest_{side}", f"id_{side}"))
         matches = join_many(matches, members, [f"digest_{side}"], f"id_{side}")
     return matches.where("digest_a != digest_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "shared", "similarity"
     )
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make joins with ``rows`` shuffle both sides.
+
+    A checkpoint keeps the size that Spark guessed from the compressed source. For unpacked sets and their bands
+    that is far too low, and Spark would gather tables that grow with the input on the driver.
+    """
+    return rows.hint("merge")
+
+
 def _candidates(shapes: DataFrame) -> DataFrame:
-    """The pairs of shapes that share a band. Only the first band that they share gives the pair."""
+    """The pairs of shapes that share a band. Only the lowest bucket that they share gives the pair."""
     band_keys = F.arrow_udf(_band_keys, "array<bigint>")
     scrambled = F.transform("items", lambda item: F.xxhash64(item))
     signed = materialize(shapes.select("shape", band_keys(scrambled).alias("buckets")))
-    banded = signed.select("shape", "buckets", F.posexplode("buckets").alias("band", "bucket")).select(
-        "shape", "bucket", F.slice("buckets", 1, F.col("band")).alias("earlier")
-    )
+    banded = signed.select("shape", F.explode("buckets").alias("bucket"))
     shared_buckets = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    entries = materialize(lookup(banded, shared_buckets, ["bucket"], "left_semi"))
-    met = pairs_within(entries, ["bucket"], "shape")
+    # Most buckets hold one shape. They are dropped before a shape's other buckets are copied to each of its rows.
+    in_company = lookup(banded, _never_broadcast(shared_buckets), ["bucket"], "left_semi")
+    listed = materialize(in_company.groupBy("shape").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")))
+    entries = listed.select("shape", "buckets", F.posexplode("buckets").alias("pos", "bucket")).select(
+        "shape", "bucket", F.slice("buckets", 1, F.col("pos")).alias("earlier")
+    )
+    met = pairs_within(_never_broadcast(entries), ["bucket"], "shape")
     return met.where(~F.arrays_overlap("earlier_a", "earlier_b")).select("shape_a", "shape_b")
 
 
 def _verified(candidates: DataFrame, shapes: DataFrame, threshold: float) -> DataFrame:
     for side in "ab":
-        contents = shapes.select("shape", "digest", "items")
+        contents = _never_broadcast(shapes.select("shape", "digest", "items"))
         candidates = lookup(
             candidates, contents.toDF(*(f"{name}_{side}" for name in contents.columns)), [f"shape_{side}"]
         )

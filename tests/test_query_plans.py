@@ -6,7 +6,9 @@ import pytest
 
 from stridelake.analysis import places
 from stridelake.curation import nested, public_routes
+from stridelake.operators import similarity
 from stridelake.plans import analyse, load, monitor
+from stridelake.session import materialize
 from stridelake.sources.tables import Tables
 from tests.helpers import final_plan
 
@@ -71,3 +73,12 @@ def test_routes_are_decoded_after_the_latest_rows_are_found(spark, awkward, unpa
 
 def test_the_fitness_curve_stays_in_the_jvm(spark, awkward):
     assert "Python" not in final_plan(analyse.fitness_fatigue_curve(spark, awkward.folder))
+
+
+def test_repeated_routes_broadcast_nothing_however_small_spark_takes_it_to_be(spark, awkward, configure, monkeypatch):
+    steps = []
+    monkeypatch.setattr(similarity, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    with configure({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        result = analyse.approx_repeated_routes(spark, awkward.folder)
+        plans = "".join(final_plan(rows) for rows in [*steps, result])
+    assert "Join" in plans and "Broadcast" not in plans
