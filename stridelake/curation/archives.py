@@ -11,7 +11,7 @@ from stridelake.curation.activities import typed
 from stridelake.operators.keyed import last_per_key, lookup
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, LOAD_TIME, TEXT_COLUMNS
 from stridelake.session import materialize
-from stridelake.sinks.folders import write_files
+from stridelake.sinks.folders import read_many_files, write_many_files
 
 FILE_BYTES = 16 << 20
 
@@ -35,17 +35,18 @@ def write_archives(rows: DataFrame, path: str, file_bytes: int = FILE_BYTES) ->
     """
     records = materialize(rows.select("athlete_id", _record().alias("record")))
     sizes = records.groupBy("athlete_id").agg(F.ceil(F.sum(F.octet_length("record")) / file_bytes).alias("files"))
-    file = F.pmod(F.xxhash64("record"), F.coalesce("files", F.lit(1)))
+    file = F.pmod(F.xxhash64("record"), F.coalesce("files", F.lit(1))).alias("part")
     content = F.concat_ws(_RECORD_END, F.lit(",".join(BRONZE_COLUMNS)), F.collect_list("record")).alias("content")
     files = lookup(records, sizes.where("files > 1"), ["athlete_id"], "left").groupBy("athlete_id", file).agg(content)
-    write_files(files.select("athlete_id", "content"), path, ".csv", _RECORD_END)
+    write_many_files(files, path, "athlete_id", ".csv", _RECORD_END)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all archives in ``path``, with ``athlete_id`` taken from their folders."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    owner = F.regexp_extract("_metadata.file_path", r"athlete_id=(-?[0-9]+)/[^/]*\z", 1).cast("long")
-    lines = files.select(owner.alias("athlete_id"), F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)))
+    files = read_many_files(spark, path, ".csv")
+    owner = F.regexp_extract("file", r"athlete_id=(-?[0-9]+)/[^/]*\z", 1).cast("long")
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    lines = files.withColumn("athlete_id", owner).select("athlete_id", records)
     fields = F.transform(F.regexp_extract_all(F.concat("col", F.lit(",")), F.lit(_FIELD), 1), _unquoted)
     columns = (F.col("fields")[at].cast(column.dataType).alias(column.name) for at, column in enumerate(BRONZE_SCHEMA))
     return lines.where("pos > 0").withColumn("fields", fields).select("athlete_id", *columns)

@@ -15,6 +15,10 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._system.makeQualified(self._path(root)).toString()
 
+    def mounted_at(self) -> str | None:
+        """The root as a path of the operating system, or None if it lies in a store such as HDFS or S3."""
+        return self._root.removeprefix("file:") if self._root.startswith("file:") else None
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 

@@ -1,10 +1,13 @@
 """Parquet and JSON Lines folders."""
 
+import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -18,6 +21,8 @@ from stridelake.sinks.origins import ORIGIN
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def empty_table(spark: SparkSession, schema: StructType | str = BRONZE_SCHEMA) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty and drops from unions and joins."""
@@ -50,6 +55,52 @@ def write_files(rows: DataFrame, path: str, suffix: str, ending: str = "\n") ->
             files.move(name, name.removesuffix(".txt") + suffix)
 
 
+def write_many_files(rows: DataFrame, path: str, folder: str, suffix: str, ending: str = "\n") -> None:
+    """As :func:`write_files`, for very many subfolders. Their number is in the column ``folder``, and never null.
+
+    ``part`` numbers the files of a subfolder. On a mounted file system Spark's writer starts a process for each
+    file and folder, and the driver then moves them one by one. There the tasks write the files under their final
+    names instead, in a hidden folder that becomes ``path`` once all are complete.
+    """
+    files = Files(rows.sparkSession, path)
+    if not (mounted := files.mounted_at()):
+        write_files(rows.select(folder, "content"), path, suffix, ending)
+        return
+    if files.exists():
+        raise FileExistsError(f"{path} already exists.")
+    unfinished = Path(mounted).with_name(f"_unfinished-{uuid.uuid4().hex}")
+    unfinished.mkdir(parents=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that runs twice replaces its own files, each of them at once.
+        draft = unfinished / f"_draft-{uuid.uuid4().hex}"
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                draft.write_bytes(content.as_py() + ending.encode())
+                (unfinished / name).parent.mkdir(exist_ok=True)
+                os.replace(draft, unfinished / name)
+            yield batch.select(["name"])
+
+    name = F.format_string("%s=%d/part-%05d%s", F.lit(folder), folder, "part", F.lit(suffix))
+    named = rows.select(name.alias("name"), F.col("content").cast("binary"))
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    (unfinished / "_SUCCESS").touch()
+    unfinished.rename(mounted)
+
+
+def read_many_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The name and text of every ``file`` below ``path``, the latter as ``content``, dealt out evenly by size."""
+    # Left to itself, Spark lists every subfolder in a task of its own. It lists when the DataFrame is made.
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        files = spark.read.text(path, wholetext=True, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+    # The scan gives a task only a few files however small they are, and the first tasks get all the large ones.
+    return files.selectExpr("_metadata.file_path AS file", "value AS content").hint("rebalance", "file")
+
+
 def append_beside(folders: Mapping[str, DataFrame] | None, load_id: str | None) -> None:
     """Append what belongs to a load to Parquet folders, by path."""
     for path, rows in (folders or {}).items():

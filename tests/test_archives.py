@@ -4,8 +4,14 @@ import csv
 from datetime import UTC, datetime
 from itertools import product
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from stridelake.curation import archives
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from stridelake.sinks.files import Files
+from stridelake.sinks.folders import write_many_files
 from tests.helpers import assert_rows, frame
 from tests.plain.reading import bronze_form
 
@@ -34,3 +40,43 @@ def test_every_text_survives_and_a_large_athlete_gets_several_files_of_their_own
         found += [(int(record[2]), record[3]) for record in records]
     assert sorted(found) == list(enumerate(TEXTS))
     assert max(file.stat().st_size for file in path.glob("athlete_id=2/*.csv")) < 60_000
+
+
+def export_one_activity_each(spark, athletes, path):
+    rows = [bronze_form({"id": number, "athlete": {"id": number}}, LOADED_AT) for number in range(athletes)]
+    archives.write_archives(archives.latest_rows(frame(spark, rows, BRONZE_SCHEMA)), path)
+    return [(number, *row.values()) for number, row in enumerate(rows)]
+
+
+def test_an_athlete_costs_neither_a_move_on_the_driver_nor_a_task(spark, tmp_path, monkeypatch):
+    moved, path, context = [], f"{tmp_path}/all 100% archives", spark.sparkContext
+    monkeypatch.setattr(Files, "move", lambda *names: moved.append(names))
+    expected = export_one_activity_each(spark, 300, path)
+    assert not moved and [folder.name for folder in tmp_path.iterdir()] == ["all 100% archives"]
+
+    context.setLocalProperty("spark.jobGroup.id", path)
+    try:
+        assert_rows(archives.read_archives(spark, path), expected)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(path) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) < len(expected)
+
+
+def test_archives_go_to_a_store_that_only_spark_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./out", tmp_path.as_uri())
+    expected = export_one_activity_each(spark, 3, "viewfs://archives/out/all")
+    assert_rows(archives.read_archives(spark, "viewfs://archives/out/all"), expected)
+
+
+def test_an_export_appears_whole_or_not_at_all_and_replaces_none(spark, tmp_path):
+    rows, path = spark.range(0, 8, 1, 4).selectExpr("id", "0 AS part", "'x' AS content"), tmp_path / "all"
+    breaking = rows.withColumn("content", F.expr("if(id = 7, raise_error('broken'), content)"))
+    with pytest.raises(PySparkException):
+        write_many_files(breaking, str(path), "id", ".csv")
+    assert not path.exists()
+    write_many_files(rows.union(rows), str(path), "id", ".csv")
+    assert [file.read_text() for file in path.glob("*/*")] == ["x\n"] * 8
+    with pytest.raises(FileExistsError):
+        write_many_files(rows, str(path), "id", ".csv")
