@@ -15,6 +15,7 @@ from stridelake.loading import bronze, pipeline, verdicts
 from stridelake.loading.resumable import ResumableLoad
 from stridelake.plans import load, stages
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from stridelake.session import shared_folder
 from stridelake.sinks.folders import ParquetTable, empty_table
 from stridelake.sources.tables import Tables
 from tests.awkward import BAD_BODIES
@@ -161,6 +162,19 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
     assert_rows(quarantine, [(document_fault(line), line[:100]) for line in lines if document_fault(line)])
 
 
+def test_loading_lines_keeps_no_copy_of_their_size(spark, tmp_path):
+    def kept():
+        return {file: file.stat().st_size for file in shared.rglob("part-*")}
+
+    shared, lines = Path(shared_folder(spark).removeprefix("file:")), Path(tmp_path, "lines.jsonl")
+    # Documents made up for the test.
+    lines.write_text("".join(f'{{"id":{number},"description":"{"up and down " * 200}"}}\n' for number in range(2000)))
+    before = kept()
+    assert load.load_document_files(spark, str(lines), f"{tmp_path}/out").count() == 2000
+    landed = {file: size for file, size in kept().items() if file not in before}
+    assert sum(landed.values()) < lines.stat().st_size / 5 and {file.suffix for file in landed} == {".parquet"}
+
+
 def test_an_empty_folder_gives_an_empty_table_with_all_columns(spark, tmp_path):
     Path(tmp_path, "in").mkdir()
     assert load.load_document_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").isEmpty()
