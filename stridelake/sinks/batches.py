@@ -29,6 +29,7 @@ class BatchFolder:
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    compression: str | None = None
 
     @cached_property
     def files(self) -> Files:
@@ -56,7 +57,7 @@ class BatchFolder:
         """Write a new part, whose name ends in ``label``, and return its folder."""
         folder = f"{self.path}/{BATCH}={batch}/attempt=a{uuid.uuid4().hex}{label}"
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        writer.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
         return folder
 
     def read(self) -> DataFrame:

@@ -269,4 +269,4 @@ def stand_in_database(spark: SparkSession, output_dir: str) -> Target:
     location = urlparse(output_dir)
     if runs_in_one_process(spark) and location.scheme in ("", "file"):
         return embedded_database(spark, location.path)
-    return ParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE))
+    return ParquetTable(spark, Tables(spark, output_dir).path(BRONZE_TABLE), compression="zstd")

@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -21,6 +23,8 @@ from stridelake.sinks.origins import ORIGIN
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Few enough that a batch of rows gives blocks worth compressing, however many days it spans.
+_DAY_GROUPS = 128
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -140,6 +144,36 @@ def with_load_date(rows: DataFrame, date_from: str = LOAD_TIME) -> DataFrame:
     return rows.withColumn(LOAD_DATE, times.utc_date(date_from))
 
 
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``dt`` together for a partitioned write. Several tasks share a day that is large.
+
+    Wide rows compress badly one after the other, which is how Spark shuffles them. So the days are dealt into
+    groups, and what a batch of rows holds of a group travels as one block of compressed columns.
+    """
+
+    def compressed(batch: pa.RecordBatch) -> bytes:
+        block = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(block, "zstd") as stream, pa.ipc.new_stream(stream, batch.schema) as writer:
+            writer.write_batch(batch)
+        return block.getvalue().to_pybytes()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by("_group")
+            groups, values = pc.run_end_encode(ordered["_group"]), ordered.drop_columns("_group")
+            blocks = [compressed(values[start:end]) for start, end in pairwise([0, *groups.run_ends.to_pylist()])]
+            yield pa.record_batch({"_group": groups.values, "block": pa.array(blocks, pa.binary())})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch["block"]:
+                yield from pa.ipc.open_stream(pa.input_stream(block.as_buffer(), compression="zstd"))
+
+    grouped = rows.withColumn("_group", F.expr(f"coalesce(pmod(unix_date({LOAD_DATE}), {_DAY_GROUPS}), -1)"))
+    packed = grouped.mapInArrow(pack, "_group int, block binary")
+    return packed.hint("rebalance", "_group").mapInArrow(unpack, rows.schema)
+
+
 def arrange_in_fewest_files(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE, small: bool = False) -> DataFrame:
     """Partition rows so that a write with ``maxRecordsPerFile`` gives each ``dt`` the fewest files possible.
 
@@ -169,11 +203,12 @@ def arrange_in_fewest_files(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE,
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """An append-only Parquet folder."""
+    """An append-only Parquet folder. Its files have the session's ``compression`` unless one is named."""
 
     spark: SparkSession
     path: str
     schema: StructType = field(default_factory=lambda: BRONZE_SCHEMA)
+    compression: str | None = field(default=None, kw_only=True)
 
     def create_if_absent(self) -> None:
         empty_table(self.spark, self.schema).write.mode("ignore").parquet(self.path)
@@ -184,7 +219,7 @@ class ParquetTable:
     def append(
         self, rows: DataFrame, load_id: str | None = None, beside: Mapping[str, DataFrame] | None = None
     ) -> None:
-        writer = self._conform(rows).write
+        writer = self._writer(self._conform(rows))
         append_beside(beside, load_id)
         _append(self.spark, writer, self.path, load_id)
 
@@ -195,6 +230,9 @@ class ParquetTable:
         reject_unknown_columns(rows, [*self.schema.names, ORIGIN])
         return rows.to(self.schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("compression", self.compression) if self.compression else rows.write
+
 
 @dataclass(frozen=True)
 class DailyParquetTable(ParquetTable):
@@ -230,4 +268,4 @@ class DailyParquetTable(ParquetTable):
         return arrange_in_fewest_files(dated, self.max_rows_per_file, small)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("maxRecordsPerFile", self.max_rows_per_file).partitionBy(LOAD_DATE)
+        return super()._writer(rows).option("maxRecordsPerFile", self.max_rows_per_file).partitionBy(LOAD_DATE)

@@ -13,7 +13,7 @@ from stridelake.schema import BRONZE_SCHEMA, LOAD_DATE, LOAD_TIME, revise, table
 from stridelake.sinks import Target
 from stridelake.sinks.batches import BATCH, BatchFolder
 from stridelake.sinks.files import Files
-from stridelake.sinks.folders import with_load_date
+from stridelake.sinks.folders import gather_days, with_load_date
 from stridelake.sinks.origins import digest_of, row_hash
 
 _MANIFEST = table_schema(dt="date", digest="string", attempt_folder="string")
@@ -38,7 +38,8 @@ class DailyMirror:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = BRONZE_SCHEMA):
         self._columns = schema.names
-        self._days = BatchFolder(spark, f"{path}/days", revise(schema, **{LOAD_DATE: DateType()}), [LOAD_DATE])
+        dated = revise(schema, **{LOAD_DATE: DateType()})
+        self._days = BatchFolder(spark, f"{path}/days", dated, [LOAD_DATE], compression="zstd")
         self._manifests = BatchFolder(spark, f"{path}/manifests", _MANIFEST)
 
     def sync(self, source: Target) -> Changes:
@@ -50,7 +51,7 @@ class DailyMirror:
             if not (differing := {day for day in current | known if current.get(day) != known.get(day)}):
                 return Changes(set(), set())
             rows, manifest = rows.where(_loaded_on(differing)), manifest.where(~_among(differing))
-        folder = self._days.write_attempt(rows.hint("rebalance", LOAD_DATE), run + 1)
+        folder = self._days.write_attempt(gather_days(rows), run + 1)
         # The digests are those of the files. If the source has moved on since it was compared, the next run sees it.
         written = self._digests(self._days.read_numbered([folder]))
         named = written.withColumn("attempt_folder", F.lit(folder.removeprefix(f"{self._days.path}/")))

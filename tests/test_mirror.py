@@ -2,12 +2,16 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.plans import extract
 from stridelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from stridelake.sinks import database
 from stridelake.sinks.batches import BatchFolder
 from stridelake.sinks.database import embedded_database
+from stridelake.sinks.folders import gather_days, with_load_date
 from stridelake.sinks.mirror import DailyMirror
 from stridelake.sources.tables import Tables
 from tests.helpers import assert_rows, frame, rows_of
@@ -38,6 +42,20 @@ def data_files(folder):
     return {file: file.stat().st_mtime_ns for file in folder.glob("**/*.parquet")}
 
 
+def codecs(folder):
+    files = (pq.read_metadata(file) for file in folder.glob("**/part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files}
+
+
+def shuffled_bytes(rows):
+    node = rows._jdf.queryExecution().executedPlan()
+    node.execute().count()
+    node = node.executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("shuffleBytesWritten").value()
+
+
 def test_each_kind_of_change_rewrites_its_own_day_only(spark, source, tmp_path):
     mirror = DailyMirror(spark, f"{tmp_path}/copy")
     assert mirror.sync(source) == ({None, *map(july, range(1, 9))}, set())
@@ -78,3 +96,41 @@ def test_a_run_that_breaks_off_leaves_the_old_copy_and_the_next_one_starts_afres
 def test_the_other_jobs_read_a_mirror_as_the_bronze_table(spark, source, tmp_path):
     extract.mirror_database_table(spark, f"{tmp_path}/source", f"{tmp_path}/data")
     assert_rows(Tables(spark, f"{tmp_path}/data").bronze, rows_of(source.read()))
+
+
+def test_a_run_shuffles_and_writes_its_rows_compressed(spark, tmp_path, monkeypatch):
+    sent, write = [], BatchFolder.write_attempt
+
+    def watched(folder, rows, *arguments):
+        sent.append(rows)
+        return write(folder, rows, *arguments)
+
+    monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
+    monkeypatch.setattr(BatchFolder, "write_attempt", watched)
+    # Made-up laps, which differ from row to row.
+    lap = "named_struct('lap', n, 'distance', pmod(hash(id, n), 9000), 'moving_time', pmod(hash(n, id), 900))"
+    laps = f"to_json(transform(sequence(1, 1 + int(id % 9)), n -> {lap})) AS laps"
+    rows = spark.range(6000, numPartitions=2).selectExpr("id", laps, "timestamp_seconds(id * 100) AS upload_ts")
+    source = database.stand_in_database(spark, f"{tmp_path}/source")
+    source.append(rows.withColumn("id", F.col("id").cast("string")))
+    mirror = DailyMirror(spark, f"{tmp_path}/copy")
+    mirror.sync(source)
+
+    assert shuffled_bytes(sent[0]) < 0.6 * shuffled_bytes(with_load_date(source.read()).hint("rebalance", "dt"))
+    assert codecs(tmp_path / "copy/days") == codecs(tmp_path / "source") == {"ZSTD"}
+    assert len(data_files(tmp_path / "copy/days")) == 7
+    assert_rows(mirror.read().select(BRONZE_COLUMNS), rows_of(source.read()))
+
+
+def test_gathering_days_keeps_every_value_and_gives_a_day_to_one_task(spark, configure):
+    # Made-up text: missing, empty, padded, and deliberately not UTF-8.
+    text = "element_at(array(NULL, '', 'é ', string(unhex('FF00C3'))), 1 + int(id % 4)) AS text"
+    day = "if(id % 7 = 0, NULL, date_from_unix_date(int(id % 300) - 150)) AS dt"
+    time = "timestamp_micros((id % 600 - 300) * 99999999999999) AS upload_ts"
+    rows = spark.range(1500, numPartitions=3).selectExpr(text, day, time, "nullif(id % 3, 0) = 1 AS commute")
+    exact = ["hex(text)", "dt", "unix_micros(upload_ts)", "commute"]
+    with configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"}):
+        assert_rows(gather_days(rows).selectExpr(exact), rows_of(rows.selectExpr(exact)))
+        places = gather_days(rows).select("dt", F.spark_partition_id()).distinct().collect()
+    assert len(places) == len(dict(places)) == 301
+    assert gather_days(rows.where("length(text) > 9")).isEmpty()
